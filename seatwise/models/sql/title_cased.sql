@@ -1,0 +1,13 @@
+-- Every raw spelling in the title-cased columns, beside its cleaned form.
+SELECT raw, string_agg(CASE WHEN position = 1 OR text[position - 1] = ' ' THEN upper(text[position])
+                            ELSE text[position] END, '' ORDER BY position) AS cleaned
+FROM (
+    SELECT raw, lower(trim(raw)) AS text, unnest(generate_series(1, greatest(length(raw), 1))) AS position
+    FROM (
+        SELECT unnest([industry, current_plan_name]) AS raw FROM customer_data
+        UNION SELECT unnest([plan_name, previous_plan_name]) FROM subscription_events
+        UNION SELECT usage_category FROM usage_data
+        UNION SELECT unnest([industry, current_plan_name]) FROM customer_updates
+    )
+)
+GROUP BY raw

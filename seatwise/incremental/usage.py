@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from seatwise.operators.joins import null_safe_join
 from seatwise.operators.picks import nulls_last_rank
 from seatwise.operators.skew import HotKeys
 from seatwise.results import summary_rows
-from seatwise.session import checkpoint
-from seatwise.sources.tables import Table
+from seatwise.session import cached, checkpoint
+from seatwise.sources.tables import Partition, Table
 
 
 class DistinctUsageTable:
@@ -31,21 +33,18 @@ class DistinctUsageTable:
         if self.table.has_batch(batch):
             return
         self.table.compact()
-        by_month = with_usage_calendar(usage_rows).groupBy("usage_month").count()
-        rows_in = dict(by_month.withColumn("usage_month", F.col("usage_month").cast("string")).collect())
-        winners, replaced = self._events_of(usage_rows), {}
-
+        rows_in = self.table.count_by_partition(with_usage_calendar(usage_rows))
+        events = self._events_of(usage_rows)
         overlap = self.table.partitions() & rows_in.keys()
-        if overlap:
-            winners = checkpoint(self._better_than_stored(winners, usage_rows, overlap))
-            replacements = winners.where("replaces").groupBy(F.col("usage_month").cast("string"))
-            replaced = dict(replacements.count().collect())
-            outdated = winners.where("replaces").select(*USAGE_EVENT_KEY)
-            survivors = null_safe_join(self.table.read(replaced), outdated, USAGE_EVENT_KEY, "left_anti")
-            winners = winners.drop("replaces").unionByName(survivors)
+        if not overlap:
+            self._store(events, batch, rows_in, {})
+            return
 
-        months = [[month, count, replaced.get(month, 0)] for month, count in rows_in.items()]
-        self.table.append(winners, batch, note={"months": months}, replacing=replaced)
+        with cached(self._already_stored(usage_rows, overlap)) as contested:
+            replaced = self.table.count_by_partition(contested.where("is_earlier"))
+            winners = _without(events, contested.where(~F.col("is_earlier")))
+            survivors = _without(self.table.read(replaced), contested.where("is_earlier"))
+            self._store(winners.unionByName(survivors), batch, rows_in, replaced)
 
     def report(self, batch: int) -> DataFrame:
         """Per month of an applied batch: its rows, what became of them, and the rows stored after it."""
@@ -75,15 +74,21 @@ class DistinctUsageTable:
         """The rows to store for a load, were the table empty."""
         return with_usage_calendar(distinct_usage(usage_rows))
 
-    def _better_than_stored(self, events: DataFrame, usage_rows: DataFrame, months: set) -> DataFrame:
-        """The events that are new or recorded earlier than the stored row, which they then ``replaces``."""
+    def _already_stored(self, usage_rows: DataFrame, months: set[Partition]) -> DataFrame:
+        """The load's events that the table has too, and whether the load's row ``is_earlier``.
+
+        Only key and order columns take part. If the load is small, Spark sends it to the stored
+        rows and leaves those unshuffled.
+        """
         rank = F.struct(*nulls_last_rank(USAGE_RECORDED_ORDER))
-        # The semi-join lets Spark send a small load to the stored rows, and leave those unshuffled.
-        arriving = usage_rows.select(*USAGE_EVENT_KEY).distinct()
-        rivals = null_safe_join(self.table.read(months), arriving, USAGE_EVENT_KEY, "left_semi")
-        compared = null_safe_join(events, rivals.select(*USAGE_EVENT_KEY, rank.alias("rival")), USAGE_EVENT_KEY, "left")
-        better = compared.where(F.isnull("rival") | (rank < F.col("rival")))
-        return better.select(*events.columns, F.isnotnull("rival").alias("replaces"))
+        in_stored_months = with_usage_calendar(usage_rows).where(self.table.belongs_in(months))
+        arriving = in_stored_months.groupBy(*USAGE_EVENT_KEY).agg(F.min(rank).alias("best_rank"))
+        matched = null_safe_join(self.table.read(months), arriving, USAGE_EVENT_KEY, "inner")
+        return matched.select(*USAGE_EVENT_KEY, "usage_month", (F.col("best_rank") < rank).alias("is_earlier"))
+
+    def _store(self, rows: DataFrame, batch: int, rows_in: Mapping[Partition, int], replaced: Mapping[Partition, int]) -> None:
+        months = [[month, count, replaced.get(month, 0)] for month, count in rows_in.items()]
+        self.table.append(rows, batch, note={"months": months}, replacing=replaced)
 
 
 class UsageFactTable(DistinctUsageTable):
@@ -98,3 +103,7 @@ class UsageFactTable(DistinctUsageTable):
 
     def _events_of(self, usage_rows: DataFrame) -> DataFrame:
         return flag_unpaid_access(super()._events_of(usage_rows), self._rights, HotKeys.of(usage_rows, ["company_id"]))
+
+
+def _without(events: DataFrame, unwanted: DataFrame) -> DataFrame:
+    return null_safe_join(events, unwanted.select(*USAGE_EVENT_KEY), USAGE_EVENT_KEY, "left_anti")

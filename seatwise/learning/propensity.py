@@ -6,23 +6,22 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import ElementwiseProduct, FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators.joins import union_all
 from seatwise.results import summary_rows
-from seatwise.session import checkpoint, concurrently
+from seatwise.session import cached, concurrently
 from seatwise.sources.files import Journal
 from seatwise.sources.tables import Table
 
 TRAITS = ("industry", "region", "organisation_size_band", "sales_channel")
 
-# Trait values are hashed into this many slots, so unseen and countless values need no dictionary.
-TRAIT_SLOTS = 256
+# A trait value gets a term of its own if this share of the examples has it, so at most 50 a trait.
+MIN_TRAIT_SHARE = 0.02
 # How far one trait value is expected to move the log-odds before any data is seen.
 TRAIT_EFFECT = 0.1
 
@@ -56,17 +55,26 @@ class PropensityModel:
         self.quality = Table(spark, f"{self._folder}/quality")
 
     def train(self, examples: DataFrame) -> PropensityModel:
-        """Fit to labelled ``examples``, and store the result as the model to score with."""
+        """Fit to labelled ``examples``, and store the result as the model to score with.
+
+        With so few terms, reweighted least squares needs a handful of passes where L-BFGS needs dozens.
+        """
         label = self.outcome.label
+        rows, positives = examples.agg(F.count("*"), F.count_if(label)).first()
+        trait_values = self._common_trait_values(examples, rows)
+
         # Laplace smoothing: one blank example of each class keeps the fit finite when a class is missing.
         smoothing = self.spark.range(0, 2, numPartitions=1).selectExpr(f"id = 1 AS {label}")
-        encoded = self._with_features(union_all([examples, smoothing]))
-        training = checkpoint(encoded.select("features", F.col(label).cast("double").alias("label")))
-        learner = LogisticRegression(standardization=False, regParam=1 / training.count(), tol=1e-8, maxIter=200)
+        training = union_all([examples, smoothing]).select(self._features(trait_values), F.expr(f"double({label}) AS label"))
+        # The solver multiplies its penalty by the labels' total variance. Dividing by that leaves a penalty of about 1.
+        penalty = (rows + 2) / ((positives + 1) * (rows - positives + 1))
+        with cached(training):
+            model = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(training)
 
         name = f"model-{uuid.uuid4().hex}"
-        learner.fit(training).save(f"{self._folder}/{name}")
-        self._trained.add(self._trained.last_number() + 1, {"model": name, "outcome": repr(self.outcome)})
+        model.save(f"{self._folder}/{name}")
+        record = {"model": name, "outcome": repr(self.outcome), "trait_values": trait_values}
+        self._trained.add(self._trained.last_number() + 1, record)
         return self
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -75,9 +83,9 @@ class PropensityModel:
         record = self._trained.read(number) if number else {}
         if record.get("outcome") != repr(self.outcome):
             raise LookupError(f"no model with these predictors has been trained under {self._folder}")
-        model = LogisticRegressionModel.load(f"{self._folder}/{record['model']}")
-        probability = vector_to_array(F.col("probability"))[1]
-        return model.transform(self._with_features(rows)).select(*rows.columns, probability.alias("score"))
+        model = GeneralizedLinearRegressionModel.load(f"{self._folder}/{record['model']}")
+        predicted = model.transform(rows.select("*", self._features(record["trait_values"])))
+        return predicted.select(*rows.columns, F.col("prediction").alias("score"))
 
     def evaluate(self, held_out: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Score labelled rows, and store their quality beside the baseline's. Returns the stored scores."""
@@ -97,17 +105,14 @@ class PropensityModel:
         self.quality.replace(summary_rows(self.spark, [figures], columns))
         return self.scores.read().drop("baseline")
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, each scaled by its expected effect so that one penalty suits them all."""
-        scaled = {
-            f"predictor_{i}": F.expr(f"coalesce(double({predictor}), 0) * {effect}")
-            for i, (predictor, effect) in enumerate(self.outcome.predictors.items())
-        }
-        rows = rows.withColumns(scaled)
-        for step in (
-            FeatureHasher(inputCols=list(self.outcome.traits), outputCol="trait_slots", numFeatures=TRAIT_SLOTS),
-            ElementwiseProduct(inputCol="trait_slots", outputCol="traits", scalingVec=[TRAIT_EFFECT] * TRAIT_SLOTS),
-            VectorAssembler(inputCols=[*scaled, "traits"], outputCol="features"),
-        ):
-            rows = step.transform(rows)
-        return rows
+    def _common_trait_values(self, examples: DataFrame, rows: int) -> list[tuple[str, str]]:
+        counts = examples.unpivot([], list(self.outcome.traits), "trait", "value").dropna().groupBy("trait", "value").count()
+        return sorted(map(tuple, counts.where(F.col("count") >= MIN_TRAIT_SHARE * rows).drop("count").collect()))
+
+    def _features(self, trait_values: Sequence[Sequence[str]]) -> Column:
+        """The model's terms, each scaled by its expected effect so that one penalty suits them all."""
+        terms = [
+            *(F.expr(f"coalesce(double({value}), 0) * {effect}") for value, effect in self.outcome.predictors.items()),
+            *(F.when(F.col(trait) == value, TRAIT_EFFECT).otherwise(0.0) for trait, value in trait_values),
+        ]
+        return array_to_vector(F.array(*terms)).alias("features")

@@ -12,6 +12,7 @@ from seatwise import vocabulary
 from seatwise.functions.text import blank_to_null, lower_case, title_case, upper_case
 from seatwise.operators.cleaning import Spelling, flag_duplicates, standardize, with_gbp_amounts
 from seatwise.operators.picks import earliest_per_key
+from seatwise.operators.skew import HotKeys
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.schemas import CUSTOMERS, SUBSCRIPTION_EVENTS, USAGE, Source
 
@@ -66,9 +67,9 @@ def clean_usage(usage: DataFrame) -> DataFrame:
     return standardize(USAGE.conform(usage), rules).withColumnRenamed("usage_datetime", "usage_at")
 
 
-def flag_duplicate_usage(usage_rows: DataFrame) -> DataFrame:
+def flag_duplicate_usage(usage_rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Number the rows of each usage event, and flag all but the original. Nothing is dropped."""
-    return flag_duplicates(usage_rows, USAGE_EVENT_KEY, USAGE_RECORDED_ORDER)
+    return flag_duplicates(usage_rows, USAGE_EVENT_KEY, USAGE_RECORDED_ORDER, hot)
 
 
 def distinct_usage(usage_rows: DataFrame) -> DataFrame:

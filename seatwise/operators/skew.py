@@ -47,6 +47,10 @@ class HotKeys:
         hot = {bucket: size for bucket, size in sizes.items() if size > per_task}
         return cls(tuple(keys), {b: 2 ** math.ceil(math.log2(size / per_task)) for b, size in hot.items()})
 
+    def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The hot keys among finer ``keys`` that include these. If none is hot here, nothing is scanned."""
+        return HotKeys.of(rows, keys) if self.found else HotKeys(tuple(keys), {})
+
     @property
     def found(self) -> bool:
         """Whether any key is hot."""

@@ -106,7 +106,8 @@ class Warehouse:
 
     @cached_property
     def stg_usage_events(self) -> DataFrame:
-        return staging.flag_duplicate_usage(self._cleaned_usage)
+        much_repeated = self.busy_companies.narrowed(self._cleaned_usage, staging.USAGE_EVENT_KEY)
+        return staging.flag_duplicate_usage(self._cleaned_usage, much_repeated)
 
     # Intermediate
 

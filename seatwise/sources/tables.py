@@ -20,7 +20,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,10 +57,10 @@ class Commit:
 class Table:
     """A stored table, optionally partitioned by one column with few values, such as a month."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, **write_options):
         self.spark = spark
         self.partition_by = partition_by
-        self.max_rows_per_file: int | None = None
+        self._write_options = write_options
         self._folder = Folder(spark, path)
         self._commits = Journal(spark, f"{self.path}/_commits")
         version = self._commits.last_number()
@@ -109,10 +109,17 @@ class Table:
         """The partitions that hold rows."""
         return set(map(_partition, self.current.folders)) if self.exists else set()
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong in."""
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        return {value for (value,) in values.collect()}
+    def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of ``rows`` belong in each partition that any does."""
+        counts = rows.groupBy(self.partition_by).count()
+        return dict(counts.select(F.col(self.partition_by).cast("string"), "count").collect())
+
+    def belongs_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row with this table's partition column belongs in one of ``partitions``."""
+        kind = StructType.fromJson(self._require().schema)[self.partition_by].dataType
+        value = F.col(self.partition_by)
+        listed = value.isin([F.lit(partition).cast(kind) for partition in partitions if partition is not None])
+        return listed | value.isNull() if None in partitions else listed
 
     def replace(self, rows: DataFrame, batch: int | None = None, note: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -139,13 +146,12 @@ class Table:
     def write_files(self, rows: DataFrame) -> list[str]:
         """The first half of a change: write ``rows`` to new folders that no reader sees yet."""
         name = f"{_WRITE}={self._next_version():010d}-{uuid.uuid4().hex[:8]}"
-        options = {"maxRecordsPerFile": self.max_rows_per_file} if self.max_rows_per_file else {}
         if self.partition_by is None:
-            rows.write.options(**options).parquet(f"{self.path}/{name}")
+            rows.write.options(**self._write_options).parquet(f"{self.path}/{name}")
             return [name]
         # Rebalancing gives well-sized files, and splits a large partition over many tasks.
         writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.options(**options).parquet(f"{self.path}/{name}")
+        writer.options(**self._write_options).parquet(f"{self.path}/{name}")
         return [f"{name}/{part}" for part in self._folder.names_in(name) if part.startswith(f"{self.partition_by}=")]
 
     def superseded_folders(self) -> list[str]:

@@ -110,4 +110,4 @@ class TrialActivationStream(StreamJob):
         first = F.greatest(month_start("trial_started_at"), F.lit(stored[0]))
         last = F.least(month_start("trial_end_date"), F.lit(stored[-1]))
         months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-        return self.first_uses.partitions_of(bounded.where(first <= last).select(months.alias("usage_month")))
+        return set(self.first_uses.count_by_partition(bounded.where(first <= last).select(months.alias("usage_month"))))

@@ -18,29 +18,36 @@ from seatwise.sources.tables import KeyedTable, Table
 # An aggregate that can be applied again to its own results, and the value that it starts from.
 RunningMeasure = tuple[Callable[[Column | str], Column], Column]
 
+MAX_FILES_PER_BATCH = 4096
+ROWS_WORTH_A_TASK = 40_000
 
-def read_stream(spark: SparkSession, folder: str, source: Source, files_per_batch: int) -> DataFrame:
+
+def read_stream(spark: SparkSession, folder: str, source: Source, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the source's declared schema."""
     return spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, source: Source, work_dir: str, batches: int = 3, max_files_per_batch: int = 4096
-) -> DataFrame:
-    """A stored source as a stream of at least ``batches`` batches, to take a job through its history.
+def replay(spark: SparkSession, data_dir: str, source: Source, work_dir: str, batches: int = 3) -> DataFrame:
+    """A stored source as a stream of ``batches`` batches, or more if it is large, to take a job through its history.
 
     The source's own files are streamed where they lie. Only a source of too few files is first
     cut into more, under ``work_dir``.
     """
     rows = read_parquet(spark, data_dir, source)
     folder, files = parquet_path(data_dir, source), len(rows.inputFiles())
-    if files < batches:
-        pieces = Table(spark, f"{work_dir}/replayed_{source.name}")
-        if not pieces.exists:
-            pieces.max_rows_per_file = max(1, math.ceil(rows.count() / batches))
-            pieces.replace(rows)
+    pieces = Table(spark, f"{work_dir}/replayed_{source.name}")
+    if files < batches and not pieces.exists:
+        rows_per_batch = max(1, math.ceil(rows.count() / batches))
+        tasks = min(math.ceil(rows_per_batch / ROWS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
+        pieces = Table(spark, pieces.path, maxRecordsPerFile=math.ceil(rows_per_batch / tasks))
+        pieces.replace(rows)
+    if pieces.exists:
         folder, files = f"{pieces.path}/{pieces.current.folders[0]}", len(pieces.read().inputFiles())
-    return read_stream(spark, folder, source, min(max(1, files // batches), max_files_per_batch))
+
+    files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
+    while files_per_batch > 1 and math.ceil(files / files_per_batch) < batches:
+        files_per_batch -= 1
+    return read_stream(spark, folder, source, max(1, files_per_batch))
 
 
 def accumulate(table: KeyedTable, rows: DataFrame, measures: Mapping[str, RunningMeasure], batch: int) -> None:

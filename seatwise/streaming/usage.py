@@ -26,20 +26,22 @@ class SeenEvents:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, partition_by="usage_month")
 
-    def admit(self, events: DataFrame, batch: int) -> DataFrame:
-        """Record a batch's distinct events and return those seen for the first time.
+    def admit(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Record the events among a batch's rows and return, once each, those not seen before.
 
         A batch that is offered again gets the same answer as before.
         """
         if not self.table.has_batch(batch):
             self.table.compact()
-            unseen = events.withColumn("usage_month", month_start("usage_at"))
-            if self.table.exists:
-                stored = self.table.read(self.table.partitions_of(unseen)).select(*USAGE_EVENT_KEY)
+            dated = rows.withColumn("usage_month", month_start("usage_at"))
+            events = dated.distinct()
+            overlap = self.table.exists and self.table.partitions() & self.table.count_by_partition(dated).keys()
+            if overlap:
                 # The semi-join lets Spark send a small batch to the stored rows, and leave those unshuffled.
-                retried = null_safe_join(stored, events, USAGE_EVENT_KEY, "left_semi")
-                unseen = null_safe_join(unseen, retried, USAGE_EVENT_KEY, "left_anti")
-            self.table.append(unseen, batch)
+                suspects = events.where(self.table.belongs_in(overlap))
+                retried = null_safe_join(self.table.read(overlap), suspects, USAGE_EVENT_KEY, "left_semi")
+                events = null_safe_join(events, retried, USAGE_EVENT_KEY, "left_anti")
+            self.table.append(events, batch)
         return self.table.read_folders(self.table.commit_of(batch).added)
 
 
@@ -82,7 +84,7 @@ class DailyUsageStream(StreamJob):
         return clean_usage(usage).where(F.isnotnull("usage_at")).select(*USAGE_EVENT_KEY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        new_events = self.seen.admit(rows.distinct(), batch).withColumn("usage_date", F.to_date("usage_at"))
+        new_events = self.seen.admit(rows, batch).withColumn("usage_date", F.to_date("usage_at"))
         measures = {**_events_and_credits(), "peak_users": (F.max, F.col("user_count_in_event"))}
         accumulate(self.totals, new_events, measures, batch)
 

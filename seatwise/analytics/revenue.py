@@ -21,10 +21,8 @@ MOVEMENTS = ("new_mrr", "reactivation_mrr", "expansion_mrr", "contraction_mrr",
 SEGMENT_DIMENSIONS = ("industry", "region", "organisation_size_band", "sales_channel")
 
 
-def mrr_bridge(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """For every month: opening MRR, the five signed movements, and the closing MRR they add up to."""
-    # One month more at the start supplies the first month's opening levels.
-    spans = mrr_spans(events, replace(settings, first_month=month_start_of(settings.first_month, -1)))
+def monthly_steps(spans: DataFrame) -> DataFrame:
+    """Per month number and kind of movement: the total ``step`` in MRR, and the ``companies`` that made one."""
     in_order = Window.partitionBy("company_id").orderBy("from_month")
     level = or_zero("mrr")
     before = or_zero(F.lag("mrr").over(in_order))
@@ -36,10 +34,15 @@ def mrr_bridge(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .otherwise("contraction_mrr")
     )
     steps = spans.select("from_month", movement.alias("movement"), (level - before).alias("step"))
-    monthly_steps = steps.groupBy("from_month", "movement").agg(F.sum("step").alias("step"))
+    return steps.groupBy("from_month", "movement").agg(F.sum("step").alias("step"), F.count("*").alias("companies"))
+
 
+def mrr_bridge(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For every month: opening MRR, the five signed movements, and the closing MRR they add up to."""
+    # One month more at the start supplies the first month's opening levels.
+    spans = mrr_spans(events, replace(settings, first_month=month_start_of(settings.first_month, -1)))
     # A step is a movement in its own month, and part of the opening balance ever after.
-    carried = each_month(monthly_steps.withColumn("to_month", month_number(F.lit(settings.as_of))))
+    carried = each_month(monthly_steps(spans).withColumn("to_month", month_number(F.lit(settings.as_of))))
     is_this_month = F.col("from_month") == month_number("month_end")
     calendar = month_end_spine(events.sparkSession, settings.first_month, settings.as_of)
     return (

@@ -1,42 +1,47 @@
-"""A forecast of month-end MRR from its two flows: business won, and change in business held."""
+"""A forecast of month-end MRR: last year's trend, bent by the season in which accounts are won.
+
+The season is learnt from how many accounts start paying in each month. That is far steadier than
+the MRR they bring, which one large deal can swing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
-from statistics import fmean
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.analytics.revenue import mrr_bridge
-from seatwise.functions.dates import month_end_of, month_start_of
+from seatwise.analytics.revenue import monthly_steps
+from seatwise.functions.dates import month_end_of, month_number_of, month_start_of
 from seatwise.functions.numbers import or_zero
 from seatwise.learning.accounts import HORIZON_MONTHS, cutoff_of, recorded_by
 from seatwise.models.mrr import monthly_mrr, mrr_spans
-from seatwise.results import summary_rows, with_float_amounts
+from seatwise.results import summary_rows
 from seatwise.settings import DEFAULTS, Settings
 
 FITTED_YEARS = 2
-# A month's seasonal factor is averaged with this many imaginary years that had no seasons.
-SEASONAL_DAMPING_YEARS = 1
 
 
 def project_mrr(events: DataFrame, settings: Settings = DEFAULTS, months: int = HORIZON_MONTHS) -> DataFrame:
     """MRR at the ``months`` month-ends after that of ``as_of``, by a straight line and by the model.
 
-    Spark reduces the log to a two-year MRR bridge, and the model is fitted to those 24 rows.
+    Spark reduces the log to five movements for each of 25 months, and the model is fitted to those.
     """
-    fitted = replace(settings, first_month=month_start_of(settings.as_of, 1 - 12 * FITTED_YEARS))
-    history = sorted(with_float_amounts(mrr_bridge(events, fitted)).collect())
-    last_year, level = history[-12:], history[-1].closing_mrr
-    monthly_growth = (level - last_year[0].opening_mrr) / 12
-    carried, usual_wins, seasons = _share_carried_over(last_year), fmean(map(_won, last_year)), _seasons(history)
-
-    rows = []
-    for ahead in range(1, months + 1):
-        level = level * carried + usual_wins * seasons[(ahead - 1) % 12]
-        rows.append((month_end_of(settings.as_of, ahead), history[-1].closing_mrr + ahead * monthly_growth, level))
+    opening_month = month_start_of(settings.as_of, -12 * FITTED_YEARS)
+    change, won_mrr, won_accounts = np.zeros((3, 12 * FITTED_YEARS + 1))
+    for row in sorted(monthly_steps(mrr_spans(events, replace(settings, first_month=opening_month))).collect()):
+        month = row.from_month - month_number_of(opening_month)
+        change[month] += float(row.step)
+        if row.movement in ("new_mrr", "reactivation_mrr"):
+            won_mrr[month] += float(row.step)
+            won_accounts[month] += row.companies
+
+    ahead = np.arange(months)
+    line = change.sum() + (ahead + 1) * change[-12:].mean()
+    seasonal_wins = won_mrr[-12:].mean() * (_seasonal_factors(won_accounts[1:])[ahead % 12] - 1)
+    month_ends = [month_end_of(settings.as_of, n + 1) for n in range(months)]
+    rows = zip(month_ends, line.tolist(), (line + seasonal_wins.cumsum()).tolist())
     return summary_rows(events.sparkSession, rows, "month_end date, baseline_mrr double, forecast_mrr double")
 
 
@@ -46,22 +51,11 @@ def backtest_mrr(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     projected = project_mrr(recorded_by(events, cutoff), replace(settings, as_of=cutoff))
     actual = monthly_mrr(mrr_spans(events, replace(settings, first_month=cutoff)))
     return projected.join(actual, "month_end", "left").select(
-        "month_end", or_zero(F.col("mrr")).alias("actual_mrr"), "baseline_mrr", "forecast_mrr"
+        "month_end", or_zero("mrr").alias("actual_mrr"), "baseline_mrr", "forecast_mrr"
     )
 
 
-def _won(month: Row) -> float:
-    return month.new_mrr + month.reactivation_mrr
-
-
-def _share_carried_over(months: Sequence[Row]) -> float:
-    """What a pound of MRR is worth a month later, after expansion, contraction and churn."""
-    held = sum(month.opening_mrr for month in months)
-    return sum(month.closing_mrr - _won(month) for month in months) / held if held > 0 else 1.0
-
-
-def _seasons(history: Sequence[Row]) -> list[float]:
-    """For each of the next twelve months, its usual wins relative to those of an average month."""
-    years = [[_won(month) for month in history[start : start + 12]] for start in range(0, len(history), 12)]
-    shapes = [[wins / fmean(year) for wins in year] for year in years if sum(year) > 0]
-    return [fmean([*(shape[month] for shape in shapes), *[1.0] * SEASONAL_DAMPING_YEARS]) for month in range(12)]
+def _seasonal_factors(monthly_counts: np.ndarray) -> np.ndarray:
+    """Each month of the year relative to an average one. An imaginary flat year damps the noise."""
+    shapes = [year / year.mean() for year in monthly_counts.reshape(-1, 12) if year.all()]
+    return np.mean([*shapes, np.ones(12)], axis=0)

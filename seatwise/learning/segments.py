@@ -2,45 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.operators.ordered import number_rows
 from seatwise.results import summary_rows
 from seatwise.vocabulary import USAGE_CATEGORIES
 
+Centre = tuple[float, ...]
+
 _SHARES = {f"{category.lower()}_share": category for category in USAGE_CATEGORIES}
 FEATURES = ("log_events", *_SHARES)
 
 
 def usage_profiles(usage: DataFrame) -> DataFrame:
     """Per company: the logarithm of its events, and the share of them in each category."""
-    shares = [
-        (F.count_if(F.col("usage_category") == category) / F.count("*")).alias(name) for name, category in _SHARES.items()
-    ]
+    events, category = F.count("*"), F.col("usage_category")
+    shares = [(F.count_if(category == value) / events).alias(name) for name, value in _SHARES.items()]
     known = usage.where(F.isnotnull("company_id"))
-    return known.groupBy("company_id").agg(F.log(F.count("*") + 1).alias("log_events"), *shares)
+    return known.groupBy("company_id").agg(F.log(events + 1).alias("log_events"), *shares)
+
 
+def fit_centres(profiles: DataFrame, segments: int = 5, settled: float = 0.01, max_passes: int = 100) -> DataFrame:
+    """K-means centres, numbered from the lightest users up. Few distinct profiles give fewer centres.
+
+    Lloyd's algorithm starts from equal groups by volume, so the result is repeatable and never
+    looser than those groups; MLlib's random start promises neither. Each pass is one aggregate.
+    It ends when another step would move no more than the share ``settled`` of the companies.
+    """
+    companies = profiles.count()
+    ranked = number_rows(profiles, [], ["log_events", "company_id"], "rank")
+    centres, _ = _means(ranked, _equal_group(F.col("rank") - 1, companies, segments))
+    labels = _nearest(centres)
+    next_centres, _ = _means(profiles, labels)
+    for _ in range(max_passes):
+        next_labels = _nearest(next_centres)
+        later_centres, moved = _means(profiles, next_labels, labels)
+        if moved <= settled * companies:
+            break
+        centres, labels, next_centres = next_centres, next_labels, later_centres
 
-def fit_centres(profiles: DataFrame, segments: int = 5) -> DataFrame:
-    """K-means centres, numbered from the lightest users up. Few distinct profiles give fewer centres."""
-    centres = []
-    if not profiles.isEmpty():
-        points = profiles.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-        model = KMeans(k=segments, maxIter=100, tol=1e-3, seed=0).fit(points)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
     columns = ", ".join(["segment bigint", *(f"{name} double" for name in FEATURES)])
     return summary_rows(profiles.sparkSession, [(i, *centre) for i, centre in enumerate(centres)], columns)
 
 
 def assign_segments(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the ``segment`` of the nearest centre. The profiles need not be those it was fitted to."""
-    options = [
-        "struct({} AS distance, {}L AS segment)".format(
-            " + ".join(f"pow({name} - {centre[name]!r}D, 2)" for name in FEATURES), centre.segment
-        )
-        for centre in centres.collect()
-    ]
-    nearest = f"array_min(array({', '.join(options)})).segment" if options else "CAST(NULL AS bigint)"
-    return profiles.withColumn("segment", F.expr(nearest))
+    in_order = [row[1:] for row in sorted(centres.select("segment", *FEATURES).collect())]
+    return profiles.withColumn("segment", _nearest(in_order))
+
+
+def _equal_group(position: Column, rows: int, groups: int) -> Column:
+    """The group of the row at ``position`` when ``rows`` are cut evenly, earlier groups taking the remainder."""
+    size, remainder = divmod(rows, groups)
+    return F.greatest(F.floor(position / (size + 1)), F.floor((position - remainder) / max(size, 1)))
+
+
+def _nearest(centres: Sequence[Centre]) -> Column:
+    distances = ", ".join(
+        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre)) for centre in centres
+    )
+    return F.expr(f"array_position(array({distances}), array_min(array({distances}))) - 1" if centres else "0L")
+
+
+def _means(profiles: DataFrame, labels: Column, earlier_labels: Column | None = None) -> tuple[list[Centre], int]:
+    """The mean profile under each label, in rising order, and how many rows have changed label."""
+    has_moved = F.lit(False) if earlier_labels is None else labels != earlier_labels
+    groups = profiles.groupBy(labels.alias("label")).agg(F.count_if(has_moved), *map(F.avg, FEATURES)).collect()
+    return sorted(group[2:] for group in groups), sum(group[1] for group in groups)

@@ -1,11 +1,13 @@
 -- amounts: credit_amount
 SELECT *, count(*) OVER so_far AS event_instance_number, count(*) OVER so_far <> 1 AS is_probable_duplicate
 FROM (
-    SELECT usage_id, company_id, usage_datetime AS usage_at, credit_amount, cleaned AS usage_category,
+    SELECT usage_id, company_id, usage_datetime AS usage_at, credit_amount,
+           array_to_string([upper(word[1]) || word[2:]
+                            FOR word IN usage_category.trim().lower().regexp_extract_all('[^ ]* ?')], '') AS usage_category,
            if(usage_subcategory.trim() <> '', usage_subcategory.trim(), NULL) AS usage_subcategory,
            user_count_in_event, seat_count_at_time, academic_period,
            source_system.trim().lower() AS source_system, created_at
-    FROM usage_data u LEFT JOIN title_cased ON raw = u.usage_category
+    FROM usage_data
 )
 WINDOW so_far AS (
     PARTITION BY company_id, usage_at, credit_amount, usage_category, user_count_in_event

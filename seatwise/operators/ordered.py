@@ -25,7 +25,7 @@ _SLICE = "_slice"
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, name: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add the column ``name``, which counts each key's rows from 1 in ``order``."""
+    """Add the column ``name``, which counts each key's rows from 1 in ``order``. No keys means one group."""
 
     def numbered(part: DataFrame, group: Sequence[str]) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

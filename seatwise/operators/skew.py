@@ -18,7 +18,7 @@ TIMES_TYPICAL = 4
 
 
 def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+    return F.pmod(F.xxhash64(*keys or [F.lit(0)]), F.lit(BUCKETS))
 
 
 @dataclass(frozen=True)

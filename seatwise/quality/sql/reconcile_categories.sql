@@ -1,7 +1,10 @@
 SELECT source_name, column_name, cleaned_value, count(DISTINCT raw) AS raw_spellings, count(*) AS row_count,
        count(*) FILTER (raw <> cleaned_value) AS changed_rows
 FROM (
-    SELECT *, CASE style WHEN 'title' THEN cleaned WHEN 'lower' THEN lower(trim(raw)) ELSE upper(trim(raw)) END AS cleaned_value
+    SELECT *, CASE style WHEN 'lower' THEN lower(trim(raw)) WHEN 'upper' THEN upper(trim(raw))
+              ELSE array_to_string([upper(word[1]) || word[2:]
+                                    FOR word IN raw.trim().lower().regexp_extract_all('[^ ]* ?')], '')
+              END AS cleaned_value
     FROM raw_cells
     NATURAL JOIN (
         SELECT 'title' AS style,
@@ -10,6 +13,5 @@ FROM (
                                           'payment_status', 'source_system'])
         UNION ALL SELECT 'upper', 'currency'
     )
-    LEFT JOIN title_cased USING (raw)
 )
 GROUP BY source_name, column_name, cleaned_value

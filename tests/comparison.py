@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from seatwise.specifications import standalone
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -28,6 +30,11 @@ def open_database(data_dir: str):
     return database
 
 
+def query_rows(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query over the sources in ``data_dir`` and the relations specified on them."""
+    return open_database(data_dir).execute(standalone(query)).fetchall()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The two hold the same rows in any order. Floats may differ in their last few bits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

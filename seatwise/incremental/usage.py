@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise.models.staging import USAGE_EVENT_KEY, USAGE_RECORDED_ORDER, distinct_usage
 from seatwise.models.usage import USAGE_FACT_COLUMNS, access_rights, flag_unpaid_access, with_usage_calendar
-from seatwise.operators.joins import null_safe_join
+from seatwise.operators.joins import null_safe_join, possible_matches
 from seatwise.operators.picks import nulls_last_rank
 from seatwise.operators.skew import HotKeys
 from seatwise.results import summary_rows
@@ -35,7 +35,7 @@ class DistinctUsageTable:
         self.table.compact()
         rows_in = self.table.count_by_partition(with_usage_calendar(usage_rows))
         events = self._events_of(usage_rows)
-        overlap = self.table.partitions() & rows_in.keys()
+        overlap = {month: rows_in[month] for month in self.table.partitions() & rows_in.keys()}
         if not overlap:
             self._store(events, batch, rows_in, {})
             return
@@ -74,16 +74,16 @@ class DistinctUsageTable:
         """The rows to store for a load, were the table empty."""
         return with_usage_calendar(distinct_usage(usage_rows))
 
-    def _already_stored(self, usage_rows: DataFrame, months: set[Partition]) -> DataFrame:
+    def _already_stored(self, usage_rows: DataFrame, months: Mapping[Partition, int]) -> DataFrame:
         """The load's events that the table has too, and whether the load's row ``is_earlier``.
 
-        Only key and order columns take part. If the load is small, Spark sends it to the stored
-        rows and leaves those unshuffled.
+        ``months`` counts the load's rows in each stored month. Only key and order columns are read.
         """
         rank = F.struct(*nulls_last_rank(USAGE_RECORDED_ORDER))
         in_stored_months = with_usage_calendar(usage_rows).where(self.table.belongs_in(months))
         arriving = in_stored_months.groupBy(*USAGE_EVENT_KEY).agg(F.min(rank).alias("best_rank"))
-        matched = null_safe_join(self.table.read(months), arriving, USAGE_EVENT_KEY, "inner")
+        rivals = possible_matches(self.table.read(months), in_stored_months, USAGE_EVENT_KEY, sum(months.values()))
+        matched = null_safe_join(rivals, arriving, USAGE_EVENT_KEY, "inner")
         return matched.select(*USAGE_EVENT_KEY, "usage_month", (F.col("best_rank") < rank).alias("is_earlier"))
 
     def _store(self, rows: DataFrame, batch: int, rows_in: Mapping[Partition, int], replaced: Mapping[Partition, int]) -> None:

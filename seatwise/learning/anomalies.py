@@ -10,12 +10,13 @@ therefore compared on a square-root scale, against the account's own dispersion.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.functions.numbers import ratio
+from seatwise.functions.numbers import or_zero, ratio
 from seatwise.models.usage import usage_between
 from seatwise.settings import DEFAULTS, Settings
 
@@ -51,18 +52,16 @@ def weekly_expectations(usage: DataFrame, settings: Settings = DEFAULTS) -> Data
     # The index has one row per week of the calendar, whatever the size of the data.
     seasoned = timeline.join(F.broadcast(_seasonal_index(timeline)), "week")
 
-    history = Window.partitionBy("company_id").orderBy("week").rowsBetween(-HISTORY_WEEKS, -1)
     credits, index = F.col("credits"), F.col("seasonal_index")
-    learnt = seasoned.withColumns(
-        {
-            "past_weeks": F.count("*").over(history),
-            "past_active_weeks": F.count_if(credits > 0).over(history),
-            "past_credits": F.sum(credits).over(history),
-            "past_events": F.sum("events").over(history),
-            "past_index": F.sum(index).over(history),
-            "past_squares": F.sum(credits * credits / index).over(history),
-        }
-    ).where(F.col("past_active_weeks") >= MIN_ACTIVE_WEEKS)
+    history = {
+        "past_weeks": F.lit(1),
+        "past_active_weeks": (credits > 0).cast("int"),
+        "past_credits": credits,
+        "past_events": F.col("events"),
+        "past_index": index,
+        "past_squares": credits * credits / index,
+    }
+    learnt = _with_trailing_sums(seasoned, history).where(F.col("past_active_weeks") >= MIN_ACTIVE_WEEKS)
 
     rate = ratio("past_credits", "past_index")
     observed_dispersion = ratio(F.col("past_squares") - rate * F.col("past_credits"), rate * (F.col("past_weeks") - 1))
@@ -100,6 +99,17 @@ def _with_idle_weeks(active_weeks: DataFrame, weeks: int) -> DataFrame:
     )
 
 
+def _with_trailing_sums(timeline: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add each value's sum over the ``HISTORY_WEEKS`` before the row.
+
+    It is the difference of two running sums, because Spark adds up a sliding frame afresh for every row.
+    """
+    in_order = Window.partitionBy("company_id").orderBy("week")
+    all_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    running = timeline.withColumns({name: F.sum(value).over(all_before) for name, value in values.items()})
+    return running.withColumns({name: F.col(name) - or_zero(F.lag(name, HISTORY_WEEKS).over(in_order)) for name in values})
+
+
 def _seasonal_index(timeline: DataFrame) -> DataFrame:
     relative_use = F.least(ratio("credits", "usual_credits"), F.lit(MAX_RELATIVE_USE))
     index = (F.sum(relative_use) + STEADY_ACCOUNTS) / (F.count("*") + STEADY_ACCOUNTS)

@@ -40,8 +40,9 @@ SPELLINGS = {
     },
 }
 
-# Usage rows that agree in these columns are one event, sent more than once.
-USAGE_EVENT_KEY = ("company_id", "usage_at", "credit_amount", "usage_category", "user_count_in_event")
+# Usage rows that agree in these columns are one event, sent more than once. The time comes first
+# because Spark sorts fastest when the first column settles most comparisons.
+USAGE_EVENT_KEY = ("usage_at", "company_id", "credit_amount", "usage_category", "user_count_in_event")
 # The first row of an event in this order is the original.
 USAGE_RECORDED_ORDER = ("created_at", "usage_id")
 EVENT_RECORDED_ORDER = ("created_at", "subscription_event_id")

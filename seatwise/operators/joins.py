@@ -1,7 +1,7 @@
 """Ways to combine tables: equi-joins for hot and null keys, and unions.
 
-No join here asks for a broadcast. Per-company tables grow with the data, so that choice is left
-to Spark, which makes it from their measured size.
+Lookup tables grow with the data, so whether to broadcast one is left to Spark, which decides from
+its measured size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from seatwise.operators.skew import HotKeys
 
+# At eight bytes each, this many key hashes make a broadcast of a few dozen MB.
+MAX_BROADCAST_HASHES = 2_000_000
+
 _SALT = "_salt"
 
 
@@ -54,6 +57,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def possible_matches(stored: DataFrame, arriving: DataFrame, keys: Sequence[str], arriving_rows: int) -> DataFrame:
+    """Some of ``stored``, including every row whose keys occur among the ``arriving_rows`` of ``arriving``.
+
+    If those are few, the hashes of their keys are sent to the stored rows, and the rest of a large
+    table need not be shuffled. Otherwise all of ``stored`` is returned.
+    """
+    if arriving_rows > MAX_BROADCAST_HASHES:
+        return stored
+    hashes = arriving.select(F.xxhash64(*keys).alias("_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -34,7 +34,7 @@ def number_rows(
     def across_slices(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
         sizes = sliced.groupBy(*group).count()
         offsets = sizes.select(*group, F.sum("count").over(_before(keys, [_SLICE])).alias("_offset"))
-        shifted = null_safe_join(numbered(sliced, group), offsets.dropna(subset="_offset"), group, "left")
+        shifted = _with_carried(numbered(_task_per_slice(sliced), group), offsets, group)
         return shifted.withColumn(name, F.col(name) + or_zero("_offset")).drop("_offset")
 
     return _split_hot_groups(rows, keys, order, hot, numbered, across_slices)
@@ -56,7 +56,7 @@ def look_back(
     def across_slices(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
         carried = {name: f"_carried_{name}" for name in values}
         is_final_row = F.lead(F.lit(True)).over(Window.partitionBy(*group).orderBy(*order)).isNull()
-        local = looked_back(sliced, group)
+        local = looked_back(_task_per_slice(sliced), group)
         final_rows = local.withColumn("_is_final", is_final_row).where("_is_final")
         earlier_slices = _before(keys, [_SLICE])
         carried_in = final_rows.select(
@@ -65,11 +65,9 @@ def look_back(
                 F.last(F.coalesce(value, name), True).over(earlier_slices).alias(carried[name])
                 for name, value in values.items()
             ),
-        ).dropna(how="all", subset=list(carried.values()))
-        joined = null_safe_join(local, carried_in, group, "left")
-        return joined.withColumns({name: F.coalesce(name, carried[name]) for name in values}).drop(
-            *carried.values()
         )
+        filled = {name: F.coalesce(name, carried[name]) for name in values}
+        return _with_carried(local, carried_in, group).withColumns(filled).drop(*carried.values())
 
     return _split_hot_groups(rows, keys, order, hot, looked_back, across_slices)
 
@@ -97,6 +95,23 @@ def _before(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    return sliced.repartitionById(_slice_count(sliced), _SLICE)
+
+
+def _with_carried(sliced: DataFrame, carried: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Attach what each key brings into a slice from the slices before it.
+
+    Only the first key of a slice can bring anything, so at most one row per slice is broadcast.
+    """
+    brought = carried.dropna(how="all", subset=[name for name in carried.columns if name not in group])
+    return null_safe_join(sliced, F.broadcast(brought), group, "left")
+
+
 def _split_hot_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -111,7 +126,7 @@ def _split_hot_groups(
 
     # The input partition breaks ties, so that a run of exact copies can be cut too.
     ranged = rows.where(hot.is_hot()).withColumn(_SLICE, F.spark_partition_id())
-    ranged = ranged.repartitionByRange(*keys, *order, _SLICE)
+    ranged = ranged.repartitionByRange(_slice_count(rows), *keys, *order, _SLICE)
     # Range bounds are drawn afresh on each evaluation. The checkpoint pins every row to one slice.
     sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
     return whole(rows.where(~hot.is_hot()), keys).unionByName(across_slices(sliced, [*keys, _SLICE]).drop(_SLICE))

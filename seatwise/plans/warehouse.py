@@ -75,7 +75,7 @@ class Warehouse:
     @property
     def usage_rows(self) -> DataFrame:
         """Cleaned usage that may still include retries."""
-        return self._stored_or("fct_usage_events", "_cleaned_usage")
+        return self._stored_or("fct_usage_events", "cleaned_usage")
 
     @cached_property
     def busy_companies(self) -> HotKeys:
@@ -87,12 +87,13 @@ class Warehouse:
         return customers.accounts(self.stg_customers, self.stg_subscription_events)
 
     @cached_property
-    def _cleaned_usage(self) -> DataFrame:
+    def cleaned_usage(self) -> DataFrame:
+        """Every usage row, cleaned: the staging relation before duplicates are numbered."""
         return staging.clean_usage(self.raw(USAGE))
 
     @cached_property
     def _distinct_usage(self) -> DataFrame:
-        return usage.with_usage_calendar(staging.distinct_usage(self._cleaned_usage))
+        return usage.with_usage_calendar(staging.distinct_usage(self.cleaned_usage))
 
     # Staging
 
@@ -106,8 +107,8 @@ class Warehouse:
 
     @cached_property
     def stg_usage_events(self) -> DataFrame:
-        much_repeated = self.busy_companies.narrowed(self._cleaned_usage, staging.USAGE_EVENT_KEY)
-        return staging.flag_duplicate_usage(self._cleaned_usage, much_repeated)
+        much_repeated = self.busy_companies.narrowed(self.cleaned_usage, staging.USAGE_EVENT_KEY)
+        return staging.flag_duplicate_usage(self.cleaned_usage, much_repeated)
 
     # Intermediate
 
@@ -117,7 +118,7 @@ class Warehouse:
 
     @cached_property
     def int_trial_usage(self) -> DataFrame:
-        return usage.trial_usage(self.int_trial_periods, self._cleaned_usage, self.busy_companies)
+        return usage.trial_usage(self.int_trial_periods, self.cleaned_usage, self.busy_companies)
 
     @cached_property
     def int_conversions(self) -> DataFrame:
@@ -147,7 +148,7 @@ class Warehouse:
 
     @cached_property
     def fct_usage_events(self) -> DataFrame:
-        return usage.usage_fact(self._cleaned_usage, self.stg_subscription_events, self.busy_companies)
+        return usage.usage_fact(self.cleaned_usage, self.stg_subscription_events, self.busy_companies)
 
     @cached_property
     def fct_mrr_monthly(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -40,7 +41,7 @@ ROW_KEYS = {
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A rule about one column of one relation."""
 
     name: ClassVar[str]
@@ -49,16 +50,20 @@ class Check:
     relation: str
     column: str
 
+    @abstractmethod
     def violations(self, warehouse: Warehouse) -> DataFrame:
         """One row for each failure."""
-        raise NotImplementedError
+
+    def rows(self, warehouse: Warehouse) -> DataFrame:
+        """The rows to check. No check looks at the duplicate numbers of staged usage, so none waits for them."""
+        return warehouse.cleaned_usage if self.relation == "stg_usage_events" else warehouse[self.relation]
 
 
 class Unique(Check):
     name = "unique"
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
-        repeated = violations.repeated_values(warehouse[self.relation], self.column)
+        repeated = violations.repeated_values(self.rows(warehouse), self.column)
         return repeated.selectExpr("CAST(value AS string) AS key_value", "occurrences")
 
 
@@ -66,7 +71,7 @@ class NotNull(Check):
     name = "not_null"
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
-        lacking = violations.rows_lacking(warehouse[self.relation], self.column)
+        lacking = violations.rows_lacking(self.rows(warehouse), self.column)
         return lacking.selectExpr(f"CAST({ROW_KEYS[self.relation]} AS string) AS row_key")
 
 
@@ -77,7 +82,7 @@ class AcceptedValues(Check):
     accepted: tuple[str, ...]
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
-        unlisted = violations.unlisted_values(warehouse[self.relation], self.column, self.accepted)
+        unlisted = violations.unlisted_values(self.rows(warehouse), self.column, self.accepted)
         return unlisted.withColumnRenamed("value", "bad_value")
 
 
@@ -85,7 +90,7 @@ class KnownCompany(Check):
     name = "relationships"
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
-        rows = warehouse[self.relation].selectExpr(f"{ROW_KEYS[self.relation]} AS row_id", self.column)
+        rows = self.rows(warehouse).selectExpr(f"{ROW_KEYS[self.relation]} AS row_id", self.column)
         return violations.orphan_rows(rows, warehouse["stg_customers"], self.column)
 
 
@@ -93,7 +98,7 @@ class NoUnpaidAccess(Check):
     name = "post_trial_usage"
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse[self.relation].where(self.column)
+        return self.rows(warehouse).where(self.column)
 
 
 class SingleCurrency(Check):
@@ -101,7 +106,7 @@ class SingleCurrency(Check):
     severity = WARN
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
-        mixed = violations.keys_with_mixed_values(warehouse[self.relation], "company_id", self.column)
+        mixed = violations.keys_with_mixed_values(self.rows(warehouse), "company_id", self.column)
         return mixed.withColumnRenamed("variants", "currencies")
 
 

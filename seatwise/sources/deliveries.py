@@ -54,11 +54,10 @@ def parse_delivery(lines: DataFrame, source: Source, *, require_id: bool = False
         .alias("reject_reason"),
         *(F.get("fields", F.col("positions")[i]).alias(text[name]) for i, name in enumerate(source.columns)),
     )
-    unquoted = picked.withColumns({name: _unquote(F.col(name)) for name in text.values()})
-    typed = unquoted.withColumns({field.name: _typed(F.col(text[field.name]), field) for field in source.schema})
+    typed = picked.withColumns({field.name: _typed(F.col(text[field.name]), field) for field in source.schema})
 
     faults = [
-        F.when(F.isnull(field.name) & F.isnotnull(text[field.name]), f"unreadable_{field.name}")
+        F.when(F.isnull(field.name) & (F.col(text[field.name]) != ""), f"unreadable_{field.name}")
         for field in source.schema
         if field.dataType != TEXT
     ]
@@ -110,7 +109,7 @@ class LoadedDelivery:
 def _column_positions(header_lines: DataFrame, source: Source) -> DataFrame:
     """Per file: where each declared column stands, or what is wrong with the header."""
     headers = header_lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header_line"))
-    named = headers.withColumn("names", F.transform(_split_fields(F.col("header_line")), _unquote))
+    named = headers.withColumn("names", _split_fields(F.col("header_line")))
     declared = F.lit(source.columns)
     misfits = F.filter(declared, lambda wanted: F.size(F.filter("names", lambda name: name == wanted)) != 1)
     return named.select(
@@ -125,19 +124,18 @@ def _column_positions(header_lines: DataFrame, source: Source) -> DataFrame:
 
 
 def _split_fields(line: Column) -> Column:
-    """A line's fields, still quoted; null if its quotes do not pair up around whole fields."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    """The text of a line's fields; null if its quotes do not pair up around whole fields."""
+    fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), _unquote)
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), fields)
 
 
 def _unquote(field: Column) -> Column:
-    """A field's text; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _typed(text: Column, field: StructField) -> Column:
-    """``text`` in the field's type; null if it breaks the type's format."""
+    """``text`` in the field's type; null if it is empty or breaks the type's format."""
     if field.dataType == TEXT:
-        return text
+        return F.when(text != "", text)
     return F.when(text.rlike(rf"\A{_FORMATS[field.dataType]}\z"), text.try_cast(field.dataType))

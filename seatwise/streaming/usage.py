@@ -12,7 +12,7 @@ from seatwise.functions.numbers import or_zero
 from seatwise.incremental.usage import DistinctUsageTable
 from seatwise.models.staging import USAGE_EVENT_KEY, clean_usage
 from seatwise.models.usage import is_after_trial, unpaid_trials, usage_within
-from seatwise.operators.joins import null_safe_join
+from seatwise.operators.joins import possible_matches, union_all
 from seatwise.session import checkpoint
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.schemas import USAGE
@@ -33,17 +33,21 @@ class SeenEvents:
         """
         if not self.table.has_batch(batch):
             self.table.compact()
-            dated = rows.withColumn("usage_month", month_start("usage_at"))
-            events = dated.distinct()
-            overlap = self.table.exists and self.table.partitions() & self.table.count_by_partition(dated).keys()
-            if overlap:
-                # The semi-join lets Spark send a small batch to the stored rows, and leave those unshuffled.
-                suspects = events.where(self.table.belongs_in(overlap))
-                retried = null_safe_join(self.table.read(overlap), suspects, USAGE_EVENT_KEY, "left_semi")
-                events = null_safe_join(events, retried, USAGE_EVENT_KEY, "left_anti")
-            self.table.append(events, batch)
+            self.table.append(self._unseen(rows.withColumn("usage_month", month_start("usage_at"))), batch)
         return self.table.read_folders(self.table.commit_of(batch).added)
 
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        rows_in = self.table.count_by_partition(rows) if self.table.exists else {}
+        overlap = self.table.partitions() & rows_in.keys()
+        if not overlap:
+            return rows.distinct()
+
+        suspects, suspect_rows = rows.where(self.table.belongs_in(overlap)), sum(rows_in[month] for month in overlap)
+        seen = possible_matches(self.table.read(overlap), suspects, USAGE_EVENT_KEY, suspect_rows)
+        together = union_all([rows, seen.select(*USAGE_EVENT_KEY, F.lit(True).alias("was_seen"))])
+        details = [F.max(name).alias(name) for name in together.columns if name not in USAGE_EVENT_KEY]
+        return together.groupBy(*USAGE_EVENT_KEY).agg(*details).where(F.isnull("was_seen")).select(*rows.columns)
+
 
 def _events_and_credits() -> dict[str, RunningMeasure]:
     return {"events": (F.sum, F.lit(1)), "credits": (F.sum, or_zero("credit_amount"))}

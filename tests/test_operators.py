@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.operators.joins import lookup_join
+from seatwise.operators.joins import MAX_BROADCAST_HASHES, lookup_join, possible_matches
 from seatwise.operators.ordered import as_of_join, look_back, number_rows
 from seatwise.operators.picks import earliest_per_key, latest_per_key
 from seatwise.operators.skew import HotKeys
@@ -75,7 +75,7 @@ def test_exact_copies_are_spread_and_numbered_consecutively(spark, split_small_g
     copies = spark.range(0, 800, numPartitions=16).select(F.expr("id * 0 AS key"), F.expr("id * 0 AS time"))
     numbered = number_rows(copies, ["key"], ["time"], "number")
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 801))
-    assert largest_task_share(numbered) < 0.8
+    assert largest_task_share(numbered) < 0.4
 
 
 def test_looking_back_finds_the_last_earlier_value(rows, records, either_way):
@@ -112,6 +112,12 @@ def test_salted_lookup_spreads_copies_and_tolerates_a_narrower_key_type(spark, s
     assert largest_task_share(joined) < 0.5
 
 
+def test_only_a_small_load_is_broadcast_to_narrow_the_stored_rows(spark, rows):
+    arriving = summary_rows(spark, [("key 3",), (None,)], "key string")
+    assert {row.key for row in possible_matches(rows, arriving, ["key"], 2).collect()} == {"key 3", None}
+    assert possible_matches(rows, arriving, ["key"], MAX_BROADCAST_HASHES + 1) is rows
+
+
 def test_month_end_spine_covers_whole_months_and_may_be_empty(spark):
     spine = month_end_spine(spark, date(2023, 12, 31), date(2024, 2, 1))
     assert [day for (day,) in spine.collect()] == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import named
 from seatwise.functions.dates import days_between
 from seatwise.functions.numbers import or_zero, ratio
 from seatwise.models.lifecycle import CHURN, CONVERSION, milestones
@@ -56,7 +57,7 @@ def weekly_usage_before_churn(
         "events": F.count("*"),
         "credits": F.sum("credit_amount"),
     }
-    used = run_up.groupBy("churn_type", week.alias("weeks_before")).agg(*(v.alias(name) for name, v in measures.items()))
+    used = run_up.groupBy("churn_type", week.alias("weeks_before")).agg(*named(measures))
     return (
         observed.join(used, ["churn_type", "weeks_before"], "left")
         .withColumns({name: or_zero(name) for name in measures})

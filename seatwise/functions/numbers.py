@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import as_column
 from seatwise.settings import Bands
 
 
@@ -17,15 +18,12 @@ def or_zero(value: Column | str) -> Column:
 
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``where``; 0 if there are none."""
-    if where is not None:
-        value = F.when(where, F.col(value) if isinstance(value, str) else value)
-    return or_zero(F.sum(value))
+    return or_zero(F.sum(value if where is None else F.when(where, as_column(value))))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A floating-point quotient, null for a zero divisor."""
-    top = F.col(numerator) if isinstance(numerator, str) else numerator
-    return F.try_divide(top.cast("double"), denominator)
+    return F.try_divide(as_column(numerator).cast("double"), denominator)
 
 
 def round_double(value: Column, places: int) -> Column:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import named
 from seatwise.functions.dates import days_between, midnight, month_end_of, month_number, month_number_of
 from seatwise.functions.numbers import or_zero, total
 from seatwise.models.mrr import is_paying, mrr_spans
@@ -41,7 +42,7 @@ def month_end_engagement(events: DataFrame, usage: DataFrame, settings: Settings
     monthly = (
         each_month(timeline.repartition("company_id"))
         .groupBy("company_id", "month_end")
-        .agg(*(value.alias(name) for name, value in measures.items()), F.max("usage_date").alias("last_day"))
+        .agg(*named(measures), F.max("usage_date").alias("last_day"))
     )
     idle_days = days_between(F.max("last_day").over(Window.partitionBy("company_id").orderBy("month_end")), "month_end")
     return monthly.select(

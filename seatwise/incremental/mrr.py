@@ -46,14 +46,15 @@ class MonthlyMrrTable:
         arriving = mrr_changes(events)
         known = monthly_closing_changes(arriving, self.settings).withColumn("is_stored", F.lit(False))
         if self.state.exists:
-            stored = self.state.rows_for(arriving.select("company_id").distinct())
+            stored = self.state.rows_for(arriving.select("company_id"))
             known = known.unionByName(stored.withColumn("is_stored", F.lit(True)))
         known = checkpoint(known)
         after = latest_per_key(known, _STATE_KEY, ["effective_date", *SAME_DAY_PRECEDENCE, "is_stored"])
 
         self.log.append(self._restated(known.where("is_stored"), after, batch), batch, note=self._basis)
         logged = self.log.read_folders(self.log.commit_of(batch).added)
-        self.monthly.replace(with_arpa(logged.select("month_end", "mrr", "active_customers", "priced_customers")), batch)
+        months = logged.select("month_end", "mrr", "active_customers", "priced_customers")
+        self.monthly.replace(with_arpa(months), batch)
         self.state.upsert(after.where(~F.col("is_stored")).drop("is_stored"), batch)
 
     def read(self) -> DataFrame:

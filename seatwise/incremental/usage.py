@@ -16,6 +16,8 @@ from seatwise.results import summary_rows
 from seatwise.session import cached, checkpoint
 from seatwise.sources.tables import Partition, Table
 
+RowsByMonth = Mapping[Partition, int]
+
 
 class DistinctUsageTable:
     """One row per usage event, partitioned by ``usage_month``.
@@ -74,7 +76,7 @@ class DistinctUsageTable:
         """The rows to store for a load, were the table empty."""
         return with_usage_calendar(distinct_usage(usage_rows))
 
-    def _already_stored(self, usage_rows: DataFrame, months: Mapping[Partition, int]) -> DataFrame:
+    def _already_stored(self, usage_rows: DataFrame, months: RowsByMonth) -> DataFrame:
         """The load's events that the table has too, and whether the load's row ``is_earlier``.
 
         ``months`` counts the load's rows in each stored month. Only key and order columns are read.
@@ -86,7 +88,7 @@ class DistinctUsageTable:
         matched = null_safe_join(rivals, arriving, USAGE_EVENT_KEY, "inner")
         return matched.select(*USAGE_EVENT_KEY, "usage_month", (F.col("best_rank") < rank).alias("is_earlier"))
 
-    def _store(self, rows: DataFrame, batch: int, rows_in: Mapping[Partition, int], replaced: Mapping[Partition, int]) -> None:
+    def _store(self, rows: DataFrame, batch: int, rows_in: RowsByMonth, replaced: RowsByMonth) -> None:
         months = [[month, count, replaced.get(month, 0)] for month, count in rows_in.items()]
         self.table.append(rows, batch, note={"months": months}, replacing=replaced)
 

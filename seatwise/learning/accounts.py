@@ -74,9 +74,8 @@ def paying_accounts(events: DataFrame, snapshots: Sequence[date], settings: Sett
     recorded at the snapshot, which late events may since have overturned.
     """
     terms = ["event_type", "plan_name", "seat_count", "billing_period"]
-    changes = mrr_changes(events.where(F.isnotnull("company_id")), terms).withColumns(
-        {"capacity": or_zero(ratio("seat_count", plan_seat_cap("plan_name", settings)))}
-    )
+    capacity = or_zero(ratio("seat_count", plan_seat_cap("plan_name", settings)))
+    changes = mrr_changes(events.where(F.isnotnull("company_id")), terms).withColumn("capacity", capacity)
     snapshot, day = F.col("snapshot"), F.col("effective_date")
     in_horizon = (day > snapshot) & (day <= F.last_day(F.add_months(snapshot, HORIZON_MONTHS)))
     order = ["effective_date", *SAME_DAY_PRECEDENCE]
@@ -137,11 +136,9 @@ def account_examples(
     labelled = union_all(
         [paying_accounts(recorded_by(events, cutoff), earlier, settings), paying_accounts(events, [cutoff], settings)]
     )
-    described = checkpoint(
-        labelled.join(recent_behaviour(events, usage_rows, [*earlier, cutoff]), ["company_id", "snapshot"], "left").join(
-            customers.select("company_id", *TRAITS), "company_id", "left"
-        )
-    )
+    behaviour = recent_behaviour(events, usage_rows, [*earlier, cutoff])
+    observed = labelled.join(behaviour, ["company_id", "snapshot"], "left")
+    described = checkpoint(observed.join(customers.select("company_id", *TRAITS), "company_id", "left"))
     return described.where(F.col("snapshot") < cutoff), described.where(F.col("snapshot") == cutoff)
 
 

@@ -83,10 +83,11 @@ def _with_idle_weeks(active_weeks: DataFrame, weeks: int) -> DataFrame:
     account = Window.partitionBy("company_id")
     week = F.col("week")
     watched_until = F.least(week + WEEKS_WATCHED_AFTER_LAST_USE + 1, F.lit(weeks))
+    weeks_watched = F.max(watched_until).over(account) - F.min(week).over(account)
     regular = active_weeks.withColumns(
         {
             "idle_after": F.coalesce(F.lead(week).over(account.orderBy(week)), watched_until) - week - 1,
-            "usual_credits": F.sum("credits").over(account) / (F.max(watched_until).over(account) - F.min(week).over(account)),
+            "usual_credits": F.sum("credits").over(account) / weeks_watched,
             "is_regular": F.count("*").over(account) >= MIN_ACTIVE_WEEKS,
         }
     ).where("is_regular")
@@ -107,7 +108,8 @@ def _with_trailing_sums(timeline: DataFrame, values: Mapping[str, Column]) -> Da
     in_order = Window.partitionBy("company_id").orderBy("week")
     all_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     running = timeline.withColumns({name: F.sum(value).over(all_before) for name, value in values.items()})
-    return running.withColumns({name: F.col(name) - or_zero(F.lag(name, HISTORY_WEEKS).over(in_order)) for name in values})
+    expired = {name: or_zero(F.lag(name, HISTORY_WEEKS).over(in_order)) for name in values}
+    return running.withColumns({name: F.col(name) - expired[name] for name in values})
 
 
 def _seasonal_index(timeline: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seatwise.analytics.revenue import monthly_steps
 from seatwise.functions.dates import month_end_of, month_number_of, month_start_of

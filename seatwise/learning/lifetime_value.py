@@ -92,7 +92,8 @@ def _solve_by_iteration(plans: DataFrame, weights: DataFrame, discount: float, t
     negligible = tolerance * (1 - discount) * plans.agg(F.min("mean_mrr")).first()[0]
     largest_term = math.inf
     while largest_term > negligible:
-        reached = null_safe_join(weights, sums.selectExpr("plan_name AS next_plan", "last_term"), ["next_plan"], "inner")
+        ahead = sums.selectExpr("plan_name AS next_plan", "last_term")
+        reached = null_safe_join(weights, ahead, ["next_plan"], "inner")
         terms = reached.groupBy("plan_name").agg(F.sum(F.col("weight") * F.col("last_term")).alias("term"))
         sums = checkpoint(
             null_safe_join(sums, terms, ["plan_name"], "left").select(

@@ -65,7 +65,9 @@ class PropensityModel:
 
         # Laplace smoothing: one blank example of each class keeps the fit finite when a class is missing.
         smoothing = self.spark.range(0, 2, numPartitions=1).selectExpr(f"id = 1 AS {label}")
-        training = union_all([examples, smoothing]).select(self._features(trait_values), F.expr(f"double({label}) AS label"))
+        training = union_all([examples, smoothing]).select(
+            self._features(trait_values), F.col(label).cast("double").alias("label")
+        )
         # The solver multiplies its penalty by the labels' total variance. Dividing by that leaves a penalty of about 1.
         penalty = (rows + 2) / ((positives + 1) * (rows - positives + 1))
         with cached(training):
@@ -106,8 +108,9 @@ class PropensityModel:
         return self.scores.read().drop("baseline")
 
     def _common_trait_values(self, examples: DataFrame, rows: int) -> list[tuple[str, str]]:
-        counts = examples.unpivot([], list(self.outcome.traits), "trait", "value").dropna().groupBy("trait", "value").count()
-        return sorted(map(tuple, counts.where(F.col("count") >= MIN_TRAIT_SHARE * rows).drop("count").collect()))
+        values = examples.unpivot([], list(self.outcome.traits), "trait", "value").dropna()
+        common = values.groupBy("trait", "value").count().where(F.col("count") >= MIN_TRAIT_SHARE * rows)
+        return sorted((row.trait, row.value) for row in common.collect())
 
     def _features(self, trait_values: Sequence[Sequence[str]]) -> Column:
         """The model's terms, each scaled by its expected effect so that one penalty suits them all."""

@@ -51,7 +51,9 @@ def conversion_effects(activation: DataFrame) -> DataFrame:
     many trials there are.
     """
     terms = [F.expr(f"double({term}) AS {name}") for name, term in CONVERSION_TERMS.items()]
-    cells = activation.groupBy(*terms).agg(F.count("*").alias("trials"), F.count_if("ever_converted").alias("successes"))
+    cells = activation.groupBy(*terms).agg(
+        F.count("*").alias("trials"), F.count_if("ever_converted").alias("successes")
+    )
     coefficients = fit_ridge_logistic(checkpoint(cells), list(CONVERSION_TERMS))
     rows = [(name, value, math.exp(value)) for name, value in zip(CONVERSION_TERMS, coefficients)]
     return summary_rows(activation.sparkSession, rows, "feature string, coefficient double, odds_ratio double")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import is_true
 from seatwise.functions.dates import month_end_of
 from seatwise.functions.numbers import ratio
 from seatwise.models.lifecycle import is_type
@@ -81,7 +82,7 @@ def month_end_state(spans: DataFrame) -> DataFrame:
 
 def is_paying() -> Column:
     """Whether the level ``mrr`` is above zero; never null."""
-    return F.coalesce(F.col("mrr") > 0, F.lit(False))
+    return is_true(F.col("mrr") > 0)
 
 
 def monthly_mrr(spans: DataFrame) -> DataFrame:

@@ -9,11 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import is_true, named
 from seatwise.functions.dates import days_between
 from seatwise.functions.numbers import band, mapped, or_zero, ratio, round_double
 from seatwise.models.customers import is_live, months_subscribed, paid_period_end
-from seatwise.models.lifecycle import is_type, trial_outcomes, upgrade_counts
-from seatwise.models.usage import daily_usage, trial_engagement, usage_last_30_days, usage_since_180_days
+from seatwise.models.lifecycle import CHURN, CONVERSION, is_type, milestones, trial_outcomes, upgrade_counts
+from seatwise.models.usage import (
+    daily_usage,
+    period_totals,
+    totals_30d,
+    totals_180d,
+    trial_engagement,
+    usage_last_30_days,
+    usage_since_180_days,
+)
 from seatwise.operators.skew import HotKeys
 from seatwise.settings import DEFAULTS, Settings
 
@@ -49,8 +58,7 @@ def trial_activation(
 def post_conversion_usage(accounts: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Events and active days within the paid period, both ends included, of companies with any."""
     periods = accounts.select("company_id", "first_paid_date", "churn_date")
-    is_paid_day = F.col("usage_date").between(F.col("first_paid_date"), paid_period_end(settings))
-    paid_days = daily_usage(usage).join(periods, "company_id").where(is_paid_day)
+    paid_days = daily_usage(usage).join(periods, "company_id").where(_is_paid_day(settings))
     return paid_days.groupBy("company_id").agg(
         F.sum("events").alias("events_post_conversion"), F.count("*").alias("active_days_post_conversion")
     )
@@ -66,7 +74,7 @@ def with_notice(accounts: DataFrame, events: DataFrame) -> DataFrame:
     by_choice = F.col("churn_type") == "voluntary_churn"
     return noticed.drop("notice_days").withColumns(
         {
-            "is_voluntary_churn": _is_true(F.col("has_churned") & by_choice),
+            "is_voluntary_churn": is_true(F.col("has_churned") & by_choice),
             "days_cancellation_to_churn": F.when(by_choice, days_between("cancellation_scheduled_date", "churn_date")),
         }
     )
@@ -76,15 +84,12 @@ def churn_signals(accounts: DataFrame, events: DataFrame, usage: DataFrame, sett
     """Per company that ever paid: its engagement while subscribed, its churn and its notice period."""
     payers = accounts.where("ever_converted")
     joined = with_notice(payers, events).join(post_conversion_usage(payers, usage, settings), "company_id", "left")
-    months, event_count = months_subscribed(settings), or_zero("events_post_conversion")
     return joined.select(
         "company_id",
         "first_paid_date",
-        months.alias("months_subscribed"),
-        event_count.alias("events_post_conversion"),
-        or_zero("active_days_post_conversion").alias("active_days_post_conversion"),
-        round_double(event_count / months, 2).alias("events_per_month"),
-        band(event_count / months, settings.engagement_bands).alias("engagement_band"),
+        months_subscribed(settings).alias("months_subscribed"),
+        *_zero_filled("events_post_conversion", "active_days_post_conversion"),
+        *_engagement_signals(settings),
         "has_churned",
         "churn_type",
         "is_voluntary_churn",
@@ -103,53 +108,59 @@ def expansion_candidates(
     accounts: DataFrame, events: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per live paying company: whether it is near its seat cap, recently active and never upgraded."""
-    recent = usage_last_30_days(usage, settings.as_of)
-    counts = [name for name in (*recent.columns, "previous_upgrades") if name != "company_id"]
     joined = (
         accounts.where(F.col("ever_converted") & is_live())
-        .join(recent, "company_id", "left")
+        .join(usage_last_30_days(usage, settings.as_of), "company_id", "left")
         .join(upgrade_counts(events), "company_id", "left")
-        .withColumns({name: or_zero(name) for name in counts})
-    )
-    cap = plan_seat_cap("current_plan_name", settings)
-    capacity = ratio("current_seat_count", cap)
-    is_ready = (
-        (capacity >= settings.expansion_min_capacity)
-        & (F.col("events_30d") >= settings.expansion_min_events)
-        & (F.col("active_days_30d") >= settings.expansion_min_active_days)
-        & (F.col("previous_upgrades") == 0)
     )
     return joined.select(
         *_IDENTITY,
         "current_plan_name",
         "current_billing_period",
         "current_seat_count",
-        cap.alias("plan_seat_cap"),
+        plan_seat_cap("current_plan_name", settings).alias("plan_seat_cap"),
         "current_mrr",
-        round_double(capacity, 3).alias("plan_capacity_utilisation"),
-        "events_30d",
-        "active_days_30d",
-        "credits_30d",
-        "max_concurrent_users_30d",
-        _seat_utilisation("max_concurrent_users_30d").alias("seat_utilisation_30d"),
-        "previous_upgrades",
-        _is_true(is_ready).alias("flag_expansion_ready"),
+        *_expansion_signals(settings),
     )
 
 
 def customer_health(
+    accounts: DataFrame, events: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per live company, paying or not: its recency, engagement, payment-risk and expansion flags.
+
+    The paid period and both trailing windows are totalled in a single pass over usage.
+    """
+    periods = milestones(events, CONVERSION, CHURN).select("company_id", "conversion.*", "churn.*")
+    measures = {
+        **period_totals("post_conversion", _is_paid_day(settings)),
+        **totals_30d(settings.as_of),
+        **totals_180d(settings.as_of),
+    }
+    used = daily_usage(usage).join(periods, "company_id", "left").groupBy("company_id").agg(*named(measures))
+    joined = accounts.join(used, "company_id", "left").join(upgrade_counts(events), "company_id", "left")
+    for_payers = {
+        "signals": F.when(F.col("ever_converted"), F.struct(*_engagement_signals(settings))),
+        "expansion": F.when(F.col("ever_converted"), F.struct(*_expansion_signals(settings))),
+    }
+    return _health(joined.withColumns(for_payers), settings)
+
+
+def customer_health_from_reports(
     accounts: DataFrame, usage: DataFrame, signals: DataFrame, expansion: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per live company, paying or not: its recency, engagement, payment-risk and expansion flags."""
-    joined = (
-        accounts.where(is_live())
-        .join(usage_since_180_days(usage, settings.as_of), "company_id", "left")
-        .join(_as_struct(signals, "signals"), "company_id", "left")
-        .join(_as_struct(expansion, "expansion"), "company_id", "left")
-    )
+    """``customer_health`` when the other two reports are at hand, which leaves only recent usage to read."""
+    joined = accounts.join(usage_since_180_days(usage, settings.as_of), "company_id", "left")
+    for name, report in (("signals", signals), ("expansion", expansion)):
+        joined = joined.join(report.select("company_id", F.struct("*").alias(name)), "company_id", "left")
+    return _health(joined, settings)
+
+
+def _health(accounts: DataFrame, settings: Settings) -> DataFrame:
+    """The health report from accounts with their 180-day totals and the structs ``signals`` and ``expansion``."""
     idle_days = days_between("last_usage_at", F.lit(settings.as_of))
     lowest_band = settings.engagement_bands.labels[0]
-    return joined.select(
+    return accounts.where(is_live()).select(
         *_IDENTITY,
         "subscription_status",
         "current_plan_name",
@@ -157,12 +168,11 @@ def customer_health(
         "current_mrr",
         "current_billing_period",
         "customer_success_owner",
-        or_zero("events_180d").alias("events_180d"),
-        or_zero("credits_180d").alias("credits_180d"),
+        *_zero_filled("events_180d", "credits_180d"),
         "last_usage_at",
         idle_days.alias("days_since_last_usage"),
         _seat_utilisation("max_concurrent_users_180d").alias("peak_user_utilisation_180d"),
-        (~_is_true(idle_days <= settings.silent_after_days)).alias("flag_no_recent_engagement"),
+        (~is_true(idle_days <= settings.silent_after_days)).alias("flag_no_recent_engagement"),
         "signals.events_per_month",
         "signals.engagement_band",
         (F.col("signals.engagement_band") == lowest_band).alias("flag_low_sustained_engagement"),
@@ -170,18 +180,39 @@ def customer_health(
         "expansion.seat_utilisation_30d",
         "expansion.events_30d",
         "expansion.active_days_30d",
-        _is_true(F.col("expansion.flag_expansion_ready")).alias("flag_expansion_ready"),
+        is_true("expansion.flag_expansion_ready").alias("flag_expansion_ready"),
     )
 
 
-def _as_struct(report: DataFrame, name: str) -> DataFrame:
-    """A report's columns under one name, so that they cannot clash with those it is joined to."""
-    return report.select("company_id", F.struct("*").alias(name))
+def _is_paid_day(settings: Settings) -> Column:
+    return F.col("usage_date").between(F.col("first_paid_date"), paid_period_end(settings))
+
+
+def _engagement_signals(settings: Settings) -> list[Column]:
+    rate = or_zero("events_post_conversion") / months_subscribed(settings)
+    return named({"events_per_month": round_double(rate, 2), "engagement_band": band(rate, settings.engagement_bands)})
 
 
-def _is_true(condition: Column) -> Column:
-    return condition.eqNullSafe(True)
+def _expansion_signals(settings: Settings) -> list[Column]:
+    capacity = ratio("current_seat_count", plan_seat_cap("current_plan_name", settings))
+    is_ready = (
+        (capacity >= settings.expansion_min_capacity)
+        & (or_zero("events_30d") >= settings.expansion_min_events)
+        & (or_zero("active_days_30d") >= settings.expansion_min_active_days)
+        & (or_zero("previous_upgrades") == 0)
+    )
+    return [
+        round_double(capacity, 3).alias("plan_capacity_utilisation"),
+        *_zero_filled("events_30d", "active_days_30d", "credits_30d", "max_concurrent_users_30d"),
+        _seat_utilisation("max_concurrent_users_30d").alias("seat_utilisation_30d"),
+        *_zero_filled("previous_upgrades"),
+        is_true(is_ready).alias("flag_expansion_ready"),
+    ]
 
 
 def _seat_utilisation(peak_users: str) -> Column:
     return round_double(ratio(or_zero(peak_users), "current_seat_count"), 3)
+
+
+def _zero_filled(*names: str) -> list[Column]:
+    return [or_zero(name).alias(name) for name in names]

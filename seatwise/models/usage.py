@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import named
 from seatwise.functions.dates import midnight, midnight_after, month_start, month_start_of
 from seatwise.functions.numbers import or_zero, total
 from seatwise.models.lifecycle import CONVERSION, TRIAL, milestones, trial_outcomes
@@ -34,6 +35,10 @@ USAGE_FACT_COLUMNS = (
     "is_post_trial_unconverted_usage",
 )
 
+# How long before the reporting date the two trailing windows begin.
+_SHORT_REACH = timedelta(days=29)
+_LONG_REACH = timedelta(days=180)
+
 
 def with_usage_calendar(usage: DataFrame) -> DataFrame:
     """Add ``usage_date``, and ``usage_month`` as the midnight that starts the month."""
@@ -75,7 +80,8 @@ def usage_fact(usage_rows: DataFrame, events: DataFrame, hot: HotKeys | None = N
 def usage_within(usage_rows: DataFrame, periods: DataFrame, condition: Column, hot: HotKeys | None = None) -> DataFrame:
     """The distinct events that meet ``condition`` against their company's one row in ``periods``."""
     events = usage_rows.select(*USAGE_EVENT_KEY)
-    return lookup_join(events, periods, "company_id", "inner", spread_by="usage_at", hot=hot).where(condition).distinct()
+    joined = lookup_join(events, periods, "company_id", "inner", spread_by="usage_at", hot=hot)
+    return joined.where(condition).distinct()
 
 
 def unpaid_trials(events: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def trial_engagement(
         "trial_categories_touched": F.count_distinct("usage_category"),
         "trial_active_days": F.count_distinct(F.to_date("usage_at")),
     }
-    totals = in_trial.groupBy("company_id").agg(*(value.alias(name) for name, value in measures.items()))
+    totals = in_trial.groupBy("company_id").agg(*named(measures))
     return trials.join(totals, "company_id", "left").withColumns({name: or_zero(name) for name in measures})
 
 
@@ -136,25 +142,38 @@ def daily_usage(usage: DataFrame) -> DataFrame:
         F.count("*").alias("events"),
         F.sum("credit_amount").alias("credits"),
         F.max("user_count_in_event").alias("peak_users"),
+        F.max("usage_at").alias("last_usage_at"),
     )
 
 
-def usage_totals(usage: DataFrame, suffix: str) -> DataFrame:
-    """Per company: events, active days, credits and peak users, named ``*_<suffix>``; and last use."""
-    return usage.groupBy("company_id").agg(
-        F.count("*").alias(f"events_{suffix}"),
-        F.count_distinct("usage_date").alias(f"active_days_{suffix}"),
-        F.round(total("credit_amount"), 1).alias(f"credits_{suffix}"),
-        F.max("user_count_in_event").alias(f"max_concurrent_users_{suffix}"),
-        F.max("usage_at").alias("last_usage_at"),
-    )
+def period_totals(suffix: str, within: Column) -> dict[str, Column]:
+    """Aggregates over those days of ``daily_usage`` that are ``within`` a period, named ``*_<suffix>``."""
+    return {
+        f"events_{suffix}": total("events", within),
+        f"active_days_{suffix}": F.count_if(within),
+        f"credits_{suffix}": F.round(total("credits", within), 1),
+        f"max_concurrent_users_{suffix}": F.max(F.when(within, F.col("peak_users"))),
+    }
+
+
+def totals_30d(as_of: date) -> dict[str, Column]:
+    """``period_totals`` of the 30 days that end on ``as_of``."""
+    return period_totals("30d", F.col("usage_date").between(as_of - _SHORT_REACH, as_of))
+
+
+def totals_180d(as_of: date) -> dict[str, Column]:
+    """``period_totals`` and ``last_usage_at`` from 180 days before ``as_of`` on. Later usage counts too."""
+    within = F.col("usage_date") >= as_of - _LONG_REACH
+    return {**period_totals("180d", within), "last_usage_at": F.max(F.when(within, F.col("last_usage_at")))}
 
 
 def usage_last_30_days(usage: DataFrame, as_of: date) -> DataFrame:
-    """Totals per company over the 30 days that end on ``as_of``."""
-    return usage_totals(usage_between(usage, as_of - timedelta(days=29), as_of), "30d").drop("last_usage_at")
+    """``totals_30d`` of each company with any usage then."""
+    days = daily_usage(usage_between(usage, as_of - _SHORT_REACH, as_of))
+    return days.groupBy("company_id").agg(*named(totals_30d(as_of)))
 
 
 def usage_since_180_days(usage: DataFrame, as_of: date) -> DataFrame:
-    """Totals per company from 180 days before ``as_of`` on. Usage after ``as_of`` counts too."""
-    return usage_totals(usage_between(usage, as_of - timedelta(days=180)), "180d").drop("active_days_180d")
+    """``totals_180d`` of each company with any usage then."""
+    days = daily_usage(usage_between(usage, as_of - _LONG_REACH))
+    return days.groupBy("company_id").agg(*named(totals_180d(as_of)))

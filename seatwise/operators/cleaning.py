@@ -50,7 +50,9 @@ def with_gbp_amounts(
     return rows.withColumns({f"{name}_gbp": in_gbp(name) for name in amounts})
 
 
-def flag_duplicates(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+def flag_duplicates(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Number the rows that share ``keys`` by ``order``, nulls last, and flag all but the first."""
     numbered = number_rows(rows, keys, [F.asc_nulls_last(name) for name in order], "event_instance_number", hot)
     return numbered.withColumn("is_probable_duplicate", F.col("event_instance_number") > 1)

@@ -21,7 +21,13 @@ _SALT = "_salt"
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, *, spread_by: str, hot: HotKeys | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    *,
+    spread_by: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to at most one ``lookup`` row each, spreading hot keys over many tasks.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from functools import cache, cached_property
 
@@ -14,6 +15,9 @@ from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.parquet import read_parquet
 from seatwise.sources.schemas import CUSTOMERS, SUBSCRIPTION_EVENTS, USAGE, Source
 
+# View names are shared by a whole session, and two warehouses may publish at the same moment.
+_PUBLISHING = threading.Lock()
+
 
 class Warehouse:
     """Every relation as a DataFrame, defined on first use.
@@ -49,8 +53,10 @@ class Warehouse:
 
     def publish(self, name: str) -> DataFrame:
         """Make a relation available to Spark SQL under its name, and return it from there."""
-        self[name].createOrReplaceTempView(name)
-        return self.spark.table(name)
+        rows = self[name]
+        with _PUBLISHING:
+            rows.createOrReplaceTempView(name)
+            return self.spark.table(name)
 
     def _stored_or(self, mart: str, computed: str) -> DataFrame:
         return self._stored[mart] if mart in self._stored else getattr(self, computed)
@@ -170,5 +176,7 @@ class Warehouse:
 
     @cached_property
     def rpt_customer_health(self) -> DataFrame:
-        signals, expansion = self["rpt_churn_signals"], self["rpt_expansion_candidates"]
-        return reports.customer_health(self.accounts, self.usage, signals, expansion, self.settings)
+        signals, expansion = self._stored.get("rpt_churn_signals"), self._stored.get("rpt_expansion_candidates")
+        if signals is None or expansion is None:
+            return reports.customer_health(self.accounts, self.events, self.usage, self.settings)
+        return reports.customer_health_from_reports(self.accounts, self.usage, signals, expansion, self.settings)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import is_true
 from seatwise.functions.dates import seconds_between
 from seatwise.models.lifecycle import is_type, with_company_history
 from seatwise.models.staging import EVENT_RECORDED_ORDER, USAGE_EVENT_KEY, USAGE_RECORDED_ORDER
@@ -32,7 +33,7 @@ def lifecycle_order_breaches(events: DataFrame) -> DataFrame:
     }
     in_order = with_company_history(relevant, EVENT_RECORDED_ORDER, history)
 
-    had_trial, had_converted, was_gone = (F.col(name).eqNullSafe(True) for name in history)
+    had_trial, had_converted, was_gone = map(is_true, history)
     rules = {
         "repeated_trial": is_trial & had_trial,
         "repeated_conversion": is_conversion & had_converted,

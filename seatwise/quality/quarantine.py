@@ -47,7 +47,8 @@ class Quarantine:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self._tables = {
-            source: Table(spark, f"{output_dir}/screened_{source.name}", partition_by="outcome") for source in EXTRACTS
+            source: Table(spark, f"{output_dir}/screened_{source.name}", partition_by="outcome", regroup=False)
+            for source in EXTRACTS
         }
 
     def screen(self, warehouse: Warehouse) -> Quarantine:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import is_true
 from seatwise.functions.dates import midnight_after, month_end_of
 from seatwise.functions.numbers import mapped, or_zero, ratio, total
 from seatwise.models.lifecycle import Milestone, is_type, milestones
@@ -111,7 +112,7 @@ def returned_customers(accounts: DataFrame, events: DataFrame) -> DataFrame:
         "churn_date",
         "current_mrr",
         "reactivation_date",
-        (F.col("reactivation_date") >= F.col("churn_date")).eqNullSafe(True).alias("is_explained"),
+        is_true(F.col("reactivation_date") >= F.col("churn_date")).alias("is_explained"),
     )
 
 

@@ -210,7 +210,9 @@ def check_warehouse(warehouse: Warehouse) -> QualityReport:
 def list_violations(warehouse: Warehouse, kind: type[Check]) -> DataFrame:
     """The failures of all checks of one kind, each labelled with its relation and column."""
     return union_all(
-        check.violations(warehouse).selectExpr(f"'{check.relation}' AS relation", f"'{check.column}' AS column_name", "*")
+        check.violations(warehouse).selectExpr(
+            f"'{check.relation}' AS relation", f"'{check.column}' AS column_name", "*"
+        )
         for check in CHECKS
         if isinstance(check, kind)
     )

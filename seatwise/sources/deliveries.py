@@ -86,7 +86,7 @@ class LoadedDelivery:
 
     def __init__(self, spark: SparkSession, output_dir: str, source: Source):
         self.source = source
-        self._table = Table(spark, f"{output_dir}/delivered_{source.name}", partition_by="is_rejected")
+        self._table = Table(spark, f"{output_dir}/delivered_{source.name}", partition_by="is_rejected", regroup=False)
 
     def load(self, lines: DataFrame, *, require_id: bool = False) -> LoadedDelivery:
         """Parse ``lines`` and store them in place of the delivery before."""

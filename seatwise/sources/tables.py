@@ -55,11 +55,19 @@ class Commit:
 
 
 class Table:
-    """A stored table, optionally partitioned by one column with few values, such as a month."""
+    """A stored table, optionally partitioned by one column with few values, such as a month.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, **write_options):
+    Rows are normally regrouped by partition before a write, which gives well-sized files and still
+    spreads a large partition over many tasks. With only two or three partitions that shuffle is
+    not worth its cost, and ``regroup=False`` leaves it out.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, regroup: bool = True, **write_options
+    ):
         self.spark = spark
         self.partition_by = partition_by
+        self._regroup = regroup
         self._write_options = write_options
         self._folder = Folder(spark, path)
         self._commits = Journal(spark, f"{self.path}/_commits")
@@ -149,9 +157,8 @@ class Table:
         if self.partition_by is None:
             rows.write.options(**self._write_options).parquet(f"{self.path}/{name}")
             return [name]
-        # Rebalancing gives well-sized files, and splits a large partition over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.options(**self._write_options).parquet(f"{self.path}/{name}")
+        grouped = rows.hint("rebalance", self.partition_by) if self._regroup else rows
+        grouped.write.options(**self._write_options).partitionBy(self.partition_by).parquet(f"{self.path}/{name}")
         return [f"{name}/{part}" for part in self._folder.names_in(name) if part.startswith(f"{self.partition_by}=")]
 
     def superseded_folders(self) -> list[str]:
@@ -216,7 +223,7 @@ class KeyedTable(Table):
         """The stored rows that match a row of ``wanted`` in the key columns that it has."""
         folders = self._require().folders
         keys = [key for key in self.keys if key in wanted.columns]
-        versions = null_safe_join(self._scan(folders), wanted.select(*keys), keys, "left_semi")
+        versions = null_safe_join(self._scan(folders), wanted.select(*keys).distinct(), keys, "left_semi")
         return (versions if len(folders) < 2 else latest_per_key(versions, self.keys, [_WRITE])).drop(_WRITE)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:

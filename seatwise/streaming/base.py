@@ -16,13 +16,15 @@ from seatwise.sources.schemas import Source
 from seatwise.sources.tables import KeyedTable, Table
 
 # An aggregate that can be applied again to its own results, and the value that it starts from.
-RunningMeasure = tuple[Callable[[Column | str], Column], Column]
+RunningMeasure = tuple[Callable[[Column | str], Column], Column | str]
 
 MAX_FILES_PER_BATCH = 4096
 ROWS_WORTH_A_TASK = 40_000
 
 
-def read_stream(spark: SparkSession, folder: str, source: Source, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, source: Source, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the source's declared schema."""
     return spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import is_true
 from seatwise.functions.dates import midnight
 from seatwise.models.lifecycle import is_type, last_bills
 from seatwise.models.staging import clean_subscription_events
@@ -62,8 +63,8 @@ class UnrecoveredPaymentsStream(StreamJob):
             is_type("payment_failed", "payment_recovered") & F.isnotnull("company_id") & F.isnotnull("created_at")
         )
         period = F.floor(F.unix_date(F.to_date("created_at")) / self.settings.payment_recovery_days)
-        return payments.select(
-            "subscription_event_id", "company_id", period.alias("period"), "event_type", "created_at", "invoice_amount_gbp"
+        return payments.withColumn("period", period).select(
+            "subscription_event_id", *self._PERIOD, "event_type", "created_at", "invoice_amount_gbp"
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -71,17 +72,17 @@ class UnrecoveredPaymentsStream(StreamJob):
             return
         payments = checkpoint(rows.distinct())
         recovered = self._recoveries_by_period(payments)
-        measures = {"last_in_period": (F.max, F.col("last_in_period")), "first_in_next": (F.min, F.col("first_in_next"))}
+        measures = {"last_in_period": (F.max, "last_in_period"), "first_in_next": (F.min, "first_in_next")}
         accumulate(self.recoveries, recovered, measures, batch)
 
         failures = self._overdue_failures(payments)
         if self.alerts.exists:
-            reopened = self.alerts.rows_for(recovered.select(*self._PERIOD).distinct()).where("is_open")
+            reopened = self.alerts.rows_for(recovered).where("is_open")
             failures = checkpoint(failures.unionByName(reopened.drop("is_open")).distinct())
-        nearby = self.recoveries.rows_for(failures.select(*self._PERIOD).distinct())
+        nearby = self.recoveries.rows_for(failures)
         judged = lookup_join(failures, nearby, self._PERIOD, "left", spread_by="subscription_event_id")
         is_cleared = (F.col("last_in_period") >= F.col("failed_at")) | (F.col("first_in_next") <= F.col("deadline_at"))
-        self.alerts.upsert(judged.select(*failures.columns, (~is_cleared.eqNullSafe(True)).alias("is_open")), batch)
+        self.alerts.upsert(judged.select(*failures.columns, (~is_true(is_cleared)).alias("is_open")), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read().where("is_open").drop("period", "is_open")

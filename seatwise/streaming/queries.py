@@ -62,6 +62,8 @@ def stream_trial_activation(
     return _catch_up(TrialActivationStream, spark, data_dir, output_dir, settings=settings)
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, **arguments) -> DataFrame:
+def _catch_up(
+    job: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, **arguments
+) -> DataFrame:
     running = job(spark, output_dir or new_run_folder(spark, "stream"), **arguments)
     return with_float_amounts(running.catch_up(data_dir))

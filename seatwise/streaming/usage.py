@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.functions.dates import days_between, midnight, month_start
+from seatwise.functions.dates import days_between, month_start
 from seatwise.functions.numbers import or_zero
 from seatwise.incremental.usage import DistinctUsageTable
 from seatwise.models.staging import USAGE_EVENT_KEY, clean_usage
@@ -89,7 +87,7 @@ class DailyUsageStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         new_events = self.seen.admit(rows, batch).withColumn("usage_date", F.to_date("usage_at"))
-        measures = {**_events_and_credits(), "peak_users": (F.max, F.col("user_count_in_event"))}
+        measures = {**_events_and_credits(), "peak_users": (F.max, "user_count_in_event")}
         accumulate(self.totals, new_events, measures, batch)
 
     def read(self) -> DataFrame:
@@ -117,10 +115,10 @@ class UnpaidAccessStream(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         offending = checkpoint(usage_within(rows, self.lapsed_trials, is_after_trial()))
         measures = {
-            "trial_end_date": (F.max, F.col("trial_end_date")),
+            "trial_end_date": (F.max, "trial_end_date"),
             **_events_and_credits(),
-            "first_usage_at": (F.min, F.col("usage_at")),
-            "last_usage_at": (F.max, F.col("usage_at")),
+            "first_usage_at": (F.min, "usage_at"),
+            "last_usage_at": (F.max, "usage_at"),
         }
         accumulate(self.alerts, self.seen.admit(offending, batch), measures, batch)
 
@@ -143,16 +141,17 @@ class SilentAccountsStream(StreamJob):
         self.silences = KeyedTable(spark, f"{self.folder}/silences", ["company_id"])
 
     def transform(self, usage: DataFrame) -> DataFrame:
-        as_of = self.settings.as_of
-        so_far = usage.where(F.isnotnull("company_id") & (F.col("usage_datetime") < midnight(as_of + timedelta(days=1))))
-        active = so_far.groupBy("company_id").agg(F.sort_array(F.collect_set(F.to_date("usage_datetime"))).alias("days"))
+        as_of, longest_normal_gap = self.settings.as_of, self.settings.silent_after_days
+        usage_day = F.to_date("usage_datetime")
+        so_far = usage.where(F.isnotnull("company_id") & (usage_day <= as_of))
+        active = so_far.groupBy("company_id").agg(F.sort_array(F.collect_set(usage_day)).alias("days"))
 
         def gap_after(day: Column, position: Column) -> Column:
             returned = F.get("days", position + 1)
             length = days_between(day, F.coalesce(returned, F.lit(as_of)))
             return F.struct(day.alias("last_active_date"), returned.alias("returned_date"), length.alias("silent_days"))
 
-        long_gaps = F.filter(F.transform("days", gap_after), lambda gap: gap.silent_days > self.settings.silent_after_days)
+        long_gaps = F.filter(F.transform("days", gap_after), lambda gap: gap.silent_days > longest_normal_gap)
         return active.select("company_id", long_gaps.alias("silences"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:

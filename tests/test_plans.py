@@ -46,6 +46,10 @@ def test_all_milestones_of_an_account_come_from_one_scan(warehouse):
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window")) == (2, 2, 0)
 
 
+def test_customer_health_scans_usage_once(warehouse):
+    assert plan_of(warehouse.rpt_customer_health).count("usage_data.parquet") == 1
+
+
 def test_monthly_mrr_needs_one_scan_and_no_join(warehouse):
     plan = plan_of(warehouse.fct_mrr_monthly)
     assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -142,7 +142,7 @@ def approx_active_companies(spark: SparkSession, data_dir: str, output_dir: str
 
 def approx_credit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of credits per event, by month and category."""
-    return with_float_amounts(sketches.credit_quantiles(Warehouse.from_parquet(spark, data_dir).usage))
+    return sketches.credit_quantiles(Warehouse.from_parquet(spark, data_dir).usage)
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,10 @@ def active_company_estimates(sketches: DataFrame) -> DataFrame:
 def credit_quantiles(usage: DataFrame) -> DataFrame:
     """Per month and category: the exact number of priced events, and estimated quantiles of their credits."""
     priced = usage.where(F.isnotnull("usage_at") & F.isnotnull("credit_amount"))
+    credits = F.col("credit_amount").cast("double")
     summaries = priced.groupBy(month_start("usage_at").alias("usage_month"), "usage_category").agg(
         F.count("*").alias("events"),
-        F.percentile_approx("credit_amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx(credits, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
     return summaries.withColumns({name: F.col("quantiles")[i] for i, name in enumerate(QUANTILES)}).drop("quantiles")
 

@@ -3,7 +3,8 @@ WITH entries AS (
     SELECT DISTINCT ON (company_id) company_id, month_end AS cohort_month_end, mrr AS entry_mrr
     FROM mrr_state_at_month_end WHERE mrr > 0 ORDER BY month_end
 )
-SELECT *, active_companies / cohort_companies AS customer_retention, mrr::DOUBLE / cohort_mrr::DOUBLE AS revenue_retention
+SELECT *, active_companies / cohort_companies AS customer_retention,
+       mrr::DOUBLE / cohort_mrr::DOUBLE AS revenue_retention
 FROM (
     SELECT cohort_month_end, month_end, date_diff('month', cohort_month_end, month_end) AS months_since,
            count(*) AS cohort_companies, sum(entry_mrr) AS cohort_mrr,

@@ -1,5 +1,6 @@
 -- amounts: base_mrr
-SELECT month_end, count(*) AS base_companies, sum(earlier) AS base_mrr, count(*) FILTER (present > 0) AS retained_companies,
+SELECT month_end, count(*) AS base_companies, sum(earlier) AS base_mrr,
+       count(*) FILTER (present > 0) AS retained_companies,
        sum(present)::DOUBLE / base_mrr::DOUBLE AS net_retention,
        sum(least(present, earlier))::DOUBLE / base_mrr::DOUBLE AS gross_retention
 FROM (

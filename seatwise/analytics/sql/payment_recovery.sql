@@ -7,7 +7,8 @@ WITH dunning AS (
     WINDOW in_order AS (PARTITION BY company_id ORDER BY created_at, subscription_event_id)
 )
 SELECT start.subscription_event_id AS first_failure_id, start.company_id, start.created_at AS failed_at,
-       ifnull(ending.position, (SELECT count(*) + 1 FROM dunning WHERE company_id = start.company_id)) - start.position AS attempts,
+       ifnull(ending.position, (SELECT count(*) + 1 FROM dunning WHERE company_id = start.company_id)) - start.position
+           AS attempts,
        start.invoice_amount_gbp AS invoice_gbp,
        CASE ending.event_type WHEN 'payment_recovered' THEN 'recovered' WHEN 'delinquent_churn' THEN 'churned'
             ELSE 'open' END AS outcome,

@@ -8,5 +8,6 @@ SELECT churn_type, weeks_before, count(DISTINCT observed.company_id) AS companie
        count(DISTINCT used.company_id) AS active_companies, count(usage_id) AS events,
        ifnull(sum(credit_amount), 0) AS credits, active_companies / companies AS active_share
 FROM observed
-LEFT JOIN fct_usage_events used ON used.company_id = observed.company_id AND usage_date BETWEEN last_day - 6 AND last_day
+LEFT JOIN fct_usage_events used ON used.company_id = observed.company_id
+    AND usage_date BETWEEN last_day - 6 AND last_day
 GROUP BY churn_type, weeks_before

@@ -2,10 +2,10 @@
 SELECT *, false AS is_deleted FROM stg_customers
 UNION ALL BY NAME
 SELECT u.* EXCLUDE (synced_at) REPLACE (
-           array_to_string([upper(word[1]) || word[2:]
-                            FOR word IN u.industry.trim().lower().regexp_extract_all('[^ ]* ?')], '') AS industry,
-           array_to_string([upper(word[1]) || word[2:]
-                            FOR word IN u.current_plan_name.trim().lower().regexp_extract_all('[^ ]* ?')], '') AS current_plan_name,
+           u.industry.trim().lower().regexp_extract_all('[^ ]* ?')
+               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS industry,
+           u.current_plan_name.trim().lower().regexp_extract_all('[^ ]* ?')
+               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS current_plan_name,
            u.subscription_status.trim().lower() AS subscription_status,
            u.sales_channel.trim().lower() AS sales_channel,
            if(u.region.trim() <> '', u.region.trim(), NULL) AS region,

@@ -1,6 +1,7 @@
 WITH loaded AS (
     SELECT *, date_trunc('month', usage_at)::DATE AS usage_month,
-           CASE WHEN created_at >= DATE '2026-07-01' THEN 3 WHEN created_at >= DATE '2026-06-01' THEN 2 ELSE 1 END AS load
+           CASE WHEN created_at >= DATE '2026-07-01' THEN 3 WHEN created_at >= DATE '2026-06-01'
+               THEN 2 ELSE 1 END AS load
     FROM stg_usage_events
 ),
 events_after_batch AS (

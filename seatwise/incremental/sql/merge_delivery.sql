@@ -4,8 +4,10 @@ WITH stored AS (
     UNION SELECT 'usage_data', usage_id, [UNPACK(COLUMNS(*)::TEXT)] FROM usage_data
 ),
 delivered AS (
-    SELECT 'customer_data' AS source_name, line_id, company_id AS id, [UNPACK(COLUMNS(*)::TEXT)] AS fields FROM csv_customers
-    UNION ALL SELECT 'subscription_events', line_id, subscription_event_id, [UNPACK(COLUMNS(*)::TEXT)] FROM csv_subscription_events
+    SELECT 'customer_data' AS source_name, line_id, company_id AS id, [UNPACK(COLUMNS(*)::TEXT)] AS fields
+    FROM csv_customers
+    UNION ALL SELECT 'subscription_events', line_id, subscription_event_id, [UNPACK(COLUMNS(*)::TEXT)]
+    FROM csv_subscription_events
     UNION ALL SELECT 'usage_data', line_id, usage_id, [UNPACK(COLUMNS(*)::TEXT)] FROM csv_usage
 ),
 tallies AS (
@@ -14,7 +16,8 @@ tallies AS (
     UNION ALL
     SELECT source_name,
            CASE WHEN stored.id IS NULL THEN 'inserted'
-                WHEN [ifnull(f, '') FOR f IN stored.fields] = [ifnull(f, '') FOR f IN newest.fields[3:]] THEN 'unchanged'
+                WHEN [ifnull(f, '') FOR f IN stored.fields] = [ifnull(f, '') FOR f IN newest.fields[3:]]
+                    THEN 'unchanged'
                 ELSE 'updated' END
     FROM (SELECT DISTINCT ON (source_name, id) * FROM delivered WHERE id IS NOT NULL ORDER BY line_id DESC) newest
     LEFT JOIN stored USING (source_name, id)

@@ -49,7 +49,10 @@ class DistinctUsageTable:
             self._store(winners.unionByName(survivors), batch, rows_in, replaced)
 
     def report(self, batch: int) -> DataFrame:
-        """Per month of an applied batch: its rows, what became of them, and the rows stored after it."""
+        """Per month of an applied batch: its rows, what became of them, and the rows stored after it.
+
+        The table is counted as it stood around the batch, so those folders must still be retained.
+        """
         commit = self.table.commit_of(batch)
         loaded = summary_rows(self.table.spark, commit.note["months"], "month string, rows_in bigint, replaced bigint")
         stored = self.table.read_folders(commit.folders).withColumn("is_after", F.lit(True))

@@ -1,8 +1,8 @@
 SELECT c.* EXCLUDE (created_at, updated_at) REPLACE (
-           array_to_string([upper(word[1]) || word[2:]
-                            FOR word IN c.industry.trim().lower().regexp_extract_all('[^ ]* ?')], '') AS industry,
-           array_to_string([upper(word[1]) || word[2:]
-                            FOR word IN c.current_plan_name.trim().lower().regexp_extract_all('[^ ]* ?')], '') AS current_plan_name,
+           c.industry.trim().lower().regexp_extract_all('[^ ]* ?')
+               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS industry,
+           c.current_plan_name.trim().lower().regexp_extract_all('[^ ]* ?')
+               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS current_plan_name,
            c.subscription_status.trim().lower() AS subscription_status,
            c.sales_channel.trim().lower() AS sales_channel,
            if(c.region.trim() <> '', c.region.trim(), NULL) AS region,

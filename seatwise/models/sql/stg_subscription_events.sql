@@ -4,10 +4,10 @@ SELECT e.* EXCLUDE (rate) REPLACE (
            e.billing_period.trim().lower() AS billing_period,
            e.payment_status.trim().lower() AS payment_status,
            e.currency.trim().upper() AS currency,
-           array_to_string([upper(word[1]) || word[2:]
-                            FOR word IN e.plan_name.trim().lower().regexp_extract_all('[^ ]* ?')], '') AS plan_name,
-           array_to_string([upper(word[1]) || word[2:]
-                            FOR word IN e.previous_plan_name.trim().lower().regexp_extract_all('[^ ]* ?')], '') AS previous_plan_name),
+           e.plan_name.trim().lower().regexp_extract_all('[^ ]* ?')
+               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS plan_name,
+           e.previous_plan_name.trim().lower().regexp_extract_all('[^ ]* ?')
+               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS previous_plan_name),
        round(rate * monthly_recurring_revenue::DECIMAL(28, 2), 2) AS monthly_recurring_revenue_gbp,
        round(rate * invoice_amount::DECIMAL(28, 2), 2) AS invoice_amount_gbp
 FROM (SELECT *, if(currency.trim().upper() = 'EUR', 0.86, 1.00) AS rate FROM subscription_events) e

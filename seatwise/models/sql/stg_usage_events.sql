@@ -2,8 +2,8 @@
 SELECT *, count(*) OVER so_far AS event_instance_number, count(*) OVER so_far <> 1 AS is_probable_duplicate
 FROM (
     SELECT usage_id, company_id, usage_datetime AS usage_at, credit_amount,
-           array_to_string([upper(word[1]) || word[2:]
-                            FOR word IN usage_category.trim().lower().regexp_extract_all('[^ ]* ?')], '') AS usage_category,
+           usage_category.trim().lower().regexp_extract_all('[^ ]* ?')
+               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS usage_category,
            if(usage_subcategory.trim() <> '', usage_subcategory.trim(), NULL) AS usage_subcategory,
            user_count_in_event, seat_count_at_time, academic_period,
            source_system.trim().lower() AS source_system, created_at

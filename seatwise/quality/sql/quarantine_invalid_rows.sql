@@ -6,7 +6,8 @@ judged AS (
                   'accepted_values', NULL),
                if(company_id IS NULL, 'not_null', NULL),
                if(company_id IS NOT NULL
-                  AND company_id NOT IN (SELECT company_id FROM customer_data EXCEPT FROM bad_customers), 'relationships', NULL),
+                  AND company_id NOT IN (SELECT company_id FROM customer_data EXCEPT FROM bad_customers),
+                  'relationships', NULL),
                if(copies > 1, 'unique', NULL)) AS reasons
     FROM (
         SELECT 'subscription_events' AS source_name, 'stg_subscription_events' AS relation,
@@ -15,6 +16,7 @@ judged AS (
         UNION ALL SELECT 'usage_data', 'stg_usage_events', usage_id, company_id, count(*) FROM usage_data GROUP BY ALL
     ) logs
 )
-SELECT source_name, row_id, reasons, if(reasons = 'unique', copies - 1, copies) AS removed_rows FROM judged WHERE reasons <> ''
+SELECT source_name, row_id, reasons, if(reasons = 'unique', copies - 1, copies) AS removed_rows FROM judged
+WHERE reasons <> ''
 UNION ALL
 SELECT 'customer_data', row_id, 'accepted_values', 1 FROM bad_customers

@@ -2,13 +2,14 @@ SELECT source_name, column_name, cleaned_value, count(DISTINCT raw) AS raw_spell
        count(*) FILTER (raw <> cleaned_value) AS changed_rows
 FROM (
     SELECT *, CASE style WHEN 'lower' THEN lower(trim(raw)) WHEN 'upper' THEN upper(trim(raw))
-              ELSE array_to_string([upper(word[1]) || word[2:]
-                                    FOR word IN raw.trim().lower().regexp_extract_all('[^ ]* ?')], '')
+              ELSE raw.trim().lower().regexp_extract_all('[^ ]* ?')
+                       .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('')
               END AS cleaned_value
     FROM raw_cells
     NATURAL JOIN (
         SELECT 'title' AS style,
-               unnest(['industry', 'current_plan_name', 'plan_name', 'previous_plan_name', 'usage_category']) AS column_name
+               unnest(['industry', 'current_plan_name', 'plan_name', 'previous_plan_name', 'usage_category'])
+                   AS column_name
         UNION ALL SELECT 'lower', unnest(['subscription_status', 'sales_channel', 'event_type', 'billing_period',
                                           'payment_status', 'source_system'])
         UNION ALL SELECT 'upper', 'currency'

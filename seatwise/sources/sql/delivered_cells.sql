@@ -13,7 +13,8 @@ cells AS (
            AND len([name FOR name IN header.fields IF name = column_name]) = 1
            AND CASE
                WHEN text IS NULL OR column_type = 'VARCHAR' THEN true
-               WHEN column_type = 'BIGINT' THEN regexp_full_match(text, '-?[0-9]+') AND try_cast(text AS BIGINT) IS NOT NULL
+               WHEN column_type = 'BIGINT' THEN regexp_full_match(text, '-?[0-9]+')
+                   AND try_cast(text AS BIGINT) IS NOT NULL
                WHEN column_type LIKE 'DECIMAL%' THEN regexp_full_match(text, '-?[0-9]{1,16}(\.[0-9]{1,2})?')
                WHEN text LIKE '0000%' THEN false
                WHEN column_type = 'DATE' THEN length(text) = 10 AND strftime(try_cast(text AS DATE), '%Y-%m-%d') = text

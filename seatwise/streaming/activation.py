@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatwise.functions.dates import month_start
+from seatwise.functions.dates import month_number, month_number_of, month_start
 from seatwise.functions.numbers import mapped
 from seatwise.models.lifecycle import TRIAL, is_type
 from seatwise.models.staging import clean_subscription_events, clean_usage
@@ -103,11 +103,10 @@ class TrialActivationStream(StreamJob):
         return earliest_per_key(trials.select(*_TRIAL_COLUMNS), ["company_id"], order)
 
     def _months_covered_by(self, trials: DataFrame) -> set[str]:
-        stored = sorted(map(date.fromisoformat, self.first_uses.partitions()))
-        if not stored:
-            return set()
-        bounded = trials.where(F.to_date("trial_started_at") <= F.col("trial_end_date"))
-        first = F.greatest(month_start("trial_started_at"), F.lit(stored[0]))
-        last = F.least(month_start("trial_end_date"), F.lit(stored[-1]))
-        months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-        return set(self.first_uses.count_by_partition(bounded.where(first <= last).select(months.alias("usage_month"))))
+        """The stored months of usage that any of these trials reaches into."""
+        stored = {month_number_of(date.fromisoformat(month)): month for month in self.first_uses.partitions()}
+        first = F.greatest(month_number("trial_started_at"), F.lit(min(stored, default=1)))
+        last = F.least(month_number("trial_end_date"), F.lit(max(stored, default=0)))
+        reaching = trials.dropna(subset=["trial_started_at", "trial_end_date"]).where(first <= last)
+        covered = reaching.select(F.explode(F.sequence(first, last))).distinct().collect()
+        return {stored[number] for (number,) in covered if number in stored}

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwise.settings import DEFAULTS, Settings
@@ -26,7 +27,9 @@ def read_stream(
     spark: SparkSession, folder: str, source: Source, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the source's declared schema."""
-    return spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark ignores a file dated a week before the newest one, as a restored backlog would be.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(source.schema).options(**options).parquet(folder)
 
 
 def replay(spark: SparkSession, data_dir: str, source: Source, work_dir: str, batches: int = 3) -> DataFrame:
@@ -37,13 +40,8 @@ def replay(spark: SparkSession, data_dir: str, source: Source, work_dir: str, ba
     """
     rows = read_parquet(spark, data_dir, source)
     folder, files = parquet_path(data_dir, source), len(rows.inputFiles())
-    pieces = Table(spark, f"{work_dir}/replayed_{source.name}")
-    if files < batches and not pieces.exists:
-        rows_per_batch = max(1, math.ceil(rows.count() / batches))
-        tasks = min(math.ceil(rows_per_batch / ROWS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
-        pieces = Table(spark, pieces.path, maxRecordsPerFile=math.ceil(rows_per_batch / tasks))
-        pieces.replace(rows)
-    if pieces.exists:
+    if files < batches:
+        pieces = _cut_into_files(rows, f"{work_dir}/replayed_{source.name}", batches)
         folder, files = f"{pieces.path}/{pieces.current.folders[0]}", len(pieces.read().inputFiles())
 
     files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
@@ -52,6 +50,21 @@ def replay(spark: SparkSession, data_dir: str, source: Source, work_dir: str, ba
     return read_stream(spark, folder, source, max(1, files_per_batch))
 
 
+def _cut_into_files(rows: DataFrame, path: str, batches: int) -> Table:
+    """A copy of a source with enough files for ``batches``. A restart finds the same files again."""
+    count, modified = rows.agg(F.count("*"), F.unix_millis(F.max("_metadata.file_modification_time"))).first()
+    origin = {"rows": count, "modified": modified}
+    rows_per_batch = max(1, math.ceil(count / batches))
+    tasks = min(math.ceil(rows_per_batch / ROWS_WORTH_A_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+    pieces = Table(rows.sparkSession, path, maxRecordsPerFile=math.ceil(rows_per_batch / tasks))
+    if not pieces.exists:
+        pieces.replace(rows, note=origin)
+    elif pieces.current.note != origin:
+        raise ValueError(f"the source has been rewritten since it was replayed into {path}; use a new folder")
+    return pieces
+
+
 def accumulate(table: KeyedTable, rows: DataFrame, measures: Mapping[str, RunningMeasure], batch: int) -> None:
     """Fold ``rows`` into the table's running measures, once per batch number."""
     arriving = rows.groupBy(*table.keys).agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))

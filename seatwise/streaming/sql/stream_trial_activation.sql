@@ -8,6 +8,7 @@ activated AS (
     WINDOW so_far AS (PARTITION BY company_id ORDER BY usage_at)
     QUALIFY count(DISTINCT usage_at::DATE) OVER so_far >= 4 AND count(DISTINCT usage_category) OVER so_far >= 3
 )
-SELECT company_id, trial_started_at, min(usage_at) AS activated_at, activated_at::DATE - trial_started_at::DATE AS trial_day
+SELECT company_id, trial_started_at, min(usage_at) AS activated_at,
+       activated_at::DATE - trial_started_at::DATE AS trial_day
 FROM activated
 GROUP BY company_id, trial_started_at

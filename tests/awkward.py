@@ -17,11 +17,24 @@ from seatwise.sources.schemas import EXTRACTS, Source
 from tests.rows import file_lines, write_sources
 
 BUSY_COMPANY = 1
-_ANCHORS = ("2023-05-28", "2023-06-27", "2024-01-28", "2024-02-25", "2025-06-26", "2025-12-28", "2026-04-27", "2026-05-29", "2026-06-06", "2026-06-26")
+_ANCHORS = (
+    "2023-05-28",
+    "2023-06-27",
+    "2024-01-28",
+    "2024-02-25",
+    "2025-06-26",
+    "2025-12-28",
+    "2026-04-27",
+    "2026-05-29",
+    "2026-06-06",
+    "2026-06-26",
+)
 _TIMES = (time(0), time(0), time(0, 0, 1), time(2, 30), time(12, 0, 0, 500_000), time(23, 59, 59))
 _PADDING = (" ", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{THIN SPACE} ", "\t")
 _AMOUNTS = ("0", "0.01", "0.25", "-0.25", "1.75", "99.99", "100", "250.05", "-40")
-_BROKEN_VALUES = ("n/a", " 7", "1e3", "+1", "2026-02-30", "2026-7-1", "2026-07-01 24:00:00", "9223372036854775808", "1.234")
+_BROKEN_VALUES = (
+    "n/a", " 7", "1e3", "+1", "2026-02-30", "2026-7-1", "2026-07-01 24:00:00", "9223372036854775808", "1.234"
+)
 
 
 class _Draw(random.Random):
@@ -106,7 +119,13 @@ class _Draw(random.Random):
     def delivery(self, source: Source, rows: list[dict]) -> list[dict]:
         """Deliberately damaged CSV files: reordered, widened, cut short and with bad headers."""
         columns, lines = source.columns, []
-        headers = [columns, [*reversed(columns), "note"], ["note", *sorted(columns), "note"], columns[1:], [*columns, columns[2]]]
+        headers = [
+            columns,
+            [*reversed(columns), "note"],
+            ["note", *sorted(columns), "note"],
+            columns[1:],
+            [*columns, columns[2]],
+        ]
         for number, header in enumerate(headers):
             texts = [self._line(header, row) for row in self.choices(rows, k=60 if number < 3 else 3)]
             lines += file_lines(source, f"part_{number}.csv", [_csv_line(header), *texts])
@@ -143,7 +162,9 @@ def write_awkward_sources(folder: Path, seed: int = 1) -> str:
         change = customers[company % 59] | {"company_id": company} if draw.random() < 0.6 else draw.customer(company)
         is_deleted = draw.random() < 0.15
         feed = {"update_id": next(ids), "is_deleted": is_deleted, "synced_at": draw.moment(None, 0)}
-        updates.append(({"company_id": company} if is_deleted else change) | feed | {"updated_at": draw.moment(company)})
+        updates.append(
+            ({"company_id": company} if is_deleted else change) | feed | {"updated_at": draw.moment(company)}
+        )
 
     lines = []
     for source, stored, make in zip(EXTRACTS, (customers, events, usage), (draw.customer, draw.event, draw.use)):

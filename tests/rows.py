@@ -77,11 +77,12 @@ def file_lines(source: Source, file_name: str, texts: Iterable[str], first_line:
 def arrow_table(source: Source, rows: Iterable[Mapping]) -> pa.Table:
     """``rows`` in the source's types. Dates, times and amounts may be given as text."""
     parsers = {field.name: _PARSERS.get(field.dataType.typeName()) for field in source.schema}
-    typed = [
-        {name: parsers[name](str(value)) if parsers[name] and value is not None else value for name, value in row.items()}
-        for row in rows
-    ]
-    return pa.Table.from_pylist(typed, to_arrow_schema(source.schema))
+
+    def typed(name: str, value):
+        return parsers[name](str(value)) if parsers[name] and value is not None else value
+
+    records = [{name: typed(name, value) for name, value in row.items()} for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(source.schema))
 
 
 def frame(spark: SparkSession, source: Source, rows: Iterable[Mapping]) -> DataFrame:

@@ -50,7 +50,9 @@ def test_a_build_from_csv_stores_the_specified_marts_and_report(spark, awkward_d
     for name in relations_in(MARTS):
         assert_matches_sql(with_float_amounts(mart_table(spark, output, name).read()), sql_for(name), awkward_dir)
 
-    read_by_health = {Path(file.split("/write=")[0]).name for file in rebuilt.warehouse.rpt_customer_health.inputFiles()}
+    read_by_health = {
+        Path(file.split("/write=")[0]).name for file in rebuilt.warehouse.rpt_customer_health.inputFiles()
+    }
     assert read_by_health == set(RELATIONS["rpt_customer_health"].rests_on)
 
 
@@ -81,7 +83,9 @@ def test_both_attempts_of_a_gated_build_are_as_specified(spark, awkward_dir, tmp
 
     attempts = gated_build(spark, awkward_dir, output_dir=output)
     for attempt, folder in enumerate((awkward_dir, str(repaired)), start=1):
-        assert_matches_sql(attempts.where(F.col("attempt") == attempt).drop("attempt"), sql_for("gated_attempt"), folder)
+        assert_matches_sql(
+            attempts.where(F.col("attempt") == attempt).drop("attempt"), sql_for("gated_attempt"), folder
+        )
 
     quarantine = Quarantine(spark, output)
     for source in EXTRACTS:
@@ -139,13 +143,15 @@ def test_a_strict_quality_report_is_stored_before_it_raises(spark, tmp_path):
 def test_the_command_line_reports_failed_checks_by_its_exit_status(spark, tmp_path):
     for status, customers in enumerate((CUSTOMERS, [customer(1, "suspended")])):
         data = write_sources(tmp_path / f"data{status}", customers)
-        assert cli.main(["build", data, str(tmp_path / "output"), "--format", "parquet", "--only", "stg_customers"]) == status
+        command = ["build", data, str(tmp_path / "output"), "--format", "parquet", "--only", "stg_customers"]
+        assert cli.main(command) == status
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "int_conversions" in capsys.readouterr().out
 
-    data, saved = write_sources(tmp_path / "data", events=[conversion(1, "2026-01-05", currency="EUR")]), str(tmp_path / "saved")
+    data = write_sources(tmp_path / "data", events=[conversion(1, "2026-01-05", currency="EUR")])
+    saved = str(tmp_path / "saved")
     assert cli.main(["run", "int_conversions", data, "--eur-gbp-rate", "0.5", "--save", saved]) == 0
     assert by_key(spark.read.parquet(saved), "company_id", "first_mrr") == {1: 50}

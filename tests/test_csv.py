@@ -21,7 +21,24 @@ def usage_line(**fields: str) -> str:
 
 
 def test_extracts_survive_a_round_trip(spark, tmp_path):
-    names = [None, "", " ", ' a "b", c ', '"', '""', "\\", 'end\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#1", "null", "\\N", "学校" * 500]
+    names = [
+        None,
+        "",
+        " ",
+        ' a "b", c ',
+        '"',
+        '""',
+        "\\",
+        'end\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        "#1",
+        "null",
+        "\\N",
+        "学校" * 500,
+    ]
     moments = ["2026-03-08 02:30:00.123456", "1500-01-01", "9999-12-31 23:59:59"]
     rows = [customer(i, company_name=name, region=name, created_at=moments[i % 3]) for i, name in enumerate(names)]
     customers = frame(spark, CUSTOMERS, [*rows, {"company_id": -(2**63)}])

@@ -23,12 +23,13 @@ def test_active_company_estimates_are_within_five_percent(spark, data_dir):
         data_dir,
         """
         SELECT period, usage_category, count(DISTINCT company_id)
-        FROM (SELECT *, unnest([strftime(usage_at, '%Y-%m'), strftime(usage_at, '%Y'), 'all']) AS period FROM stg_usage_events)
+        FROM (SELECT *, unnest([strftime(usage_at, '%Y-%m'), strftime(usage_at, '%Y'), 'all']) AS period
+              FROM stg_usage_events)
         WHERE company_id IS NOT NULL AND usage_at IS NOT NULL AND usage_category IS NOT NULL
         GROUP BY period, ROLLUP (usage_category)
         """,
     )
-    estimates = {(period, category): count for period, category, count in queries.approx_active_companies(spark, data_dir).collect()}
+    estimates = {row[:2]: row.active_companies for row in queries.approx_active_companies(spark, data_dir).collect()}
     assert len(estimates) == len(exact)
     for period, category, count in exact:
         assert estimates[period, category] == pytest.approx(count, rel=0.05, abs=2)
@@ -49,7 +50,8 @@ def test_credit_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_d
         assert row.events == len(credits) and row.p50 <= row.p90 <= row.p99
         for quantile, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert value in credits
-            assert bisect_left(credits, value) / row.events - 0.005 <= quantile <= bisect_right(credits, value) / row.events + 0.005
+            assert bisect_left(credits, value) / row.events <= quantile + 0.005
+            assert bisect_right(credits, value) / row.events >= quantile - 0.005
 
 
 def test_heavy_accounts_include_all_above_one_percent_and_none_below_half(spark, data_dir):

@@ -41,7 +41,9 @@ def test_usual_values_are_already_clean(spark):
 
 
 def test_months_touched_counts_calendar_months(spark):
-    periods = [("2024-01-31", "2024-02-01"), ("2023-12-01", "2024-12-31"), ("2024-05-01", "2024-01-01"), (None, "2024-01-01")]
+    periods = [
+        ("2024-01-31", "2024-02-01"), ("2023-12-01", "2024-12-31"), ("2024-05-01", "2024-01-01"), (None, "2024-01-01")
+    ]
     counts = [dates.months_touched(F.lit(start).cast("date"), F.lit(end).cast("date")) for start, end in periods]
     assert evaluate(spark, *counts) == [2, 13, 1, 1]
 
@@ -49,7 +51,9 @@ def test_months_touched_counts_calendar_months(spark):
 def test_month_numbers_agree_between_python_and_spark(spark):
     days = [date(1999, 12, 31), date(2024, 2, 1), date(2026, 6, 15)]
     ends = evaluate(spark, *(dates.month_end(dates.month_number(F.lit(day))) for day in days))
-    assert ends == [dates.month_end_of(day) for day in days] == [date(1999, 12, 31), date(2024, 2, 29), date(2026, 6, 30)]
+    assert ends == [dates.month_end_of(day) for day in days] == [
+        date(1999, 12, 31), date(2024, 2, 29), date(2026, 6, 30)
+    ]
 
 
 def test_elapsed_seconds_ignore_daylight_saving(spark):
@@ -58,7 +62,8 @@ def test_elapsed_seconds_ignore_daylight_saving(spark):
 
 
 def test_doubles_round_by_their_binary_value(spark):
-    assert evaluate(spark, *(numbers.round_double(F.lit(value), 2) for value in (23 / 40, 0.125, -0.125))) == [0.57, 0.13, -0.13]
+    rounded = [numbers.round_double(F.lit(value), 2) for value in (23 / 40, 0.125, -0.125)]
+    assert evaluate(spark, *rounded) == [0.57, 0.13, -0.13]
 
 
 def test_a_value_on_an_edge_falls_in_the_higher_band(spark):

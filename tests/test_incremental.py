@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date
 from itertools import permutations
 from unittest.mock import patch
@@ -19,9 +20,17 @@ from tests.comparison import assert_same_rows
 from tests.rows import by_key, conversion, customer, event, file_lines, frame, trial, update, use, warehouse_of
 
 
+@contextmanager
+def stopping_before_a_write_to(table):
+    with patch.object(table, "write_files", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 def test_merging_a_delivery_twice_changes_nothing_and_a_stop_changes_nothing_either(spark, tmp_path):
     blanks = "," * (len(CUSTOMERS.columns) - 2)
-    texts = [",".join(CUSTOMERS.columns), *(line + blanks for line in ("1,", "2,First", "2,Last", "3,New", ",No id")), "cut"]
+    texts = [
+        ",".join(CUSTOMERS.columns), *(line + blanks for line in ("1,", "2,First", "2,Last", "3,New", ",No id")), "cut"
+    ]
     lines = frame(spark, EXTRACT_LINES, file_lines(CUSTOMERS, "a.csv", texts))
     seed = frame(spark, CUSTOMERS, [{"company_id": 1, "company_name": ""}, {"company_id": 2, "company_name": "last"}])
 
@@ -29,7 +38,7 @@ def test_merging_a_delivery_twice_changes_nothing_and_a_stop_changes_nothing_eit
         return StoredSource(spark, str(tmp_path), CUSTOMERS).seed(seed)
 
     stopping = opened()
-    with patch.object(stopping.table, "write_files", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with stopping_before_a_write_to(stopping.table):
         stopping.merge(lines)
     assert by_key(opened().read(), "company_id", "company_name") == {1: "", 2: "last"}
 
@@ -38,7 +47,9 @@ def test_merging_a_delivery_twice_changes_nothing_and_a_stop_changes_nothing_eit
     assert opened().merge(lines) == MergeResult(3, 6, 2, inserted=0, updated=0, unchanged=3, final_rows=3)
     assert opened().table.current.version == version
     assert by_key(opened().read(), "company_id", "company_name") == {1: "", 2: "Last", 3: "New"}
-    assert by_key(opened().delivery.quarantine(), "line_number", "reject_reason") == {6: "missing_id", 7: "wrong_field_count"}
+    assert by_key(opened().delivery.quarantine(), "line_number", "reject_reason") == {
+        6: "missing_id", 7: "wrong_field_count"
+    }
 
 
 def test_a_late_older_version_does_not_undo_a_delete(spark, tmp_path):
@@ -54,8 +65,16 @@ def test_a_late_older_version_does_not_undo_a_delete(spark, tmp_path):
 
 def test_the_usage_fact_rewrites_only_a_month_whose_original_arrives_late(spark, tmp_path):
     events = [trial(1, "2026-04-01", "2026-04-08")]
-    first = [use(1, "2026-03-02"), use(1, "2026-04-02"), use(1, "2026-05-02", created_at=None), use(1, "2026-05-03"), use(None, None)]
-    second = [use(1, "2026-04-02", created_at="2026-06-09"), use(1, "2026-04-20"), use(1, "2026-05-02"), use(None, None)]
+    first = [
+        use(1, "2026-03-02"),
+        use(1, "2026-04-02"),
+        use(1, "2026-05-02", created_at=None),
+        use(1, "2026-05-03"),
+        use(None, None),
+    ]
+    second = [
+        use(1, "2026-04-02", created_at="2026-06-09"), use(1, "2026-04-20"), use(1, "2026-05-02"), use(None, None)
+    ]
     fact = UsageFactTable(spark, str(tmp_path), warehouse_of(spark, events=events).events)
 
     fact.apply(warehouse_of(spark, usage=first).usage_rows, 1)
@@ -65,7 +84,9 @@ def test_the_usage_fact_rewrites_only_a_month_whose_original_arrives_late(spark,
 
     assert fact.table.current.version == 2
     assert [folder.split("usage_month=")[1][:7] for folder in before - set(fact.table.current.folders)] == ["2026-05"]
-    assert_same_rows(fact.read().collect(), warehouse_of(spark, events=events, usage=first + second).fct_usage_events.collect())
+    assert_same_rows(
+        fact.read().collect(), warehouse_of(spark, events=events, usage=first + second).fct_usage_events.collect()
+    )
     assert_same_rows(
         fact.report(2).collect(),
         [(date(2026, 4, 1), 2, 1, 0, 1, 2), (date(2026, 5, 1), 1, 0, 1, 0, 2), (None, 1, 0, 0, 1, 1)],
@@ -84,7 +105,7 @@ def test_monthly_mrr_is_restated_once_however_often_a_load_stops(spark, tmp_path
     opened().apply(warehouse_of(spark, events=first).events, 1)
     for stop_at in ("monthly", "state"):
         table = opened()
-        with patch.object(getattr(table, stop_at), "write_files", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        with stopping_before_a_write_to(getattr(table, stop_at)):
             table.apply(load, 2)
     for _ in range(2):
         opened().apply(load, 2)
@@ -101,7 +122,8 @@ def test_rerunning_a_month_of_the_backfill_replaces_only_that_month(spark, tmp_p
     def backfill(usage, first_month, as_of) -> dict:
         warehouse = warehouse_of(spark, events=[conversion(1, "2025-12-01")], usage=usage)
         table = backfill_engagement(warehouse.events, warehouse.usage, str(tmp_path), Settings(as_of, first_month))
-        return {end.month: row for end, row in by_key(table.read(), "month_end", "events_30d", "days_since_last_usage").items()}
+        stored = by_key(table.read(), "month_end", "events_30d", "days_since_last_usage")
+        return {month_end.month: values for month_end, values in stored.items()}
 
     usage = [use(1, "2025-11-01"), use(1, "2026-01-29"), use(1, "2026-01-30")]
     assert backfill(usage, date(2025, 12, 1), date(2026, 3, 31)) == {12: (0, 60), 1: (2, 1), 2: (1, 29), 3: (0, 60)}

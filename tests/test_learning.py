@@ -21,10 +21,13 @@ from seatwise.sources.tables import Table
 from tests.comparison import assert_same_rows, open_database, query_rows
 from tests.rows import by_key, conversion, customer, trial, use, warehouse_of, write_sources
 
-PAYING_AT_CUTOFF = "FROM month_end_levels paying WHERE month_end = DATE '2025-12-31' AND new_mrr > 0 AND company_id IS NOT NULL"
+PAYING_AT_CUTOFF = """
+    FROM month_end_levels paying WHERE month_end = DATE '2025-12-31' AND new_mrr > 0 AND company_id IS NOT NULL
+"""
 IN_NEXT_HALF_YEAR = """
     FROM int_mrr_change_events change
-    WHERE change.company_id = paying.company_id AND change.effective_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
+    WHERE change.company_id = paying.company_id
+      AND change.effective_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
 """
 
 # Per model: its folder, how far its mean score may stray, and its companies with label and baseline.
@@ -79,7 +82,9 @@ def earlier_dir(sample_dir, tmp_path_factory) -> str:
 def test_held_out_scores_are_calibrated_and_rank_as_well_as_the_baseline(spark, large_dir, tmp_path, job):
     folder, tolerance, population = PROPENSITIES[job]
     companies, labels, baseline = zip(*sorted(query_rows(large_dir, population)))
-    scored_companies, scored_labels, *shown, scores = zip(*sorted(getattr(queries, job)(spark, large_dir, output_dir=str(tmp_path)).collect()))
+    scored_companies, scored_labels, *shown, scores = zip(
+        *sorted(getattr(queries, job)(spark, large_dir, output_dir=str(tmp_path)).collect())
+    )
 
     assert (scored_companies, scored_labels) == (companies, labels)
     assert all(list(column) == list(map(abs, baseline)) for column in shown)
@@ -127,14 +132,17 @@ def test_conversion_coefficients_zero_the_gradient_of_the_penalised_loss(spark,
 def test_segments_are_tight_and_their_stored_centres_reproduce_them(spark, sample_dir, tmp_path):
     result = queries.usage_segments(spark, sample_dir, output_dir=str(tmp_path))
     rows = sorted(result.collect(), key=lambda row: (row.log_events, row.company_id))
-    shares = ", ".join(f"count(*) FILTER (usage_category = '{c}') / count(*)" for c in ("Cognitive", "Theoretical", "Technical"))
+    shares = ", ".join(
+        f"count(*) FILTER (usage_category = '{c}') / count(*)" for c in ("Cognitive", "Theoretical", "Technical")
+    )
     profiles = f"""
         SELECT company_id, ln(1 + count(*)), {shares} FROM fct_usage_events
         WHERE company_id IS NOT NULL AND usage_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30' GROUP BY company_id
     """
     assert_same_rows([row[:-1] for row in rows], query_rows(sample_dir, profiles))
 
-    points, labels = np.array([[row[name] for name in FEATURES] for row in rows]), np.array([row.segment for row in rows])
+    points = np.array([[row[name] for name in FEATURES] for row in rows])
+    labels = np.array([row.segment for row in rows])
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     distances = ((points[:, None] - means[None]) ** 2).sum(axis=2)
     by_volume_alone = sum(((fifth - fifth.mean(axis=0)) ** 2).sum() for fifth in np.array_split(points, 5))
@@ -147,7 +155,8 @@ def test_segments_are_tight_and_their_stored_centres_reproduce_them(spark, sampl
 
 def test_segments_of_few_or_no_companies(spark, empty_dir, tmp_path):
     usage = [use(1, "2026-02-01"), use(2, "2026-02-01"), use(3, "2026-02-01"), use(3, "2026-02-02", category=None)]
-    assert by_key(queries.usage_segments(spark, write_sources(tmp_path, usage=usage)), "company_id", "segment") == {1: 0, 2: 0, 3: 1}
+    segmented = queries.usage_segments(spark, write_sources(tmp_path, usage=usage))
+    assert by_key(segmented, "company_id", "segment") == {1: 0, 2: 0, 3: 1}
     assert queries.usage_segments(spark, empty_dir).isEmpty()
 
 
@@ -178,7 +187,9 @@ def test_lifetime_values_satisfy_their_defining_equation(spark, request, sources
 def test_too_many_plans_for_one_matrix_are_solved_by_iteration(spark, awkward_dir):
     events = Warehouse.from_parquet(spark, awkward_dir).events
     direct, iterated = (plan_values(events, discount=0.02, max_direct_plans=limit) for limit in (500, 0))
-    assert by_key(iterated, "plan_name", "lifetime_value") == pytest.approx(by_key(direct, "plan_name", "lifetime_value"), rel=1e-9)
+    assert by_key(iterated, "plan_name", "lifetime_value") == pytest.approx(
+        by_key(direct, "plan_name", "lifetime_value"), rel=1e-9
+    )
 
 
 def test_the_forecast_is_about_as_good_as_a_line_and_blind_to_later_rows(spark, sample_dir, earlier_dir):
@@ -200,7 +211,9 @@ def test_the_forecast_of_nothing_is_zero(spark, empty_dir):
 def test_anomalies_are_the_planted_weeks_and_not_the_holiday(spark):
     draw, first_monday = random.Random(5), date(2025, 9, 1)
     holiday, planted = range(24, 27), {(1, 30): 6.0, (2, 33): 0.0, (3, 25): 8.0}
-    usage = [use(None, "2026-01-05", 9_999), use(4, None, 9_999), use(4, "2026-01-05", None), use(99, "2026-01-05", 9_999)]
+    usage = [
+        use(None, "2026-01-05", 9_999), use(4, None, 9_999), use(4, "2026-01-05", None), use(99, "2026-01-05", 9_999)
+    ]
     for company in range(40):
         for week in range(43):
             events = draw.randint(18, 22) * (0.15 if week in holiday else 1) * planted.get((company, week), 1)

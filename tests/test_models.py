@@ -19,7 +19,9 @@ def days_ago(days: int) -> date:
 
 def test_a_blank_owner_is_no_owner(spark):
     customers = [customer(i, customer_success_owner=owner) for i, owner in enumerate([None, " ", " Ann "])]
-    owners = by_key(warehouse_of(spark, customers).stg_customers, "company_id", "customer_success_owner", "has_cs_owner")
+    owners = by_key(
+        warehouse_of(spark, customers).stg_customers, "company_id", "customer_success_owner", "has_cs_owner"
+    )
     assert owners == {0: (None, False), 1: (None, False), 2: ("Ann", True)}
 
 
@@ -48,7 +50,11 @@ def test_the_midnight_that_ends_a_trial(spark):
     warehouse = warehouse_of(
         spark,
         [customer(1), customer(2), customer(3)],
-        [trial(1, "2024-01-10 15:00", "2024-01-17"), trial(1, "2025-01-01", "2025-01-08"), trial(2, "2024-01-10", "2024-01-17")],
+        [
+            trial(1, "2024-01-10 15:00", "2024-01-17"),
+            trial(1, "2025-01-01", "2025-01-08"),
+            trial(2, "2024-01-10", "2024-01-17"),
+        ],
         [use(1, moment, usage_id=i) for i, moment in enumerate(moments)],
     )
     assert by_key(warehouse.dim_customers, "company_id", "trial_usage_events") == {1: 3, 2: 0, 3: None}
@@ -60,8 +66,10 @@ def test_the_midnight_that_ends_a_trial(spark):
 
 def test_activation_needs_four_days_and_three_categories(spark):
     patterns = {1: ("1234", "abcc"), 2: ("1233", "abcc"), 3: ("1234", "abbb")}
-    usage = [use(c, f"2024-01-1{day}", category=category) for c, pattern in patterns.items() for day, category in zip(*pattern)]
-    warehouse = warehouse_of(spark, map(customer, patterns), [trial(c, "2024-01-10", "2024-01-17") for c in patterns], usage)
+    usage = [use(c, f"2024-01-1{day}", category=category) for c in patterns for day, category in zip(*patterns[c])]
+    warehouse = warehouse_of(
+        spark, map(customer, patterns), [trial(c, "2024-01-10", "2024-01-17") for c in patterns], usage
+    )
     assert by_key(warehouse.rpt_trial_activation, "company_id", "is_activated") == {1: True, 2: False, 3: False}
 
 
@@ -83,13 +91,19 @@ def test_mrr_follows_changes_and_a_returning_customer_keeps_its_churn_date(spark
         (5, 86, 1, 86),
         (6, 236, 2, 118),
     ]
-    state = by_key(warehouse.dim_customers, "company_id", "has_churned", "current_mrr", "churn_date", "tenure_months_at_churn")
+    state = by_key(
+        warehouse.dim_customers, "company_id", "has_churned", "current_mrr", "churn_date", "tenure_months_at_churn"
+    )
     assert state == {1: (False, 150, date(2024, 4, 30), None)}
     assert by_key(warehouse.rpt_churn_signals, "company_id", "months_subscribed") == {1: 4}
 
 
 def test_churn_and_reactivation_on_one_day_leave_nothing(spark):
-    events = [conversion(1, "2020-01-01"), event(1, "delinquent_churn", "2026-06-05"), event(1, "reactivation", "2026-06-05 18:00", 80)]
+    events = [
+        conversion(1, "2020-01-01"),
+        event(1, "delinquent_churn", "2026-06-05"),
+        event(1, "reactivation", "2026-06-05 18:00", 80),
+    ]
     months = warehouse_of(spark, events=events, settings=Settings(first_month=date(2026, 5, 9))).fct_mrr_monthly
     assert_same_rows(months.collect(), [(date(2026, 5, 31), 100, 1, 100.0), (date(2026, 6, 30), 0, 0, None)])
 
@@ -102,7 +116,9 @@ def test_a_reporting_date_before_the_first_month_gives_no_months(spark):
 def test_churn_signals_round_the_rate_and_take_the_last_notice_before_the_churn(spark):
     notices = [event(1, "cancellation_scheduled", day) for day in ("2026-03-01", "2026-03-20 17:00", "2026-04-05")]
     events = [conversion(1, "2022-12-31"), *notices, event(1, "voluntary_churn", "2026-03-31")]
-    usage = [use(1, "2026-03-31 23:00", credits) for credits in range(23)] + [use(1, "2026-04-01"), use(1, "2022-12-30")]
+    usage = [use(1, "2026-03-31 23:00", credits) for credits in range(23)] + [
+        use(1, "2026-04-01"), use(1, "2022-12-30")
+    ]
     (row,) = warehouse_of(spark, [customer(1, "voluntary_churn")], events, usage).rpt_churn_signals.collect()
     assert (row.events_post_conversion, row.months_subscribed, row.events_per_month) == (23, 40, 0.57)
     assert (row.cancellation_scheduled_date, row.days_cancellation_to_churn) == (date(2026, 3, 20), 11)
@@ -130,7 +146,13 @@ def test_health_windows_and_flags(spark):
     events = [conversion(c, "2026-06-01") for c in (1, 2, 3, 4)]
     usage = [use(c, days_ago(age)) for c in ages for age in ages[c]]
     health = warehouse_of(spark, customers, events, usage).rpt_customer_health
-    columns = ("events_30d", "events_180d", "days_since_last_usage", "flag_no_recent_engagement", "flag_low_sustained_engagement")
+    columns = (
+        "events_30d",
+        "events_180d",
+        "days_since_last_usage",
+        "flag_no_recent_engagement",
+        "flag_low_sustained_engagement",
+    )
     assert by_key(health, "company_id", *columns) == {
         1: (2, 4, -1, False, False),
         2: (0, 1, 60, False, True),
@@ -142,6 +164,9 @@ def test_health_windows_and_flags(spark):
 
 def test_ids_may_be_text(spark, small_dir):
     numeric = Warehouse.from_parquet(spark, small_dir)
-    frames = {source.name: numeric.raw(source).select([F.col(c).cast("string") for c in source.columns]) for source in EXTRACTS}
+    frames = {
+        source.name: numeric.raw(source).select([F.col(name).cast("string") for name in source.columns])
+        for source in EXTRACTS
+    }
     expected = numeric.rpt_customer_health.withColumn("company_id", F.col("company_id").cast("string"))
     assert_same_rows(Warehouse.from_frames(frames).rpt_customer_health.collect(), expected.collect())

@@ -58,7 +58,9 @@ def test_evenly_large_buckets_are_not_hot(spark, split_small_groups):
 
 
 def test_picks_put_nulls_last_in_both_directions(spark):
-    rows = summary_rows(spark, [(1, None, "a"), (1, 5, "b"), (1, 7, None), (None, None, "c")], "key int, time int, tag string")
+    rows = summary_rows(
+        spark, [(1, None, "a"), (1, 5, "b"), (1, 7, None), (None, None, "c")], "key int, time int, tag string"
+    )
     assert_same_rows(earliest_per_key(rows, ["key"], ["time"]).collect(), [(1, 5, "b"), (None, None, "c")])
     assert_same_rows(latest_per_key(rows, ["key"], ["time"]).collect(), [(1, 7, None), (None, None, "c")])
 
@@ -101,7 +103,9 @@ def test_as_of_join_takes_the_last_change_up_to_and_including_the_time(rows, rec
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, rows, split_small_groups, how):
     lookup = summary_rows(spark, [("hot", 1), ("key 3", 2), ("absent", 3), (None, 4)], "key string, found int")
-    assert_same_rows(lookup_join(rows, lookup, "key", how, spread_by="time").collect(), rows.join(lookup, "key", how).collect())
+    assert_same_rows(
+        lookup_join(rows, lookup, "key", how, spread_by="time").collect(), rows.join(lookup, "key", how).collect()
+    )
 
 
 def test_salted_lookup_spreads_copies_and_tolerates_a_narrower_key_type(spark, split_small_groups):

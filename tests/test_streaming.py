@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date, datetime
 from functools import partial
 from unittest.mock import patch
@@ -12,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from seatwise import Warehouse
 from seatwise.results import with_float_amounts
+from seatwise.sources.parquet import read_parquet
 from seatwise.sources.schemas import SUBSCRIPTION_EVENTS, USAGE
 from seatwise.sources.tables import Table
 from seatwise.specifications import sql_for
@@ -20,7 +23,7 @@ from seatwise.streaming.base import read_stream, replay
 from seatwise.streaming.billing import LastBillStream, UnrecoveredPaymentsStream
 from seatwise.streaming.usage import DailyUsageStream, DistinctUsageStream, SilentAccountsStream, UnpaidAccessStream
 from tests.comparison import assert_matches_sql
-from tests.rows import arrow_table, by_key, event, trial, use
+from tests.rows import arrow_table, by_key, event, trial, use, write_sources
 
 JOBS = {
     "stream_usage_fact": DistinctUsageStream,
@@ -42,7 +45,10 @@ def deliver(spark, tmp_path):
         for source, rows in zip(job_type.sources, deliveries, strict=True):
             inbox = tmp_path / source.name
             inbox.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(source, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+            number = len(list(inbox.iterdir()))
+            pq.write_table(arrow_table(source, rows), inbox / f"{number}.parquet")
+            # Each file is dated a month before the last, as if restored from a backlog.
+            os.utime(inbox / f"{number}.parquet", (0, time.time() - number * 30 * 86_400))
             streams.append(read_stream(spark, str(inbox), source))
         job = job_type(spark, str(tmp_path / "output"))
         job.start(*streams).awaitTermination()
@@ -107,10 +113,18 @@ def test_activation_waits_for_its_trial_and_is_corrected_by_late_rows(deliver):
 
 def test_a_replay_has_three_batches_and_copies_only_a_source_of_too_few_files(spark, small_dir, tmp_path):
     many_files = tmp_path / "data"
-    spark.read.parquet(f"{small_dir}/usage_data.parquet").repartition(6).write.parquet(f"{many_files}/usage_data.parquet")
+    read_parquet(spark, small_dir, USAGE).repartition(6).write.parquet(f"{many_files}/usage_data.parquet")
     for data_dir, source in ((str(many_files), USAGE), (small_dir, SUBSCRIPTION_EVENTS)):
         writer = replay(spark, data_dir, source, str(tmp_path / "work")).writeStream.format("noop")
         query = writer.option("checkpointLocation", str(tmp_path / source.name)).trigger(availableNow=True).start()
         query.awaitTermination()
         assert len(query.recentProgress) == 3
     assert [path.name for path in (tmp_path / "work").iterdir()] == ["replayed_subscription_events"]
+
+
+def test_a_replay_does_not_go_on_from_the_copy_of_a_rewritten_source(spark, tmp_path):
+    data_dir = write_sources(tmp_path / "data", usage=[use(1, "2026-01-01")])
+    replay(spark, data_dir, USAGE, str(tmp_path / "work"))
+    write_sources(tmp_path / "data", usage=[use(2, "2026-01-01")])
+    with pytest.raises(ValueError, match="rewritten"):
+        replay(spark, data_dir, USAGE, str(tmp_path / "work"))

@@ -46,7 +46,9 @@ def test_a_failed_write_leaves_the_old_rows(spark, tmp_path, pairs):
     table = Table(spark, tmp_path)
     table.replace(pairs((1, "old")))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(8).select("id", F.when(F.col("id") == 7, F.raise_error("stop")).cast("string").alias("v")))
+        table.replace(
+            spark.range(8).select("id", F.when(F.col("id") == 7, F.raise_error("stop")).cast("string").alias("v"))
+        )
     assert_same_rows(Table(spark, tmp_path).read().collect(), [(1, "old")])
 
 

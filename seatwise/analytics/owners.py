@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import is_true
+from seatwise.functions.dates import days_between
 from seatwise.functions.numbers import ratio, total
+from seatwise.models.lifecycle import is_type
+from seatwise.settings import DEFAULTS, Settings
+from seatwise.vocabulary import BILLING_TYPES
+
+
+def is_at_risk() -> Column:
+    """Whether a row of the health report has any warning flag; never null."""
+    return is_true(F.col("flag_past_due") | F.col("flag_no_recent_engagement") | F.col("flag_low_sustained_engagement"))
 
 
 def book_summaries(health: DataFrame) -> DataFrame:
     """Per owner: the MRR held, the MRR under each warning flag, and the MRR ready to expand."""
-    past_due = F.col("flag_past_due")
-    silent = F.col("flag_no_recent_engagement")
-    low_engagement = F.col("flag_low_sustained_engagement")
-    at_risk = past_due | silent | low_engagement
+    at_risk = is_at_risk()
     return health.groupBy("customer_success_owner").agg(
         F.count("*").alias("accounts"),
         total("current_mrr").alias("total_mrr"),
-        total("current_mrr", past_due).alias("past_due_mrr"),
-        total("current_mrr", silent).alias("silent_mrr"),
-        total("current_mrr", low_engagement).alias("low_engagement_mrr"),
+        total("current_mrr", F.col("flag_past_due")).alias("past_due_mrr"),
+        total("current_mrr", F.col("flag_no_recent_engagement")).alias("silent_mrr"),
+        total("current_mrr", F.col("flag_low_sustained_engagement")).alias("low_engagement_mrr"),
         total("current_mrr", F.col("flag_expansion_ready")).alias("expansion_ready_mrr"),
         F.count_if(at_risk).alias("at_risk_accounts"),
         total("current_mrr", at_risk).alias("at_risk_mrr"),
@@ -45,3 +52,28 @@ def top_expansion_accounts(expansion: DataFrame, customers: DataFrame, size: int
         "plan_capacity_utilisation",
         "events_30d",
     )
+
+
+def upcoming_renewals(health: DataFrame, events: DataFrame, settings: Settings = DEFAULTS, days: int = 90) -> DataFrame:
+    """Live accounts whose billed periods run out within ``days`` of ``as_of``, with their warning signs.
+
+    ``has_given_notice`` means that a cancellation was scheduled after the last bill was recorded.
+    """
+    is_bill, is_notice = is_type(*BILLING_TYPES), is_type("cancellation_scheduled")
+    last_bill_at, last_notice_at = (F.max(F.when(kind, F.col("created_at"))) for kind in (is_bill, is_notice))
+    terms = events.groupBy("company_id").agg(
+        F.max(F.when(is_bill, F.col("sub_end_date"))).alias("paid_until"),
+        is_true(last_notice_at > last_bill_at).alias("has_given_notice"),
+    )
+    days_left = days_between(F.lit(settings.as_of), "paid_until")
+    return health.join(terms.where(days_left.between(0, days)), "company_id").select(
+        "customer_success_owner",
+        "company_id",
+        "company_name",
+        "current_billing_period",
+        "current_mrr",
+        "paid_until",
+        days_left.alias("days_left"),
+        "has_given_notice",
+        is_at_risk().alias("is_at_risk"),
+    )

@@ -117,6 +117,12 @@ def expansion_shortlist(spark: SparkSession, data_dir: str, settings: Settings =
     return with_float_amounts(shortlist)
 
 
+def renewals_due(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The accounts that come up for renewal in the next 90 days, and which of them need a call first."""
+    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    return with_float_amounts(owners.upcoming_renewals(warehouse.rpt_customer_health, warehouse.events, settings))
+
+
 def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage by academic period, category and subcategory, with subtotals."""
     return with_float_amounts(activity.usage_subtotals(Warehouse.from_parquet(spark, data_dir).usage))

@@ -34,8 +34,8 @@ class DistinctUsageTable:
         """Merge a load of cleaned usage rows, unless this batch number has been applied."""
         if self.table.has_batch(batch):
             return
-        self.table.compact()
         rows_in = self.table.count_by_partition(with_usage_calendar(usage_rows))
+        self.table.compact(among=rows_in)
         events = self._events_of(usage_rows)
         overlap = {month: rows_in[month] for month in self.table.partitions() & rows_in.keys()}
         if not overlap:

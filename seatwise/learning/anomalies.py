@@ -25,9 +25,10 @@ HISTORY_WEEKS = 26
 MIN_ACTIVE_WEEKS = 8
 # An account is watched for this long after its last use, so that stopping altogether is seen.
 WEEKS_WATCHED_AFTER_LAST_USE = 4
-# In the seasonal index, no week of an account counts for more than this many of its usual weeks,
-# and this many imaginary steady accounts keep a thinly attended week near 1.
-MAX_RELATIVE_USE = 5
+# In learning, no week counts for more than this many of the account's typical active weeks.
+# Otherwise one spike would widen its pattern enough to hide the next.
+MAX_RELATIVE_USE = 4
+# This many imaginary steady accounts keep the seasonal index of a thinly attended week near 1.
 STEADY_ACCOUNTS = 5
 
 
@@ -52,14 +53,14 @@ def weekly_expectations(usage: DataFrame, settings: Settings = DEFAULTS) -> Data
     # The index has one row per week of the calendar, whatever the size of the data.
     seasoned = timeline.join(F.broadcast(_seasonal_index(timeline)), "week")
 
-    credits, index = F.col("credits"), F.col("seasonal_index")
+    credits, capped, index = F.col("credits"), F.col("capped_credits"), F.col("seasonal_index")
     history = {
         "past_weeks": F.lit(1),
         "past_active_weeks": (credits > 0).cast("int"),
-        "past_credits": credits,
+        "past_credits": capped,
         "past_events": F.col("events"),
         "past_index": index,
-        "past_squares": credits * credits / index,
+        "past_squares": capped * capped / index,
     }
     learnt = _with_trailing_sums(seasoned, history).where(F.col("past_active_weeks") >= MIN_ACTIVE_WEEKS)
 
@@ -84,18 +85,20 @@ def _with_idle_weeks(active_weeks: DataFrame, weeks: int) -> DataFrame:
     week = F.col("week")
     watched_until = F.least(week + WEEKS_WATCHED_AFTER_LAST_USE + 1, F.lit(weeks))
     weeks_watched = F.max(watched_until).over(account) - F.min(week).over(account)
-    regular = active_weeks.withColumns(
+    typical_active_week = F.exp(F.avg(F.log("credits")).over(account))
+    capped = active_weeks.withColumn("capped_credits", F.least("credits", MAX_RELATIVE_USE * typical_active_week))
+    regular = capped.withColumns(
         {
             "idle_after": F.coalesce(F.lead(week).over(account.orderBy(week)), watched_until) - week - 1,
-            "usual_credits": F.sum("credits").over(account) / weeks_watched,
+            "usual_credits": F.sum("capped_credits").over(account) / weeks_watched,
             "is_regular": F.count("*").over(account) >= MIN_ACTIVE_WEEKS,
         }
     ).where("is_regular")
-    offset = F.col("offset")
+    offset, measures = F.col("offset"), ("credits", "capped_credits", "events")
     return regular.withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_after"))).select(
         "company_id",
         (week + offset).alias("week"),
-        *(F.when(offset == 0, F.col(name)).otherwise(0).alias(name) for name in ("credits", "events")),
+        *(F.when(offset == 0, F.col(name)).otherwise(0).alias(name) for name in measures),
         "usual_credits",
     )
 
@@ -113,6 +116,6 @@ def _with_trailing_sums(timeline: DataFrame, values: Mapping[str, Column]) -> Da
 
 
 def _seasonal_index(timeline: DataFrame) -> DataFrame:
-    relative_use = F.least(ratio("credits", "usual_credits"), F.lit(MAX_RELATIVE_USE))
+    relative_use = ratio("capped_credits", "usual_credits")
     index = (F.sum(relative_use) + STEADY_ACCOUNTS) / (F.count("*") + STEADY_ACCOUNTS)
     return timeline.groupBy("week").agg(index.alias("seasonal_index"))

@@ -1,8 +1,8 @@
 """One job per relation of the warehouse, run from the Parquet sources in ``data_dir``.
 
 A staging or intermediate job publishes its relation as a view of that name. A mart job replaces
-the stored table, runs the mart's checks, logs what they find and returns the stored rows. Marts
-go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+the stored table, runs the mart's checks, logs and stores what they find, and returns the stored
+rows. Marts go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations

@@ -29,11 +29,16 @@ def mart_table(spark: SparkSession, output_dir: str, name: str) -> Table:
 
 
 def store_mart(warehouse: Warehouse, name: str, output_dir: str) -> QualityReport:
-    """Replace one stored mart and check it. The warehouse reads the stored rows from then on."""
+    """Replace one stored mart, check it and store the results beside it as ``<name>_quality``.
+
+    The warehouse reads the stored rows from then on.
+    """
     table = mart_table(warehouse.spark, output_dir, name)
     table.replace(warehouse[name])
     warehouse.use_stored(name, table.read())
-    return check_relation(warehouse, name)
+    report = check_relation(warehouse, name)
+    report.store(warehouse.spark, output_dir, f"{name}_quality")
+    return report
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from seatwise.functions.columns import is_true
 from seatwise.functions.dates import seconds_between
 from seatwise.models.lifecycle import is_type, with_company_history
 from seatwise.models.staging import EVENT_RECORDED_ORDER, USAGE_EVENT_KEY, USAGE_RECORDED_ORDER
+from seatwise.operators.joins import lookup_join
 from seatwise.operators.picks import earliest
 from seatwise.vocabulary import CHURN_TYPES
 
@@ -53,7 +54,7 @@ def duplicate_usage_groups(usage_rows: DataFrame) -> DataFrame:
 
     ``dropped_ids`` lists every other id of the event in one value, so it grows with the event's
     distinct ids, though not with exact copies. Every other column has a fixed size, and Spark does
-    not gather the ids if that column is dropped. ``stg_usage_events`` has them one per row.
+    not gather the ids if that column is dropped. ``dropped_usage_ids`` has them one per row.
     """
     groups = usage_rows.groupBy(*USAGE_EVENT_KEY).agg(
         (F.count("*") - 1).alias("dropped_rows"),
@@ -72,3 +73,17 @@ def duplicate_usage_groups(usage_rows: DataFrame) -> DataFrame:
         (F.col("credit_amount") * dropped_rows).alias("dropped_credits"),
         seconds_between(F.col("kept.created_at"), F.col("last_recorded_at")).alias("spread_seconds"),
     )
+
+
+def dropped_usage_ids(usage_rows: DataFrame) -> DataFrame:
+    """Each usage id that deduplication dropped, with the id kept in its place. No value grows with an event."""
+    # Structs are equal when their fields are, nulls included, so the event key becomes one join key.
+    keyed = usage_rows.select(F.struct(*USAGE_EVENT_KEY).alias("event"), *USAGE_RECORDED_ORDER)
+    events = usage_rows.groupBy(*USAGE_EVENT_KEY).agg(
+        earliest(USAGE_RECORDED_ORDER, [])["usage_id"].alias("kept_usage_id"),
+        (F.min("usage_id") != F.max("usage_id")).alias("has_other_ids"),
+    )
+    retried = events.where("has_other_ids").select(F.struct(*USAGE_EVENT_KEY).alias("event"), "kept_usage_id")
+    matched = lookup_join(keyed, retried, "event", "inner", spread_by="usage_id")
+    dropped = matched.where(F.col("usage_id") != F.col("kept_usage_id"))
+    return dropped.select("usage_id", "kept_usage_id", "event.company_id", "event.usage_at").distinct()

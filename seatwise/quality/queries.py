@@ -99,6 +99,11 @@ def duplicate_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_float_amounts(audits.duplicate_usage_groups(Warehouse.from_parquet(spark, data_dir).usage_rows))
 
 
+def duplicate_usage_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each usage id that is missing from the usage fact, the id that stands for it there."""
+    return audits.dropped_usage_ids(Warehouse.from_parquet(spark, data_dir).usage_rows)
+
+
 def headline_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The business in one row: customers, revenue, conversion, activation and voluntary churners."""
     warehouse = Warehouse.from_parquet(spark, data_dir, settings)

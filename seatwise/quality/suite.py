@@ -175,8 +175,8 @@ class QualityReport:
         if self.failed:
             raise ChecksFailed("; ".join(map(str, self.failed)))
 
-    def store(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        """Write one row per check to the table ``quality_report``, and return it from there."""
+    def store(self, spark: SparkSession, output_dir: str, name: str = "quality_report") -> DataFrame:
+        """Write one row per check to the table ``name``, and return it from there."""
         rows = [
             (r.check.name, r.check.relation, r.check.column, r.check.severity, r.failures, r.status)
             for r in self.results
@@ -184,7 +184,7 @@ class QualityReport:
         columns = (
             "check_name string, relation string, column_name string, severity string, failures bigint, status string"
         )
-        table = Table(spark, f"{output_dir}/quality_report")
+        table = Table(spark, f"{output_dir}/{name}")
         table.replace(summary_rows(spark, rows, columns).coalesce(1))
         return table.read()
 

@@ -33,6 +33,8 @@ Partition = str | None
 
 # Rows spread over more writes than this are rewritten into one before the next batch is added.
 MAX_WRITES_BEFORE_COMPACTION = 16
+# A keyed table is rewritten whole only when its changed rows number this share of its base.
+CHANGED_SHARE_BEFORE_REWRITE = 0.25
 
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -144,10 +146,12 @@ class Table:
         folders = self.current.folders if self.exists else []
         self._commit(rows, [folder for folder in folders if _partition(folder) not in replacing], batch, note)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that many appends have left in many pieces."""
+    def compact(self, among: Collection[Partition] | None = None) -> None:
+        """Rewrite the partitions that many appends have left in many pieces, or only those ``among`` some."""
         pieces = Counter(map(_partition, self.current.folders if self.exists else []))
         crowded = {partition for partition, count in pieces.items() if count > MAX_WRITES_BEFORE_COMPACTION}
+        if among is not None:
+            crowded.intersection_update(among)
         if crowded:
             self.append(self.read(crowded), replacing=crowded)
 
@@ -188,7 +192,7 @@ class Table:
         rows = rows if self.partition_by is None else rows.select(*schema.names)
         return rows if folders else rows.where(F.lit(False))
 
-    def _commit(self, rows: DataFrame, kept: list[str], batch: int | None, note: dict | None) -> None:
+    def _commit(self, rows: DataFrame, kept: list[str], batch: int | None = None, note: dict | None = None) -> None:
         if batch is not None and self.has_batch(batch):
             return
         if batch is None and self.exists:
@@ -203,7 +207,8 @@ class KeyedTable(Table):
     """A table with one row per key, for upserts that are small beside the table.
 
     An upsert writes only the changed rows, which hide older rows of their keys from readers.
-    Every so often the changes are folded into a new base. A null key is a key like any other.
+    Every so often the changes are folded into one write, and into a new base once they are a good
+    share of it. A null key is a key like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -233,9 +238,17 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, batch: int | None = None, note: dict | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         if batch is None or not self.has_batch(batch):
-            self.compact()
+            if self.exists and len(self.current.folders) > MAX_WRITES_BEFORE_COMPACTION:
+                self._fold_changes()
             self.append(rows, batch, note)
 
+    def _fold_changes(self) -> None:
+        base, changes = self.current.folders[:1], self.current.folders[1:]
+        if self._scan(changes).count() < CHANGED_SHARE_BEFORE_REWRITE * self._scan(base).count():
+            self._commit(self.read_folders(changes), kept=base)
+        else:
+            self.replace(self.read())
+
 
 def _partition(folder: str) -> Partition:
     value = folder.partition("/")[2].partition("=")[2]

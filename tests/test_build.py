@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from seatwise import Build, Settings, Warehouse, cli, mart_table
+from seatwise.models.queries import dim_customers
 from seatwise.plans.queries import gated_build
 from seatwise.plans.relations import MARTS, RELATIONS, relations_in
 from seatwise.quality.quarantine import Quarantine
@@ -128,6 +129,15 @@ def test_changed_input_or_settings_force_a_rebuild(spark, tmp_path):
     assert writing_run(earlier) == 4
 
 
+def test_a_mart_job_stores_the_mart_and_reports_its_faults(spark, tmp_path, caplog):
+    data = write_sources(tmp_path / "data", CUSTOMERS, [conversion(1, "2026-01-05", mrr=None)])
+    dim_customers(spark, data, output_dir=str(tmp_path))
+    assert mart_table(spark, tmp_path, "dim_customers").read().count() == 2
+    failed = Table(spark, tmp_path / "dim_customers_quality").read().where("status = 'fail'")
+    assert by_key(failed, "column_name", "failures") == {"current_mrr": 1}
+    assert "not_null on dim_customers.current_mrr" in caplog.text
+
+
 def test_unknown_names_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="reports"):
         Build(warehouse_of(spark), str(tmp_path)).run(["reports"])

@@ -227,3 +227,14 @@ def test_anomalies_are_the_planted_weeks_and_not_the_holiday(spark):
         (2, 33, "drop"),
         (3, 25, "spike"),
     }
+
+
+def test_one_huge_spike_does_not_hide_the_next(spark):
+    mondays, spikes = [date(2025, 9, 1) + timedelta(weeks=week) for week in range(40)], {(1, 25): 10_000, (1, 30): 300}
+    usage = [
+        use(company, monday, spikes.get((company, week), 10))
+        for company in range(20)
+        for week, monday in enumerate(mondays)
+    ]
+    found = credit_anomalies(warehouse_of(spark, usage=usage).usage)
+    assert by_key(found, "week_start", "credits") == {mondays[25]: 10_000, mondays[30]: 300}

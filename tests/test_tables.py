@@ -96,6 +96,18 @@ def test_upserts_hide_older_rows_before_and_after_compaction(spark, tmp_path, pa
     assert_same_rows(table.rows_for(pairs((1, ""), (None, ""), (9, ""))).collect(), [(1, "w"), (None, "x")])
 
 
+def test_few_changes_are_folded_together_without_rewriting_the_base(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES_BEFORE_COMPACTION", 2)
+    table, expected = KeyedTable(spark, tmp_path, ["key"]), dict.fromkeys(range(100), "base")
+    table.upsert(pairs(*expected.items()))
+    (base,) = table.current.folders
+    for changes in ({1: "z", 2: "z"}, {1: "y"}, {3: "x"}):
+        table.upsert(pairs(*changes.items()))
+        expected |= changes
+    assert table.current.folders[0] == base and len(table.current.folders) == 3
+    assert_same_rows(table.read().collect(), expected.items())
+
+
 def test_a_write_in_progress_is_not_listed_as_superseded(spark, tmp_path, pairs):
     table = Table(spark, tmp_path)
     table.replace(pairs((1, "old")))

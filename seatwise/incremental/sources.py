@@ -59,17 +59,17 @@ class StoredSource:
             .when(F.col("stored") == self._comparable(), "unchanged")
             .otherwise("updated")
         )
-        judged = checkpoint(newest.join(stored, key, "left").select(*self.source.columns, effect.alias("effect")))
+        assessed = checkpoint(newest.join(stored, key, "left").select(*self.source.columns, effect.alias("effect")))
 
         tallied = (
-            judged.select("effect")
+            assessed.select("effect")
             .union(self.read().select(F.lit("stored_rows")))
             .union(self.delivery.lines().select(F.lit("delivered_rows")))
             .union(self.delivery.quarantine().select(F.lit("set_aside_rows")))
         )
         counts = dict.fromkeys(MergeResult._fields, 0) | dict(tallied.groupBy("effect").count().collect())
         if counts["inserted"] or counts["updated"]:
-            self.table.upsert(judged.where(F.col("effect") != "unchanged").drop("effect"))
+            self.table.upsert(assessed.where(F.col("effect") != "unchanged").drop("effect"))
         return MergeResult(**counts | {"final_rows": self.read().count()})
 
     def _comparable(self) -> Column:

@@ -97,7 +97,11 @@ class DistinctUsageTable:
 
 
 class UsageFactTable(DistinctUsageTable):
-    """The usage fact, maintained load by load. Rows are flagged from the subscription log given here."""
+    """The usage fact, maintained load by load.
+
+    Rows are flagged as they are loaded, from the subscription log given here. A conversion that is
+    recorded later does not clear the flag on rows already stored; a full build does.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, events: DataFrame):
         super().__init__(spark, f"{output_dir}/incremental_usage_fact")

@@ -91,7 +91,7 @@ def _with_idle_weeks(active_weeks: DataFrame, weeks: int) -> DataFrame:
         {
             "idle_after": F.coalesce(F.lead(week).over(account.orderBy(week)), watched_until) - week - 1,
             "usual_credits": F.sum("capped_credits").over(account) / weeks_watched,
-            "is_regular": F.count("*").over(account) >= MIN_ACTIVE_WEEKS,
+            "is_regular": F.count_if(F.col("events") > 0).over(account) >= MIN_ACTIVE_WEEKS,
         }
     ).where("is_regular")
     offset, measures = F.col("offset"), ("credits", "capped_credits", "events")

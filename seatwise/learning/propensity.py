@@ -1,4 +1,4 @@
-"""Training, storing and judging a model of a yes-or-no outcome."""
+"""Training, storing and evaluating a model of a yes-or-no outcome."""
 
 from __future__ import annotations
 

@@ -18,15 +18,15 @@ from seatwise.sources.schemas import CUSTOMERS, EXTRACTS, Source
 from seatwise.sources.tables import Table
 
 
-def judge_customers(customers: DataFrame) -> DataFrame:
+def assess_customers(customers: DataFrame) -> DataFrame:
     """The raw snapshot with ``reasons``, ``removed_rows`` and ``is_kept``."""
-    return _with_verdict(customers, CUSTOMERS, F.lit(1), {AcceptedValues.name: _has_unlisted_value(CUSTOMERS)})
+    return _with_reasons(customers, CUSTOMERS, F.lit(1), {AcceptedValues.name: _has_unlisted_value(CUSTOMERS)})
 
 
-def judge_log(rows: DataFrame, source: Source, kept_customers: DataFrame) -> DataFrame:
+def assess_log(rows: DataFrame, source: Source, kept_customers: DataFrame) -> DataFrame:
     """Each distinct raw row of a log with ``reasons``, ``removed_rows`` and ``is_kept``.
 
-    Rows that share an id are copies, so they are counted and judged once. If being repeated is
+    Rows that share an id are copies, so they are counted and assessed once. If being repeated is
     their only fault, one is kept and the others are removed.
     """
     hot = HotKeys.of(rows, ["company_id"])
@@ -38,7 +38,7 @@ def judge_log(rows: DataFrame, source: Source, kept_customers: DataFrame) -> Dat
         NotNull.name: F.isnull("company_id"),
         KnownCompany.name: F.isnotnull("company_id") & F.isnull("is_known"),
     }
-    return _with_verdict(joined, source, F.col("count"), faults)
+    return _with_reasons(joined, source, F.col("count"), faults)
 
 
 class Quarantine:
@@ -52,15 +52,15 @@ class Quarantine:
         }
 
     def screen(self, warehouse: Warehouse) -> Quarantine:
-        """Judge the warehouse's raw sources, and store the result in place of any earlier one."""
-        customers = judge_customers(warehouse.raw(CUSTOMERS))
+        """Assess the warehouse's raw sources, and store the result in place of any earlier one."""
+        customers = assess_customers(warehouse.raw(CUSTOMERS))
+        kept_customers = customers.where("is_kept")
 
         def store(source: Source) -> None:
-            is_snapshot = source == CUSTOMERS
-            judged = customers if is_snapshot else judge_log(warehouse.raw(source), source, customers.where("is_kept"))
+            assessed = customers if source == CUSTOMERS else assess_log(warehouse.raw(source), source, kept_customers)
             # A repeated row that is otherwise sound goes to both sides.
             outcomes = F.array(F.when(F.col("is_kept"), "kept"), F.when(F.col("removed_rows") > 0, "removed"))
-            routed = judged.withColumn("outcome", F.explode(outcomes)).where(F.isnotnull("outcome"))
+            routed = assessed.withColumn("outcome", F.explode(outcomes)).where(F.isnotnull("outcome"))
             self._tables[source].replace(routed.drop("is_kept"))
 
         concurrently(self.spark, store, EXTRACTS)
@@ -96,7 +96,7 @@ def _has_unlisted_value(source: Source) -> Column:
     return found
 
 
-def _with_verdict(rows: DataFrame, source: Source, copies: Column, faults: Mapping[str, Column]) -> DataFrame:
+def _with_reasons(rows: DataFrame, source: Source, copies: Column, faults: Mapping[str, Column]) -> DataFrame:
     labels = [F.when(applies, name) for name, applies in faults.items()]
     is_kept = F.coalesce(*labels).isNull()
     return rows.select(

@@ -1,5 +1,5 @@
 WITH bad_customers AS (SELECT DISTINCT row_id FROM unlisted_values WHERE relation = 'stg_customers'),
-judged AS (
+assessed AS (
     SELECT source_name, row_id, copies,
            concat_ws(',',
                if(EXISTS (FROM unlisted_values v WHERE v.relation = logs.relation AND v.row_id = logs.row_id),
@@ -16,7 +16,7 @@ judged AS (
         UNION ALL SELECT 'usage_data', 'stg_usage_events', usage_id, company_id, count(*) FROM usage_data GROUP BY ALL
     ) logs
 )
-SELECT source_name, row_id, reasons, if(reasons = 'unique', copies - 1, copies) AS removed_rows FROM judged
+SELECT source_name, row_id, reasons, if(reasons = 'unique', copies - 1, copies) AS removed_rows FROM assessed
 WHERE reasons <> ''
 UNION ALL
 SELECT 'customer_data', row_id, 'accepted_values', 1 FROM bad_customers

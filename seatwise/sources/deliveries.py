@@ -1,7 +1,7 @@
 """Loading of CSV deliveries that cannot be trusted to be well formed.
 
 A delivery is a table of text lines with their file and line number. Its files may order their
-columns differently, add columns or hold broken lines. Every line is judged on its own, against
+columns differently, add columns or hold broken lines. Every line is assessed on its own, against
 its file's header, so one bad line never costs its neighbours.
 """
 
@@ -63,10 +63,10 @@ def parse_delivery(lines: DataFrame, source: Source, *, require_id: bool = False
     ]
     if require_id:
         faults.append(F.when(F.isnull(source.id_column), "missing_id"))
-    judged = typed.withColumn("reject_reason", F.coalesce("reject_reason", *faults))
+    assessed = typed.withColumn("reject_reason", F.coalesce("reject_reason", *faults))
 
     is_rejected, is_accepted = F.isnotnull("reject_reason"), F.isnull("reject_reason")
-    return judged.select(
+    return assessed.select(
         "line_id",
         "file_name",
         "line_number",

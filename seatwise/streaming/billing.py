@@ -80,9 +80,9 @@ class UnrecoveredPaymentsStream(StreamJob):
             reopened = self.alerts.rows_for(recovered).where("is_open")
             failures = checkpoint(failures.unionByName(reopened.drop("is_open")).distinct())
         nearby = self.recoveries.rows_for(failures)
-        judged = lookup_join(failures, nearby, self._PERIOD, "left", spread_by="subscription_event_id")
+        assessed = lookup_join(failures, nearby, self._PERIOD, "left", spread_by="subscription_event_id")
         is_cleared = (F.col("last_in_period") >= F.col("failed_at")) | (F.col("first_in_next") <= F.col("deadline_at"))
-        self.alerts.upsert(judged.select(*failures.columns, (~is_true(is_cleared)).alias("is_open")), batch)
+        self.alerts.upsert(assessed.select(*failures.columns, (~is_true(is_cleared)).alias("is_open")), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read().where("is_open").drop("period", "is_open")

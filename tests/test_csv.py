@@ -67,8 +67,8 @@ def test_an_unreadable_extract_value_is_an_error_and_not_a_null(spark, tmp_path)
         read_csv(spark, str(tmp_path), USAGE).collect()
 
 
-def test_each_delivered_line_is_judged_on_its_own(spark):
-    verdicts = {
+def test_each_delivered_line_is_assessed_on_its_own(spark):
+    reasons = {
         usage_line(usage_id="-9223372036854775808", company_id="007"): None,
         usage_line(usage_id='"12"', credit_amount="-1234567890123456.7"): None,
         usage_line(usage_id="", created_at="2024-02-29 23:59:59"): None,
@@ -85,8 +85,8 @@ def test_each_delivered_line_is_judged_on_its_own(spark):
         usage_line() + ",": "wrong_field_count",
         " ": "wrong_field_count",
     }
-    lines = frame(spark, EXTRACT_LINES, file_lines(USAGE, "a.csv", [HEADER, *verdicts, ""]))
-    assert by_key(parse_delivery(lines, USAGE), "line_number", "reject_reason") == dict(enumerate(verdicts.values(), 2))
+    lines = frame(spark, EXTRACT_LINES, file_lines(USAGE, "a.csv", [HEADER, *reasons, ""]))
+    assert by_key(parse_delivery(lines, USAGE), "line_number", "reject_reason") == dict(enumerate(reasons.values(), 2))
 
 
 def test_a_bad_header_rejects_only_its_own_file(spark):

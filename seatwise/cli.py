@@ -9,7 +9,7 @@ from datetime import date
 from decimal import Decimal
 
 from seatwise.jobs import JOBS
-from seatwise.plans.build import Build
+from seatwise.plans.build import Build, register_marts
 from seatwise.plans.relations import LAYERS, RELATIONS
 from seatwise.plans.warehouse import Warehouse
 from seatwise.quality.suite import CHECKS, check_warehouse
@@ -30,6 +30,8 @@ def _build(options: argparse.Namespace) -> int:
     prepare = Build.from_csv if options.format == "csv" else Build.from_parquet
     build = prepare(build_session(), options.data_dir, options.output_dir, _settings(options))
     result = build.run(options.only, checks=not options.no_checks, gated=options.gated, resume=options.resume)
+    if options.database:
+        register_marts(build.spark, options.output_dir, options.database)
     result.summary().show(len(RELATIONS), truncate=False)
     return 0 if result.ok else CHECKS_FAILED
 
@@ -87,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         "--only", nargs="+", choices=[*LAYERS, *RELATIONS], default=LAYERS, metavar="NAME", help="layers or relations"
     )
     build.add_argument("--resume", action="store_true", help="keep the marts already finished for this input")
+    build.add_argument("--database", help="an existing catalog database in which to list the marts as views")
     checking = build.add_mutually_exclusive_group()
     checking.add_argument("--gated", action="store_true", help="skip whatever rests on a relation that fails a check")
     checking.add_argument("--no-checks", action="store_true", help="run no checks")

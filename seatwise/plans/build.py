@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.plans.relations import BUILD_STEPS, LAYERS, RELATIONS, Relation, relations_in
+from seatwise.plans.relations import BUILD_STEPS, LAYERS, MARTS, RELATIONS, Relation, relations_in
 from seatwise.plans.warehouse import Warehouse
 from seatwise.quality.suite import QualityReport, check_relation
 from seatwise.results import summary_rows
@@ -41,6 +40,25 @@ def store_mart(warehouse: Warehouse, name: str, output_dir: str) -> QualityRepor
     return report
 
 
+def register_marts(spark: SparkSession, output_dir: str, database: str) -> None:
+    """Point a permanent view in ``database`` at each finished mart, for SQL tools and other sessions.
+
+    Replacing a view is atomic, so readers move from one build to the next when this is called.
+    """
+    for name in relations_in(MARTS):
+        table = mart_table(spark, output_dir, name)
+        if not table.exists:
+            continue
+        columns = table.read().dtypes
+        if table.current.folders:
+            # A mart is always written whole, so all its partitions lie under one folder.
+            source = f"parquet.`{table.qualified_path}/{table.current.folders[0].partition('/')[0]}`"
+        else:
+            source = f"(SELECT {', '.join(f'NULL AS {column}' for column, _ in columns)} WHERE false)"
+        typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {typed} FROM {source}")
+
+
 @dataclass(frozen=True)
 class Outcome:
     """What a run did about one relation. A skipped relation has no counts and no checks."""
@@ -108,7 +126,7 @@ class Build:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.output_dir = output_dir
-        self.fingerprint = input_id and hashlib.sha256(f"{input_id} {warehouse.settings!r}".encode()).hexdigest()
+        self.fingerprint = {"input": input_id, "settings": repr(warehouse.settings)} if input_id else None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> Build:

@@ -22,6 +22,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system, and from the root, so that it means the same in any session."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

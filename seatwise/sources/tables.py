@@ -80,6 +80,10 @@ class Table:
     def path(self) -> str:
         return self._folder.path
 
+    @property
+    def qualified_path(self) -> str:
+        return self._folder.qualified_path
+
     @property
     def exists(self) -> bool:
         return self.current is not None

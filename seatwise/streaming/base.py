@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seatwise.session import concurrently
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.parquet import parquet_path, read_parquet
 from seatwise.sources.schemas import Source
@@ -115,5 +117,6 @@ class StreamJob(ABC):
 
     def catch_up(self, data_dir: str) -> DataFrame:
         """Replay the Parquet sources in ``data_dir`` through the job, and return the stored result."""
-        self.start(*(replay(self.spark, data_dir, source, self.folder) for source in self.sources)).awaitTermination()
+        replayed = partial(replay, self.spark, data_dir, work_dir=self.folder)
+        self.start(*concurrently(self.spark, replayed, self.sources)).awaitTermination()
         return self.read()

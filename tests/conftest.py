@@ -16,13 +16,14 @@ SPLIT_SMALL_GROUPS = {HOT_KEY_ROWS_SETTING: "20", "spark.sql.adaptive.coalescePa
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a time zone with daylight saving, on which no result may depend."""
     config = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise import Build, Settings, Warehouse, cli, mart_table
 from seatwise.models.queries import dim_customers
+from seatwise.plans.build import register_marts
 from seatwise.plans.queries import gated_build
 from seatwise.plans.relations import MARTS, RELATIONS, relations_in
 from seatwise.quality.quarantine import Quarantine
@@ -20,7 +21,7 @@ from seatwise.sources.parquet import read_parquet
 from seatwise.sources.schemas import EXTRACTS
 from seatwise.sources.tables import Table, TableNotBuilt
 from seatwise.specifications import sql_for
-from tests.comparison import assert_matches_sql, open_database
+from tests.comparison import assert_matches_sql, assert_same_rows, open_database
 from tests.rows import by_key, conversion, customer, event, trial, use, warehouse_of, write_sources
 
 CUSTOMERS = [customer(1), customer(2, "trial")]
@@ -138,6 +139,17 @@ def test_a_mart_job_stores_the_mart_and_reports_its_faults(spark, tmp_path, capl
     assert "not_null on dim_customers.current_mrr" in caplog.text
 
 
+def test_catalog_views_follow_the_latest_registered_build(spark, tmp_path):
+    reader = spark.newSession()
+    for usage in ([], [*USAGE, use(None, None)]):
+        build = Build(warehouse_of(spark, CUSTOMERS, EVENTS, usage), str(tmp_path))
+        build.run(["fct_usage_events"], checks=False)
+        register_marts(spark, str(tmp_path), "default")
+        listed, stored = reader.table("default.fct_usage_events"), build.warehouse["fct_usage_events"]
+        assert listed.dtypes == stored.dtypes and listed.count() == len(usage)
+        assert_same_rows(listed.collect(), stored.collect())
+
+
 def test_unknown_names_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="reports"):
         Build(warehouse_of(spark), str(tmp_path)).run(["reports"])

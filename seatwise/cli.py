@@ -27,8 +27,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _build(options: argparse.Namespace) -> int:
-    prepare = Build.from_csv if options.format == "csv" else Build.from_parquet
-    build = prepare(build_session(), options.data_dir, options.output_dir, _settings(options))
+    where = (build_session(), options.data_dir, options.output_dir, _settings(options))
+    if options.format == "csv":
+        build = Build.from_csv(*where, multi_line=not options.single_line, text_ids=options.text_ids)
+    else:
+        build = Build.from_parquet(*where)
     result = build.run(options.only, checks=not options.no_checks, gated=options.gated, resume=options.resume)
     if options.database:
         register_marts(build.spark, options.output_dir, options.database)
@@ -85,6 +88,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("data_dir", help="the folder with the three extracts")
     build.add_argument("output_dir", help="the folder for the marts")
     build.add_argument("--format", choices=["csv", "parquet"], default="csv", help="the format of the extracts")
+    build.add_argument("--text-ids", action="store_true", help="the ids in the CSV extracts are not numbers")
+    build.add_argument(
+        "--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split"
+    )
     build.add_argument(
         "--only", nargs="+", choices=[*LAYERS, *RELATIONS], default=LAYERS, metavar="NAME", help="layers or relations"
     )

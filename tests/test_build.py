@@ -169,6 +169,16 @@ def test_the_command_line_reports_failed_checks_by_its_exit_status(spark, tmp_pa
         assert cli.main(command) == status
 
 
+def test_the_command_line_builds_from_csv_with_text_ids(spark, tmp_path):
+    extracts, output = str(tmp_path / "extracts"), str(tmp_path / "output")
+    numeric = warehouse_of(spark, CUSTOMERS, EVENTS, USAGE)
+    for source in EXTRACTS:
+        write_csv(numeric.raw(source).withColumn("company_id", F.concat(F.lit("C-"), "company_id")), extracts, source)
+    assert cli.main(["build", extracts, output, "--text-ids", "--single-line", "--only", "dim_customers"]) == 0
+    stored = mart_table(spark, output, "dim_customers").read()
+    assert by_key(stored, "company_id", "current_mrr", "trial_usage_events") == {"C-1": (100, 0), "C-2": (0, 1)}
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "int_conversions" in capsys.readouterr().out

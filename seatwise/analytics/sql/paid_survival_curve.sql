@@ -1,4 +1,4 @@
-SELECT *, product((at_risk - churned) / at_risk) OVER (PARTITION BY first_paid_plan ORDER BY month_number) AS survival
+SELECT *, list_product(list((at_risk - churned) / at_risk) OVER so_far) AS survival
 FROM (
     SELECT first_paid_plan, month_number, count(*) AS at_risk,
            count(*) FILTER (month_number = duration AND churn_date IS NOT NULL) AS churned,
@@ -11,3 +11,4 @@ FROM (
     )
     GROUP BY first_paid_plan, month_number
 )
+WINDOW so_far AS (PARTITION BY first_paid_plan ORDER BY month_number)

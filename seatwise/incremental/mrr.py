@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.numbers import total
@@ -21,9 +24,10 @@ _TOTAL = "decimal(38,2)"
 class MonthlyMrrTable:
     """The monthly MRR table, the state behind it and a log of how each load restated it.
 
-    The state is each company's closing change of each month. A load replays only the companies
-    that it mentions: their old levels are taken out of the monthly totals and their new levels put
-    in. Earlier loads are never read again.
+    The state is each company's closing change of each month, future months included. A load
+    replays only the companies that it mentions: their old levels are taken out of the monthly
+    totals and their new levels put in. Earlier loads are never read again, even when ``as_of``
+    moves on to a new month.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS):
@@ -31,9 +35,14 @@ class MonthlyMrrTable:
         self.state = KeyedTable(spark, f"{output_dir}/mrr_closing_changes", _STATE_KEY)
         self.monthly = Table(spark, f"{output_dir}/incremental_mrr_monthly")
         self.log = Table(spark, f"{output_dir}/mrr_restatements")
-        self._basis = {"basis": f"{settings.first_month:%Y-%m} to {settings.as_of:%Y-%m} at {settings.eur_gbp_rate}"}
-        if self.log.exists and self.log.current.note != self._basis:
-            raise ValueError(f"{output_dir} covers {self.log.current.note['basis']}; use a new folder to change that")
+        self._basis = {"first_month": f"{settings.first_month:%Y-%m}", "eur_gbp_rate": float(settings.eur_gbp_rate)}
+        self._calendar = {"last_month": f"{settings.as_of:%Y-%m}"}
+        if self.log.exists:
+            # A half-applied batch must be finished on the calendar with which it was begun.
+            is_settled = self.state.has_batch(self.log.current.last_batch)
+            fixed = self._basis if is_settled else self._basis | self._calendar
+            if not fixed.items() <= self.log.current.note.items():
+                raise ValueError(f"{output_dir} has the settings {self.log.current.note}; use a new folder")
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Merge a load of cleaned events.
@@ -43,18 +52,23 @@ class MonthlyMrrTable:
         """
         if self.state.has_batch(batch):
             return
+        if self.state.exists and self.monthly.current.note != self._calendar:
+            sums = self._signed_sums([(self.state.read(), 1)])
+            self.monthly.replace(with_arpa(sums.groupBy("month_end").agg(*_month_totals())), note=self._calendar)
+
         arriving = mrr_changes(events)
-        known = monthly_closing_changes(arriving, self.settings).withColumn("is_stored", F.lit(False))
+        closing = monthly_closing_changes(arriving, replace(self.settings, as_of=date.max))
+        known = closing.withColumn("is_stored", F.lit(False))
         if self.state.exists:
             stored = self.state.rows_for(arriving.select("company_id"))
             known = known.unionByName(stored.withColumn("is_stored", F.lit(True)))
         known = checkpoint(known)
         after = latest_per_key(known, _STATE_KEY, ["effective_date", *SAME_DAY_PRECEDENCE, "is_stored"])
 
-        self.log.append(self._restated(known.where("is_stored"), after, batch), batch, note=self._basis)
+        self.log.append(self._restated(known.where("is_stored"), after, batch), batch, self._basis | self._calendar)
         logged = self.log.read_folders(self.log.commit_of(batch).added)
         months = logged.select("month_end", "mrr", "active_customers", "priced_customers")
-        self.monthly.replace(with_arpa(months), batch)
+        self.monthly.replace(with_arpa(months), batch, self._calendar)
         self.state.upsert(after.where(~F.col("is_stored")).drop("is_stored"), batch)
 
     def read(self) -> DataFrame:
@@ -66,29 +80,40 @@ class MonthlyMrrTable:
 
     def _restated(self, before: DataFrame, after: DataFrame, batch: int) -> DataFrame:
         """The stored months, moved by the difference between two sets of closing changes."""
-        signed_spans = union_all(
-            with_span_ends(changes, "company_id", self.settings.as_of).withColumn("sign", F.lit(sign))
-            for changes, sign in ((before, -1), (after, 1))
-        )
-        sign = F.col("sign")
-        # Companies with a known amount are counted so that a month with none can show null, not 0.
-        months = monthly_totals(
-            signed_spans,
-            {
-                "mrr": sign * F.col("mrr"),
-                "active_customers": F.when(is_paying(), sign),
-                "priced_customers": F.when(F.isnotnull("mrr"), sign),
-            },
-        ).withColumn("is_change", F.lit(True))
+        months = self._signed_sums([(before, -1), (after, 1)]).withColumn("is_change", F.lit(True))
         if self.monthly.exists:
             months = union_all([months, self.monthly.read()])
 
         has_earlier_batch, is_change = F.lit(self.monthly.exists), F.col("is_change")
         restated = months.groupBy(F.lit(batch).cast("long").alias("batch_number"), "month_end").agg(
-            F.when(total("priced_customers") > 0, total("mrr")).cast(_TOTAL).alias("mrr"),
-            total("active_customers").alias("active_customers"),
-            total("priced_customers").alias("priced_customers"),
+            *_month_totals(),
             F.when(has_earlier_batch, total("mrr", is_change)).cast(_TOTAL).alias("mrr_change"),
             F.when(has_earlier_batch, total("active_customers", is_change)).alias("customers_change"),
         )
+        # There is one row per month, so one file is enough.
         return restated.coalesce(1)
+
+    def _signed_sums(self, signed_changes: list[tuple[DataFrame, int]]) -> DataFrame:
+        """Per month-end, what some sets of closing changes add to the totals, or with sign -1 take away."""
+        spans = union_all(
+            with_span_ends(changes, "company_id", self.settings.as_of).withColumn("sign", F.lit(sign))
+            for changes, sign in signed_changes
+        )
+        sign = F.col("sign")
+        return monthly_totals(
+            spans,
+            {
+                "mrr": sign * F.col("mrr"),
+                "active_customers": F.when(is_paying(), sign),
+                "priced_customers": F.when(F.isnotnull("mrr"), sign),
+            },
+        )
+
+
+def _month_totals() -> list[Column]:
+    """Companies with a known amount are counted, so that a month with none can show null and not 0."""
+    return [
+        F.when(total("priced_customers") > 0, total("mrr")).cast(_TOTAL).alias("mrr"),
+        total("active_customers").alias("active_customers"),
+        total("priced_customers").alias("priced_customers"),
+    ]

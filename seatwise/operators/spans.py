@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatwise.functions.dates import month_end, month_end_of, month_number, month_number_of
+from seatwise.functions.dates import month_end, month_number, month_number_of
 from seatwise.operators.picks import latest_per_key
 
 
@@ -32,16 +32,15 @@ def closing_changes(
     month of ``last``, are left out. On one day, the highest ``precedence`` wins.
     """
     month = F.greatest(month_number(day), F.lit(month_number_of(first)))
-    in_calendar = changes.where(F.col(day) <= month_end_of(last)).withColumn("from_month", month)
-    in_calendar = in_calendar.where(F.col("from_month") <= month_number_of(last))
+    in_calendar = changes.where(F.isnotnull(day) & (month <= month_number_of(last))).withColumn("from_month", month)
     return latest_per_key(in_calendar, [key, "from_month"], [day, *precedence])
 
 
 def with_span_ends(closing: DataFrame, key: str, last: date) -> DataFrame:
-    """Turn closing changes into spans. A key's window holds at most one row per month."""
+    """Turn closing changes into spans up to the month of ``last``. A key's window holds one row per month."""
     in_order = Window.partitionBy(key).orderBy("from_month")
     next_change = F.lead("from_month", 1, month_number_of(last) + 1).over(in_order)
-    return closing.withColumn("to_month", next_change - 1)
+    return closing.where(F.col("from_month") <= month_number_of(last)).withColumn("to_month", next_change - 1)
 
 
 def each_month(spans: DataFrame) -> DataFrame:

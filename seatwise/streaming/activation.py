@@ -26,7 +26,8 @@ _TRIAL_COLUMNS = ("company_id", "trial_started_at", "subscription_event_id", "tr
 def with_activation_time(trials: DataFrame, first_uses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``activated_at``: when the trial had reached both enough days and enough categories.
 
-    ``first_uses`` needs only each company's first ``usage_at`` per day and ``usage_category``.
+    ``first_uses`` needs only each company's first ``usage_at`` per day and ``usage_category``, which
+    keeps a company's rows few however much it used the product.
     """
     needed = {"day": settings.activation_min_days, "category": settings.activation_min_categories}
     in_trial = first_uses.join(trials, "company_id").where(is_within_trial())
@@ -56,6 +57,7 @@ class TrialActivationStream(StreamJob):
 
     name = "trial_activation"
     sources = (USAGE, SUBSCRIPTION_EVENTS)
+    fixed_settings = ("activation_min_days", "activation_min_categories")
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output_dir, settings)

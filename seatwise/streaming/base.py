@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatwise.session import concurrently
 from seatwise.settings import DEFAULTS, Settings
+from seatwise.sources.files import Journal
 from seatwise.sources.parquet import parquet_path, read_parquet
 from seatwise.sources.schemas import Source
 from seatwise.sources.tables import KeyedTable, Table
@@ -79,10 +80,14 @@ class StreamJob(ABC):
 
     After a stop, Spark hands the unfinished batch to ``apply`` again. Every job makes that
     harmless, so a restart neither loses nor double-counts a row.
+
+    Only ``read`` looks at ``as_of``, so the reporting date may move on between runs. The settings
+    named in ``fixed_settings`` shape what is stored, and a restart must keep them.
     """
 
     name: ClassVar[str]
     sources: ClassVar[tuple[Source, ...]]
+    fixed_settings: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
@@ -106,6 +111,7 @@ class StreamJob(ABC):
 
         Without one, the job handles what has arrived and then stops.
         """
+        self._require_same_settings()
         return (
             self.transform(*streams)
             .writeStream.outputMode("update")
@@ -120,3 +126,11 @@ class StreamJob(ABC):
         replayed = partial(replay, self.spark, data_dir, work_dir=self.folder)
         self.start(*concurrently(self.spark, replayed, self.sources)).awaitTermination()
         return self.read()
+
+    def _require_same_settings(self) -> None:
+        journal = Journal(self.spark, f"{self.folder}/_settings")
+        fixed = {name: str(getattr(self.settings, name)) for name in self.fixed_settings}
+        if not journal.last_number():
+            journal.add(1, fixed)
+        elif journal.read(1) != fixed:
+            raise ValueError(f"{self.folder} has the settings {journal.read(1)}; use a new folder")

@@ -24,6 +24,7 @@ class LastBillStream(StreamJob):
 
     name = "last_bill"
     sources = (SUBSCRIPTION_EVENTS,)
+    fixed_settings = ("eur_gbp_rate",)
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output_dir, settings)
@@ -50,6 +51,7 @@ class UnrecoveredPaymentsStream(StreamJob):
 
     name = "unrecovered_payments"
     sources = (SUBSCRIPTION_EVENTS,)
+    fixed_settings = ("eur_gbp_rate", "payment_recovery_days")
 
     _PERIOD = ("company_id", "period")
 
@@ -75,17 +77,19 @@ class UnrecoveredPaymentsStream(StreamJob):
         measures = {"last_in_period": (F.max, "last_in_period"), "first_in_next": (F.min, "first_in_next")}
         accumulate(self.recoveries, recovered, measures, batch)
 
-        failures = self._overdue_failures(payments)
+        failures = self._failures_with_deadlines(payments)
         if self.alerts.exists:
-            reopened = self.alerts.rows_for(recovered).where("is_open")
-            failures = checkpoint(failures.unionByName(reopened.drop("is_open")).distinct())
+            still_open = self.alerts.rows_for(recovered).where("is_open")
+            failures = checkpoint(failures.unionByName(still_open.drop("is_open")).distinct())
         nearby = self.recoveries.rows_for(failures)
         assessed = lookup_join(failures, nearby, self._PERIOD, "left", spread_by="subscription_event_id")
         is_cleared = (F.col("last_in_period") >= F.col("failed_at")) | (F.col("first_in_next") <= F.col("deadline_at"))
         self.alerts.upsert(assessed.select(*failures.columns, (~is_true(is_cleared)).alias("is_open")), batch)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().where("is_open").drop("period", "is_open")
+        """The open failures whose grace ran out by the end of ``as_of``."""
+        is_overdue = F.col("deadline_at") < midnight(self.settings.as_of + timedelta(days=1))
+        return self.alerts.read().where(F.col("is_open") & is_overdue).drop("period", "is_open")
 
     def _recoveries_by_period(self, payments: DataFrame) -> DataFrame:
         """Each recovery under its own period and under the one before."""
@@ -97,13 +101,11 @@ class UnrecoveredPaymentsStream(StreamJob):
             ]
         )
 
-    def _overdue_failures(self, payments: DataFrame) -> DataFrame:
-        """The failures whose grace ran out by the end of ``as_of``."""
-        failures = payments.where(is_type("payment_failed")).select(
+    def _failures_with_deadlines(self, payments: DataFrame) -> DataFrame:
+        return payments.where(is_type("payment_failed")).select(
             "subscription_event_id",
             *self._PERIOD,
             F.col("created_at").alias("failed_at"),
             (F.col("created_at") + timedelta(days=self.settings.payment_recovery_days)).alias("deadline_at"),
             F.col("invoice_amount_gbp").alias("invoice_gbp"),
         )
-        return failures.where(F.col("deadline_at") < midnight(self.settings.as_of + timedelta(days=1)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import is_true
 from seatwise.functions.dates import days_between, month_start
 from seatwise.functions.numbers import or_zero
 from seatwise.incremental.usage import DistinctUsageTable
@@ -127,7 +128,7 @@ class UnpaidAccessStream(StreamJob):
 
 
 class SilentAccountsStream(StreamJob):
-    """Each stretch of more than ``silent_after_days`` without usage, up to ``as_of``.
+    """Each stretch of more than ``silent_after_days`` without usage.
 
     A company's state is its set of active days, which the calendar bounds. Whenever it changes,
     the company's silences are stored afresh, so late usage shortens or withdraws them.
@@ -135,27 +136,34 @@ class SilentAccountsStream(StreamJob):
 
     name = "silent_accounts"
     sources = (USAGE,)
+    fixed_settings = ("silent_after_days",)
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output_dir, settings)
         self.silences = KeyedTable(spark, f"{self.folder}/silences", ["company_id"])
 
     def transform(self, usage: DataFrame) -> DataFrame:
-        as_of, longest_normal_gap = self.settings.as_of, self.settings.silent_after_days
-        usage_day = F.to_date("usage_datetime")
-        so_far = usage.where(F.isnotnull("company_id") & (usage_day <= as_of))
-        active = so_far.groupBy("company_id").agg(F.sort_array(F.collect_set(usage_day)).alias("days"))
+        placed = usage.where(F.isnotnull("company_id") & F.isnotnull("usage_datetime"))
+        active_days = F.sort_array(F.collect_set(F.to_date("usage_datetime")))
+        active = placed.groupBy("company_id").agg(active_days.alias("days"))
 
         def gap_after(day: Column, position: Column) -> Column:
-            returned = F.get("days", position + 1)
-            length = days_between(day, F.coalesce(returned, F.lit(as_of)))
-            return F.struct(day.alias("last_active_date"), returned.alias("returned_date"), length.alias("silent_days"))
+            return F.struct(day.alias("last_active_date"), F.get("days", position + 1).alias("returned_date"))
 
-        long_gaps = F.filter(F.transform("days", gap_after), lambda gap: gap.silent_days > longest_normal_gap)
-        return active.select("company_id", long_gaps.alias("silences"))
+        def is_long_or_open(gap: Column) -> Column:
+            return ~is_true(days_between(gap.last_active_date, gap.returned_date) <= self.settings.silent_after_days)
+
+        return active.select("company_id", F.filter(F.transform("days", gap_after), is_long_or_open).alias("silences"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.silences.upsert(rows)
 
     def read(self) -> DataFrame:
-        return self.silences.read().select("company_id", F.inline("silences"))
+        """The silences as they stood on ``as_of``. One that had not ended by then has no return date."""
+        as_of = F.lit(self.settings.as_of)
+        returned = F.when(F.col("returned_date") <= as_of, F.col("returned_date"))
+        length = days_between("last_active_date", F.coalesce(returned, as_of))
+        silences = self.silences.read().select("company_id", F.inline("silences"))
+        return silences.where(length > self.settings.silent_after_days).withColumns(
+            {"returned_date": returned, "silent_days": length}
+        )

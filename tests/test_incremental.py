@@ -118,6 +118,16 @@ def test_monthly_mrr_is_restated_once_however_often_a_load_stops(spark, tmp_path
         MonthlyMrrTable(spark, str(tmp_path), Settings())
 
 
+def test_monthly_mrr_moves_on_to_a_later_month_without_the_earlier_loads(spark, tmp_path):
+    first = [conversion(1, "2026-05-10"), event(1, "voluntary_churn", "2026-06-20", sub_end_date="2026-08-09")]
+    second = [conversion(2, "2026-07-01", 7)]
+    later = Settings(as_of=date(2026, 8, 31))
+    for batch, (events, settings) in enumerate([(first, Settings()), (second, later)], start=1):
+        table = MonthlyMrrTable(spark, str(tmp_path), settings)
+        table.apply(warehouse_of(spark, events=events).events, batch)
+    assert [(row.month_end.month, row.mrr) for row in table.read().collect()] == [(5, 100), (6, 100), (7, 107), (8, 7)]
+
+
 def test_rerunning_a_month_of_the_backfill_replaces_only_that_month(spark, tmp_path):
     def backfill(usage, first_month, as_of) -> dict:
         warehouse = warehouse_of(spark, events=[conversion(1, "2025-12-01")], usage=usage)

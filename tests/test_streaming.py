@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from seatwise import Warehouse
+from seatwise import Settings, Warehouse
 from seatwise.results import with_float_amounts
 from seatwise.sources.parquet import read_parquet
 from seatwise.sources.schemas import SUBSCRIPTION_EVENTS, USAGE
@@ -40,7 +40,7 @@ JOBS = {
 def deliver(spark, tmp_path):
     """Drop one more file for each of a job's sources, run the job from its checkpoint and read its result."""
 
-    def run(job_type, *deliveries):
+    def run(job_type, *deliveries, **settings):
         streams = []
         for source, rows in zip(job_type.sources, deliveries, strict=True):
             inbox = tmp_path / source.name
@@ -50,7 +50,7 @@ def deliver(spark, tmp_path):
             # Each file is dated a month before the last, as if restored from a backlog.
             os.utime(inbox / f"{number}.parquet", (0, time.time() - number * 30 * 86_400))
             streams.append(read_stream(spark, str(inbox), source))
-        job = job_type(spark, str(tmp_path / "output"))
+        job = job_type(spark, str(tmp_path / "output"), Settings(**settings))
         job.start(*streams).awaitTermination()
         return job.read()
 
@@ -100,6 +100,17 @@ def test_a_late_recovery_withdraws_the_alerts_within_its_reach(deliver):
     assert alerted(failures) == [0, 3]
 
 
+def test_rows_past_the_reporting_date_are_kept_for_when_it_moves_on(deliver):
+    later = date(2026, 9, 30)
+    assert deliver(SilentAccountsStream, [use(1, "2026-06-01"), use(1, "2026-09-01")]).isEmpty()
+    silences = deliver(SilentAccountsStream, [], as_of=later)
+    assert by_key(silences, "returned_date", "silent_days") == {date(2026, 9, 1): 92}
+    assert deliver(UnrecoveredPaymentsStream, [event(1, "payment_failed", "2026-06-25")]).isEmpty()
+    assert deliver(UnrecoveredPaymentsStream, [], as_of=later).count() == 1
+    with pytest.raises(ValueError, match="payment_recovery_days"):
+        deliver(UnrecoveredPaymentsStream, [], payment_recovery_days=14)
+
+
 def test_activation_waits_for_its_trial_and_is_corrected_by_late_rows(deliver):
     def activations(usage, events):
         return by_key(deliver(TrialActivationStream, usage, events), "company_id", "activated_at")

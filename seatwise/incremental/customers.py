@@ -42,6 +42,7 @@ class CurrentCustomers:
         self.table.upsert(latest_per_key(versions, ["company_id"], VERSION_ORDER))
 
     def read(self) -> DataFrame:
+        """The companies that exist now, with the columns of ``stg_customers``."""
         return self.table.read().where(~F.col("is_deleted")).drop("update_id", "is_deleted")
 
 

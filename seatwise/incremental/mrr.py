@@ -72,6 +72,7 @@ class MonthlyMrrTable:
         self.state.upsert(after.where(~F.col("is_stored")).drop("is_stored"), batch)
 
     def read(self) -> DataFrame:
+        """The rows of ``fct_mrr_monthly`` over all loads so far."""
         return self.monthly.read().drop("priced_customers")
 
     def restatements(self) -> DataFrame:

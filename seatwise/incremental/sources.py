@@ -41,6 +41,7 @@ class StoredSource:
         return self
 
     def read(self) -> DataFrame:
+        """The source's raw rows, ready for ``Warehouse.from_frames``."""
         return self.table.read()
 
     def merge(self, lines: DataFrame) -> MergeResult:

@@ -73,6 +73,7 @@ class DistinctUsageTable:
         )
 
     def read(self) -> DataFrame:
+        """The original row of every event loaded so far."""
         return self.table.read().drop("usage_date", "usage_month")
 
     def _events_of(self, usage_rows: DataFrame) -> DataFrame:
@@ -108,6 +109,7 @@ class UsageFactTable(DistinctUsageTable):
         self._rights = checkpoint(access_rights(events))
 
     def read(self) -> DataFrame:
+        """The rows of ``fct_usage_events`` over all loads so far."""
         return self.table.read().select(*USAGE_FACT_COLUMNS)
 
     def _events_of(self, usage_rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.plans.relations import BUILD_STEPS, LAYERS, MARTS, RELATIONS, Relation, relations_in
+from seatwise.plans.relations import BUILD_STEPS, LAYERS, MARTS, RELATIONS, Relation, relations_in, with_upstream
 from seatwise.plans.warehouse import Warehouse
 from seatwise.quality.suite import QualityReport, check_relation
 from seatwise.results import summary_rows
@@ -70,6 +70,7 @@ class Outcome:
 
     @property
     def status(self) -> str:
+        """``skipped``, or else the worst outcome of the relation's checks."""
         if self.checks is None:
             return SKIPPED
         return FAILED if self.checks.failed else WARNED if self.checks.warned else PASSED
@@ -84,6 +85,7 @@ class BuildResult:
 
     @property
     def quality(self) -> QualityReport:
+        """All the checks that were run."""
         return QualityReport.merged(outcome.checks for outcome in self.outcomes.values() if outcome.checks)
 
     @property
@@ -162,9 +164,9 @@ class Build:
         """Build the layers or relations named in ``only``. ``BuildResult.ok`` tells how it went.
 
         With ``checks``, each relation is checked before anything is built on it, and the results
-        are stored as the table ``quality_report``. With ``gated``, a relation is skipped, and its
-        stored version left alone, if one that it rests on failed or was skipped in this run. With
-        ``resume``, marts already finished for this input and these settings are kept.
+        are stored as the table ``quality_report``. With ``gated``, whatever the named relations
+        rest on is built too, and a relation is skipped, its stored version left alone, if any of
+        that failed. With ``resume``, marts already finished for this input and these settings stay.
         """
         unknown = set(only) - {*LAYERS, *RELATIONS}
         if unknown:
@@ -172,6 +174,8 @@ class Build:
         if gated and not checks:
             raise ValueError("a gated build needs its checks")
         wanted = {*only, *relations_in(*only)}
+        if gated:
+            wanted = with_upstream(wanted)
 
         runs = Journal(self.spark, f"{self.output_dir}/_runs")
         number = runs.last_number() + 1

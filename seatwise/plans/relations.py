@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 STAGING, INTERMEDIATE, MARTS = LAYERS = ("staging", "intermediate", "marts")
@@ -76,3 +77,12 @@ MART_OF = {
 def relations_in(*layers: str) -> list[str]:
     """The names of the relations in these layers, in build order."""
     return [name for name, relation in RELATIONS.items() if relation.layer in layers]
+
+
+def with_upstream(names: Iterable[str]) -> set[str]:
+    """These relations and all that they rest on, directly or not."""
+    found = set(names)
+    for name in reversed(RELATIONS):
+        if name in found:
+            found.update(RELATIONS[name].rests_on)
+    return found

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Mapping
-from functools import cache, cached_property
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,19 @@ from seatwise.sources.schemas import CUSTOMERS, SUBSCRIPTION_EVENTS, USAGE, Sour
 _PUBLISHING = threading.Lock()
 
 
+def _defined_once(define: Callable) -> property:
+    """Like ``cached_property``, but threads that build side by side share one definition and its scans."""
+
+    @wraps(define)
+    def relation(self: Warehouse):
+        with self._defining:
+            if define not in self._defined:
+                self._defined[define] = define(self)
+            return self._defined[define]
+
+    return property(relation)
+
+
 class Warehouse:
     """Every relation as a DataFrame, defined on first use.
 
@@ -31,6 +44,8 @@ class Warehouse:
         self.settings = settings
         self.raw = cache(open_source)
         self._stored: dict[str, DataFrame] = {}
+        self._defined: dict[Callable, object] = {}
+        self._defining = threading.RLock()
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Warehouse:
@@ -83,98 +98,98 @@ class Warehouse:
         """Cleaned usage that may still include retries."""
         return self._stored_or("fct_usage_events", "cleaned_usage")
 
-    @cached_property
+    @_defined_once
     def busy_companies(self) -> HotKeys:
         """The companies whose usage must be spread over tasks; counted once for all joins."""
         return HotKeys.of(self.raw(USAGE), ["company_id"])
 
-    @cached_property
+    @_defined_once
     def _accounts(self) -> DataFrame:
         return customers.accounts(self.stg_customers, self.stg_subscription_events)
 
-    @cached_property
+    @_defined_once
     def cleaned_usage(self) -> DataFrame:
         """Every usage row, cleaned: the staging relation before duplicates are numbered."""
         return staging.clean_usage(self.raw(USAGE))
 
-    @cached_property
+    @_defined_once
     def _distinct_usage(self) -> DataFrame:
         return usage.with_usage_calendar(staging.distinct_usage(self.cleaned_usage))
 
     # Staging
 
-    @cached_property
+    @_defined_once
     def stg_customers(self) -> DataFrame:
         return staging.clean_customers(self.raw(CUSTOMERS))
 
-    @cached_property
+    @_defined_once
     def stg_subscription_events(self) -> DataFrame:
         return staging.clean_subscription_events(self.raw(SUBSCRIPTION_EVENTS), self.settings)
 
-    @cached_property
+    @_defined_once
     def stg_usage_events(self) -> DataFrame:
         much_repeated = self.busy_companies.narrowed(self.cleaned_usage, staging.USAGE_EVENT_KEY)
         return staging.flag_duplicate_usage(self.cleaned_usage, much_repeated)
 
     # Intermediate
 
-    @cached_property
+    @_defined_once
     def int_trial_periods(self) -> DataFrame:
         return lifecycle.trial_periods(self.stg_subscription_events)
 
-    @cached_property
+    @_defined_once
     def int_trial_usage(self) -> DataFrame:
         return usage.trial_usage(self.int_trial_periods, self.cleaned_usage, self.busy_companies)
 
-    @cached_property
+    @_defined_once
     def int_conversions(self) -> DataFrame:
         return lifecycle.conversions(self.stg_subscription_events)
 
-    @cached_property
+    @_defined_once
     def int_churns(self) -> DataFrame:
         return lifecycle.churns(self.stg_subscription_events)
 
-    @cached_property
+    @_defined_once
     def int_mrr_change_events(self) -> DataFrame:
         return mrr.mrr_change_log(self.stg_subscription_events)
 
-    @cached_property
+    @_defined_once
     def int_latest_mrr(self) -> DataFrame:
         return lifecycle.last_bills(self.stg_subscription_events).drop("subscription_event_id")
 
     # Marts
 
-    @cached_property
+    @_defined_once
     def dim_customers(self) -> DataFrame:
         return customers.customer_dimension(self._accounts, self.int_trial_usage)
 
-    @cached_property
+    @_defined_once
     def fct_subscription_events(self) -> DataFrame:
         return lifecycle.subscription_event_fact(self.stg_subscription_events)
 
-    @cached_property
+    @_defined_once
     def fct_usage_events(self) -> DataFrame:
         return usage.usage_fact(self.cleaned_usage, self.stg_subscription_events, self.busy_companies)
 
-    @cached_property
+    @_defined_once
     def fct_mrr_monthly(self) -> DataFrame:
         return mrr.monthly_mrr(mrr.mrr_spans(self.stg_subscription_events, self.settings))
 
-    @cached_property
+    @_defined_once
     def rpt_trial_activation(self) -> DataFrame:
         return reports.trial_activation(
             self.stg_customers, self.stg_subscription_events, self.usage_rows, self.settings, self.busy_companies
         )
 
-    @cached_property
+    @_defined_once
     def rpt_churn_signals(self) -> DataFrame:
         return reports.churn_signals(self.accounts, self.events, self.usage, self.settings)
 
-    @cached_property
+    @_defined_once
     def rpt_expansion_candidates(self) -> DataFrame:
         return reports.expansion_candidates(self.accounts, self.events, self.usage, self.settings)
 
-    @cached_property
+    @_defined_once
     def rpt_customer_health(self) -> DataFrame:
         signals, expansion = self._stored.get("rpt_churn_signals"), self._stored.get("rpt_expansion_candidates")
         if signals is None or expansion is None:

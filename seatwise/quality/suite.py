@@ -60,6 +60,8 @@ class Check(ABC):
 
 
 class Unique(Check):
+    """No value occurs twice. Each repeated value is one failure."""
+
     name = "unique"
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
@@ -68,6 +70,8 @@ class Unique(Check):
 
 
 class NotNull(Check):
+    """Every row has a value. Each row without one is a failure."""
+
     name = "not_null"
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
@@ -77,6 +81,8 @@ class NotNull(Check):
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
+    """Every value is on a list. Each distinct other value is one failure."""
+
     name = "accepted_values"
 
     accepted: tuple[str, ...]
@@ -87,14 +93,19 @@ class AcceptedValues(Check):
 
 
 class KnownCompany(Check):
+    """Every company is in the customer snapshot. Each row of an unknown one is a failure."""
+
     name = "relationships"
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
         rows = self.rows(warehouse).selectExpr(f"{ROW_KEYS[self.relation]} AS row_id", self.column)
-        return violations.orphan_rows(rows, warehouse["stg_customers"], self.column)
+        hot = warehouse.busy_companies if self.relation == "stg_usage_events" else None
+        return violations.orphan_rows(rows, warehouse["stg_customers"], self.column, hot)
 
 
 class NoUnpaidAccess(Check):
+    """No company uses the product after a trial that it never paid for. Each such event is a failure."""
+
     name = "post_trial_usage"
 
     def violations(self, warehouse: Warehouse) -> DataFrame:
@@ -102,6 +113,8 @@ class NoUnpaidAccess(Check):
 
 
 class SingleCurrency(Check):
+    """Every company is billed in one currency. Each that is not is a warning."""
+
     name = "single_currency"
     severity = WARN
 
@@ -131,6 +144,8 @@ CHECKS = (
 
 @dataclass(frozen=True)
 class CheckResult:
+    """What one check found."""
+
     check: Check
     failures: int
 
@@ -172,6 +187,7 @@ class QualityReport:
         return not self.failed
 
     def raise_on_failure(self) -> None:
+        """Raise ``ChecksFailed``, naming them, if any error-level check failed."""
         if self.failed:
             raise ChecksFailed("; ".join(map(str, self.failed)))
 

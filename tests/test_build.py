@@ -73,6 +73,12 @@ def test_a_warning_stops_nothing_but_a_failure_leaves_dependent_marts_as_they_we
     assert by_key(mart_table(spark, tmp_path, "rpt_customer_health").read(), "company_id", "current_mrr") == {1: 86}
 
 
+def test_a_gated_build_of_one_mart_still_checks_what_it_rests_on(spark, tmp_path):
+    result = Build(warehouse_of(spark, CUSTOMERS, EVENTS * 2), str(tmp_path)).run(["fct_mrr_monthly"], gated=True)
+    statuses = {name: outcome.status for name, outcome in result.outcomes.items()}
+    assert statuses == {"stg_subscription_events": "failed", "fct_mrr_monthly": "skipped"}
+
+
 def test_both_attempts_of_a_gated_build_are_as_specified(spark, awkward_dir, tmp_path):
     output, repaired = str(tmp_path / "output"), tmp_path / "repaired"
     repaired.mkdir()

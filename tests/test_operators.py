@@ -116,6 +116,25 @@ def test_salted_lookup_spreads_copies_and_tolerates_a_narrower_key_type(spark, s
     assert largest_task_share(joined) < 0.5
 
 
+def collect_across_a_lost_executor(rows) -> list:
+    """Collect one partition, make Spark forget all shuffle output, and collect the rest from reruns."""
+    partitions = rows.toLocalIterator()
+    first_row = next(partitions)
+    environment = rows.sparkSession._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return [first_row, *partitions]
+
+
+def test_rerun_tasks_give_rows_the_same_salt_and_the_same_slice(spark, rows, split_small_groups):
+    lookup = summary_rows(spark, [("hot", 1)], "key string, found int").hint("merge")
+    salted = lookup_join(rows, lookup, "key", "left", spread_by="value")
+    assert_same_rows(collect_across_a_lost_executor(salted), rows.join(lookup, "key", "left").collect())
+
+    in_one_window = rows.withColumn("number", F.expr("row_number() OVER (PARTITION BY key ORDER BY time)"))
+    sliced = number_rows(rows, ["key"], ["time"], "number")
+    assert_same_rows(collect_across_a_lost_executor(sliced), in_one_window.collect())
+
+
 def test_only_a_small_load_is_broadcast_to_narrow_the_stored_rows(spark, rows):
     arriving = summary_rows(spark, [("key 3",), (None,)], "key string")
     assert {row.key for row in possible_matches(rows, arriving, ["key"], 2).collect()} == {"key 3", None}

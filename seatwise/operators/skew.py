@@ -25,8 +25,8 @@ def _bucket(keys: Sequence[str]) -> Column:
 class HotKeys:
     """The hash buckets that hold hot keys, and the number of tasks that each deserves.
 
-    Keys are counted in a fixed number of buckets, so the count needs no real shuffle and its
-    result is bounded whatever the input. Ordinary keys that share a bucket with a hot one are
+    Keys are counted in a fixed number of buckets, so what each task shuffles, and the result, are
+    bounded whatever the input. Ordinary keys that share a bucket with a hot one are
     split along with it. Being called hot only changes where a row is processed, never a result.
     """
 
@@ -41,7 +41,8 @@ class HotKeys:
         median bucket. The second bound takes over once the table is large.
         """
         least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        sizes = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") > least).collect())
+        # Smaller buckets than these can neither be hot nor raise the bound, so they count as empty.
+        sizes = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") > least / TIMES_TYPICAL).collect())
         typical = statistics.median([*sizes.values(), *[0] * (BUCKETS - len(sizes))])
         per_task = max(least, TIMES_TYPICAL * typical, 1)
         hot = {bucket: size for bucket, size in sizes.items() if size > per_task}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seatwise.operators.joins import MAX_BROADCAST_HASHES, lookup_join, possible_matches
 from seatwise.operators.ordered import as_of_join, look_back, number_rows
 from seatwise.operators.picks import earliest_per_key, latest_per_key
-from seatwise.operators.skew import HotKeys
+from seatwise.operators.skew import BUCKETS, HotKeys
 from seatwise.operators.spans import month_end_spine
 from seatwise.results import summary_rows
 from seatwise.session import checkpoint
@@ -53,8 +53,9 @@ def test_a_small_table_has_no_hot_keys(rows):
     assert not HotKeys.of(rows, ["key"]).found
 
 
-def test_evenly_large_buckets_are_not_hot(spark, split_small_groups):
-    assert not HotKeys.of(spark.range(1_000_000), ["id"]).found
+@pytest.mark.parametrize("rows_per_bucket", [18, 60])
+def test_even_buckets_near_or_above_the_threshold_are_not_hot(spark, split_small_groups, rows_per_bucket):
+    assert not HotKeys.of(spark.range(rows_per_bucket * BUCKETS), ["id"]).found
 
 
 def test_picks_put_nulls_last_in_both_directions(spark):

@@ -6,7 +6,6 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
-from decimal import Decimal
 
 from seatwise.jobs import JOBS
 from seatwise.plans.build import Build, register_marts
@@ -17,11 +16,12 @@ from seatwise.session import build_session
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.tables import Table
 
-CHECKS_FAILED = 1
+# A crash exits with 1 and a usage error with 2, so a scheduler can tell bad data from both.
+CHECKS_FAILED = 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if an error-level check failed."""
+    """Run one command and return its exit status, which is 3 if an error-level check failed."""
     options = _parser().parse_args(arguments)
     return options.command(options) or 0
 
@@ -79,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--first-month", type=date.fromisoformat, default=DEFAULTS.first_month, help="a day in the first month reported"
     )
-    shared.add_argument("--eur-gbp-rate", type=Decimal, default=DEFAULTS.eur_gbp_rate, help="GBP for one EUR")
+    shared.add_argument("--eur-gbp-rate", type=float, default=DEFAULTS.eur_gbp_rate, help="GBP for one EUR")
 
     parser = argparse.ArgumentParser(prog="seatwise", description="Subscription analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from seatwise.operators.skew import HotKeys
 
-# At eight bytes each, this many key hashes make a broadcast of a few dozen MB.
-MAX_BROADCAST_HASHES = 2_000_000
+# Key hashes have a fixed width. This many make a broadcast hash table of under 100 MB.
+MAX_BROADCAST_HASHES = 1_000_000
 
 _SALT = "_salt"
 

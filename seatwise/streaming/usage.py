@@ -124,7 +124,8 @@ class UnpaidAccessStream(StreamJob):
         accumulate(self.alerts, self.seen.admit(offending, batch), measures, batch)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        """The alerts, less those of companies that have converted since they were raised."""
+        return self.alerts.read().join(self.lapsed_trials, "company_id", "left_semi")
 
 
 class SilentAccountsStream(StreamJob):

@@ -169,7 +169,7 @@ def test_a_strict_quality_report_is_stored_before_it_raises(spark, tmp_path):
 
 
 def test_the_command_line_reports_failed_checks_by_its_exit_status(spark, tmp_path):
-    for status, customers in enumerate((CUSTOMERS, [customer(1, "suspended")])):
+    for status, customers in ((0, CUSTOMERS), (3, [customer(1, "suspended")])):
         data = write_sources(tmp_path / f"data{status}", customers)
         command = ["build", data, str(tmp_path / "output"), "--format", "parquet", "--only", "stg_customers"]
         assert cli.main(command) == status

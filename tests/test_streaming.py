@@ -23,7 +23,7 @@ from seatwise.streaming.base import read_stream, replay
 from seatwise.streaming.billing import LastBillStream, UnrecoveredPaymentsStream
 from seatwise.streaming.usage import DailyUsageStream, DistinctUsageStream, SilentAccountsStream, UnpaidAccessStream
 from tests.comparison import assert_matches_sql
-from tests.rows import arrow_table, by_key, event, trial, use, write_sources
+from tests.rows import arrow_table, by_key, conversion, event, trial, use, warehouse_of, write_sources
 
 JOBS = {
     "stream_usage_fact": DistinctUsageStream,
@@ -111,6 +111,14 @@ def test_rows_past_the_reporting_date_are_kept_for_when_it_moves_on(deliver):
         deliver(UnrecoveredPaymentsStream, [], payment_recovery_days=14)
 
 
+def test_a_conversion_known_at_restart_withdraws_the_unpaid_access_alert(spark, tmp_path):
+    data_dir = write_sources(tmp_path / "data", usage=[use(1, "2026-02-01")])
+    lapsed = [trial(1, "2026-01-01", "2026-01-08")]
+    for events, alerts in ((lapsed, 1), ([*lapsed, conversion(1, "2026-02-02")], 0)):
+        job = UnpaidAccessStream(spark, str(tmp_path), warehouse_of(spark, events=events).events)
+        assert job.catch_up(data_dir).count() == alerts
+
+
 def test_activation_waits_for_its_trial_and_is_corrected_by_late_rows(deliver):
     def activations(usage, events):
         return by_key(deliver(TrialActivationStream, usage, events), "company_id", "activated_at")

@@ -1,4 +1,4 @@
-SELECT *, list_product(list((at_risk - churned) / at_risk) OVER so_far) AS survival
+SELECT *, product((at_risk - churned) / at_risk) OVER so_far AS survival
 FROM (
     SELECT first_paid_plan, month_number, count(*) AS at_risk,
            count(*) FILTER (month_number = duration AND churn_date IS NOT NULL) AS churned,

@@ -35,9 +35,12 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -7,7 +7,7 @@ the cost and the reason given, never the verdict.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,7 @@ RULES = {
     "cut_off_lines": r"size(filter(lines, line -> right(rtrim(line), 3) RLIKE r'\.{3}|…$')) > 0.3 * size(lines)",
     "few_real_words": r"size(filter(words, word -> word NOT RLIKE r'\p{L}')) > 0.3 * n_words",
     "shouting": r"regexp_count(text, r'\p{Lu}') > 0.5 * word_chars",
-    "broken_encoding": r"regexp_count(text, r'[�\x00-\x08]') > 0.01 * word_chars",
+    "broken_encoding": r"regexp_count(text, r'[\x{FFFD}\x00-\x08]') > 0.01 * word_chars",
     "filler_text": "text RLIKE '(?i)lorem ipsum'",
 }
 
@@ -132,12 +132,12 @@ def _count_repeated_words(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [F.get(words, start + offset if offset else start) for offset in range(REPEAT_WINDOW)]
 
-    def with_equal_neighbour(items: Column, key) -> Column:
+    def with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
         def twins(ordered: Column) -> Column:
-            return F.filter(
-                ordered,
-                lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
-            )
+            def is_twin(item: Column, at: Column) -> Column:
+                return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+            return F.filter(ordered, is_twin)
 
         return let(F.sort_array(items), twins)
 

@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.llm.bpe import encode_documents
+from seatwise.llm.codec import Codec
 from seatwise.llm.corpus import read_table
+from seatwise.llm.exact_dedup import find_exact_duplicates
+from seatwise.llm.language_id import LanguageModel, identify_languages
 from seatwise.llm.mixing import Mixture, plan_mixture
 from seatwise.llm.quality_rules import assess_quality
+from seatwise.llm.recipe import (
+    BYTE_VOCABULARY,
+    LANGUAGE_SPLIT,
+    NEAR_DUPLICATE_INDEX,
+    SHINGLE_WORDS,
+    TOXICITY_SPLIT,
+    TRAINING_MIXTURE,
+    URL_RULES,
+    WORD_VOCABULARY,
+    fit_toxicity_model,
+)
 from seatwise.llm.secret_scan import BASE_DETECTORS, scan_secrets
-
-TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), budget=1.5, max_repeats=2)
+from seatwise.llm.simhash import find_near_duplicates
+from seatwise.llm.token_shards import write_token_shards
+from seatwise.llm.toxicity import score_toxicity
+from seatwise.llm.url_filter import judge_urls
+from seatwise.session import new_run_folder
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +77,49 @@ def source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = TRAINING_M
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the quality rules keep it."""
     return assess_quality(read_table(spark, data_dir, "documents")).drop("rejected_by")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    codec = Codec.load(WORD_VOCABULARY, tokenizer_dir)
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), codec, decode=True)
+    digests = [F.sha2(column, 256).alias(f"{column}_sha256") for column in ("ids", "decoded")]
+    return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one with the same text that stays, and how many share that text."""
+    return find_exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex, and the smallest id among its near duplicates."""
+    found = find_near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, NEAR_DUPLICATE_INDEX)
+    return found.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id", "kept")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth are held out from learning, to judge the model by."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = identify_languages(docs, LanguageModel.fit(docs.where(~LANGUAGE_SPLIT.is_held_out())))
+    return predicted.select("doc_id", LANGUAGE_SPLIT.is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third are held out from learning, to judge the model by."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), fit_toxicity_model(spark, data_dir))
+    return scored.select("doc_id", TOXICITY_SPLIT.is_held_out().alias("held_out"), "score", "predicted")
+
+
+def token_shard_contents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as compressed token shards, and report each document as read back from them."""
+    folder, codec = output_dir or new_run_folder(spark, "token-shards"), Codec.load(BYTE_VOCABULARY, tokenizer_dir)
+    shards = write_token_shards(read_table(spark, data_dir, "documents"), folder, codec, end_id=0)
+    return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
+    """Whether each page is allowed or blocked, and the rule that says so, if any."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)

@@ -53,6 +53,9 @@ class Codec:
         """Read a vocabulary file from ``folder``, by default ``$TOKENIZER_DIR``. Executors do not need the file."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
 
+    def __reduce__(self) -> tuple:
+        return Codec, (self._definition,)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)

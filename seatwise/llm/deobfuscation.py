@@ -48,10 +48,9 @@ LEETSPEAK = {
 
 # The channel's costs, in bits.
 SUBSTITUTED = 2.0
-MEANT_LITERALLY = 5.0
-SEPARATOR_INSERTED = 3.0
-SPACED_OUT_BREAK = 4.0
-DOUBLED = 7.0
+MEANT_LITERALLY = 9.0
+BREAK_INSIDE_WORD = 4.0
+DOUBLED = 12.0
 REPEATED_FURTHER = 0.5
 
 MIN_SPACED_OUT = 3
@@ -142,8 +141,6 @@ class Restorer:
 
 def lattice(word: str) -> list[list[Choice]]:
     """What each character of a lower-case word may stand for, and at what cost."""
-    separators = sum(not character.isalpha() and character not in LEETSPEAK for character in word)
-    is_spaced_out = separators >= max(MIN_SPACED_OUT - 1, len(word) // 2)
     columns = []
     for position, character in enumerate(word):
         if character.isalpha():
@@ -152,10 +149,8 @@ def lattice(word: str) -> list[list[Choice]]:
             ends_sentence = character == "!" and word[position + 1 : position + 2] in ("", "!")
             choices = [(letter.encode(), SUBSTITUTED) for letter in LEETSPEAK[character]]
             choices.append((b" ", 0.0 if ends_sentence else MEANT_LITERALLY))
-        elif is_spaced_out:
-            choices = [(b"", 0.0), (b" ", SPACED_OUT_BREAK)]
         else:
-            choices = [(b"", SEPARATOR_INSERTED), (b" ", 0.0)]
+            choices = [(b"", 0.0), (b" ", BREAK_INSIDE_WORD)]
         if position and word[position - 1] == character:
             in_long_run = 3 * character in word[max(position - 2, 0) : position + 2]
             choices.append((b"", REPEATED_FURTHER if in_long_run else DOUBLED))

@@ -1,12 +1,13 @@
 """Toxicity scores for text that is first restored from leetspeak, spacing and repetition.
 
-The classifier is a noisy-or over words and their stems: each term that a text holds has its own
-chance of making it toxic. A few insults are thus enough in a text of any length, while harmless
-words that merely occur beside them are explained away and get no weight.
+A lexicon of words and stems is learnt from labelled texts. A restored text is then judged by the
+weight of the lexicon's words in it, in all and for its length, and the labels decide how much of
+either makes it toxic.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,39 +17,75 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.numbers import total
 from seatwise.llm.batches import Batches, flatten, in_slices, map_batches, map_texts, unflatten, word_cuts
+from seatwise.llm.calibration import calibrate, logistic
 from seatwise.llm.corpus import doc_id, utf8
 from seatwise.llm.deobfuscation import Restorer
 from seatwise.session import checkpoint
 
 THRESHOLD = 0.7
-STEM_BYTES = (4, 5, 6)
 
-# Every term is taken to have been seen in this many more clean texts, so that chance finds fade.
-PRIOR_CLEAN_TEXTS = 0.5
-FITTING_PASSES = 8
-MIN_CHANCE = 0.01
+# A term is the start of a word between its two spaces: a stem, or with the closing space the whole word.
+MIN_TERM_BYTES, MAX_TERM_BYTES = 4, 16
+# A toxic term is taken to multiply the odds of a toxic text by this much, and any other not at all.
+ODDS_RATIO = 100
+# Each toxic text vouches for this many of its terms.
+TERMS_PER_TEXT = 3
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Terms, of which none starts another, from the most clearly toxic down, and their log odds ratios."""
+
+    terms: list[bytes]
+    weights: np.ndarray
+
+    def measures(self, restored: pa.Array) -> np.ndarray:
+        """For each restored text, the logarithms of its terms' total weight and of that per 100 words."""
+        texts, terms, words = self._occurrences(restored)
+        weight = np.bincount(texts, self.weights[terms], len(restored))
+        return np.log1p(np.column_stack([weight, 100 * weight / np.maximum(words, 1)]))
+
+    def leading_terms(self, restored: pa.Array) -> pa.ListArray:
+        """For each restored text, the positions of the first ``TERMS_PER_TEXT`` of the terms that it holds."""
+        texts, terms, _ = self._occurrences(restored)
+        texts, terms = _distinct_pairs(texts, terms)
+        held = pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(restored) + 1)).astype(np.int32), terms)
+        return pc.list_slice(held, 0, TERMS_PER_TEXT)
+
+    def _occurrences(self, restored: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text and term of every word that starts with a term, and the number of words in each text."""
+        vocabulary, words, sizes = _words(restored)
+        known, term_of_word = pa.array(self.terms, vocabulary.type), np.full(len(vocabulary), -1, np.int32)
+        for length in set(map(len, self.terms)):
+            found = pc.index_in(pc.binary_slice(vocabulary, 0, length), known)
+            term_of_word = np.maximum(term_of_word, found.fill_null(-1).to_numpy())
+        terms = term_of_word.take(words)
+        places = np.flatnonzero(terms >= 0)
+        return np.searchsorted(np.cumsum(sizes), places, side="right"), terms[places], sizes
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chance that each of ``terms`` makes a text toxic, and the chance that it is toxic without any."""
+    """A restorer, a lexicon, and the logistic ``curve`` from the lexicon's measures to a probability."""
 
     restorer: Restorer
-    terms: pa.Array
-    chances: np.ndarray
-    background: float
+    lexicon: Lexicon
+    curve: np.ndarray
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 2000
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 50_000
     ) -> ToxicityModel:
         """Learn the character model from all ``docs``, and the classifier from ``labels`` (``doc_id``, ``toxic``).
 
         At most ``max_examples`` labels are used, chosen by a hash of the id, which bounds their broadcast.
         Null labels and ids are skipped, an id labelled both ways is toxic, and equal texts count once.
-        The classifier weighs the ``max_terms`` terms that lean most clearly towards toxic texts.
-        Without toxic examples, every score is 0.
+
+        Of the ``max_terms`` that lean most clearly towards toxic texts, only those stay that some toxic
+        text vouches for. That leaves out the harmless words of a much-copied one. Without examples,
+        every score is one half.
         """
         spark, restorer = docs.sparkSession, Restorer.fit(docs)
         known = labels.select(doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
@@ -58,26 +95,24 @@ class ToxicityModel:
         restored = map_texts(spark, utf8(), partial(_restored, restorer), "binary")
         examples = checkpoint(texts.select(restored.alias("text"), "toxic").distinct())
 
-        total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        terms, seen_in = _candidates(examples, (toxic + 1) / (total + 2), max_terms)
-        held = map_texts(spark, F.col("text"), partial(_terms_held, terms), "array<int>")
-        hits = examples.where("toxic").select(held.alias("terms")).limit(max_examples).toArrow()["terms"]
-        chances, background = fit_noisy_or(hits.combine_chunks(), seen_in, total)
-        is_useful = chances >= MIN_CHANCE
-        return cls(restorer, terms.filter(pa.array(is_useful)), chances[is_useful], background)
+        candidates = _candidates(examples, max_terms)
+        leading = map_texts(spark, F.col("text"), candidates.leading_terms, "array<int>")
+        vouched = sorted(term for (term,) in examples.where("toxic").select(F.explode(leading)).distinct().collect())
+        lexicon = Lexicon([candidates.terms[term] for term in vouched], candidates.weights[vouched])
+
+        measures = map_texts(spark, F.col("text"), partial(_measures, lexicon), "array<double>")
+        return cls(restorer, lexicon, calibrate(examples, measures, F.col("toxic"), prior=[0.0] * 3, spread=5.0))
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each UTF-8 text is toxic."""
-        held = _terms_held(self.terms, self.restorer.restore(texts))
-        harmless = np.log1p(-self.chances)[held.flatten().to_numpy()]
-        all_harmless = np.exp(np.bincount(pc.list_parent_indices(held).to_numpy(), harmless, len(texts)))
-        return pa.array(1 - (1 - self.background) * all_harmless)
+        measures = self.lexicon.measures(self.restorer.restore(texts))
+        return pa.array(logistic((measures * self.curve[:-1]).sum(axis=1) + self.curve[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` up) for every row, without a shuffle.
 
-    Only the text counts, and all of it. A null or empty one gets the model's background chance.
+    Only the text counts, and all of it. A null or empty one scores like any other without a toxic term.
     Repeated rows and null ids each get their row. Other columns are ignored, and an empty table
     gives no rows.
     """
@@ -90,24 +125,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(_score(docs, model) < threshold)
 
 
-def fit_noisy_or(hits: pa.ListArray, seen_in: np.ndarray, total: int) -> tuple[np.ndarray, float]:
-    """Each term's chance and the background chance, by expectation-maximisation.
-
-    ``hits`` lists the terms of each toxic text. Clean texts enter only through ``seen_in``, the number
-    of all ``total`` texts that hold each term. In a pass, the terms of a toxic text share the blame
-    for it by their chances. Stopping after a few keeps synonyms from crowding each other out.
-    """
-    texts, terms = pc.list_parent_indices(hits).to_numpy(), hits.flatten().to_numpy()
-    trials = seen_in + PRIOR_CLEAN_TEXTS
-    chances, background = np.bincount(terms, minlength=len(trials)) / trials, len(hits) / (total + 1)
-    for _ in range(FITTING_PASSES):
-        surprise = 1 / (1 - (1 - background) * np.exp(np.bincount(texts, np.log1p(-chances)[terms], len(hits))))
-        chances = chances * np.bincount(terms, surprise[texts], len(trials)) / trials
-        background = background * surprise.sum() / (total + 1)
-    # Rounding hides the order in which the texts arrived.
-    return chances.round(9), round(float(background), 9)
-
-
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return map_texts(docs.sparkSession, utf8(), model.score, "double")
 
@@ -116,45 +133,55 @@ def _restored(restorer: Restorer, texts: pa.Array) -> pa.Array:
     return restorer.restore(texts).cast(pa.binary())
 
 
-def _words(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """For every word, its text and its place in a vocabulary; and that vocabulary in each form of term."""
+def _measures(lexicon: Lexicon, restored: pa.Array) -> pa.Array:
+    return pa.array(lexicon.measures(restored).tolist(), pa.list_(pa.float64()))
+
+
+def _words(restored: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words between their two spaces, each word's place among those, and the words in each text."""
     data, bounds = flatten(restored)
     cuts = word_cuts(data, bounds)
     words = unflatten(data, cuts).dictionary_encode()
-    # A whole word keeps its leading space, which tells it from a stem.
-    forms = [words.dictionary, *(pc.binary_slice(words.dictionary, 1, 1 + size) for size in STEM_BYTES)]
-    return np.repeat(np.arange(len(restored)), np.diff(np.searchsorted(cuts, bounds))), words.indices.to_numpy(), forms
-
-
-def _terms_held(terms: pa.Array, restored: pa.Array) -> pa.ListArray:
-    """The distinct positions in ``terms`` of the words and stems of each restored text."""
-    texts, words, forms = _words(restored)
-    found = []
-    for form in forms:
-        term = pc.index_in(form, terms.cast(form.type)).fill_null(-1).to_numpy().take(words)
-        hit = np.flatnonzero(term >= 0)
-        found.append(texts[hit] << 32 | term[hit])
-    pairs = np.sort(np.concatenate(found))
+    vocabulary = pc.binary_join_element_wise(words.dictionary.cast(pa.binary()), b"", b" ")
+    return vocabulary, words.indices.to_numpy(), np.diff(np.searchsorted(cuts, bounds))
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(first << 32 | second)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    offsets = np.searchsorted(pairs >> 32, np.arange(len(restored) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs.astype(np.int32))
+    return pairs >> 32, pairs.astype(np.int32)
 
 
-def _count_terms(batches: Batches) -> Batches:
+def _count_words(batches: Batches) -> Batches:
     for batch in in_slices(batches, "text"):
-        terms = pa.concat_arrays(_words(batch["text"])[2]).unique()
-        held = _terms_held(terms, batch["text"])
-        in_all = np.bincount(held.flatten().to_numpy(), minlength=len(terms))
-        in_toxic = np.bincount(held.filter(batch["toxic"]).flatten().to_numpy(), minlength=len(terms))
-        yield pa.record_batch({"term": terms, "texts": in_all, "toxic": in_toxic})
-
-
-def _candidates(examples: DataFrame, base_rate: float, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms whose excess of toxic texts is least likely to be chance, and how many texts hold each."""
-    counts = map_batches(examples, _count_terms, "term binary, texts long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    rate = toxic / (F.col("texts") + PRIOR_CLEAN_TEXTS)
-    evidence = toxic * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
-    best = counts.where(rate > base_rate).orderBy(evidence.desc(), "term").limit(max_terms).toArrow()
-    return best["term"].combine_chunks(), best["texts"].to_numpy()
+        vocabulary, words, sizes = _words(batch["text"])
+        texts, words = _distinct_pairs(np.repeat(np.arange(len(batch)), sizes), words)
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
+        toxic, clean = (np.bincount(words[side], minlength=len(vocabulary)) for side in (is_toxic, ~is_toxic))
+        yield pa.record_batch({"word": vocabulary, "toxic": toxic, "clean": clean})
+
+
+def _candidates(examples: DataFrame, max_terms: int) -> Lexicon:
+    """The terms whose share of toxic uses is too high for chance to have given it to any in the vocabulary."""
+    sums = [total(side).alias(side) for side in ("toxic", "clean")]
+    counted = map_batches(examples, _count_words, "word binary, toxic long, clean long")
+    words = checkpoint(counted.groupBy("word").agg(*sums))
+    toxic_uses, clean_uses, vocabulary = words.agg(*sums, F.count("*")).first()
+    odds = (toxic_uses + 1) / (clean_uses + 1)
+
+    length = F.explode(F.sequence(F.lit(MIN_TERM_BYTES), F.least(F.length("word"), F.lit(MAX_TERM_BYTES))))
+    starts = words.where(F.length("word") >= MIN_TERM_BYTES).withColumn("length", length)
+    terms = starts.groupBy(F.substring("word", 1, F.col("length")).alias("term")).agg(*sums)
+    toxic, clean = F.col("toxic"), F.col("clean")
+    evidence = toxic * math.log(ODDS_RATIO) - (toxic + clean) * math.log((1 + ODDS_RATIO * odds) / (1 + odds))
+    weight = F.log1p(toxic / ((clean + 1) * odds))
+    best = terms.where(evidence > math.log1p(vocabulary)).orderBy(evidence.desc(), F.desc("term"))
+
+    kept: dict[bytes, float] = {}
+    covered: set[bytes] = set()
+    for term, log_odds in best.limit(max_terms).select("term", weight).collect():
+        stems = {bytes(term[:length]) for length in range(MIN_TERM_BYTES, len(term) + 1)}
+        if bytes(term) not in covered and kept.keys().isdisjoint(stems):
+            kept[bytes(term)] = log_odds
+            covered |= stems
+    return Lexicon(list(kept), np.array(list(kept.values())))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm.batches import flatten, map_texts
+from seatwise.llm.calibration import calibrate
 from seatwise.llm.corpus import fold, utf8, whole_text
 from seatwise.llm.ngrams import ContextTree, count_context_trees, total_bits
 from seatwise.session import checkpoint
@@ -48,11 +49,8 @@ class UrlModel:
         if len(model.trees) < 2:
             return model
 
-        # A character costs a bounded number of bits, so rounding leaves a bounded histogram.
-        ratio = F.round(model.ratio(examples.sparkSession, F.col("text")), 2)
-        held_out = known.where(is_held_out).select(ratio.alias("ratio"), "label")
-        histogram = held_out.groupBy("ratio").agg(F.count("*"), F.count_if(F.col("label") == BLOCK)).collect()
-        slope, intercept = fit_logistic_curve(*np.array(sorted(histogram), float).reshape(-1, 3).T)
+        ratio, is_blocked = F.array(model.ratio(examples.sparkSession, F.col("text"))), F.col("label") == BLOCK
+        slope, intercept = calibrate(known.where(is_held_out), ratio, is_blocked, prior=[1.0, 0.0], spread=5.0).tolist()
         return replace(model, slope=slope, intercept=intercept)
 
     def ratio(self, spark: SparkSession, urls: Column) -> Column:
@@ -66,26 +64,6 @@ class UrlModel:
         return pa.array((allowed - blocked) / np.maximum(np.diff(flatten(urls)[1]), 1))
 
 
-def fit_logistic_curve(ratios: np.ndarray, seen: np.ndarray, blocked: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that fit a histogram best, held near 1 and 0 by a weak prior."""
-    features, prior = np.stack([ratios, np.ones(len(ratios))], axis=1), np.array([1.0, 0.0])
-
-    def loss(curve: np.ndarray) -> float:
-        logits = features @ curve
-        return seen @ np.logaddexp(0, logits) - blocked @ logits + np.sum((curve - prior) ** 2) / 2
-
-    curve = prior
-    while True:
-        chance = np.exp(-np.logaddexp(0, -features @ curve))
-        curvature = features.T * (seen * chance * (1 - chance)) @ features + np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (blocked - seen * chance) - (curve - prior))
-        while loss(curve + step) >= loss(curve):
-            step /= 2
-            if np.abs(step).max() < 1e-9:
-                return float(curve[0]), float(curve[1])
-        curve = curve + step
-
-
 def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """``page_id``, ``url``, ``host``, ``path``, and the longest ``rule`` that fits with its ``verdict``, or nulls.
 

@@ -45,15 +45,21 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     hot = hot or HotKeys.of(facts, keys)
-    if not hot.found:
-        return facts.join(lookup, keys, how)
+    salted, copies, salted_keys = salt_hot_keys(facts, lookup, hot, F.hash(spread_by, F.spark_partition_id()))
+    return salted.join(copies, salted_keys, how).drop(_SALT)
+
 
+def salt_hot_keys(
+    facts: DataFrame, lookup: DataFrame, hot: HotKeys, spread: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``facts`` with hot keys cut up by ``spread``, ``lookup`` with a copy for each piece, and the keys to join on."""
+    if not hot.found:
+        return facts, lookup, list(hot.keys)
     tasks = hot.tasks()
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(spread_by, F.spark_partition_id()), tasks))
     # Equal keys hash alike only if they have the same type.
-    same_type = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
+    same_type = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in hot.keys})
     copies = same_type.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return facts.withColumn(_SALT, F.pmod(spread, tasks)), copies, [*hot.keys, _SALT]
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

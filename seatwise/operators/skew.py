@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-import statistics
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,58 +12,60 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.seatwise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-BUCKETS = 16_384
-TIMES_TYPICAL = 4
+# A key at the threshold has this many rows in the sample, which sizes it to within about 5%.
+SAMPLED_ROWS_PER_TASK = 400
+# Bounds the list of hot keys. Where there are more, the rest are so many that hashing spreads them evenly.
+MAX_HOT_KEYS = 100_000
 
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys or [F.lit(0)]), F.lit(BUCKETS))
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets that hold hot keys, and the number of tasks that each deserves.
+    """The hashes of the hot values of ``keys``, and the number of tasks that each deserves.
 
-    Keys are counted in a fixed number of buckets, so what each task shuffles, and the result, are
-    bounded whatever the input. Ordinary keys that share a bucket with a hot one are
-    split along with it. Being called hot only changes where a row is processed, never a result.
+    Being called hot only changes where a row is processed, never a result.
     """
 
     keys: tuple[str, ...]
-    tasks_by_bucket: Mapping[int, int]
+    tasks_by_hash: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Scan the key columns of ``rows`` now.
+        """Scan the key columns of ``rows`` now, and shuffle the counts of a small sample.
 
-        A bucket is hot if it exceeds both ``spark.seatwise.hotKeyRows`` and a few times the
-        median bucket. The second bound takes over once the table is large.
+        A key is hot above ``spark.seatwise.hotKeyRows`` rows, and is cut into pieces of at most about
+        that many, however large the table.
         """
-        least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        # Smaller buckets than these can neither be hot nor raise the bound, so they count as empty.
-        sizes = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") > least / TIMES_TYPICAL).collect())
-        typical = statistics.median([*sizes.values(), *[0] * (BUCKETS - len(sizes))])
-        per_task = max(least, TIMES_TYPICAL * typical, 1)
-        hot = {bucket: size for bucket, size in sizes.items() if size > per_task}
-        return cls(tuple(keys), {b: 2 ** math.ceil(math.log2(size / per_task)) for b, size in hot.items()})
+        per_task = max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), 1)
+        share = min(SAMPLED_ROWS_PER_TASK / per_task, 1.0)
+        sample = rows.select(*keys).sample(share, seed=0)
+        loads = sample.groupBy(F.expr(_key_hash(keys))).agg((F.count("*") / (share * per_task)).alias("tasks"))
+        hot = loads.where("tasks > 1").orderBy(F.desc("tasks")).head(MAX_HOT_KEYS)
+        return cls(tuple(keys), {key_hash: 2 ** math.ceil(math.log2(tasks)) for key_hash, tasks in hot})
 
     def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The hot keys among finer ``keys`` that include these. If none is hot here, nothing is scanned."""
-        return HotKeys.of(rows, keys) if self.found else HotKeys(tuple(keys), {})
+        return HotKeys.of(rows, keys) if self.found else HotKeys(tuple(keys))
 
     @property
     def found(self) -> bool:
         """Whether any key is hot."""
-        return bool(self.tasks_by_bucket)
+        return bool(self.tasks_by_hash)
 
     def is_hot(self) -> Column:
         """Whether a row's key is hot; never null."""
-        return _bucket(self.keys).isin(*self.tasks_by_bucket)
+        return self._is_among(self.tasks_by_hash) if self.found else F.lit(False)
 
     def tasks(self) -> Column:
         """The number of tasks over which a row's key should be spread: a power of two."""
-        bucket, tasks = _bucket(self.keys), F.lit(1)
-        for count in sorted(set(self.tasks_by_bucket.values())):
-            members = [b for b, wanted in self.tasks_by_bucket.items() if wanted == count]
-            tasks = F.when(bucket.isin(*members), count).otherwise(tasks)
+        tasks = F.lit(1)
+        for count in sorted(set(self.tasks_by_hash.values())):
+            members = [key_hash for key_hash, wanted in self.tasks_by_hash.items() if wanted == count]
+            tasks = F.when(self._is_among(members), count).otherwise(tasks)
         return tasks
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{key_hash}L' for key_hash in hashes)})")

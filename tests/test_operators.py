@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seatwise.operators.joins import MAX_BROADCAST_HASHES, lookup_join, possible_matches
 from seatwise.operators.ordered import as_of_join, look_back, number_rows
 from seatwise.operators.picks import earliest_per_key, latest_per_key
-from seatwise.operators.skew import BUCKETS, HotKeys
+from seatwise.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
 from seatwise.operators.spans import month_end_spine
 from seatwise.results import summary_rows
 from seatwise.session import checkpoint
@@ -46,16 +46,25 @@ def largest_task_share(rows) -> float:
 def test_only_large_groups_are_hot(rows, split_small_groups):
     hot = HotKeys.of(rows, ["key"])
     assert {key for (key,) in rows.where(hot.is_hot()).select("key").collect()} == {"hot", None}
-    assert set(hot.tasks_by_bucket.values()) == {16}
+    assert set(hot.tasks_by_hash.values()) == {16}
 
 
 def test_a_small_table_has_no_hot_keys(rows):
     assert not HotKeys.of(rows, ["key"]).found
 
 
-@pytest.mark.parametrize("rows_per_bucket", [18, 60])
-def test_even_buckets_near_or_above_the_threshold_are_not_hot(spark, split_small_groups, rows_per_bucket):
-    assert not HotKeys.of(spark.range(rows_per_bucket * BUCKETS), ["id"]).found
+@pytest.mark.parametrize("size", [300_000, 1_000_000])
+def test_many_keys_just_under_the_threshold_are_not_hot(spark, split_small_groups, size):
+    assert not HotKeys.of(spark.range(size).selectExpr("id DIV 18 AS key"), ["key"]).found
+
+
+@pytest.mark.parametrize("size", [100_000, 30_000_000])
+def test_pieces_of_a_hot_key_stay_the_same_size_as_the_table_grows(spark, size):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, 4_000)
+    table = session.range(size).selectExpr(f"CASE WHEN id < 6000 THEN -1 WHEN id < {size // 3} THEN -2 ELSE id END key")
+    smaller, larger = sorted(HotKeys.of(table, ["key"]).tasks_by_hash.values())
+    assert smaller == 2 and 1_800 < (size // 3 - 6000) / larger < 4_400
 
 
 def test_picks_put_nulls_last_in_both_directions(spark):

@@ -1,14 +1,14 @@
 -- The snapshot and its change feed, cleaned alike. A snapshot row has no update id.
 SELECT *, false AS is_deleted FROM stg_customers
 UNION ALL BY NAME
-SELECT u.* EXCLUDE (synced_at) REPLACE (
-           u.industry.trim().lower().regexp_extract_all('[^ ]* ?')
-               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS industry,
-           u.current_plan_name.trim().lower().regexp_extract_all('[^ ]* ?')
-               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS current_plan_name,
-           u.subscription_status.trim().lower() AS subscription_status,
-           u.sales_channel.trim().lower() AS sales_channel,
-           if(u.region.trim() <> '', u.region.trim(), NULL) AS region,
-           if(u.customer_success_owner.trim() <> '', u.customer_success_owner.trim(), NULL) AS customer_success_owner),
-       (u.customer_success_owner.trim() <> '') IS TRUE AS has_cs_owner
-FROM customer_updates u
+SELECT *, customer_success_owner IS NOT NULL AS has_cs_owner
+FROM (
+    SELECT * EXCLUDE (synced_at) REPLACE (
+        title_case(industry) AS industry,
+        title_case(current_plan_name) AS current_plan_name,
+        lower(trim(subscription_status)) AS subscription_status,
+        lower(trim(sales_channel)) AS sales_channel,
+        nullif(trim(region), '') AS region,
+        nullif(trim(customer_success_owner), '') AS customer_success_owner)
+    FROM customer_updates
+)

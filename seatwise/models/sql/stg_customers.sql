@@ -1,13 +1,11 @@
-SELECT c.* EXCLUDE (created_at, updated_at) REPLACE (
-           c.industry.trim().lower().regexp_extract_all('[^ ]* ?')
-               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS industry,
-           c.current_plan_name.trim().lower().regexp_extract_all('[^ ]* ?')
-               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS current_plan_name,
-           c.subscription_status.trim().lower() AS subscription_status,
-           c.sales_channel.trim().lower() AS sales_channel,
-           if(c.region.trim() <> '', c.region.trim(), NULL) AS region,
-           if(c.customer_success_owner.trim() <> '', c.customer_success_owner.trim(), NULL) AS customer_success_owner),
-       (c.customer_success_owner.trim() <> '') IS TRUE AS has_cs_owner,
-       c.created_at,
-       c.updated_at
-FROM customer_data c
+SELECT * EXCLUDE (created_at, updated_at), customer_success_owner IS NOT NULL AS has_cs_owner, created_at, updated_at
+FROM (
+    SELECT * REPLACE (
+        title_case(industry) AS industry,
+        title_case(current_plan_name) AS current_plan_name,
+        lower(trim(subscription_status)) AS subscription_status,
+        lower(trim(sales_channel)) AS sales_channel,
+        nullif(trim(region), '') AS region,
+        nullif(trim(customer_success_owner), '') AS customer_success_owner)
+    FROM customer_data
+)

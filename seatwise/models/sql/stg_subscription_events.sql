@@ -1,13 +1,11 @@
 -- amounts: monthly_recurring_revenue, invoice_amount, monthly_recurring_revenue_gbp, invoice_amount_gbp
-SELECT e.* EXCLUDE (rate) REPLACE (
-           e.event_type.trim().lower() AS event_type,
-           e.billing_period.trim().lower() AS billing_period,
-           e.payment_status.trim().lower() AS payment_status,
-           e.currency.trim().upper() AS currency,
-           e.plan_name.trim().lower().regexp_extract_all('[^ ]* ?')
-               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS plan_name,
-           e.previous_plan_name.trim().lower().regexp_extract_all('[^ ]* ?')
-               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS previous_plan_name),
+SELECT * EXCLUDE (rate) REPLACE (
+           lower(trim(event_type)) AS event_type,
+           lower(trim(billing_period)) AS billing_period,
+           lower(trim(payment_status)) AS payment_status,
+           upper(trim(currency)) AS currency,
+           title_case(plan_name) AS plan_name,
+           title_case(previous_plan_name) AS previous_plan_name),
        round(rate * monthly_recurring_revenue::DECIMAL(28, 2), 2) AS monthly_recurring_revenue_gbp,
        round(rate * invoice_amount::DECIMAL(28, 2), 2) AS invoice_amount_gbp
-FROM (SELECT *, if(currency.trim().upper() = 'EUR', 0.86, 1.00) AS rate FROM subscription_events) e
+FROM (SELECT *, CASE WHEN upper(trim(currency)) = 'EUR' THEN 0.86 ELSE 1.00 END AS rate FROM subscription_events)

@@ -1,15 +1,14 @@
 -- amounts: credit_amount
-SELECT *, count(*) OVER so_far AS event_instance_number, count(*) OVER so_far <> 1 AS is_probable_duplicate
+SELECT *, row_number() OVER same_event AS event_instance_number, event_instance_number > 1 AS is_probable_duplicate
 FROM (
-    SELECT usage_id, company_id, usage_datetime AS usage_at, credit_amount,
-           usage_category.trim().lower().regexp_extract_all('[^ ]* ?')
-               .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('') AS usage_category,
-           if(usage_subcategory.trim() <> '', usage_subcategory.trim(), NULL) AS usage_subcategory,
-           user_count_in_event, seat_count_at_time, academic_period,
-           source_system.trim().lower() AS source_system, created_at
+    SELECT * REPLACE (
+        title_case(usage_category) AS usage_category,
+        lower(trim(source_system)) AS source_system,
+        nullif(trim(usage_subcategory), '') AS usage_subcategory
+    ) RENAME (usage_datetime AS usage_at)
     FROM usage_data
 )
-WINDOW so_far AS (
+WINDOW same_event AS (
     PARTITION BY company_id, usage_at, credit_amount, usage_category, user_count_in_event
-    ORDER BY created_at NULLS LAST, usage_id ROWS UNBOUNDED PRECEDING
+    ORDER BY created_at NULLS LAST, usage_id
 )

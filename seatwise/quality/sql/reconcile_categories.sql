@@ -1,18 +1,13 @@
 SELECT source_name, column_name, cleaned_value, count(DISTINCT raw) AS raw_spellings, count(*) AS row_count,
        count(*) FILTER (raw <> cleaned_value) AS changed_rows
 FROM (
-    SELECT *, CASE style WHEN 'lower' THEN lower(trim(raw)) WHEN 'upper' THEN upper(trim(raw))
-              ELSE raw.trim().lower().regexp_extract_all('[^ ]* ?')
-                       .apply(lambda word: upper(word[1]) || word[2:]).array_to_string('')
-              END AS cleaned_value
-    FROM raw_cells
-    NATURAL JOIN (
-        SELECT 'title' AS style,
-               unnest(['industry', 'current_plan_name', 'plan_name', 'previous_plan_name', 'usage_category'])
-                   AS column_name
-        UNION ALL SELECT 'lower', unnest(['subscription_status', 'sales_channel', 'event_type', 'billing_period',
-                                          'payment_status', 'source_system'])
-        UNION ALL SELECT 'upper', 'currency'
-    )
+    SELECT *, title_case(raw) AS cleaned_value FROM raw_cells
+    WHERE column_name IN ('industry', 'current_plan_name', 'plan_name', 'previous_plan_name', 'usage_category')
+    UNION ALL
+    SELECT *, lower(trim(raw)) FROM raw_cells
+    WHERE column_name IN ('subscription_status', 'sales_channel', 'event_type', 'billing_period', 'payment_status',
+                          'source_system')
+    UNION ALL
+    SELECT *, upper(trim(raw)) FROM raw_cells WHERE column_name = 'currency'
 )
 GROUP BY source_name, column_name, cleaned_value

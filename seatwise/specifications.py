@@ -4,7 +4,8 @@ Each package keeps them in its ``sql`` folder, one file per relation, in DuckDB'
 are written to be evidently right, not to scale, and the tests hold the Spark jobs to them.
 
 A file may select from the raw sources and from other files by name. Its ``-- amounts:`` line
-lists the exact decimal columns that the job presents as doubles.
+lists the exact decimal columns that the job presents as doubles. ``title_case(column)`` stands for
+the expression in ``functions/sql/title_case.sql``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pathlib import Path
 
 @cache
 def _files() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    files = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    title_case = files.pop("title_case").replace("$text", r"\1")
+    return {name: re.sub(r"title_case\((\w+)\)", title_case, text) for name, text in files.items()}
 
 
 def is_specified(name: str) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.numbers import total
+from seatwise.incremental.loads import LoadedTables
 from seatwise.models.mrr import SAME_DAY_PRECEDENCE, is_paying, monthly_closing_changes, mrr_changes, with_arpa
 from seatwise.operators.joins import union_all
 from seatwise.operators.picks import latest_per_key
@@ -21,7 +22,7 @@ _STATE_KEY = ("company_id", "from_month")
 _TOTAL = "decimal(38,2)"
 
 
-class MonthlyMrrTable:
+class MonthlyMrrTable(LoadedTables):
     """The monthly MRR table, the state behind it and a log of how each load restated it.
 
     The state is each company's closing change of each month, future months included. A load
@@ -37,38 +38,47 @@ class MonthlyMrrTable:
         self.log = Table(spark, f"{output_dir}/mrr_restatements")
         self._basis = {"first_month": f"{settings.first_month:%Y-%m}", "eur_gbp_rate": float(settings.eur_gbp_rate)}
         self._calendar = {"last_month": f"{settings.as_of:%Y-%m}"}
-        if self.log.exists:
+        if _has_loads(self.log):
             # A half-applied batch must be finished on the calendar with which it was begun.
             is_settled = self.state.has_batch(self.log.current.last_batch)
             fixed = self._basis if is_settled else self._basis | self._calendar
             if not fixed.items() <= self.log.current.note.items():
                 raise ValueError(f"{output_dir} has the settings {self.log.current.note}; use a new folder")
 
-    def apply(self, events: DataFrame, batch: int) -> None:
-        """Merge a load of cleaned events.
+    @property
+    def _tables(self) -> list[Table]:
+        return [self.log, self.monthly, self.state]
+
+    def _note(self, events: DataFrame) -> dict:
+        return super()._note(mrr_changes(events)) | self._basis | self._calendar
+
+    def _merge(self, events: DataFrame, batch: int, note: dict) -> None:
+        """Merge a load of cleaned events, after moving the monthly table on to the month of ``as_of``.
 
         The three tables are committed in turn, each from tables that come later in the turn or
         from the log, so a run that stops between them can simply be repeated.
         """
-        if self.state.has_batch(batch):
-            return
-        if self.state.exists and self.monthly.current.note != self._calendar:
+        if _has_loads(self.state) and self.monthly.current.note != self._calendar:
             sums = self._signed_sums([(self.state.read(), 1)])
             self.monthly.replace(with_arpa(sums.groupBy("month_end").agg(*_month_totals())), note=self._calendar)
+        if self.state.has_batch(batch):
+            return
 
         arriving = mrr_changes(events)
         closing = monthly_closing_changes(arriving, replace(self.settings, as_of=date.max))
         known = closing.withColumn("is_stored", F.lit(False))
-        if self.state.exists:
+        if _has_loads(self.state):
             stored = self.state.rows_for(arriving.select("company_id"))
             known = known.unionByName(stored.withColumn("is_stored", F.lit(True)))
         known = checkpoint(known)
         after = latest_per_key(known, _STATE_KEY, ["effective_date", *SAME_DAY_PRECEDENCE, "is_stored"])
 
-        self.log.append(self._restated(known.where("is_stored"), after, batch), batch, self._basis | self._calendar)
-        logged = self.log.read_folders(self.log.commit_of(batch).added)
-        months = logged.select("month_end", "mrr", "active_customers", "priced_customers")
-        self.monthly.replace(with_arpa(months), batch, self._calendar)
+        if not self.log.has_batch(batch):
+            self.log.append(self._restated(known.where("is_stored"), after, batch), batch, note)
+        if not self.monthly.has_batch(batch):
+            logged = self.log.read_folders(self.log.commit_of(batch).added)
+            months = logged.select("month_end", "mrr", "active_customers", "priced_customers")
+            self.monthly.replace(with_arpa(months), batch, self._calendar)
         self.state.upsert(after.where(~F.col("is_stored")).drop("is_stored"), batch)
 
     def read(self) -> DataFrame:
@@ -82,10 +92,10 @@ class MonthlyMrrTable:
     def _restated(self, before: DataFrame, after: DataFrame, batch: int) -> DataFrame:
         """The stored months, moved by the difference between two sets of closing changes."""
         months = self._signed_sums([(before, -1), (after, 1)]).withColumn("is_change", F.lit(True))
-        if self.monthly.exists:
+        if _has_loads(self.monthly):
             months = union_all([months, self.monthly.read()])
 
-        has_earlier_batch, is_change = F.lit(self.monthly.exists), F.col("is_change")
+        has_earlier_batch, is_change = F.lit(_has_loads(self.monthly)), F.col("is_change")
         restated = months.groupBy(F.lit(batch).cast("long").alias("batch_number"), "month_end").agg(
             *_month_totals(),
             F.when(has_earlier_batch, total("mrr", is_change)).cast(_TOTAL).alias("mrr_change"),
@@ -111,6 +121,10 @@ class MonthlyMrrTable:
         )
 
 
+def _has_loads(table: Table) -> bool:
+    return table.exists and table.current.last_batch is not None
+
+
 def _month_totals() -> list[Column]:
     """Companies with a known amount are counted, so that a month with none can show null and not 0."""
     return [

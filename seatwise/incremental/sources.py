@@ -64,14 +64,16 @@ class StoredSource:
 
         tallied = (
             assessed.select("effect")
-            .union(self.read().select(F.lit("stored_rows")))
             .union(self.delivery.lines().select(F.lit("delivered_rows")))
             .union(self.delivery.quarantine().select(F.lit("set_aside_rows")))
         )
         counts = dict.fromkeys(MergeResult._fields, 0) | dict(tallied.groupBy("effect").count().collect())
+        # Each merge records the table's size. A seed is one write, which Parquet counts without a scan.
+        stored_rows = self.table.current.note.get("rows") or self.read().count()
+        final_rows = stored_rows + counts["inserted"]
         if counts["inserted"] or counts["updated"]:
-            self.table.upsert(assessed.where(F.col("effect") != "unchanged").drop("effect"))
-        return MergeResult(**counts | {"final_rows": self.read().count()})
+            self.table.upsert(assessed.where(F.col("effect") != "unchanged").drop("effect"), note={"rows": final_rows})
+        return MergeResult(**counts | {"stored_rows": stored_rows, "final_rows": final_rows})
 
     def _comparable(self) -> Column:
         """A row's values, with empty text as null, since a delivery cannot tell the two apart."""

@@ -7,8 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.incremental.loads import LoadedTables
 from seatwise.models.staging import USAGE_EVENT_KEY, USAGE_RECORDED_ORDER, distinct_usage
-from seatwise.models.usage import USAGE_FACT_COLUMNS, access_rights, flag_unpaid_access, with_usage_calendar
+from seatwise.models.usage import (
+    UNPAID_ACCESS_FLAG,
+    USAGE_FACT_COLUMNS,
+    access_rights,
+    flag_unpaid_access,
+    with_usage_calendar,
+)
 from seatwise.operators.joins import null_safe_join, possible_matches
 from seatwise.operators.picks import nulls_last_rank
 from seatwise.operators.skew import HotKeys
@@ -19,8 +26,8 @@ from seatwise.sources.tables import Partition, Table
 RowsByMonth = Mapping[Partition, int]
 
 
-class DistinctUsageTable:
-    """One row per usage event, partitioned by ``usage_month``.
+class DistinctUsageTable(LoadedTables):
+    """One row per usage event, partitioned by ``usage_month``, from loads of cleaned usage rows.
 
     All rows of an event fall in one month, so a load is compared only with the months it holds.
     New events are appended. A month is rewritten only if a load brings the true original of an
@@ -30,8 +37,11 @@ class DistinctUsageTable:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, partition_by="usage_month")
 
-    def apply(self, usage_rows: DataFrame, batch: int) -> None:
-        """Merge a load of cleaned usage rows, unless this batch number has been applied."""
+    @property
+    def _tables(self) -> list[Table]:
+        return [self.table]
+
+    def _merge(self, usage_rows: DataFrame, batch: int, note: dict) -> None:
         if self.table.has_batch(batch):
             return
         rows_in = self.table.count_by_partition(with_usage_calendar(usage_rows))
@@ -39,14 +49,14 @@ class DistinctUsageTable:
         events = self._events_of(usage_rows)
         overlap = {month: rows_in[month] for month in self.table.partitions() & rows_in.keys()}
         if not overlap:
-            self._store(events, batch, rows_in, {})
+            self._store(events, batch, note, rows_in, {})
             return
 
         with cached(self._already_stored(usage_rows, overlap)) as contested:
             replaced = self.table.count_by_partition(contested.where("is_earlier"))
             winners = _without(events, contested.where(~F.col("is_earlier")))
             survivors = _without(self.table.read(replaced), contested.where("is_earlier"))
-            self._store(winners.unionByName(survivors), batch, rows_in, replaced)
+            self._store(winners.unionByName(survivors), batch, note, rows_in, replaced)
 
     def report(self, batch: int) -> DataFrame:
         """Per month of an applied batch: its rows, what became of them, and the rows stored after it.
@@ -92,16 +102,16 @@ class DistinctUsageTable:
         matched = null_safe_join(rivals, arriving, USAGE_EVENT_KEY, "inner")
         return matched.select(*USAGE_EVENT_KEY, "usage_month", (F.col("best_rank") < rank).alias("is_earlier"))
 
-    def _store(self, rows: DataFrame, batch: int, rows_in: RowsByMonth, replaced: RowsByMonth) -> None:
+    def _store(self, rows: DataFrame, batch: int, note: dict, rows_in: RowsByMonth, replaced: RowsByMonth) -> None:
         months = [[month, count, replaced.get(month, 0)] for month, count in rows_in.items()]
-        self.table.append(rows, batch, note={"months": months}, replacing=replaced)
+        self.table.append(rows, batch, note | {"months": months}, replacing=replaced)
 
 
 class UsageFactTable(DistinctUsageTable):
     """The usage fact, maintained load by load.
 
-    Rows are flagged as they are loaded, from the subscription log given here. A conversion that is
-    recorded later does not clear the flag on rows already stored; a full build does.
+    Rows are flagged as they are loaded, from the subscription log given here. ``reflag`` brings the
+    rows stored earlier into line with that log.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, events: DataFrame):
@@ -112,6 +122,21 @@ class UsageFactTable(DistinctUsageTable):
         """The rows of ``fct_usage_events`` over all loads so far."""
         return self.table.read().select(*USAGE_FACT_COLUMNS)
 
+    def catch_up(self, loads: Mapping[int, DataFrame]) -> None:
+        had_rows = self.table.exists
+        super().catch_up(loads)
+        if had_rows:
+            self.reflag()
+
+    def reflag(self) -> None:
+        """Rewrite the months in which a trial or conversion recorded since has changed a flag."""
+        stored = self.table.read().withColumnRenamed(UNPAID_ACCESS_FLAG, "stored_flag")
+        is_stale = ~F.col("stored_flag").eqNullSafe(F.col(UNPAID_ACCESS_FLAG))
+        months = self.table.count_by_partition(flag_unpaid_access(stored, self._rights).where(is_stale))
+        if months:
+            unflagged = self.table.read(months).drop(UNPAID_ACCESS_FLAG)
+            self.table.append(flag_unpaid_access(unflagged, self._rights), replacing=months)
+
     def _events_of(self, usage_rows: DataFrame) -> DataFrame:
         return flag_unpaid_access(super()._events_of(usage_rows), self._rights, HotKeys.of(usage_rows, ["company_id"]))
 

@@ -34,6 +34,10 @@ class Folder:
         """The names directly inside this folder, or inside its child ``name``."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
 
+    def bytes_in(self, name: str) -> int:
+        """The size of the child ``name`` and of all under it."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         return self.read_bytes(name).decode()
 

@@ -18,12 +18,15 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seatwise.operators.digests import digest_rows
 from seatwise.operators.joins import null_safe_join
 from seatwise.operators.picks import latest_per_key
 from seatwise.sources.files import Folder, Journal
@@ -35,6 +38,9 @@ Partition = str | None
 MAX_WRITES_BEFORE_COMPACTION = 16
 # A keyed table is rewritten whole only when its changed rows number this share of its base.
 CHANGED_SHARE_BEFORE_REWRITE = 0.25
+# A keyed table below this size is scanned sooner than a batch's bounds are found.
+BYTES_WORTH_PRUNING = 32 << 20
+MAX_LISTED_VALUES = 64
 
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -44,6 +50,10 @@ class TableNotBuilt(LookupError):
     """A table was read before any write to it had finished."""
 
 
+class BatchChanged(ValueError):
+    """A batch number that is already in a table was offered with other rows."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table."""
@@ -74,7 +84,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._commits = Journal(spark, f"{self.path}/_commits")
         version = self._commits.last_number()
-        self.current = Commit(**self._commits.read(version)) if version else None
+        self.current = self.commit_at(version) if version else None
 
     @property
     def path(self) -> str:
@@ -92,11 +102,21 @@ class Table:
         """Whether this batch is already in the table. Batch numbers rise."""
         return self.exists and self.current.last_batch is not None and batch <= self.current.last_batch
 
+    def is_replay(self, batch: int) -> bool:
+        """Whether a stream is offering its last batch again, which Spark does with the same rows."""
+        if self.has_batch(batch + 1):
+            raise BatchChanged(f"{self.path} is past batch {batch}, so its stream has lost its checkpoint")
+        return self.has_batch(batch)
+
+    def commit_at(self, version: int) -> Commit:
+        """The commit with this version number."""
+        return Commit(**self._commits.read(version))
+
     def commit_of(self, batch: int) -> Commit:
         """The commit that applied ``batch``."""
         found = None
         for version in range(self._require().version, 0, -1):
-            commit = Commit(**self._commits.read(version))
+            commit = self.commit_at(version)
             if commit.last_batch is None or commit.last_batch < batch:
                 break
             found = commit
@@ -106,7 +126,7 @@ class Table:
 
     def folders_before(self, commit: Commit) -> list[str]:
         """The folders that made up the table just before ``commit``."""
-        return self._commits.read(commit.version - 1)["folders"] if commit.version > 1 else []
+        return self.commit_at(commit.version - 1).folders if commit.version > 1 else []
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
@@ -150,6 +170,16 @@ class Table:
         folders = self.current.folders if self.exists else []
         self._commit(rows, [folder for folder in folders if _partition(folder) not in replacing], batch, note)
 
+    def rewind(self, batch: int) -> None:
+        """Take out ``batch`` and all later ones, if they are in. The folders from before it must be retained."""
+        if not self.has_batch(batch):
+            return
+        version = self.commit_of(batch).version - 1
+        before = self.commit_at(version) if version else Commit(0, self.current.schema, [], [], None, {})
+        if not all(map(self._folder.has, before.folders)):
+            raise TableNotBuilt(f"{self.path} as it stood before batch {batch} is no longer retained")
+        self._publish(Commit(self._next_version(), before.schema, before.folders, [], before.last_batch, before.note))
+
     def compact(self, among: Collection[Partition] | None = None) -> None:
         """Rewrite the partitions that many appends have left in many pieces, or only those ``among`` some."""
         pieces = Counter(map(_partition, self.current.folders if self.exists else []))
@@ -198,11 +228,15 @@ class Table:
 
     def _commit(self, rows: DataFrame, kept: list[str], batch: int | None = None, note: dict | None = None) -> None:
         if batch is not None and self.has_batch(batch):
+            if digest_rows(rows) != digest_rows(self._scan(self.commit_of(batch).added).select(rows.columns)):
+                raise BatchChanged(f"batch {batch} of {self.path} held other rows; give these a new number")
             return
         if batch is None and self.exists:
             batch = self.current.last_batch
         added = self.write_files(rows)
-        commit = Commit(self._next_version(), rows.schema.jsonValue(), kept + added, added, batch, note or {})
+        self._publish(Commit(self._next_version(), rows.schema.jsonValue(), kept + added, added, batch, note or {}))
+
+    def _publish(self, commit: Commit) -> None:
         self._commits.add(commit.version, asdict(commit))
         self.current = commit
 
@@ -213,6 +247,9 @@ class KeyedTable(Table):
     An upsert writes only the changed rows, which hide older rows of their keys from readers.
     Every so often the changes are folded into one write, and into a new base once they are a good
     share of it. A null key is a key like any other.
+
+    Files are sorted by the keys, so a lookup reads only the Parquet pages that hold the values it
+    wants of the first one. That should be the key in which batches are narrow, such as a period.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -228,11 +265,16 @@ class KeyedTable(Table):
         unchanged = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(newest.drop(_WRITE))
 
+    def write_files(self, rows: DataFrame) -> list[str]:
+        return super().write_files(rows.sortWithinPartitions(*self.keys))
+
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``wanted`` in the key columns that it has."""
         folders = self._require().folders
-        keys = [key for key in self.keys if key in wanted.columns]
-        versions = null_safe_join(self._scan(folders), wanted.select(*keys).distinct(), keys, "left_semi")
+        keys, stored = [key for key in self.keys if key in wanted.columns], self._scan(folders)
+        if self.keys[0] in keys and sum(map(self._folder.bytes_in, folders)) > BYTES_WORTH_PRUNING:
+            stored = stored.where(_covering(wanted, self.keys[0]))
+        versions = null_safe_join(stored, wanted.select(*keys).distinct(), keys, "left_semi")
         return (versions if len(folders) < 2 else latest_per_key(versions, self.keys, [_WRITE])).drop(_WRITE)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
@@ -241,17 +283,26 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: int | None = None, note: dict | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        if batch is None or not self.has_batch(batch):
-            if self.exists and len(self.current.folders) > MAX_WRITES_BEFORE_COMPACTION:
-                self._fold_changes()
-            self.append(rows, batch, note)
+        is_new = batch is None or not self.has_batch(batch)
+        if is_new and self.exists and len(self.current.folders) > MAX_WRITES_BEFORE_COMPACTION:
+            self._fold_changes()
+        self.append(rows, batch, note)
 
     def _fold_changes(self) -> None:
         base, changes = self.current.folders[:1], self.current.folders[1:]
         if self._scan(changes).count() < CHANGED_SHARE_BEFORE_REWRITE * self._scan(base).count():
-            self._commit(self.read_folders(changes), kept=base)
+            self._commit(self.read_folders(changes), kept=base, note=self.current.note)
         else:
-            self.replace(self.read())
+            self.replace(self.read().repartitionByRange(*self.keys), note=self.current.note)
+
+
+def _covering(rows: DataFrame, column: str) -> Column:
+    """A condition that Parquet can apply, and that all of ``rows`` meet: their values if few, else their range."""
+    value = F.col(column)
+    listed = rows.select(value).dropna().distinct().head(MAX_LISTED_VALUES + 1)
+    if len(listed) > MAX_LISTED_VALUES:
+        return value.isNull() | value.between(*rows.agg(F.min(value), F.max(value)).first())
+    return reduce(or_, (value == wanted for (wanted,) in listed), value.isNull())
 
 
 def _partition(folder: str) -> Partition:

@@ -71,13 +71,15 @@ class TrialActivationStream(StreamJob):
         return union_all([uses, trials]).where(F.isnotnull("company_id"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if self.trials.has_batch(batch):
+        if self.trials.is_replay(batch):
             return
         new_uses = self._record_first_uses(rows.where(F.isnotnull("usage_at")), batch)
         candidates = self._first_trials(rows.where(F.isnull("usage_at")))
         if self.trials.exists:
-            used = self.trials.rows_for(new_uses).join(new_uses, "company_id").where(is_within_trial())
-            candidates = self._first_trials(union_all([self.trials.with_stored(candidates), used]))
+            mentioned = union_all([new_uses, candidates.select("company_id")])
+            stored = self.trials.rows_for(mentioned).join(mentioned, "company_id")
+            touched = stored.where(F.isnull("usage_at") | is_within_trial())
+            candidates = self._first_trials(union_all([candidates, touched]))
         affected = checkpoint(candidates)
         relevant_uses = self.first_uses.read(self._months_covered_by(affected))
         self.trials.upsert(with_activation_time(affected, relevant_uses, self.settings), batch)
@@ -92,7 +94,7 @@ class TrialActivationStream(StreamJob):
         )
 
     def _record_first_uses(self, uses: DataFrame, batch: int) -> DataFrame:
-        if not self.first_uses.has_batch(batch):
+        if not self.first_uses.is_replay(batch):
             self.first_uses.compact()
             per_day = uses.groupBy("company_id", F.to_date("usage_at").alias("usage_date"), "usage_category")
             firsts = per_day.agg(F.min("usage_at").alias("usage_at")).drop("usage_date")

@@ -70,6 +70,8 @@ def _cut_into_files(rows: DataFrame, path: str, batches: int) -> Table:
 
 def accumulate(table: KeyedTable, rows: DataFrame, measures: Mapping[str, RunningMeasure], batch: int) -> None:
     """Fold ``rows`` into the table's running measures, once per batch number."""
+    if table.is_replay(batch):
+        return
     arriving = rows.groupBy(*table.keys).agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
     folded = table.with_stored(arriving).groupBy(*table.keys)
     table.upsert(folded.agg(*(fold(name).alias(name) for name, (fold, _) in measures.items())), batch)

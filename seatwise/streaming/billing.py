@@ -16,7 +16,7 @@ from seatwise.session import checkpoint
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.schemas import SUBSCRIPTION_EVENTS
 from seatwise.sources.tables import KeyedTable
-from seatwise.streaming.base import StreamJob, accumulate
+from seatwise.streaming.base import StreamJob
 
 
 class LastBillStream(StreamJob):
@@ -53,7 +53,7 @@ class UnrecoveredPaymentsStream(StreamJob):
     sources = (SUBSCRIPTION_EVENTS,)
     fixed_settings = ("eur_gbp_rate", "payment_recovery_days")
 
-    _PERIOD = ("company_id", "period")
+    _PERIOD = ("period", "company_id")
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output_dir, settings)
@@ -70,18 +70,21 @@ class UnrecoveredPaymentsStream(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if self.alerts.has_batch(batch):
+        if self.alerts.is_replay(batch):
             return
         payments = checkpoint(rows.distinct())
-        recovered = self._recoveries_by_period(payments)
-        measures = {"last_in_period": (F.max, "last_in_period"), "first_in_next": (F.min, "first_in_next")}
-        accumulate(self.recoveries, recovered, measures, batch)
+        recovered, failures = self._recoveries_by_period(payments), self._failures_with_deadlines(payments)
+
+        # Earliest and latest times are the same however often a batch is folded in, so a replay is harmless.
+        touched = self.recoveries.with_stored(union_all([recovered, failures.select(*self._PERIOD)]))
+        times = F.max("last_in_period").alias("last_in_period"), F.min("first_in_next").alias("first_in_next")
+        nearby = touched.groupBy(*self._PERIOD).agg(*times).where("coalesce(last_in_period, first_in_next) IS NOT NULL")
+        nearby = checkpoint(nearby)
+        self.recoveries.upsert(nearby, batch)
 
-        failures = self._failures_with_deadlines(payments)
         if self.alerts.exists:
             still_open = self.alerts.rows_for(recovered).where("is_open")
             failures = checkpoint(failures.unionByName(still_open.drop("is_open")).distinct())
-        nearby = self.recoveries.rows_for(failures)
         assessed = lookup_join(failures, nearby, self._PERIOD, "left", spread_by="subscription_event_id")
         is_cleared = (F.col("last_in_period") >= F.col("failed_at")) | (F.col("first_in_next") <= F.col("deadline_at"))
         self.alerts.upsert(assessed.select(*failures.columns, (~is_true(is_cleared)).alias("is_open")), batch)

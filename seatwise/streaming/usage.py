@@ -30,7 +30,7 @@ class SeenEvents:
 
         A batch that is offered again gets the same answer as before.
         """
-        if not self.table.has_batch(batch):
+        if not self.table.is_replay(batch):
             self.table.compact()
             self.table.append(self._unseen(rows.withColumn("usage_month", month_start("usage_at"))), batch)
         return self.table.read_folders(self.table.commit_of(batch).added)

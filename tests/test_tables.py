@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatwise.results import summary_rows
 from seatwise.sources import tables
 from seatwise.sources.files import Journal
-from seatwise.sources.tables import KeyedTable, Table, TableNotBuilt
+from seatwise.sources.tables import BatchChanged, KeyedTable, Table, TableNotBuilt
 from tests.comparison import assert_same_rows
 
 MAY, JUNE = datetime(2026, 5, 1), datetime(2026, 6, 1)
@@ -85,6 +85,38 @@ def test_a_batch_is_applied_once_even_after_compaction(spark, tmp_path, monthly,
     assert_same_rows(table.read_folders(table.commit_of(1).added).collect(), [(JUNE, "c")])
 
 
+def test_other_rows_under_a_used_batch_number_are_refused_until_it_is_rewound(spark, tmp_path, pairs):
+    table = Table(spark, tmp_path)
+    for batch in (1, 2, 3):
+        table.append(pairs((batch, "old")), batch)
+    with pytest.raises(BatchChanged):
+        table.append(pairs((2, "new")), 2)
+    with pytest.raises(BatchChanged):
+        table.is_replay(2)
+    table.rewind(2)
+    table.append(pairs((2, "new")), 2)
+    assert_same_rows(table.read().collect(), [(1, "old"), (2, "new")])
+
+
+def rows_scanned_by(rows) -> int:
+    """How many rows the file scans of a collected DataFrame produced."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize("wanted", [[5, 399_990], range(200_000, 200_100)], ids=["few keys", "a range"])
+def test_a_small_batch_reads_only_part_of_a_large_table(spark, tmp_path, monkeypatch, wanted):
+    monkeypatch.setattr(tables, "BYTES_WORTH_PRUNING", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = KeyedTable(session, tmp_path, ["key"])
+    table.replace(session.range(0, 400_000, numPartitions=1).selectExpr("id * 7 % 400000 AS key", "'row' AS value"))
+    found = table.rows_for(summary_rows(session, zip(wanted), "key bigint"))
+    assert sorted(row.key for row in found.collect()) == list(wanted)
+    assert 0 < rows_scanned_by(found) <= 60_000
+
+
 def test_upserts_hide_older_rows_before_and_after_compaction(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(tables, "MAX_WRITES_BEFORE_COMPACTION", 3)
     table, expected = KeyedTable(spark, tmp_path, ["key"]), {}

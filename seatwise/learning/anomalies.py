@@ -1,8 +1,10 @@
 """Weeks in which an account's credit use breaks from its own pattern.
 
-An account is expected to use its recent weekly rate times the week's *seasonal index*. The index
-is learnt from all accounts, each with an equal say, so a holiday that quietens everybody is no
-anomaly and one very large account cannot set the season.
+An account is expected to use its weekly rate times the week's *seasonal index*. The index is learnt
+from all accounts, each with an equal say, so a holiday that quietens everybody is no anomaly and one
+very large account cannot set the season. The rate is learnt from all the account's earlier weeks,
+and the fewer those are, the more it leans on what other accounts use and the wider its margin.
+Nothing is learnt from later weeks, so a flag never changes as time goes on.
 
 Weekly totals are sums of a few lumpy events, with a variance that grows with their mean. They are
 therefore compared on a square-root scale, against the account's own dispersion.
@@ -11,111 +13,132 @@ therefore compared on a square-root scale, against the account's own dispersion.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seatwise.functions.numbers import or_zero, ratio
-from seatwise.models.usage import usage_between
+from seatwise.functions.dates import midnight
+from seatwise.functions.numbers import or_zero, ratio, total
 from seatwise.settings import DEFAULTS, Settings
 
-# Weeks from which an account's rate is learnt, and how many of them must show some use.
-HISTORY_WEEKS = 26
-MIN_ACTIVE_WEEKS = 8
-# An account is watched for this long after its last use, so that stopping altogether is seen.
-WEEKS_WATCHED_AFTER_LAST_USE = 4
-# In learning, no week counts for more than this many of the account's typical active weeks.
-# Otherwise one spike would widen its pattern enough to hide the next.
-MAX_RELATIVE_USE = 4
-# This many imaginary steady accounts keep the seasonal index of a thinly attended week near 1.
-STEADY_ACCOUNTS = 5
-
-
-def credit_anomalies(usage: DataFrame, settings: Settings = DEFAULTS, threshold: float = 4.0) -> DataFrame:
-    """The account-weeks at least ``threshold`` standard deviations from expectation: spikes and drops."""
-    scored = weekly_expectations(usage, settings).where(F.abs("score") >= threshold)
+_A_MONDAY = date(2024, 1, 1)
+
+
+@dataclass(frozen=True)
+class AnomalyModel:
+    """How patterns are learnt. None of these leaves an account, a week or an event out."""
+
+    # Standard deviations from expectation that make an anomaly.
+    threshold: float = 4.0
+    # The latest weeks count in full, and all before them with the lower weight.
+    recent_weeks: int = 26
+    older_weight: float = 0.1
+    # An account's history is padded with this many weeks of what other accounts use.
+    population_weeks: float = 0.25
+    # In learning, no week counts for more than this many of the account's typical active weeks so far.
+    # Otherwise one spike would widen its pattern enough to hide the next.
+    max_relative_use: float = 4.0
+    # This many imaginary steady accounts keep the seasonal index of a thinly attended week near 1.
+    steady_accounts: float = 5.0
+
+
+def credit_anomalies(
+    usage: DataFrame, settings: Settings = DEFAULTS, model: AnomalyModel = AnomalyModel()
+) -> DataFrame:
+    """The account-weeks that are far from expectation: spikes and drops."""
+    scored = weekly_expectations(usage, settings, model).where(F.abs("score") >= model.threshold)
     return scored.withColumn("direction", F.when(F.col("score") > 0, "spike").otherwise("drop"))
 
 
-def weekly_expectations(usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per account and whole week with enough history: credits used and expected, and their gap as ``score``."""
-    first_monday = settings.first_month - timedelta(days=settings.first_month.weekday())
-    weeks = ((settings.as_of - first_monday).days + 1) // 7
-    consumed = usage_between(usage, first_monday, first_monday + timedelta(days=7 * weeks - 1)).where(
-        F.isnotnull("company_id") & (F.col("credit_amount") > 0)
-    )
-    week = (F.datediff("usage_at", F.lit(first_monday)) / 7).cast("int").alias("week")
-    active_weeks = consumed.groupBy("company_id", week).agg(
-        F.sum("credit_amount").cast("double").alias("credits"), F.count("*").alias("events")
-    )
-    timeline = _with_idle_weeks(active_weeks, weeks)
-    # The index has one row per week of the calendar, whatever the size of the data.
-    seasoned = timeline.join(F.broadcast(_seasonal_index(timeline)), "week")
+def weekly_expectations(
+    usage: DataFrame, settings: Settings = DEFAULTS, model: AnomalyModel = AnomalyModel()
+) -> DataFrame:
+    """Credits used and expected, and their gap as ``score``, from each account's first week to the last whole one.
+
+    Credits are net of reversals. Until an account has used some it has no pattern, and scores 0.
+    """
+    timeline = _timeline(usage, ((settings.as_of - _A_MONDAY).days + 1) // 7, model)
+    # This has one row per week of the calendar, whatever the size of the data.
+    seasoned = timeline.join(F.broadcast(_population_by_week(timeline, model)), "week")
 
-    credits, capped, index = F.col("credits"), F.col("capped_credits"), F.col("seasonal_index")
+    learnt, index = F.col("learnt_credits"), F.col("seasonal_index")
     history = {
         "past_weeks": F.lit(1),
-        "past_active_weeks": (credits > 0).cast("int"),
-        "past_credits": capped,
+        "past_credits": learnt,
         "past_events": F.col("events"),
         "past_index": index,
-        "past_squares": capped * capped / index,
+        "past_squares": learnt * learnt / index,
     }
-    learnt = _with_trailing_sums(seasoned, history).where(F.col("past_active_weeks") >= MIN_ACTIVE_WEEKS)
-
-    rate = ratio("past_credits", "past_index")
-    observed_dispersion = ratio(F.col("past_squares") - rate * F.col("past_credits"), rate * (F.col("past_weeks") - 1))
+    own_rate, exposure = ratio("past_credits", "past_index"), F.col("past_index") + model.population_weeks
+    rate = ratio(F.col("past_credits") + model.population_weeks * F.col("population_rate"), exposure)
+    scatter = ratio(F.col("past_squares") - own_rate * F.col("past_credits"), own_rate * (F.col("past_weeks") - 1))
     # Events that arrive at random make the variance at least the mean times the size of one event.
-    dispersion = F.greatest(observed_dispersion, ratio("past_credits", "past_events"))
-    expected = rate * index
-    return learnt.select(
+    dispersion = F.greatest(scatter, ratio("past_credits", "past_events"))
+    # The fewer the events so far, the less they say about how large one can be.
+    doubt = ratio("population_rate", F.col("past_events"))
+    variance = (dispersion + doubt) * (1 + ratio(index, exposure))
+    gap = 2 * (F.sqrt(F.greatest("credits", F.lit(0))) - F.sqrt(rate * index))
+    return _with_history(seasoned, history, model).select(
         "company_id",
-        F.date_add(F.lit(first_monday), F.col("week") * 7).alias("week_start"),
-        credits,
-        expected.alias("expected_credits"),
+        F.date_add(F.lit(_A_MONDAY), F.col("week") * 7).alias("week_start"),
+        "credits",
+        (rate * index).alias("expected_credits"),
         index,
-        (2 * (F.sqrt(credits) - F.sqrt(expected)) / F.sqrt(dispersion)).alias("score"),
+        or_zero(ratio(gap, F.sqrt(variance))).alias("score"),
     )
 
 
-def _with_idle_weeks(active_weeks: DataFrame, weeks: int) -> DataFrame:
-    """Each regular account's weeks without gaps, with its ``usual_credits`` per week over all of them."""
-    account = Window.partitionBy("company_id")
-    week = F.col("week")
-    watched_until = F.least(week + WEEKS_WATCHED_AFTER_LAST_USE + 1, F.lit(weeks))
-    weeks_watched = F.max(watched_until).over(account) - F.min(week).over(account)
-    typical_active_week = F.exp(F.avg(F.log("credits")).over(account))
-    capped = active_weeks.withColumn("capped_credits", F.least("credits", MAX_RELATIVE_USE * typical_active_week))
-    regular = capped.withColumns(
-        {
-            "idle_after": F.coalesce(F.lead(week).over(account.orderBy(week)), watched_until) - week - 1,
-            "usual_credits": F.sum("capped_credits").over(account) / weeks_watched,
-            "is_regular": F.count_if(F.col("events") > 0).over(account) >= MIN_ACTIVE_WEEKS,
-        }
-    ).where("is_regular")
-    offset, measures = F.col("offset"), ("credits", "capped_credits", "events")
-    return regular.withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_after"))).select(
-        "company_id",
-        (week + offset).alias("week"),
-        *(F.when(offset == 0, F.col(name)).otherwise(0).alias(name) for name in measures),
-        "usual_credits",
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("company_id").orderBy("week")
+
+
+def _timeline(usage: DataFrame, end_week: int, model: AnomalyModel) -> DataFrame:
+    """Each account's weeks without gaps. The calendar bounds their number, so windows by account are safe."""
+    placed = usage.where(
+        F.isnotnull("company_id") & (F.col("usage_at") < midnight(_A_MONDAY + timedelta(weeks=end_week)))
     )
+    week, credits = F.col("week"), F.col("credits")
+    used_weeks = placed.groupBy(
+        "company_id", F.floor(F.datediff("usage_at", F.lit(_A_MONDAY)) / 7).cast("int").alias("week")
+    ).agg(total("credit_amount").cast("double").alias("credits"), total(F.sign("credit_amount")).alias("events"))
+
+    idle_after = F.lead(week, 1, end_week).over(_in_order()) - week - 1
+    offset = F.col("offset")
+    all_weeks = (
+        used_weeks.withColumn("idle_after", idle_after)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_after")))
+        .select(
+            "company_id",
+            (week + offset).alias("week"),
+            F.when(offset == 0, credits).otherwise(0).alias("credits"),
+            F.when((offset == 0) & (credits > 0), F.greatest("events", F.lit(1))).otherwise(0).alias("events"),
+        )
+    )
+    earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)
+    habits = {
+        "typical_credits": F.exp(F.avg(F.log(F.when(credits > 0, credits))).over(earlier)),
+        "active_share": F.avg((credits > 0).cast("int")).over(earlier),
+    }
+    learnt = F.greatest(F.least(credits, model.max_relative_use * F.col("typical_credits")), F.lit(0))
+    return all_weeks.withColumns(habits).withColumn("learnt_credits", learnt)
 
 
-def _with_trailing_sums(timeline: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add each value's sum over the ``HISTORY_WEEKS`` before the row.
+def _population_by_week(timeline: DataFrame, model: AnomalyModel) -> DataFrame:
+    """How much accounts used beside their habits, and what a typical one of them uses in an active week."""
+    relative_use = total(ratio("learnt_credits", "typical_credits"))
+    index = (relative_use + model.steady_accounts) / (total("active_share") + model.steady_accounts)
+    typical = F.exp(F.avg(F.log("typical_credits")))
+    return timeline.groupBy("week").agg(index.alias("seasonal_index"), typical.alias("population_rate"))
 
-    It is the difference of two running sums, because Spark adds up a sliding frame afresh for every row.
-    """
-    in_order = Window.partitionBy("company_id").orderBy("week")
-    all_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    running = timeline.withColumns({name: F.sum(value).over(all_before) for name, value in values.items()})
-    expired = {name: or_zero(F.lag(name, HISTORY_WEEKS).over(in_order)) for name in values}
-    return running.withColumns({name: F.col(name) - expired[name] for name in values})
 
+def _with_history(timeline: DataFrame, values: Mapping[str, Column], model: AnomalyModel) -> DataFrame:
+    """Add each value's weighted sum over the account's earlier weeks.
 
-def _seasonal_index(timeline: DataFrame) -> DataFrame:
-    relative_use = ratio("capped_credits", "usual_credits")
-    index = (F.sum(relative_use) + STEADY_ACCOUNTS) / (F.count("*") + STEADY_ACCOUNTS)
-    return timeline.groupBy("week").agg(index.alias("seasonal_index"))
+    It comes from two running sums, because Spark adds up a sliding frame afresh for every row.
+    """
+    earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)
+    running = timeline.withColumns({name: F.sum(value).over(earlier) for name, value in values.items()})
+    older = {name: or_zero(F.lag(name, model.recent_weeks).over(_in_order())) for name in values}
+    return running.withColumns({name: F.col(name) - (1 - model.older_weight) * older[name] for name in values})

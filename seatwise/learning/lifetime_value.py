@@ -5,26 +5,28 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.numbers import or_zero, ratio
 from seatwise.models.mrr import is_paying, mrr_spans
 from seatwise.operators.joins import null_safe_join
-from seatwise.results import summary_rows
 from seatwise.session import checkpoint
 from seatwise.settings import DEFAULTS, Settings
 
 MONTHLY_DISCOUNT = 0.99
-# Up to this many plans, the equations fit in a matrix of 2 MB and are solved in one step.
-MAX_PLANS_SOLVED_DIRECTLY = 500
+# One task solves a block of plans that make about this many distinct moves in all.
+MOVES_PER_TASK = 1_000_000
+# The passes end when no value rises by more than this share.
+TOLERANCE = 1e-13
 
 
 def plan_values(
     events: DataFrame,
     settings: Settings = DEFAULTS,
     discount: float = MONTHLY_DISCOUNT,
-    max_direct_plans: int = MAX_PLANS_SOLVED_DIRECTLY,
+    moves_per_task: int = MOVES_PER_TASK,
 ) -> DataFrame:
     """Per plan: its paying company-months, their mean MRR and the resulting ``lifetime_value``.
 
@@ -42,15 +44,11 @@ def plan_values(
     moves = stays.selectExpr("plan_name", "plan_name AS next_plan", "months_continued AS moves").union(
         stays.where(F.isnotnull("exit")).select("plan_name", "exit.plan_name", "exits")
     )
-    weights = null_safe_join(moves.where(F.col("moves") > 0), plans, ["plan_name"], "inner").select(
-        "plan_name", "next_plan", (discount * ratio("moves", "transitions")).alias("weight")
+    distinct_moves = moves.groupBy("plan_name", "next_plan").agg(F.sum("moves").alias("moves"))
+    equations = null_safe_join(distinct_moves, plans, ["plan_name"], "inner").select(
+        "plan_name", "mean_mrr", "next_plan", (discount * or_zero(ratio("moves", "transitions"))).alias("weight")
     )
-
-    if plans.count() <= max_direct_plans:
-        values = _solve_directly(plans, weights)
-    else:
-        values = _solve_by_iteration(checkpoint(plans), checkpoint(weights), discount)
-    return null_safe_join(plans, values, ["plan_name"], "inner")
+    return null_safe_join(plans, _solve(checkpoint(equations), moves_per_task), ["plan_name"], "inner")
 
 
 def _stays_by_plan_and_exit(events: DataFrame, settings: Settings) -> DataFrame:
@@ -76,31 +74,32 @@ def _stays_by_plan_and_exit(events: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _solve_directly(plans: DataFrame, weights: DataFrame) -> DataFrame:
-    mean_mrr = dict(plans.select("plan_name", "mean_mrr").collect())
-    position = {plan: i for i, plan in enumerate(mean_mrr)}
-    equations = np.eye(len(position))
-    for plan, next_plan, weight in weights.collect():
-        equations[position[plan], position[next_plan]] -= weight
-    values = np.linalg.solve(equations, list(mean_mrr.values()))
-    return summary_rows(plans.sparkSession, zip(position, values.tolist()), "plan_name string, lifetime_value double")
+def _solve(equations: DataFrame, moves_per_task: int) -> DataFrame:
+    """Each plan's value, from one row per move. Every plan has a move to itself, if only of weight 0.
+
+    In a pass, each task solves its own block of plans completely, taking the values of other blocks
+    from the pass before. Only moves between blocks call for more than one pass.
+    """
 
+    def solve_block(moves: pd.DataFrame) -> pd.DataFrame:
+        numbers, names = pd.factorize(pd.concat([moves.plan_name, moves.next_plan]), use_na_sentinel=False)
+        plan, next_plan = np.split(numbers, 2)
+        own, weight, stays = plan.max() + 1, moves.weight.to_numpy(), plan == next_plan
+        values, revenue = np.zeros(len(names)), np.zeros(own)
+        values[next_plan], revenue[plan] = moves.next_value, moves.mean_mrr
+        # Staying on a plan is a geometric series, summed in closed form. Values then rise to the solution.
+        months, onward, before = 1 / (1 - np.bincount(plan, weight * stays)), weight * ~stays, values.copy()
+        while ((raised := months * (revenue + np.bincount(plan, onward * values[next_plan]))) > values[:own]).any():
+            values[:own] = np.maximum(raised, values[:own])
+        rise = 1 - before[:own] / values[:own]
+        return pd.DataFrame({"plan_name": names[:own], "lifetime_value": values[:own], "rise": rise})
 
-def _solve_by_iteration(plans: DataFrame, weights: DataFrame, discount: float, tolerance: float = 1e-10) -> DataFrame:
-    """Add up each further month's expected revenue, until what is left cannot matter."""
-    sums = plans.selectExpr("plan_name", "mean_mrr AS lifetime_value", "mean_mrr AS last_term")
-    negligible = tolerance * (1 - discount) * plans.agg(F.min("mean_mrr")).first()[0]
-    largest_term = math.inf
-    while largest_term > negligible:
-        ahead = sums.selectExpr("plan_name AS next_plan", "last_term")
-        reached = null_safe_join(weights, ahead, ["next_plan"], "inner")
-        terms = reached.groupBy("plan_name").agg(F.sum(F.col("weight") * F.col("last_term")).alias("term"))
-        sums = checkpoint(
-            null_safe_join(sums, terms, ["plan_name"], "left").select(
-                "plan_name",
-                (F.col("lifetime_value") + or_zero("term")).alias("lifetime_value"),
-                or_zero("term").alias("last_term"),
-            )
-        )
-        largest_term = sums.agg(F.max("last_term")).first()[0]
-    return sums.drop("last_term")
+    blocks = max(math.ceil(equations.count() / moves_per_task), 1)
+    known = equations.withColumn("next_value", F.lit(0.0))
+    while True:
+        by_block = known.withColumn("block", F.pmod(F.xxhash64("plan_name"), F.lit(blocks))).groupBy("block")
+        solved = checkpoint(by_block.applyInPandas(solve_block, "plan_name string, lifetime_value double, rise double"))
+        if blocks == 1 or solved.agg(F.max("rise")).first()[0] <= TOLERANCE:
+            return solved.drop("rise")
+        ahead = solved.selectExpr("plan_name AS next_plan", "lifetime_value AS next_value")
+        known = null_safe_join(equations, ahead, ["next_plan"], "inner")

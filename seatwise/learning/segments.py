@@ -30,7 +30,8 @@ def fit_centres(profiles: DataFrame, segments: int = 5, settled: float = 0.01, m
 
     Lloyd's algorithm starts from equal groups by volume, so the result is repeatable and never
     looser than those groups; MLlib's random start promises neither. Each pass is one aggregate.
-    It ends when another step would move no more than the share ``settled`` of the companies.
+    It ends when another step would move no more than the share ``settled`` of the companies,
+    and raises if ``max_passes`` are not enough for that.
     """
     companies = profiles.count()
     ranked = number_rows(profiles, [], ["log_events", "company_id"], "rank")
@@ -43,6 +44,8 @@ def fit_centres(profiles: DataFrame, segments: int = 5, settled: float = 0.01, m
         if moved <= settled * companies:
             break
         centres, labels, next_centres = next_centres, next_labels, later_centres
+    else:
+        raise ArithmeticError(f"the segments did not settle in {max_passes} passes")
 
     columns = ", ".join(["segment bigint", *(f"{name} double" for name in FEATURES)])
     return summary_rows(profiles.sparkSession, [(i, *centre) for i, centre in enumerate(centres)], columns)

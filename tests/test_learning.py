@@ -10,16 +10,16 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from seatwise import Warehouse
+from seatwise import Settings, Warehouse
 from seatwise.learning import accounts, queries
-from seatwise.learning.anomalies import credit_anomalies
+from seatwise.learning.anomalies import credit_anomalies, weekly_expectations
 from seatwise.learning.lifetime_value import plan_values
-from seatwise.learning.propensity import PropensityModel
-from seatwise.learning.segments import FEATURES, assign_segments
+from seatwise.learning.propensity import Outcome, PropensityModel
+from seatwise.learning.segments import FEATURES, assign_segments, fit_centres, usage_profiles
 from seatwise.sources.schemas import EXTRACTS
 from seatwise.sources.tables import Table
 from tests.comparison import assert_same_rows, open_database, query_rows
-from tests.rows import by_key, conversion, customer, trial, use, warehouse_of, write_sources
+from tests.rows import by_key, conversion, customer, event, trial, use, warehouse_of, write_sources
 
 PAYING_AT_CUTOFF = """
     FROM month_end_levels paying WHERE month_end = DATE '2025-12-31' AND new_mrr > 0 AND company_id IS NOT NULL
@@ -111,6 +111,33 @@ def test_a_company_is_scored_even_when_there_is_nothing_to_learn_from(spark, tmp
     assert by_key(scores, "company_id", "score") == {1: pytest.approx(0.5)}
 
 
+def test_the_outcomes_of_scored_trials_move_no_score(spark, small_dir, tmp_path):
+    database = open_database(small_dir)
+    scored = queries.trial_conversion_model(spark, small_dir).collect()
+    converted, lapsed = ([row.company_id for row in scored if row.ever_converted == side] for side in (True, False))
+    flipped = f"""
+        FROM subscription_events WHERE (company_id IN {converted} AND lower(trim(event_type)) = 'converted') IS NOT TRUE
+        UNION ALL BY NAME
+        SELECT -id::BIGINT AS subscription_event_id, id::BIGINT AS company_id, 'converted' AS event_type
+        FROM unnest({lapsed}) lapsed(id)
+    """
+    for source in EXTRACTS:
+        rows = flipped if source.name == "subscription_events" else f"FROM {source.name}"
+        database.execute(f"COPY ({rows}) TO '{tmp_path}/{source.name}.parquet'")
+
+    rescored = queries.trial_conversion_model(spark, str(tmp_path))
+    assert converted and lapsed
+    assert by_key(rescored, "company_id", "ever_converted") == {row[0]: not row.ever_converted for row in scored}
+    assert by_key(rescored, "company_id", "score") == pytest.approx({row[0]: row.score for row in scored}, rel=1e-9)
+
+
+def test_a_rare_trait_value_still_has_an_effect(spark, tmp_path):
+    examples = spark.range(5000).selectExpr("if(id < 50, 'rare', 'usual') AS region", "id < 50 OR id % 5 = 0 AS won")
+    model = PropensityModel(spark, str(tmp_path), Outcome("wins", "won", {"0": 1.0}, "0", ["region"])).train(examples)
+    scores = by_key(model.score(spark.sql("VALUES 'rare', NULL AS regions(region)")), "region", "score")
+    assert scores["rare"] > scores[None] + 0.03
+
+
 def test_scoring_needs_a_stored_model(spark, tmp_path):
     with pytest.raises(LookupError):
         PropensityModel(spark, str(tmp_path), accounts.CHURN_RISK).score(spark.range(1))
@@ -153,6 +180,11 @@ def test_segments_are_tight_and_their_stored_centres_reproduce_them(spark, sampl
     assert_same_rows(assign_segments(result.drop("segment"), centres).collect(), rows)
 
 
+def test_segments_that_do_not_settle_raise(spark, small_dir):
+    with pytest.raises(ArithmeticError, match="1 passes"):
+        fit_centres(usage_profiles(Warehouse.from_parquet(spark, small_dir).usage), settled=0, max_passes=1)
+
+
 def test_segments_of_few_or_no_companies(spark, empty_dir, tmp_path):
     usage = [use(1, "2026-02-01"), use(2, "2026-02-01"), use(3, "2026-02-01"), use(3, "2026-02-02", category=None)]
     segmented = queries.usage_segments(spark, write_sources(tmp_path, usage=usage))
@@ -184,14 +216,24 @@ def test_lifetime_values_satisfy_their_defining_equation(spark, request, sources
         assert row[1:] == pytest.approx((len(levels[plan]), len(worths[plan]), fmean(levels[plan]), value), rel=1e-11)
 
 
-def test_too_many_plans_for_one_matrix_are_solved_by_iteration(spark, awkward_dir):
+def test_plans_spread_over_several_tasks_get_the_same_values(spark, awkward_dir):
     events = Warehouse.from_parquet(spark, awkward_dir).events
-    direct, iterated = (plan_values(events, discount=0.02, max_direct_plans=limit) for limit in (500, 0))
-    assert by_key(iterated, "plan_name", "lifetime_value") == pytest.approx(
-        by_key(direct, "plan_name", "lifetime_value"), rel=1e-9
+    together, apart = (plan_values(events, discount=0.02, moves_per_task=size) for size in (500, 10))
+    assert by_key(apart, "plan_name", "lifetime_value") == pytest.approx(
+        by_key(together, "plan_name", "lifetime_value"), rel=1e-9
     )
 
 
+def test_a_cycle_through_hundreds_of_plans_satisfies_the_equation(spark):
+    plans = 700
+    events = [conversion(n, "2026-05-01", 10 + n, plan_name=f"Plan {n}") for n in range(plans)]
+    events += [event(n - 1, "upgrade", "2026-06-01", 10 + n, plan_name=f"Plan {n}") for n in range(1, plans)]
+    events += [event(plans - 1, "downgrade", "2026-06-01", 10, plan_name="Plan 0")]
+    values = by_key(plan_values(warehouse_of(spark, events=events).events), "plan_name", "lifetime_value")
+    expected = {f"Plan {n}": 10 + n + 0.99 * values[f"Plan {(n + 1) % plans}"] for n in range(plans)}
+    assert values == pytest.approx(expected, rel=1e-12)
+
+
 def test_the_forecast_is_about_as_good_as_a_line_and_blind_to_later_rows(spark, sample_dir, earlier_dir):
     series = "SELECT month_end, mrr::DOUBLE FROM fct_mrr_monthly"
     final, known = (dict(query_rows(folder, series)) for folder in (sample_dir, earlier_dir))
@@ -238,3 +280,21 @@ def test_one_huge_spike_does_not_hide_the_next(spark):
     ]
     found = credit_anomalies(warehouse_of(spark, usage=usage).usage)
     assert by_key(found, "week_start", "credits") == {mondays[25]: 10_000, mondays[30]: 300}
+
+
+def test_light_new_and_early_accounts_are_scored_and_a_reversed_charge_is_not(spark):
+    steady = [use(company, date(2025, 1, 6) + timedelta(weeks=week), 10) for company in range(9) for week in range(77)]
+    light = [use(10, date(2025, 1, 6) + timedelta(weeks=4 * n), 10) for n in range(16)]
+    before_the_calendar = [use(11, date(2023, 1, 2) + timedelta(weeks=week), 10) for week in range(25)]
+    spikes = [use(10, "2026-04-01", 100_000), use(11, "2023-06-27", 5_000), use(12, "2026-02-10", 9_000)]
+    others = [use(12, "2026-02-02", 12), use(1, "2026-03-03 10:00", 50_000), use(1, "2026-03-03 10:01", -50_000)]
+    found = credit_anomalies(warehouse_of(spark, usage=steady + light + before_the_calendar + spikes + others).usage)
+    weeks = {10: date(2026, 3, 30), 11: date(2023, 6, 26), 12: date(2026, 2, 9)}
+    assert by_key(found, "company_id", "week_start") == weeks
+
+
+def test_later_weeks_never_change_an_earlier_score(spark, small_dir):
+    usage = Warehouse.from_parquet(spark, small_dir).usage
+    then = weekly_expectations(usage, Settings(as_of=date(2025, 6, 29))).collect()
+    now = weekly_expectations(usage).where("week_start <= '2025-06-23'").collect()
+    assert {row[:2]: row.score for row in then} == pytest.approx({row[:2]: row.score for row in now}, abs=1e-9)

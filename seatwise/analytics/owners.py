@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from seatwise.functions.columns import is_true
 from seatwise.functions.dates import days_between
 from seatwise.functions.numbers import ratio, total
-from seatwise.models.lifecycle import is_type
+from seatwise.models.lifecycle import event_date, is_type
+from seatwise.models.staging import EVENT_RECORDED_ORDER
+from seatwise.operators.picks import latest
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.vocabulary import BILLING_TYPES
 
@@ -57,13 +59,22 @@ def top_expansion_accounts(expansion: DataFrame, customers: DataFrame, size: int
 def upcoming_renewals(health: DataFrame, events: DataFrame, settings: Settings = DEFAULTS, days: int = 90) -> DataFrame:
     """Live accounts whose billed periods run out within ``days`` of ``as_of``, with their warning signs.
 
-    ``has_given_notice`` means that a cancellation was scheduled after the last bill was recorded.
+    ``paid_until`` comes from the bill that took effect last, among those that state an end.
+    ``has_given_notice`` means that a cancellation was scheduled, and that no renewal or reactivation
+    took effect on a later day.
     """
-    is_bill, is_notice = is_type(*BILLING_TYPES), is_type("cancellation_scheduled")
-    last_bill_at, last_notice_at = (F.max(F.when(kind, F.col("created_at"))) for kind in (is_bill, is_notice))
-    terms = events.groupBy("company_id").agg(
-        F.max(F.when(is_bill, F.col("sub_end_date"))).alias("paid_until"),
-        is_true(last_notice_at > last_bill_at).alias("has_given_notice"),
+    is_dated_bill = is_type(*BILLING_TYPES) & F.isnotnull("sub_end_date")
+    bill_in_force = latest(["effective_date", *EVENT_RECORDED_ORDER], ["sub_end_date"], is_dated_bill)
+    last_notice = F.max(F.when(is_type("cancellation_scheduled"), F.to_date("created_at")))
+    last_recommitment = F.max(F.when(is_type("renewal", "reactivation"), F.col("effective_date")))
+    relevant = events.where(is_type(*BILLING_TYPES, "cancellation_scheduled"))
+    terms = (
+        relevant.withColumn("effective_date", event_date())
+        .groupBy("company_id")
+        .agg(
+            bill_in_force["sub_end_date"].alias("paid_until"),
+            (last_notice.isNotNull() & ~is_true(last_recommitment > last_notice)).alias("has_given_notice"),
+        )
     )
     days_left = days_between(F.lit(settings.as_of), "paid_until")
     return health.join(terms.where(days_left.between(0, days)), "company_id").select(

@@ -7,8 +7,10 @@ field is null and ``""`` is the empty string, so text survives a round trip unch
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from seatwise.sources.deliveries import WELL_QUOTED_LINE
 from seatwise.sources.schemas import TEXT, Source
 
 _DIALECT = {
@@ -29,18 +31,22 @@ def csv_path(data_dir: str, source: Source) -> str:
 
 
 def read_csv(
-    spark: SparkSession, data_dir: str, source: Source, *, multi_line: bool = True, text_ids: bool = False
+    spark: SparkSession, data_dir: str, source: Source, *, multi_line: bool | None = None, text_ids: bool = False
 ) -> DataFrame:
     """Read ``source`` by header name into its declared types, ignoring unknown columns.
 
     The read fails, and never guesses, if a column is missing, a value is unreadable or the
     folder's files have different headers. ``seatwise.sources.deliveries`` loads such files.
 
-    With ``multi_line``, quoted fields may hold line breaks and each file is read by one task, so
-    a large extract should come as many files. Without it Spark splits large files. ``text_ids``
-    is for systems whose ids are not numbers.
+    Spark splits large files over many tasks, unless quoted fields hold line breaks; then each file is
+    read by one. A parallel scan of the text finds out which, for each source, unless ``multi_line``
+    says. ``text_ids`` is for systems whose ids are not numbers.
     """
     path = csv_path(data_dir, source)
+    if multi_line is None:
+        # A record that runs over several lines starts with one whose quotes do not close.
+        line = F.col("value")
+        multi_line = not spark.read.text(path).where(line.contains('"') & ~line.rlike(WELL_QUOTED_LINE)).isEmpty()
     options = {**_DIALECT, "multiLine": multi_line, "nullValue": _NEVER_A_VALUE}
     header = spark.read.options(**options).csv(path).columns
     missing = [name for name in source.columns if name not in header]
@@ -53,7 +59,7 @@ def read_csv(
     return reader.csv(path).select(*source.columns)
 
 
-def write_csv(rows: DataFrame, data_dir: str, source: Source) -> None:
-    """Write ``rows`` as a new extract that ``read_csv`` reads back unchanged."""
+def write_csv(rows: DataFrame, data_dir: str, source: Source, *, append: bool = False) -> None:
+    """Write ``rows`` as a new extract, or ``append`` them to one, in a form that ``read_csv`` reads back unchanged."""
     writer = source.conform(rows).write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(csv_path(data_dir, source))
+    writer.csv(csv_path(data_dir, source), mode="append" if append else "errorifexists")

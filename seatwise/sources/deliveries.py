@@ -17,7 +17,7 @@ from seatwise.sources.tables import Table
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _FIELD_AND_COMMA = rf"\G({_FIELD}),"
 
 # Spark's casts accept more than these formats allow, such as padding, '2026-7' or '1e3'.
@@ -126,7 +126,7 @@ def _column_positions(header_lines: DataFrame, source: Source) -> DataFrame:
 def _split_fields(line: Column) -> Column:
     """The text of a line's fields; null if its quotes do not pair up around whole fields."""
     fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), _unquote)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(WELL_QUOTED_LINE), fields)
 
 
 def _unquote(field: Column) -> Column:

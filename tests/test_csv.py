@@ -55,6 +55,19 @@ def test_extract_columns_are_found_by_name(spark, tmp_path, multi_line):
     assert row[:4] == ("U-1", "C-7", datetime(2026, 6, 1, 9), Decimal("2.5"))
 
 
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    for last_note, is_split in (('a "b", c', True), ("a\nb", False)):
+        notes = dict(enumerate([*["plain"] * 2000, last_note]))
+        quoted = {n: '"' + note.replace('"', '""') + '"' for n, note in notes.items()}
+        lines = [usage_line(usage_id=str(n), usage_subcategory=note) for n, note in quoted.items()]
+        (tmp_path / "usage_data.csv").write_text("\n".join([HEADER, *lines]))
+        usage = read_csv(session, str(tmp_path), USAGE)
+        assert by_key(usage, "usage_id", "usage_subcategory") == notes
+        assert (usage.selectExpr("spark_partition_id()").distinct().count() > 3) == is_split
+
+
 def test_an_extract_without_a_declared_column_is_refused(spark, tmp_path):
     (tmp_path / "usage_data.csv").write_text(HEADER.replace("credit_amount", "credits"))
     with pytest.raises(ValueError, match="credit_amount"):

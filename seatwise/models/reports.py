@@ -19,6 +19,7 @@ from seatwise.models.usage import (
     period_totals,
     totals_30d,
     totals_180d,
+    trailing_usage,
     trial_engagement,
     usage_last_30_days,
     usage_since_180_days,
@@ -156,9 +157,25 @@ def customer_health_from_reports(
     return _health(joined, settings)
 
 
+def recent_activity(accounts: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The recency and seat utilisation columns of ``customer_health``, which need only 180 days of usage."""
+    joined = accounts.where(is_live()).join(trailing_usage(usage, settings.as_of), "company_id", "left")
+    of_payers = F.when(F.col("ever_converted"), _seat_utilisation("max_concurrent_users_30d"))
+    return joined.select("company_id", *_recency_signals(settings), of_payers.alias("seat_utilisation_30d"))
+
+
+def _recency_signals(settings: Settings) -> list[Column]:
+    idle_days = days_between("last_usage_at", F.lit(settings.as_of))
+    return [
+        F.col("last_usage_at"),
+        idle_days.alias("days_since_last_usage"),
+        _seat_utilisation("max_concurrent_users_180d").alias("peak_user_utilisation_180d"),
+        (~is_true(idle_days <= settings.silent_after_days)).alias("flag_no_recent_engagement"),
+    ]
+
+
 def _health(accounts: DataFrame, settings: Settings) -> DataFrame:
     """The health report from accounts with their 180-day totals and the structs ``signals`` and ``expansion``."""
-    idle_days = days_between("last_usage_at", F.lit(settings.as_of))
     lowest_band = settings.engagement_bands.labels[0]
     return accounts.where(is_live()).select(
         *_IDENTITY,
@@ -169,10 +186,7 @@ def _health(accounts: DataFrame, settings: Settings) -> DataFrame:
         "current_billing_period",
         "customer_success_owner",
         *_zero_filled("events_180d", "credits_180d"),
-        "last_usage_at",
-        idle_days.alias("days_since_last_usage"),
-        _seat_utilisation("max_concurrent_users_180d").alias("peak_user_utilisation_180d"),
-        (~is_true(idle_days <= settings.silent_after_days)).alias("flag_no_recent_engagement"),
+        *_recency_signals(settings),
         "signals.events_per_month",
         "signals.engagement_band",
         (F.col("signals.engagement_band") == lowest_band).alias("flag_low_sustained_engagement"),

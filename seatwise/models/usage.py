@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import named
 from seatwise.functions.dates import midnight, midnight_after, month_start, month_start_of
 from seatwise.functions.numbers import or_zero, total
 from seatwise.models.lifecycle import CONVERSION, TRIAL, milestones, trial_outcomes
-from seatwise.models.staging import USAGE_EVENT_KEY, distinct_usage
-from seatwise.operators.joins import lookup_join
+from seatwise.models.staging import USAGE_EVENT_KEY, USAGE_RECORDED_ORDER, distinct_usage
+from seatwise.operators.joins import lookup_join, salt_hot_keys
 from seatwise.operators.skew import HotKeys
 
+UNPAID_ACCESS_FLAG = "is_post_trial_unconverted_usage"
 USAGE_FACT_COLUMNS = (
     "usage_id",
     "company_id",
@@ -32,7 +33,7 @@ USAGE_FACT_COLUMNS = (
     "seat_count_at_time",
     "academic_period",
     "source_system",
-    "is_post_trial_unconverted_usage",
+    UNPAID_ACCESS_FLAG,
 )
 
 # How long before the reporting date the two trailing windows begin.
@@ -66,14 +67,33 @@ def access_rights(events: DataFrame) -> DataFrame:
 def flag_unpaid_access(usage: DataFrame, rights: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Flag use after the trial by a company that never paid; null if its trial's end is unknown."""
     joined = lookup_join(usage, rights, "company_id", "left", spread_by="usage_at", hot=hot)
-    is_unpaid = F.when(F.col("ever_converted"), False).otherwise(is_after_trial())
-    return joined.select(*usage.columns, is_unpaid.alias("is_post_trial_unconverted_usage"))
+    return joined.select(*usage.columns, _unpaid_access_flag())
 
 
-def usage_fact(usage_rows: DataFrame, events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """One row per usage event, with its day, its month and the unpaid-access flag."""
+def _unpaid_access_flag() -> Column:
+    return F.when(F.col("ever_converted"), False).otherwise(is_after_trial()).alias(UNPAID_ACCESS_FLAG)
+
+
+def usage_fact(
+    usage_rows: DataFrame, events: DataFrame, hot: HotKeys | None = None, much_repeated: HotKeys | None = None
+) -> DataFrame:
+    """One row per usage event, with its day, its month and the unpaid-access flag.
+
+    Usage is shuffled and sorted once, by company, and both deduplicated and joined in that order.
+    ``hot`` companies are spread by a salt from the event key, which keeps an event's rows together.
+    Only ``much_repeated`` events, which no salt can spread, are reduced beforehand.
+    """
     hot = hot or HotKeys.of(usage_rows, ["company_id"])
-    flagged = flag_unpaid_access(distinct_usage(usage_rows), access_rights(events), hot)
+    much_repeated = much_repeated or hot.narrowed(usage_rows, USAGE_EVENT_KEY)
+    if much_repeated.found:
+        is_repeated = much_repeated.is_hot()
+        usage_rows = usage_rows.where(~is_repeated).unionByName(distinct_usage(usage_rows.where(is_repeated)))
+
+    rows, rights, place = salt_hot_keys(usage_rows, access_rights(events), hot, F.hash(*USAGE_EVENT_KEY))
+    same_event = Window.partitionBy(*place, *(name for name in USAGE_EVENT_KEY if name not in place))
+    instance = F.row_number().over(same_event.orderBy(*map(F.asc_nulls_last, USAGE_RECORDED_ORDER)))
+    originals = rows.repartition(*place).withColumn("instance", instance).where("instance = 1")
+    flagged = originals.join(rights, place, "left").select("*", _unpaid_access_flag())
     return with_usage_calendar(flagged).select(*USAGE_FACT_COLUMNS)
 
 
@@ -175,5 +195,10 @@ def usage_last_30_days(usage: DataFrame, as_of: date) -> DataFrame:
 
 def usage_since_180_days(usage: DataFrame, as_of: date) -> DataFrame:
     """``totals_180d`` of each company with any usage then."""
+    return trailing_usage(usage, as_of).select("company_id", *totals_180d(as_of))
+
+
+def trailing_usage(usage: DataFrame, as_of: date) -> DataFrame:
+    """``totals_30d`` and ``totals_180d`` together, from one scan of the longer window."""
     days = daily_usage(usage_between(usage, as_of - _LONG_REACH))
-    return days.groupBy("company_id").agg(*named(totals_180d(as_of)))
+    return days.groupBy("company_id").agg(*named(totals_30d(as_of) | totals_180d(as_of)))

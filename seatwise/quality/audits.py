@@ -9,8 +9,9 @@ from seatwise.functions.columns import is_true
 from seatwise.functions.dates import seconds_between
 from seatwise.models.lifecycle import is_type, with_company_history
 from seatwise.models.staging import EVENT_RECORDED_ORDER, USAGE_EVENT_KEY, USAGE_RECORDED_ORDER
-from seatwise.operators.joins import lookup_join
+from seatwise.operators.joins import lookup_join, possible_matches
 from seatwise.operators.picks import earliest
+from seatwise.session import checkpoint
 from seatwise.vocabulary import CHURN_TYPES
 
 _RECURRING_TYPES = ("renewal", "upgrade", "downgrade")
@@ -52,19 +53,26 @@ def lifecycle_order_breaches(events: DataFrame) -> DataFrame:
 def duplicate_usage_groups(usage_rows: DataFrame) -> DataFrame:
     """Per usage event sent more than once: the id kept, and what was dropped.
 
-    ``dropped_ids`` lists every other id of the event in one value, so it grows with the event's
-    distinct ids, though not with exact copies. Every other column has a fixed size, and Spark does
-    not gather the ids if that column is dropped. ``dropped_usage_ids`` has them one per row.
+    Repeated events are found now, by an aggregate of fixed size, which also holds both ids of an event
+    sent twice. Ids are gathered only for the few sent more often. ``dropped_ids`` lists them in one
+    value, so it grows with an event's distinct ids; ``dropped_usage_ids`` has them one per row.
     """
     groups = usage_rows.groupBy(*USAGE_EVENT_KEY).agg(
         (F.count("*") - 1).alias("dropped_rows"),
         earliest(USAGE_RECORDED_ORDER, []).alias("kept"),
         F.max("created_at").alias("last_recorded_at"),
-        F.collect_set("usage_id").alias("ids"),
+        F.array_distinct(F.array(F.min("usage_id"), F.max("usage_id"))).alias("outer_ids"),
     )
     kept_id, dropped_rows = F.col("kept.usage_id"), F.col("dropped_rows")
-    other_ids = F.sort_array(F.array_remove("ids", kept_id)).cast("array<string>")
-    return groups.where(dropped_rows > 0).select(
+    repeated = checkpoint(groups.where(dropped_rows > 0).withColumn("event", F.struct(*USAGE_EVENT_KEY)))
+
+    crowded = repeated.where((dropped_rows > 1) & (F.size("outer_ids") > 1))
+    suspects = possible_matches(usage_rows, crowded, USAGE_EVENT_KEY, crowded.count())
+    ids = suspects.select(F.struct(*USAGE_EVENT_KEY).alias("event"), "usage_id").distinct()
+    gathered = ids.join(crowded, "event", "left_semi").groupBy("event").agg(F.collect_list("usage_id").alias("ids"))
+
+    other_ids = F.sort_array(F.array_remove(F.coalesce("ids", "outer_ids"), kept_id)).cast("array<string>")
+    return repeated.join(gathered, "event", "left").select(
         kept_id.alias("kept_usage_id"),
         "company_id",
         "usage_at",

@@ -73,8 +73,12 @@ def trailing_active_companies(usage_rows: DataFrame, settings: Settings = DEFAUL
     )
 
 
-def usage_by_billing_state(usage: DataFrame, events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Per company and month: usage before any bill, after a churn, while billed, and beyond the seats billed."""
+def usage_by_billing_state(usage: DataFrame, events: DataFrame) -> DataFrame:
+    """Per company and month: usage before any bill, after a churn, while billed, and beyond the seats billed.
+
+    Events are first counted by day and number of users. However busy a company is, that leaves it
+    few enough rows for one task to match against its bills.
+    """
     placed = usage.where(F.isnotnull("company_id") & F.isnotnull("usage_at"))
     terms = daily_levels(events, ["event_type", "seat_count"]).select(
         "company_id",
@@ -82,16 +86,16 @@ def usage_by_billing_state(usage: DataFrame, events: DataFrame, hot: HotKeys | N
         F.col("event_type").isin(*CHURN_TYPES).alias("is_churned"),
         "seat_count",
     )
-    facts = placed.select("company_id", "usage_date", "user_count_in_event")
-    matched = as_of_join(facts, terms, "company_id", "usage_date", "terms", hot)
+    counts = placed.groupBy("company_id", "usage_date", "user_count_in_event").count()
+    matched = as_of_join(counts, terms, "company_id", "usage_date", "terms", HotKeys(("company_id",)))
 
     is_churned = F.col("terms.is_churned")
     users, seats = F.col("user_count_in_event"), F.col("terms.seat_count")
     excess = F.when(~is_churned & (users > seats), users - seats)
     return matched.groupBy("company_id", month_start("usage_date").alias("usage_month")).agg(
-        F.count_if(is_churned.isNull()).alias("unbilled_events"),
-        F.count_if(is_churned).alias("churned_events"),
-        F.count_if(~is_churned).alias("billed_events"),
-        F.count(excess).alias("over_seat_events"),
+        total("count", is_churned.isNull()).alias("unbilled_events"),
+        total("count", is_churned).alias("churned_events"),
+        total("count", ~is_churned).alias("billed_events"),
+        total("count", excess.isNotNull()).alias("over_seat_events"),
         or_zero(F.max(excess)).alias("max_excess_users"),
     )

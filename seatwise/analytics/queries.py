@@ -1,12 +1,13 @@
-"""Each analysis as a job over the Parquet sources in ``data_dir``."""
+"""Each analysis as a job over ``data_dir``: a folder of sources, or a built warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.analytics import activity, churn, exchange, owners, payments, retention, revenue, sketches, trials
+from seatwise.analytics.recognition import revenue_schedule
 from seatwise.models.mrr import mrr_spans
-from seatwise.plans.warehouse import Warehouse
+from seatwise.plans.stored import open_warehouse
 from seatwise.results import with_float_amounts
 from seatwise.session import new_run_folder
 from seatwise.settings import DEFAULTS, Settings
@@ -16,141 +17,146 @@ from seatwise.sources.tables import Table
 
 def mrr_movements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's MRR from opening to closing: new, reactivated, expanded, contracted and churned."""
-    events = Warehouse.from_parquet(spark, data_dir, settings).events
+    events = open_warehouse(spark, data_dir, settings).events
     return with_float_amounts(revenue.mrr_bridge(events, settings))
 
 
 def mrr_by_segment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Month-end revenue by industry, region, size band and sales channel."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     return with_float_amounts(revenue.segment_mrr(mrr_spans(warehouse.events, settings), warehouse.stg_customers))
 
 
 def plan_migrations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The plans that customers move between, and the MRR that each kind of move gains or loses."""
-    return with_float_amounts(revenue.plan_moves(Warehouse.from_parquet(spark, data_dir, settings).events))
+    return with_float_amounts(revenue.plan_moves(open_warehouse(spark, data_dir, settings).events))
 
 
 def dated_fx_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Subscription events in GBP at the exchange rate of their own day."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     return with_float_amounts(exchange.events_at_dated_rates(warehouse.events, warehouse.raw(FX_RATES), settings))
 
 
 def dated_fx_mrr_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Month-end MRR at point-in-time exchange rates, and how far off the static rate is."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     return with_float_amounts(exchange.mrr_at_dated_rates(warehouse.events, warehouse.raw(FX_RATES), settings))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Customer and revenue retention of each monthly cohort of new payers."""
-    events = Warehouse.from_parquet(spark, data_dir, settings).events
+    events = open_warehouse(spark, data_dir, settings).events
     return with_float_amounts(retention.cohort_curves(mrr_spans(events, settings)))
 
 
 def net_revenue_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Twelve-month net and gross revenue retention at each month-end."""
-    events = Warehouse.from_parquet(spark, data_dir, settings).events
+    events = open_warehouse(spark, data_dir, settings).events
     return with_float_amounts(retention.revenue_retention(mrr_spans(events, settings)))
 
 
 def subscription_spells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's unbroken paying periods, for measuring churn and win-back across reactivations."""
-    events = Warehouse.from_parquet(spark, data_dir, settings).events
+    events = open_warehouse(spark, data_dir, settings).events
     return with_float_amounts(retention.paying_spells(events, settings))
 
 
 def paid_survival_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of customers still subscribed after each month, by first plan."""
-    return retention.survival_by_first_plan(Warehouse.from_parquet(spark, data_dir, settings).accounts, settings)
+    return retention.survival_by_first_plan(open_warehouse(spark, data_dir, settings).accounts, settings)
 
 
 def payment_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run of failed payments, with the amount at stake, its outcome and the time that took."""
-    return with_float_amounts(payments.failed_payment_runs(Warehouse.from_parquet(spark, data_dir, settings).events))
+    return with_float_amounts(payments.failed_payment_runs(open_warehouse(spark, data_dir, settings).events))
 
 
 def payment_delay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cash collected each month, and how late it was paid."""
-    return with_float_amounts(payments.collections_by_month(Warehouse.from_parquet(spark, data_dir, settings).events))
+    return with_float_amounts(payments.collections_by_month(open_warehouse(spark, data_dir, settings).events))
+
+
+def deferred_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each month's books: revenue billed, earned and still deferred, by billing period."""
+    return with_float_amounts(revenue_schedule(open_warehouse(spark, data_dir, settings).events, settings))
 
 
 def lifecycle_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's trials through use, activation, conversion, retention and expansion."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     funnel = trials.funnel_by_trial_month(warehouse.rpt_trial_activation, warehouse.accounts, warehouse.events)
     return with_float_amounts(funnel)
 
 
 def conversion_by_activation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trial conversion by every combination of activation, usage band, sales channel and ownership."""
-    return trials.conversion_cube(Warehouse.from_parquet(spark, data_dir, settings).rpt_trial_activation)
+    return trials.conversion_cube(open_warehouse(spark, data_dir, settings).rpt_trial_activation)
 
 
 def activation_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How other thresholds for the activation rule would have sorted converters from the rest."""
-    return trials.activation_thresholds(Warehouse.from_parquet(spark, data_dir).rpt_trial_activation)
+    return trials.activation_thresholds(open_warehouse(spark, data_dir).rpt_trial_activation)
 
 
 def churn_by_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Voluntary churn and notice in each engagement band, to show whether the bands are a real signal."""
-    return churn.churn_per_engagement_band(Warehouse.from_parquet(spark, data_dir, settings).rpt_churn_signals)
+    return churn.churn_per_engagement_band(open_warehouse(spark, data_dir, settings).rpt_churn_signals)
 
 
 def usage_before_churn(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How usage fades, week by week, in the half year before a churn."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     return with_float_amounts(churn.weekly_usage_before_churn(warehouse.events, warehouse.usage_rows, settings))
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The MRR that each customer-success owner holds, risks losing and could grow."""
-    health = Warehouse.from_parquet(spark, data_dir, settings).rpt_customer_health
+    health = open_warehouse(spark, data_dir, settings).rpt_customer_health
     return with_float_amounts(owners.book_summaries(health))
 
 
 def expansion_shortlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten accounts that each customer-success owner should first talk to about a larger plan."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     shortlist = owners.top_expansion_accounts(warehouse.rpt_expansion_candidates, warehouse.stg_customers)
     return with_float_amounts(shortlist)
 
 
 def renewals_due(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The accounts that come up for renewal in the next 90 days, and which of them need a call first."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     return with_float_amounts(owners.upcoming_renewals(warehouse.rpt_customer_health, warehouse.events, settings))
 
 
 def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage by academic period, category and subcategory, with subtotals."""
-    return with_float_amounts(activity.usage_subtotals(Warehouse.from_parquet(spark, data_dir).usage))
+    return with_float_amounts(activity.usage_subtotals(open_warehouse(spark, data_dir).usage))
 
 
 def rolling_active_companies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily, weekly and monthly active companies on every day."""
-    return activity.trailing_active_companies(Warehouse.from_parquet(spark, data_dir, settings).usage_rows, settings)
+    return activity.trailing_active_companies(open_warehouse(spark, data_dir, settings).usage_rows, settings)
 
 
 def usage_against_billed_seats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Usage matched to the subscription in force that day, to find use that is not being paid for."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
-    return activity.usage_by_billing_state(warehouse.usage, warehouse.events, warehouse.busy_companies)
+    warehouse = open_warehouse(spark, data_dir, settings)
+    return activity.usage_by_billing_state(warehouse.usage, warehouse.events)
 
 
 def approx_active_companies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch per month and category, and from those alone estimate active companies."""
     table = Table(spark, f"{output_dir or new_run_folder(spark, 'sketches')}/active_company_sketches")
-    table.replace(sketches.company_sketches(Warehouse.from_parquet(spark, data_dir).usage_rows))
+    table.replace(sketches.company_sketches(open_warehouse(spark, data_dir).usage_rows))
     return sketches.active_company_estimates(table.read())
 
 
 def approx_credit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of credits per event, by month and category."""
-    return sketches.credit_quantiles(Warehouse.from_parquet(spark, data_dir).usage)
+    return sketches.credit_quantiles(open_warehouse(spark, data_dir).usage)
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that send 1% or more of a month's usage traffic, retries included."""
-    return sketches.heavy_accounts(Warehouse.from_parquet(spark, data_dir).usage_rows)
+    return sketches.heavy_accounts(open_warehouse(spark, data_dir).cleaned_usage)

@@ -5,15 +5,21 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from seatwise.jobs import JOBS
+from pyspark.sql import DataFrame, SparkSession
+
+from seatwise.jobs import JOBS, call_job
 from seatwise.plans.build import Build, register_marts
+from seatwise.plans.refresh import refresh_warehouse
 from seatwise.plans.relations import LAYERS, RELATIONS
-from seatwise.plans.warehouse import Warehouse
+from seatwise.plans.stored import StoredWarehouse, open_warehouse
 from seatwise.quality.suite import CHECKS, check_warehouse
 from seatwise.session import build_session
 from seatwise.settings import DEFAULTS, Settings
+from seatwise.sources.parquet import read_parquet
+from seatwise.sources.schemas import EXTRACT_LINES
 from seatwise.sources.tables import Table
 
 # A crash exits with 1 and a usage error with 2, so a scheduler can tell bad data from both.
@@ -29,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _build(options: argparse.Namespace) -> int:
     where = (build_session(), options.data_dir, options.output_dir, _settings(options))
     if options.format == "csv":
-        build = Build.from_csv(*where, multi_line=not options.single_line, text_ids=options.text_ids)
+        build = Build.from_csv(*where, multi_line=False if options.single_line else None, text_ids=options.text_ids)
     else:
         build = Build.from_parquet(*where)
     result = build.run(options.only, checks=not options.no_checks, gated=options.gated, resume=options.resume)
@@ -41,16 +47,30 @@ def _build(options: argparse.Namespace) -> int:
 
 def _check(options: argparse.Namespace) -> int:
     spark = build_session()
-    report = check_warehouse(Warehouse.from_parquet(spark, options.data_dir, _settings(options)))
+    report = check_warehouse(open_warehouse(spark, options.data_dir, _settings_for_reading(spark, options)))
     report.store(spark, options.output_dir).show(len(CHECKS), truncate=False)
     return 0 if report.ok else CHECKS_FAILED
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
-    offered = {"settings": _settings(options), "output_dir": options.output_dir}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(build_session(), options.data_dir, **taken)
+    spark = build_session()
+    settings = _settings_for_reading(spark, options)
+    _present(call_job(options.job, spark, options.data_dir, settings=settings, output_dir=options.output_dir), options)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    spark = build_session()
+    delivery = read_parquet(spark, options.delivery_dir, EXTRACT_LINES)
+    refresh_warehouse(spark, options.warehouse_dir, delivery, options.as_of).show(truncate=False)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session()
+    StoredWarehouse(spark, options.warehouse_dir).publish_all()
+    _present(spark.sql(options.query), options)
+
+
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -69,17 +89,23 @@ def _superseded(options: argparse.Namespace) -> None:
             print(folder)
 
 
-def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(as_of=options.as_of, first_month=options.first_month, eur_gbp_rate=options.eur_gbp_rate)
+def _settings(options: argparse.Namespace, otherwise: Settings = DEFAULTS) -> Settings:
+    given = {name: getattr(options, name) for name in ("as_of", "first_month", "eur_gbp_rate")}
+    return replace(otherwise, **{name: value for name, value in given.items() if value is not None})
+
+
+def _settings_for_reading(spark: SparkSession, options: argparse.Namespace) -> Settings:
+    """A built warehouse supplies the settings that are not given."""
+    return _settings(options, open_warehouse(spark, options.data_dir).settings)
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="the reporting date")
-    shared.add_argument(
-        "--first-month", type=date.fromisoformat, default=DEFAULTS.first_month, help="a day in the first month reported"
-    )
-    shared.add_argument("--eur-gbp-rate", type=float, default=DEFAULTS.eur_gbp_rate, help="GBP for one EUR")
+    shared.add_argument("--as-of", type=date.fromisoformat, help="the reporting date")
+    shared.add_argument("--first-month", type=date.fromisoformat, help="a day in the first month reported")
+    shared.add_argument("--eur-gbp-rate", type=float, help="GBP for one EUR")
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
 
     parser = argparse.ArgumentParser(prog="seatwise", description="Subscription analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True)
@@ -90,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--format", choices=["csv", "parquet"], default="csv", help="the format of the extracts")
     build.add_argument("--text-ids", action="store_true", help="the ids in the CSV extracts are not numbers")
     build.add_argument(
-        "--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split"
+        "--single-line", action="store_true", help="no CSV field holds a line break, so skip the scan for them"
     )
     build.add_argument(
         "--only", nargs="+", choices=[*LAYERS, *RELATIONS], default=LAYERS, metavar="NAME", help="layers or relations"
@@ -103,17 +129,27 @@ def _parser() -> argparse.ArgumentParser:
     build.set_defaults(command=_build)
 
     check = commands.add_parser("check", parents=[shared], help="run all checks without storing any mart")
-    check.add_argument("data_dir", help="the folder with the Parquet sources")
+    check.add_argument("data_dir", help="a folder of Parquet or CSV sources, or a built warehouse")
     check.add_argument("output_dir", help="the folder for the report")
     check.set_defaults(command=_check)
 
-    run = commands.add_parser("run", parents=[shared], help="run one job and show or save its result")
+    run = commands.add_parser("run", parents=[shared, saving], help="run one job and show or save its result")
     run.add_argument("job", choices=list(JOBS), metavar="job", help="a name from the list command")
-    run.add_argument("data_dir", help="the folder with the Parquet sources")
+    run.add_argument("data_dir", help="a folder of Parquet or CSV sources, or a built warehouse")
     run.add_argument("--output-dir", help="the folder for the tables that the job maintains")
-    run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     run.set_defaults(command=_run)
 
+    refresh = commands.add_parser("refresh", help="merge a CSV delivery into a built warehouse and update its marts")
+    refresh.add_argument("warehouse_dir", help="the folder of a built warehouse")
+    refresh.add_argument("delivery_dir", help="the folder with the delivery's lines")
+    refresh.add_argument("--as-of", type=date.fromisoformat, required=True, help="the new reporting date")
+    refresh.set_defaults(command=_refresh)
+
+    sql = commands.add_parser("sql", parents=[saving], help="query the views and marts of a built warehouse by name")
+    sql.add_argument("warehouse_dir", help="the folder of a built warehouse")
+    sql.add_argument("query", help="a Spark SQL query")
+    sql.set_defaults(command=_sql)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     superseded = commands.add_parser("superseded", help="list the folders that stored tables no longer use")

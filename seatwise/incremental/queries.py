@@ -1,7 +1,8 @@
 """Jobs that maintain stored tables from the Parquet sources in ``data_dir``.
 
 Tables go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``. Running a job
-again on the same input and folder changes nothing.
+again on the same input and folder changes nothing. After the input or ``as_of`` has changed, it leaves
+what a first run would.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from seatwise.incremental.mrr import MonthlyMrrTable
 from seatwise.incremental.sources import MergeResult, StoredSource
 from seatwise.incremental.usage import UsageFactTable
 from seatwise.operators.joins import union_all
-from seatwise.plans.warehouse import Warehouse
+from seatwise.plans.stored import open_warehouse
 from seatwise.results import summary_rows, with_float_amounts
 from seatwise.session import concurrently, new_run_folder
 from seatwise.settings import DEFAULTS, Settings
@@ -67,11 +68,10 @@ def incremental_usage_fact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Load usage as recorded before, in and after the month of ``as_of``, and say what each load did."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     fact = UsageFactTable(spark, output_dir or new_run_folder(spark, "usage_fact"), warehouse.events)
-    loads = dict(_loads(warehouse.usage_rows, "created_at", [month_start_of(settings.as_of, n) for n in (0, 1)]))
-    for number, rows in loads.items():
-        fact.apply(rows, number)
+    loads = dict(_loads(warehouse.cleaned_usage, "created_at", [month_start_of(settings.as_of, n) for n in (0, 1)]))
+    fact.catch_up(loads)
     return union_all(fact.report(n).select(F.lit(n).cast("long").alias("batch_number"), "*") for n in loads)
 
 
@@ -82,10 +82,9 @@ def incremental_mrr_monthly(
 
     The loads are: older events, the month before that of ``as_of``, that month, and the rest.
     """
-    events = Warehouse.from_parquet(spark, data_dir, settings).events
+    events = open_warehouse(spark, data_dir, settings).events
     table = MonthlyMrrTable(spark, output_dir or new_run_folder(spark, "mrr_monthly"), settings)
-    for number, rows in _loads(events, "created_at", [month_start_of(settings.as_of, n) for n in (-1, 0, 1)]):
-        table.apply(rows, number)
+    table.catch_up(dict(_loads(events, "created_at", [month_start_of(settings.as_of, n) for n in (-1, 0, 1)])))
     return with_float_amounts(table.restatements())
 
 
@@ -93,7 +92,7 @@ def engagement_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store each paying account's engagement and recency as they stood at every month-end."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     output_dir = output_dir or new_run_folder(spark, "engagement")
     return with_float_amounts(backfill_engagement(warehouse.events, warehouse.usage, output_dir, settings).read())
 

@@ -1,4 +1,4 @@
-"""Each model as a job over the Parquet sources in ``data_dir``.
+"""Each model as a job over ``data_dir``: a folder of sources, or a built warehouse.
 
 Trained models, their scores and their held-out quality go to ``output_dir``, or else to a new
 folder under ``spark.checkpoint.dir``.
@@ -15,6 +15,7 @@ from seatwise.functions.dates import month_end_of, month_start_of
 from seatwise.learning import accounts, anomalies, forecast, lifetime_value, segments, trials
 from seatwise.learning.propensity import PropensityModel
 from seatwise.models.usage import usage_between
+from seatwise.plans.stored import open_warehouse
 from seatwise.plans.warehouse import Warehouse
 from seatwise.results import with_float_amounts
 from seatwise.session import checkpoint, new_run_folder
@@ -24,14 +25,14 @@ from seatwise.sources.tables import Table
 
 def conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each kind of trial engagement multiplies the odds of converting, the others being equal."""
-    return trials.conversion_effects(Warehouse.from_parquet(spark, data_dir).rpt_trial_activation)
+    return trials.conversion_effects(open_warehouse(spark, data_dir).rpt_trial_activation)
 
 
 def trial_conversion_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The chance of converting for each trial that ended in the last twelve months, learnt from earlier ones."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     examples = checkpoint(trials.trial_examples(warehouse.stg_customers, warehouse.events, warehouse.usage_rows))
     ended, split = F.col("trial_end_date"), month_start_of(settings.as_of, -11)
     model = PropensityModel(spark, output_dir or new_run_folder(spark, "model"), trials.TRIAL_CONVERSION)
@@ -43,8 +44,8 @@ def churn_risk_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """For accounts paying half a year ago: the risk, as it could be known then, of leaving by choice since."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
-    past, paying = accounts.account_examples(warehouse.stg_customers, warehouse.events, warehouse.usage_rows, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
+    past, paying = _account_examples(warehouse)
     model = PropensityModel(spark, output_dir or new_run_folder(spark, "model"), accounts.CHURN_RISK).train(past)
 
     cutoff = accounts.cutoff_of(settings)
@@ -58,8 +59,8 @@ def upgrade_propensity_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """For accounts paying half a year ago: the chance, as it could be known then, of upgrading since."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
-    past, paying = accounts.account_examples(warehouse.stg_customers, warehouse.events, warehouse.usage_rows, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
+    past, paying = _account_examples(warehouse)
     model = PropensityModel(spark, output_dir or new_run_folder(spark, "model"), accounts.UPGRADE_PROPENSITY)
     return model.train(past).evaluate(paying, ["company_id", "upgraded", "capacity"])
 
@@ -68,7 +69,7 @@ def usage_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Five segments of companies by their last six months of usage. The centres are stored for reuse."""
-    usage = Warehouse.from_parquet(spark, data_dir, settings).usage
+    usage = open_warehouse(spark, data_dir, settings).usage
     half_year = usage_between(usage, month_start_of(settings.as_of, -5), month_end_of(settings.as_of))
     profiles = checkpoint(segments.usage_profiles(half_year))
     centres = Table(spark, f"{output_dir or new_run_folder(spark, 'model')}/usage_segment_centres")
@@ -78,14 +79,21 @@ def usage_segments(
 
 def plan_lifetime_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What a customer on each plan is worth over its remaining life, discounted by 1% a month."""
-    return lifetime_value.plan_values(Warehouse.from_parquet(spark, data_dir, settings).events, settings)
+    return lifetime_value.plan_values(open_warehouse(spark, data_dir, settings).events, settings)
 
 
 def mrr_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last six month-ends' MRR: as it was, and as a straight line and the model foresaw it."""
-    return with_float_amounts(forecast.backtest_mrr(Warehouse.from_parquet(spark, data_dir, settings).events, settings))
+    return with_float_amounts(forecast.backtest_mrr(open_warehouse(spark, data_dir, settings).events, settings))
 
 
 def usage_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weeks in which an account used far more or fewer credits than its habits and the season suggest."""
-    return anomalies.credit_anomalies(Warehouse.from_parquet(spark, data_dir, settings).usage, settings)
+    return anomalies.credit_anomalies(open_warehouse(spark, data_dir, settings).usage, settings)
+
+
+def _account_examples(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """These need to know when each use was recorded, which the usage fact does not keep."""
+    return accounts.account_examples(
+        warehouse.stg_customers, warehouse.events, warehouse.cleaned_usage, warehouse.settings
+    )

@@ -12,7 +12,7 @@ from seatwise.models import customers, reports, usage
 from seatwise.models.lifecycle import is_type
 from seatwise.models.staging import EVENT_RECORDED_ORDER, SPELLINGS
 from seatwise.operators import cleaning
-from seatwise.plans.warehouse import Warehouse
+from seatwise.plans.stored import open_warehouse
 from seatwise.results import with_float_amounts
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.schemas import SUBSCRIPTION_EVENTS
@@ -20,20 +20,20 @@ from seatwise.sources.schemas import SUBSCRIPTION_EVENTS
 
 def standardize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category columns of each subscription event in their standard spelling."""
-    events = Warehouse.from_parquet(spark, data_dir).events
+    events = open_warehouse(spark, data_dir).events
     return events.select("subscription_event_id", *SPELLINGS[SUBSCRIPTION_EVENTS.name])
 
 
 def normalize_currency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The amounts of each subscription event in its own currency and in GBP."""
-    events = Warehouse.from_parquet(spark, data_dir, settings).events
+    events = open_warehouse(spark, data_dir, settings).events
     amounts = ("monthly_recurring_revenue", "monthly_recurring_revenue_gbp", "invoice_amount", "invoice_amount_gbp")
     return with_float_amounts(events.select("subscription_event_id", "currency", *amounts))
 
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription events, flagging those that repeat an earlier one in all but id and recorded time."""
-    events = Warehouse.from_parquet(spark, data_dir).events
+    events = open_warehouse(spark, data_dir).events
     content = [name for name in SUBSCRIPTION_EVENTS.columns if name not in EVENT_RECORDED_ORDER]
     return cleaning.flag_duplicates(events, content, EVENT_RECORDED_ORDER).select(
         "subscription_event_id", "company_id", "event_type", "event_instance_number", "is_probable_duplicate"
@@ -42,60 +42,60 @@ def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ever_converted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer has ever paid."""
-    return Warehouse.from_parquet(spark, data_dir).accounts.select("company_id", "ever_converted")
+    return open_warehouse(spark, data_dir).accounts.select("company_id", "ever_converted")
 
 
 def time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from the start of the trial to the first paid day, for each customer that converted."""
-    payers = Warehouse.from_parquet(spark, data_dir).accounts.where("ever_converted")
+    payers = open_warehouse(spark, data_dir).accounts.where("ever_converted")
     return payers.select("company_id", "trial_start_date", "first_paid_date", "days_to_convert")
 
 
 def current_customer_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each customer is churned now, and its current MRR, allowing for reactivation."""
-    accounts = Warehouse.from_parquet(spark, data_dir, settings).accounts
+    accounts = open_warehouse(spark, data_dir, settings).accounts
     return with_float_amounts(accounts.select("company_id", "subscription_status", "has_churned", "current_mrr"))
 
 
 def tenure_at_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months each churned customer had paid for."""
-    churned = Warehouse.from_parquet(spark, data_dir).accounts.where("has_churned")
+    churned = open_warehouse(spark, data_dir).accounts.where("has_churned")
     return churned.select("company_id", "first_paid_date", "churn_date", "tenure_months_at_churn")
 
 
 def months_subscribed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar months that each converted customer's paid period touches."""
-    payers = Warehouse.from_parquet(spark, data_dir, settings).accounts.where("ever_converted")
+    payers = open_warehouse(spark, data_dir, settings).accounts.where("ever_converted")
     return payers.select("company_id", customers.months_subscribed(settings).alias("months_subscribed"))
 
 
 def trial_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, credits, categories and active days of every trial, also those of unknown companies."""
-    warehouse = Warehouse.from_parquet(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return with_float_amounts(usage.trial_engagement(warehouse.int_trial_periods, warehouse.usage_rows))
 
 
 def trial_usage_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The usage band of each customer's trial."""
-    report = Warehouse.from_parquet(spark, data_dir, settings).rpt_trial_activation
+    report = open_warehouse(spark, data_dir, settings).rpt_trial_activation
     return report.select("company_id", "trial_usage_events", "trial_usage_band")
 
 
 def activation_flag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each customer's trial covered enough days and categories to count as activated."""
-    report = Warehouse.from_parquet(spark, data_dir, settings).rpt_trial_activation
+    report = open_warehouse(spark, data_dir, settings).rpt_trial_activation
     return report.select("company_id", "trial_active_days", "trial_categories_touched", "is_activated")
 
 
 def post_conversion_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Events and active days while subscribed, for each customer with any."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     return reports.post_conversion_usage(warehouse.accounts, warehouse.usage, settings)
 
 
 def engagement_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each converted customer's events per subscribed month, and their band."""
-    report = Warehouse.from_parquet(spark, data_dir, settings).rpt_churn_signals
+    report = open_warehouse(spark, data_dir, settings).rpt_churn_signals
     return report.select("company_id", "events_per_month", "engagement_band")
 
 
@@ -111,52 +111,57 @@ def cancellation_to_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_30d(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's usage over the 30 days that end on the reporting date."""
-    events = Warehouse.from_parquet(spark, data_dir, settings).usage
+    events = open_warehouse(spark, data_dir, settings).usage
     return with_float_amounts(usage.usage_last_30_days(events, settings.as_of))
 
 
 def usage_180d(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's usage since 180 days before the reporting date."""
-    events = Warehouse.from_parquet(spark, data_dir, settings).usage
+    events = open_warehouse(spark, data_dir, settings).usage
     return with_float_amounts(usage.usage_since_180_days(events, settings.as_of))
 
 
 def upgrade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of upgrades of every company in the subscription log."""
-    events = Warehouse.from_parquet(spark, data_dir).events
+    events = open_warehouse(spark, data_dir).events
     return events.groupBy("company_id").agg(F.count_if(is_type("upgrade")).alias("previous_upgrades"))
 
 
 def plan_capacity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of its plan's seat cap that each live paying account has bought."""
-    report = Warehouse.from_parquet(spark, data_dir, settings).rpt_expansion_candidates
+    report = open_warehouse(spark, data_dir, settings).rpt_expansion_candidates
     return report.select("company_id", "current_seat_count", "plan_seat_cap", "plan_capacity_utilisation")
 
 
 def expansion_ready(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each live paying account is near its cap, recently active and yet to upgrade."""
-    report = Warehouse.from_parquet(spark, data_dir, settings).rpt_expansion_candidates
+    report = open_warehouse(spark, data_dir, settings).rpt_expansion_candidates
     return report.select("company_id", "flag_expansion_ready")
 
 
 def seat_utilisation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Peak users over seats bought for each live account, over 30 and 180 days."""
-    report = Warehouse.from_parquet(spark, data_dir, settings).rpt_customer_health
+    report = _recent_activity(spark, data_dir, settings)
     return report.select("company_id", "seat_utilisation_30d", "peak_user_utilisation_180d")
 
 
 def usage_recency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long ago each live account last used the product, and whether it has gone silent."""
-    report = Warehouse.from_parquet(spark, data_dir, settings).rpt_customer_health
+    report = _recent_activity(spark, data_dir, settings)
     return report.select("company_id", "last_usage_at", "days_since_last_usage", "flag_no_recent_engagement")
 
 
 def risk_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each live account has low sustained engagement, and whether it is behind on payment."""
-    report = Warehouse.from_parquet(spark, data_dir, settings).rpt_customer_health
+    report = open_warehouse(spark, data_dir, settings).rpt_customer_health
     return report.select("company_id", "flag_low_sustained_engagement", "flag_past_due")
 
 
 def _notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.from_parquet(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return reports.with_notice(warehouse.accounts.where("ever_converted"), warehouse.events)
+
+
+def _recent_activity(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    warehouse = open_warehouse(spark, data_dir, settings)
+    return reports.recent_activity(warehouse.accounts, warehouse.usage, settings)

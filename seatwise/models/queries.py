@@ -1,4 +1,4 @@
-"""One job per relation of the warehouse, run from the Parquet sources in ``data_dir``.
+"""One job per relation of the warehouse, run from the Parquet or CSV sources in ``data_dir``.
 
 A staging or intermediate job publishes its relation as a view of that name. A mart job replaces
 the stored table, runs the mart's checks, logs and stores what they find, and returns the stored
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.models.mrr import month_end_state, mrr_spans
 from seatwise.plans.build import store_mart
-from seatwise.plans.warehouse import Warehouse
+from seatwise.plans.stored import open_warehouse
 from seatwise.results import with_float_amounts
 from seatwise.session import new_run_folder
 from seatwise.settings import DEFAULTS, Settings
@@ -64,7 +64,7 @@ def int_latest_mrr(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def mrr_state_at_month_end(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows behind the monthly MRR mart: each company's level at each month-end."""
-    events = Warehouse.from_parquet(spark, data_dir, settings).events
+    events = open_warehouse(spark, data_dir, settings).events
     return with_float_amounts(month_end_state(mrr_spans(events, settings)))
 
 
@@ -125,10 +125,10 @@ def rpt_customer_health(
 
 
 def _view(name: str, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return with_float_amounts(Warehouse.from_parquet(spark, data_dir, settings).publish(name))
+    return with_float_amounts(open_warehouse(spark, data_dir, settings).publish(name))
 
 
 def _mart(name: str, spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None) -> DataFrame:
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     store_mart(warehouse, name, output_dir or new_run_folder(spark, name))
     return with_float_amounts(warehouse.publish(name))

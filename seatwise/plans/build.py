@@ -14,12 +14,14 @@ from seatwise.results import summary_rows
 from seatwise.session import concurrently
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.csv_files import csv_path, read_csv
-from seatwise.sources.files import Journal, fingerprint_files
+from seatwise.sources.files import Folder, Journal, fingerprint_files
 from seatwise.sources.parquet import parquet_path
 from seatwise.sources.schemas import EXTRACTS, Source
 from seatwise.sources.tables import Table
 
 PASSED, WARNED, FAILED, SKIPPED = "passed", "warned", "failed", "skipped"
+# Where a build reads its sources. Merged ones are kept in the warehouse itself.
+PARQUET, CSV, MERGED = "parquet", "csv", "merged"
 
 
 def mart_table(spark: SparkSession, output_dir: str, name: str) -> Table:
@@ -27,6 +29,21 @@ def mart_table(spark: SparkSession, output_dir: str, name: str) -> Table:
     return Table(spark, f"{output_dir}/{name}", RELATIONS[name].partition_by)
 
 
+def build_runs(spark: SparkSession, output_dir: str) -> Journal:
+    """What each build into this folder set out to do, from which sources and with which settings."""
+    return Journal(spark, f"{output_dir}/_runs")
+
+
+def landed_extract(spark: SparkSession, output_dir: str, source: Source) -> Table:
+    """The typed copy of a CSV extract. Its note is the ``extract_origin`` that it was parsed from."""
+    return Table(spark, f"{output_dir}/raw_{source.name}")
+
+
+def extract_origin(spark: SparkSession, data_dir: str, source: Source, csv_options: Mapping) -> dict:
+    """What identifies the rows of a CSV extract as it is now."""
+    return {"files": fingerprint_files(spark, [csv_path(data_dir, source)]), "options": csv_options}
+
+
 def store_mart(warehouse: Warehouse, name: str, output_dir: str) -> QualityReport:
     """Replace one stored mart, check it and store the results beside it as ``<name>_quality``.
 
@@ -121,20 +138,23 @@ class Build:
 
     ``input_id`` is any text that changes whenever the input does. Each finished mart records it,
     together with the settings, which is how a restart knows what it may keep. Without one,
-    nothing is ever kept.
+    nothing is ever kept. ``sources`` says where the input lies, so that a later session can define
+    the views again.
     """
 
-    def __init__(self, warehouse: Warehouse, output_dir: str, input_id: str | None = None):
+    def __init__(self, warehouse: Warehouse, output_dir: str, input_id: str | None = None, sources: dict | None = None):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.output_dir = output_dir
+        self.sources = sources
         self.fingerprint = {"input": input_id, "settings": repr(warehouse.settings)} if input_id else None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> Build:
         """A build from the three Parquet sources in ``data_dir``."""
         input_id = fingerprint_files(spark, [parquet_path(data_dir, source) for source in EXTRACTS])
-        return cls(Warehouse.from_parquet(spark, data_dir, settings), output_dir, input_id)
+        sources = {"format": PARQUET, "folder": Folder(spark, data_dir).qualified_path, "options": {}}
+        return cls(Warehouse.from_parquet(spark, data_dir, settings), output_dir, input_id, sources)
 
     @classmethod
     def from_csv(
@@ -147,8 +167,8 @@ class Build:
         """
 
         def land(source: Source) -> Table:
-            table = Table(spark, f"{output_dir}/raw_{source.name}")
-            origin = {"files": fingerprint_files(spark, [csv_path(data_dir, source)]), "options": csv_options}
+            table = landed_extract(spark, output_dir, source)
+            origin = extract_origin(spark, data_dir, source, csv_options)
             if not table.exists or table.current.note != origin:
                 table.replace(read_csv(spark, data_dir, source, **csv_options), note=origin)
             return table
@@ -156,15 +176,16 @@ class Build:
         tables = concurrently(spark, land, EXTRACTS)
         frames = {source.name: table.read() for source, table in zip(EXTRACTS, tables)}
         input_id = repr([table.current.note for table in tables])
-        return cls(Warehouse.from_frames(frames, settings), output_dir, input_id)
+        sources = {"format": CSV, "folder": Folder(spark, data_dir).qualified_path, "options": csv_options}
+        return cls(Warehouse.from_frames(frames, settings), output_dir, input_id, sources)
 
     def run(
         self, only: Collection[str] = LAYERS, *, checks: bool = True, gated: bool = False, resume: bool = False
     ) -> BuildResult:
         """Build the layers or relations named in ``only``. ``BuildResult.ok`` tells how it went.
 
-        With ``checks``, each relation is checked before anything is built on it, and the results
-        are stored as the table ``quality_report``. With ``gated``, whatever the named relations
+        With ``checks``, each relation is checked before anything is built on it, and the results replace
+        that relation's rows in the table ``quality_report``. With ``gated``, whatever the named relations
         rest on is built too, and a relation is skipped, its stored version left alone, if any of
         that failed. With ``resume``, marts already finished for this input and these settings stay.
         """
@@ -177,9 +198,10 @@ class Build:
         if gated:
             wanted = with_upstream(wanted)
 
-        runs = Journal(self.spark, f"{self.output_dir}/_runs")
+        runs = build_runs(self.spark, self.output_dir)
         number = runs.last_number() + 1
-        runs.add(number, {"fingerprint": self.fingerprint, "only": sorted(only), "gated": gated, "resume": resume})
+        definition = {"sources": self.sources, "settings": self.warehouse.settings.to_record()}
+        runs.add(number, {**definition, "fingerprint": self.fingerprint, "relations": sorted(wanted - set(LAYERS))})
 
         outcomes: dict[str, Outcome] = {}
 
@@ -201,7 +223,7 @@ class Build:
 
         result = BuildResult(self.spark, outcomes)
         if checks:
-            result.quality.store(self.spark, self.output_dir)
+            result.quality.store(self.spark, self.output_dir, keep_other_relations=True)
         return result
 
     def _is_current(self, table: Table) -> bool:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.functions.dates import month_end_of
 from seatwise.operators.joins import union_all
-from seatwise.plans.build import Build
+from seatwise.plans.build import Build, build_runs
+from seatwise.plans.refresh import build_on_stored_sources, refresh_warehouse, seed_sources
 from seatwise.plans.relations import INTERMEDIATE, MARTS, STAGING, relations_in
 from seatwise.plans.warehouse import Warehouse
 from seatwise.quality.quarantine import Quarantine
 from seatwise.session import new_run_folder
 from seatwise.settings import DEFAULTS, Settings
+from seatwise.sources.parquet import read_parquet
+from seatwise.sources.schemas import EXTRACT_LINES
 
 
 def published_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,3 +53,18 @@ def gated_build(
         for number, result in enumerate((first, second), start=1)
     )
     return attempts.select("attempt", "relation", "status", "row_count", "failed_checks")
+
+
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the warehouse with the CSV delivery to the next month-end, and count each mart's changes.
+
+    Unless ``output_dir`` holds a warehouse, one is first built there from the sources, exact repeats once.
+    """
+    folder = output_dir or new_run_folder(spark, "warehouse_refresh")
+    if not build_runs(spark, folder).last_number():
+        seed_sources(Warehouse.from_parquet(spark, data_dir), folder)
+        build_on_stored_sources(spark, folder, settings, data_dir).run([MARTS], checks=False)
+    delivery = read_parquet(spark, data_dir, EXTRACT_LINES)
+    return refresh_warehouse(spark, folder, delivery, month_end_of(settings.as_of, 1))

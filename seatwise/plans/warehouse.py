@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwise.models import customers, lifecycle, mrr, reports, staging, usage
 from seatwise.operators.skew import HotKeys
 from seatwise.plans.relations import RELATIONS
+from seatwise.session import checkpoint
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.parquet import read_parquet
 from seatwise.sources.schemas import CUSTOMERS, SUBSCRIPTION_EVENTS, USAGE, Source
@@ -44,6 +45,7 @@ class Warehouse:
         self.settings = settings
         self.raw = cache(open_source)
         self._stored: dict[str, DataFrame] = {}
+        self._shared_accounts: DataFrame | None = None
         self._defined: dict[Callable, object] = {}
         self._defining = threading.RLock()
 
@@ -66,6 +68,10 @@ class Warehouse:
         """Take ``rows``, read back from storage, as this mart from now on."""
         self._stored[mart] = rows
 
+    def is_stored(self, mart: str) -> bool:
+        """Whether this mart is read from storage."""
+        return mart in self._stored
+
     def publish(self, name: str) -> DataFrame:
         """Make a relation available to Spark SQL under its name, and return it from there."""
         rows = self[name]
@@ -104,7 +110,20 @@ class Warehouse:
         return HotKeys.of(self.raw(USAGE), ["company_id"])
 
     @_defined_once
+    def _much_repeated_events(self) -> HotKeys:
+        return self.busy_companies.narrowed(self.cleaned_usage, staging.USAGE_EVENT_KEY)
+
+    def share_accounts(self) -> None:
+        """Compute ``accounts`` now, once, for the several queries that are about to rest on it."""
+        if not self.is_stored("dim_customers"):
+            self._shared_accounts = checkpoint(self._accounts)
+
+    @property
     def _accounts(self) -> DataFrame:
+        return self._derived_accounts if self._shared_accounts is None else self._shared_accounts
+
+    @_defined_once
+    def _derived_accounts(self) -> DataFrame:
         return customers.accounts(self.stg_customers, self.stg_subscription_events)
 
     @_defined_once
@@ -128,8 +147,7 @@ class Warehouse:
 
     @_defined_once
     def stg_usage_events(self) -> DataFrame:
-        much_repeated = self.busy_companies.narrowed(self.cleaned_usage, staging.USAGE_EVENT_KEY)
-        return staging.flag_duplicate_usage(self.cleaned_usage, much_repeated)
+        return staging.flag_duplicate_usage(self.cleaned_usage, self._much_repeated_events)
 
     # Intermediate
 
@@ -169,7 +187,9 @@ class Warehouse:
 
     @_defined_once
     def fct_usage_events(self) -> DataFrame:
-        return usage.usage_fact(self.cleaned_usage, self.stg_subscription_events, self.busy_companies)
+        return usage.usage_fact(
+            self.cleaned_usage, self.stg_subscription_events, self.busy_companies, self._much_repeated_events
+        )
 
     @_defined_once
     def fct_mrr_monthly(self) -> DataFrame:

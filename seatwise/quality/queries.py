@@ -1,4 +1,4 @@
-"""Checks, audits and reconciliations over the Parquet sources in ``data_dir``.
+"""Checks, audits and reconciliations over ``data_dir``: a folder of sources, or a built warehouse.
 
 Each ``check_*`` job lists what is wrong, so an empty result is a pass.
 """
@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.models.staging import SPELLINGS
-from seatwise.models.usage import unpaid_trials, unpaid_usage
-from seatwise.operators.joins import union_all
+from seatwise.models.usage import UNPAID_ACCESS_FLAG, unpaid_trials, unpaid_usage
+from seatwise.operators.joins import lookup_join, union_all
 from seatwise.plans.relations import MART_OF, STAGED_AS
-from seatwise.plans.warehouse import Warehouse
+from seatwise.plans.stored import open_warehouse
 from seatwise.quality import audits, profile, reconcile, suite
 from seatwise.quality.quarantine import Quarantine
 from seatwise.results import with_float_amounts
 from seatwise.session import new_run_folder
 from seatwise.settings import DEFAULTS, Settings
-from seatwise.sources.parquet import read_parquet
 from seatwise.sources.schemas import EXTRACTS, Source
 
 
@@ -36,7 +35,7 @@ def quality_report(
 
     With ``strict``, a failed error-level check raises ``ChecksFailed`` once the report is stored.
     """
-    report = suite.check_warehouse(Warehouse.from_parquet(spark, data_dir, settings))
+    report = suite.check_warehouse(open_warehouse(spark, data_dir, settings))
     stored = report.store(spark, output_dir or new_run_folder(spark, "quality_report"))
     if strict:
         report.raise_on_failure()
@@ -45,28 +44,32 @@ def quality_report(
 
 def check_unique(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keys that occur more than once in a staging relation or a mart."""
-    return suite.list_violations(Warehouse.from_parquet(spark, data_dir, settings), suite.Unique)
+    return suite.list_violations(open_warehouse(spark, data_dir, settings), suite.Unique)
 
 
 def check_not_null(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows of a staging relation or a mart that lack a required value."""
-    return suite.list_violations(Warehouse.from_parquet(spark, data_dir, settings), suite.NotNull)
+    return suite.list_violations(open_warehouse(spark, data_dir, settings), suite.NotNull)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values that are still unknown after cleaning."""
-    return suite.list_violations(Warehouse.from_parquet(spark, data_dir), suite.AcceptedValues)
+    return suite.list_violations(open_warehouse(spark, data_dir), suite.AcceptedValues)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription and usage rows of companies that are not in the customer snapshot."""
-    return suite.list_violations(Warehouse.from_parquet(spark, data_dir), suite.KnownCompany)
+    return suite.list_violations(open_warehouse(spark, data_dir), suite.KnownCompany)
 
 
 def check_post_trial_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage after the trial by companies that never paid."""
-    warehouse = Warehouse.from_parquet(spark, data_dir)
-    unpaid = unpaid_usage(warehouse.usage_rows, unpaid_trials(warehouse.events))
+    warehouse = open_warehouse(spark, data_dir)
+    if warehouse.is_stored("fct_usage_events"):
+        flagged = warehouse.usage.where(UNPAID_ACCESS_FLAG)
+        unpaid = lookup_join(flagged, warehouse.int_trial_periods, "company_id", "left", spread_by="usage_id")
+    else:
+        unpaid = unpaid_usage(warehouse.cleaned_usage, unpaid_trials(warehouse.events))
     return with_float_amounts(
         unpaid.select("usage_id", "company_id", "usage_at", "credit_amount", "usage_category", "trial_end_date")
     )
@@ -74,46 +77,47 @@ def check_post_trial_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_single_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies billed in more than one currency."""
-    mixed = suite.list_violations(Warehouse.from_parquet(spark, data_dir), suite.SingleCurrency)
+    mixed = suite.list_violations(open_warehouse(spark, data_dir), suite.SingleCurrency)
     return mixed.select("company_id", "currencies")
 
 
 def check_lifecycle_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription events that cannot follow what came before, such as a renewal after a churn."""
-    return audits.lifecycle_order_breaches(Warehouse.from_parquet(spark, data_dir).events)
+    return audits.lifecycle_order_breaches(open_warehouse(spark, data_dir).events)
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each source's valid and invalid rows apart, and list the ids that lost rows, with why."""
     quarantine = Quarantine(spark, output_dir or new_run_folder(spark, "quarantine"))
-    return quarantine.screen(Warehouse.from_parquet(spark, data_dir)).summary()
+    return quarantine.screen(open_warehouse(spark, data_dir)).summary()
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank, padded and distinct values of every raw column."""
-    return _for_each_source(lambda source: profile.profile_columns(read_parquet(spark, data_dir, source)))
+    warehouse = open_warehouse(spark, data_dir)
+    return _for_each_source(lambda source: profile.profile_columns(warehouse.raw(source)))
 
 
 def duplicate_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usage event that was sent more than once, the row kept and what was dropped."""
-    return with_float_amounts(audits.duplicate_usage_groups(Warehouse.from_parquet(spark, data_dir).usage_rows))
+    return with_float_amounts(audits.duplicate_usage_groups(open_warehouse(spark, data_dir).cleaned_usage))
 
 
 def duplicate_usage_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usage id that is missing from the usage fact, the id that stands for it there."""
-    return audits.dropped_usage_ids(Warehouse.from_parquet(spark, data_dir).usage_rows)
+    return audits.dropped_usage_ids(open_warehouse(spark, data_dir).cleaned_usage)
 
 
 def headline_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The business in one row: customers, revenue, conversion, activation and voluntary churners."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     marts = (warehouse.fct_mrr_monthly, warehouse.rpt_trial_activation, warehouse.rpt_churn_signals)
     return with_float_amounts(reconcile.headline_figures(*marts, settings))
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source's rows are all accounted for in staging and in its mart."""
-    warehouse = Warehouse.from_parquet(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
 
     def balance(source: Source) -> DataFrame:
         staged, mart = warehouse[STAGED_AS[source.name]], warehouse[MART_OF[source.name]]
@@ -124,41 +128,42 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw spellings and rows behind each cleaned category value."""
+    warehouse = open_warehouse(spark, data_dir)
 
     def spellings(source: Source) -> DataFrame:
-        return profile.spellings_behind_categories(read_parquet(spark, data_dir, source), SPELLINGS[source.name])
+        return profile.spellings_behind_categories(warehouse.raw(source), SPELLINGS[source.name])
 
     return _for_each_source(spellings)
 
 
 def reconcile_trial_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose trial usage differs between the dimension and the activation report."""
-    warehouse = Warehouse.from_parquet(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     gaps = reconcile.trial_window_gaps(warehouse.int_trial_periods, warehouse.stg_customers, warehouse.usage_rows)
     return with_float_amounts(gaps)
 
 
 def reconcile_reactivations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Companies that have come back from a churn, and whether the log shows them doing so."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     return with_float_amounts(reconcile.returned_customers(warehouse.accounts, warehouse.events))
 
 
 def reconcile_mrr(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The companies that make up the gap between current MRR and the last month-end's MRR."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, settings)
+    warehouse = open_warehouse(spark, data_dir, settings)
     return with_float_amounts(reconcile.mrr_gaps(warehouse.accounts, warehouse.events, settings))
 
 
 def reconcile_currency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Invoices and closing MRR in GBP, tied back to the amounts billed in each currency."""
-    events = Warehouse.from_parquet(spark, data_dir, settings).events
+    events = open_warehouse(spark, data_dir, settings).fct_subscription_events
     return with_float_amounts(reconcile.currency_totals(events, settings))
 
 
 def reconcile_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose status in the snapshot is at odds with their subscription log."""
-    warehouse = Warehouse.from_parquet(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return reconcile.status_conflicts(warehouse.stg_customers, warehouse.events)
 
 

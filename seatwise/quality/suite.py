@@ -8,10 +8,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise import vocabulary
+from seatwise.functions.columns import named
+from seatwise.functions.numbers import total
 from seatwise.operators import violations
 from seatwise.operators.joins import union_all
 from seatwise.plans.warehouse import Warehouse
@@ -69,11 +71,22 @@ class Unique(Check):
         return repeated.selectExpr("CAST(value AS string) AS key_value", "occurrences")
 
 
-class NotNull(Check):
+class RowCheck(Check):
+    """A rule that each row keeps or breaks on its own."""
+
+    @abstractmethod
+    def is_broken(self) -> Column:
+        """Whether a row is a failure."""
+
+
+class NotNull(RowCheck):
     """Every row has a value. Each row without one is a failure."""
 
     name = "not_null"
 
+    def is_broken(self) -> Column:
+        return F.isnull(self.column)
+
     def violations(self, warehouse: Warehouse) -> DataFrame:
         lacking = violations.rows_lacking(self.rows(warehouse), self.column)
         return lacking.selectExpr(f"CAST({ROW_KEYS[self.relation]} AS string) AS row_key")
@@ -103,13 +116,16 @@ class KnownCompany(Check):
         return violations.orphan_rows(rows, warehouse["stg_customers"], self.column, hot)
 
 
-class NoUnpaidAccess(Check):
+class NoUnpaidAccess(RowCheck):
     """No company uses the product after a trial that it never paid for. Each such event is a failure."""
 
     name = "post_trial_usage"
 
+    def is_broken(self) -> Column:
+        return F.col(self.column)
+
     def violations(self, warehouse: Warehouse) -> DataFrame:
-        return self.rows(warehouse).where(self.column)
+        return self.rows(warehouse).where(self.is_broken())
 
 
 class SingleCurrency(Check):
@@ -191,8 +207,13 @@ class QualityReport:
         if self.failed:
             raise ChecksFailed("; ".join(map(str, self.failed)))
 
-    def store(self, spark: SparkSession, output_dir: str, name: str = "quality_report") -> DataFrame:
-        """Write one row per check to the table ``name``, and return it from there."""
+    def store(
+        self, spark: SparkSession, output_dir: str, name: str = "quality_report", keep_other_relations: bool = False
+    ) -> DataFrame:
+        """Write one row per check to the table ``name``, and return it from there.
+
+        With ``keep_other_relations``, what the table says of relations that were not checked stays.
+        """
         rows = [
             (r.check.name, r.check.relation, r.check.column, r.check.severity, r.failures, r.status)
             for r in self.results
@@ -201,6 +222,9 @@ class QualityReport:
             "check_name string, relation string, column_name string, severity string, failures bigint, status string"
         )
         table = Table(spark, f"{output_dir}/{name}")
+        if keep_other_relations and table.exists:
+            checked = {result.check.relation for result in self.results}
+            rows += [row for row in table.read().collect() if row.relation not in checked]
         table.replace(summary_rows(spark, rows, columns).coalesce(1))
         return table.read()
 
@@ -210,16 +234,33 @@ def check_relation(warehouse: Warehouse, relation: str) -> QualityReport:
     checks = [check for check in CHECKS if check.relation == relation]
     if not checks:
         return QualityReport()
-    found = union_all(check.violations(warehouse).select(F.lit(i).alias("check")) for i, check in enumerate(checks))
-    failures = dict(found.groupBy("check").count().collect())
-    report = QualityReport([CheckResult(check, failures.get(i, 0)) for i, check in enumerate(checks)])
+    fused = [check for check in checks if isinstance(check, (Unique, RowCheck))]
+    separate = [check for check in checks if check not in fused]
+    counts = _count_in_one_scan(checks[0].rows(warehouse), fused)
+    for number, check in enumerate(separate, len(fused)):
+        counts = counts.union(check.violations(warehouse).select(F.lit(number), F.count("*")))
+    failures = {(fused + separate)[number]: count for number, count in counts.collect()}
+    report = QualityReport([CheckResult(check, failures[check]) for check in checks])
     for result in (*report.failed, *report.warned):
         logger.warning("%s: %s", result.status, result)
     return report
 
 
+def _count_in_one_scan(rows: DataFrame, checks: Sequence[Unique | RowCheck]) -> DataFrame:
+    """The position and failures of each check. Row checks ride along with the count of the relation's key."""
+    key = ROW_KEYS[checks[0].relation]
+    is_repeated = (F.isnotnull(key) & (F.count("*") > 1)).cast("long")
+    failures = {
+        f"check_{number}": is_repeated if isinstance(check, Unique) else F.count_if(check.is_broken())
+        for number, check in enumerate(checks)
+    }
+    totals = rows.groupBy(key).agg(*named(failures)).agg(F.array(*map(total, failures)).alias("failures"))
+    return totals.select(F.posexplode("failures"))
+
+
 def check_warehouse(warehouse: Warehouse) -> QualityReport:
     """Run every check, whatever the others find."""
+    warehouse.share_accounts()
     return QualityReport.merged(concurrently(warehouse.spark, lambda name: check_relation(warehouse, name), ROW_KEYS))
 
 

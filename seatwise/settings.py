@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from decimal import Decimal
 
@@ -58,6 +58,20 @@ class Settings:
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
+    def to_record(self) -> dict:
+        """The settings as JSON values."""
+        return asdict(self) | {name: str(getattr(self, name)) for name in ("as_of", "first_month", "eur_gbp_rate")}
+
+    @classmethod
+    def from_record(cls, record: Mapping) -> Settings:
+        """The settings that ``to_record`` stored."""
+        days = {name: date.fromisoformat(record[name]) for name in ("as_of", "first_month")}
+        bands = {
+            name: Bands(tuple(record[name]["labels"]), tuple(record[name]["edges"]))
+            for name in ("trial_usage_bands", "engagement_bands")
+        }
+        return cls(**{**record, **days, **bands})
+
     @property
     def gbp_rates(self) -> dict[str, Decimal]:
         """Static GBP value of one unit of each currency. Any other currency is taken as GBP."""

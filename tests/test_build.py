@@ -47,6 +47,9 @@ def test_a_build_from_csv_stores_the_specified_marts_and_report(spark, awkward_d
     assert all(spark.catalog.tableExists(name) for name in RELATIONS)
 
     rebuilt = Build.from_csv(spark, extracts, output)
+    for part in ("intermediate", "staging", "fct_mrr_monthly"):
+        Build.from_csv(spark, extracts, output).run([part])
+        assert_matches_sql(Table(spark, f"{output}/quality_report").read(), sql_for("quality_report"), awkward_dir)
     assert list(rebuilt.run([MARTS], checks=False).outcomes) == relations_in(MARTS)
     assert Table(spark, f"{output}/raw_usage_data").current.version == 1
     for name in relations_in(MARTS):

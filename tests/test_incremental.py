@@ -13,11 +13,25 @@ from seatwise import Settings
 from seatwise.incremental.customers import CurrentCustomers
 from seatwise.incremental.engagement import backfill_engagement
 from seatwise.incremental.mrr import MonthlyMrrTable
+from seatwise.incremental.queries import incremental_mrr_monthly, incremental_usage_fact
 from seatwise.incremental.sources import MergeResult, StoredSource
 from seatwise.incremental.usage import UsageFactTable
 from seatwise.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, EXTRACT_LINES
+from seatwise.sources.tables import BatchChanged, Table
 from tests.comparison import assert_same_rows
-from tests.rows import by_key, conversion, customer, event, file_lines, frame, trial, update, use, warehouse_of
+from tests.rows import (
+    by_key,
+    conversion,
+    customer,
+    event,
+    file_lines,
+    frame,
+    trial,
+    update,
+    use,
+    warehouse_of,
+    write_sources,
+)
 
 
 @contextmanager
@@ -128,6 +142,52 @@ def test_monthly_mrr_moves_on_to_a_later_month_without_the_earlier_loads(spark,
     assert [(row.month_end.month, row.mrr) for row in table.read().collect()] == [(5, 100), (6, 100), (7, 107), (8, 7)]
 
 
+def test_other_rows_under_a_used_number_are_refused_and_the_same_rows_extend_the_calendar(spark, tmp_path):
+    load = warehouse_of(spark, events=[conversion(1, "2026-06-10")]).events
+    MonthlyMrrTable(spark, str(tmp_path)).apply(load, 1)
+    later = MonthlyMrrTable(spark, str(tmp_path), Settings(as_of=date(2026, 7, 31)))
+    with pytest.raises(BatchChanged):
+        later.apply(warehouse_of(spark, events=[conversion(2, "2026-06-10")]).events, 1)
+    later.apply(load, 1)
+    assert [(row.month_end.month, row.mrr) for row in later.read().collect()] == [(6, 100), (7, 100)]
+
+
+def test_the_usage_job_rerun_on_a_grown_source_equals_a_full_build(spark, tmp_path):
+    events, usage = [trial(1, "2026-04-01", "2026-04-08")], [use(1, "2026-05-02"), use(1, "2026-07-02")]
+
+    def run() -> tuple[list, Table]:
+        data_dir = write_sources(tmp_path / "data", events=events, usage=usage)
+        report = incremental_usage_fact(spark, data_dir, output_dir=str(tmp_path)).collect()
+        return sorted(report), Table(spark, tmp_path / "incremental_usage_fact", "usage_month")
+
+    (report, table), (same_report, same_table) = run(), run()
+    assert (same_report, same_table.current) == (report, table.current)
+
+    usage.append(use(1, "2026-07-20"))
+    events.append(conversion(1, "2026-07-21"))
+    report, table = run()
+    assert report == [(1, date(2026, 5, 1), 1, 1, 0, 0, 1), (3, date(2026, 7, 1), 2, 2, 0, 0, 2)]
+    rebuilt = warehouse_of(spark, events=events, usage=usage).fct_usage_events
+    assert_same_rows(table.read().select(rebuilt.columns).collect(), rebuilt.collect())
+
+
+def test_the_mrr_job_rerun_on_a_grown_source_or_a_later_date_equals_a_full_build(spark, tmp_path):
+    events = [conversion(1, "2026-05-10")]
+
+    def last_batch(as_of: date) -> tuple[dict, int]:
+        data_dir = write_sources(tmp_path / "data", events=events)
+        log = incremental_mrr_monthly(spark, data_dir, Settings(as_of), str(tmp_path)).where("batch_number = 4")
+        months = {day.month: mrr for day, mrr in by_key(log, "month_end", "mrr").items()}
+        stored = MonthlyMrrTable(spark, str(tmp_path), Settings(as_of))
+        assert {row.month_end.month: row.mrr for row in stored.read().collect()} == months
+        return months, stored.monthly.current.version
+
+    assert last_batch(date(2026, 6, 30)) == last_batch(date(2026, 6, 30)) == ({5: 100, 6: 100}, 4)
+    events.append(conversion(2, "2026-06-15", 50, created_at="2026-07-20"))
+    assert last_batch(date(2026, 6, 30))[0] == {5: 100, 6: 150}
+    assert last_batch(date(2026, 7, 31))[0] == {5: 100, 6: 150, 7: 150}
+
+
 def test_rerunning_a_month_of_the_backfill_replaces_only_that_month(spark, tmp_path):
     def backfill(usage, first_month, as_of) -> dict:
         warehouse = warehouse_of(spark, events=[conversion(1, "2025-12-01")], usage=usage)

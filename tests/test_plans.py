@@ -11,7 +11,9 @@ import pytest
 
 from seatwise import Warehouse
 from seatwise.jobs import JOBS
-from seatwise.models.usage import usage_last_30_days
+from seatwise.models.staging import USAGE_EVENT_KEY
+from seatwise.models.usage import usage_fact, usage_last_30_days
+from seatwise.operators.skew import HotKeys
 from seatwise.plans.build import store_mart
 from seatwise.plans.relations import RELATIONS
 
@@ -74,3 +76,23 @@ def test_the_shortlist_is_cut_before_its_shuffle(large_scale, small_dir):
 
 def test_a_measure_leaves_out_the_sources_it_does_not_need(large_scale, small_dir):
     assert "usage_data" not in plan_of(JOBS["plan_capacity"](large_scale, small_dir))
+
+
+@pytest.mark.parametrize("busy_companies", [{}, {12345: 8}], ids=["even", "skewed"])
+def test_the_usage_fact_shuffles_and_sorts_usage_once(warehouse, busy_companies):
+    hot = HotKeys(("company_id",), busy_companies)
+    plan = plan_of(usage_fact(warehouse.cleaned_usage, warehouse.events, hot, HotKeys(USAGE_EVENT_KEY)))
+    above_usage = plan[: plan.index("usage_data.parquet")]
+    assert (above_usage.count("Exchange"), above_usage.count("Sort ["), above_usage.count("Aggregate")) == (1, 1, 0)
+
+
+def test_usage_is_counted_before_it_is_matched_to_bills(large_scale, small_dir):
+    below_the_window = plan_of(JOBS["usage_against_billed_seats"](large_scale, small_dir)).partition("Window")[2]
+    counted = r"keys=\[company_id#\w+, usage_date#\w+, user_count_in_event#\w+\], functions=\[partial_count"
+    assert re.search(counted, below_the_window)
+
+
+@pytest.mark.parametrize("job", ["usage_recency", "seat_utilisation"])
+def test_recent_activity_scans_only_its_window(large_scale, small_dir, job):
+    plan = plan_of(JOBS[job](large_scale, small_dir))
+    assert plan.count("usage_data.parquet") == 1 and "GreaterThanOrEqual(usage_datetime,2026-01-01T00:00)" in plan

@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import filterfalse, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -90,42 +90,50 @@ def in_slices(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The text ``bounds``, and the offsets at which ASCII white space follows something that is surely not space."""
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+def word_cuts(data: np.ndarray, bounds: np.ndarray, also_before: bytes = b"") -> np.ndarray:
+    """The text ``bounds``, and the offsets at which ASCII white space follows something that is surely not space.
+
+    The marks in ``also_before`` are cut off too, where they follow an ASCII lower-case letter.
+    """
     is_solid = data > 0x20
     # In UTF-8, every other white-space character has one of these as its last byte but one.
-    is_solid[1:] &= (data[1:] < 0x80) | np.logical_and.reduce([data[:-1] != byte for byte in (0x80, 0x81, 0x9A, 0xC2)])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_solid[:-1] & is_space[1:]
+    for byte in (0x80, 0x81, 0x9A, 0xC2):
+        is_solid[1:] &= (data[:-1] != byte) | (data[1:] < 0x80)
+    before, after, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_solid[:-1] & ((after == 0x20) | ((after >= 0x09) & (after <= 0x0D)))
+    for mark in also_before:
+        is_cut[1:-1] |= (after == mark) & (before >= ord("a")) & (before <= ord("z"))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
 
 def rewrite_pieces(
-    data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, rewrite: Callable[[list[bytes]], list[bytes]]
+    data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, rewrite: Callable[[pa.Array], pa.Array]
 ) -> pa.Array:
     """The texts with every piece between ``cuts`` rewritten. Each distinct piece is rewritten once."""
     pieces = unflatten(data, cuts).dictionary_encode()
-    rewritten = pa.array(rewrite(to_list(pieces.dictionary)), pa.large_binary()).take(pieces.indices)
-    new_data, new_cuts = flatten(rewritten)
+    new_data, new_cuts = flatten(rewrite(pieces.dictionary).take(pieces.indices))
     return unflatten(new_data, new_cuts[np.searchsorted(cuts, bounds)])
 
 
-class Memo:
-    """``compute`` for many pieces of text at once. Results are remembered until they fill ``max_bytes``."""
+class Memo(dict):
+    """The results of ``compute`` for pieces of text, remembered in about ``max_bytes``."""
 
     ENTRY_BYTES = 130
 
-    def __init__(self, compute: Callable[[bytes], bytes], max_bytes: int = 96 << 20):
-        self._compute, self._max_bytes = compute, max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+    def __init__(self, compute: Callable[[bytes], bytes], max_bytes: int = 128 << 20):
+        self._compute, self._max_bytes, self._bytes = compute, max_bytes, 0
+
+    def __missing__(self, piece: bytes) -> bytes:
+        result = self[piece] = self._compute(piece)
+        self._bytes += self.ENTRY_BYTES + len(piece) + len(result)
+        return result
 
-    def __call__(self, pieces: Sequence[bytes]) -> list[bytes]:
+    def __call__(self, pieces: pa.Array) -> pa.Array:
+        results = pa.array(list(map(self.__getitem__, to_list(pieces))), pa.large_binary())
         if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        for piece in filterfalse(self._known.__contains__, pieces):
-            result = self._known[piece] = self._compute(piece)
-            self._bytes += self.ENTRY_BYTES + len(piece) + len(result)
-        return list(map(self._known.__getitem__, pieces))
+            # Common pieces turn up early, so the latest are the ones to forget.
+            while self._bytes > 0.8 * self._max_bytes:
+                piece, result = self.popitem()
+                self._bytes -= self.ENTRY_BYTES + len(piece) + len(result)
+        return results

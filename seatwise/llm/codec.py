@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from functools import cached_property
 from pathlib import Path
 
@@ -16,23 +18,26 @@ from seatwise.llm.batches import Memo, flatten, rewrite_pieces, word_cuts
 
 ID_TYPE = np.dtype("<u4")
 
-# Normaliser and pre-tokeniser steps that never look from a word into the white space after it.
-_WORD_LOCAL_STEPS = (
+# The normaliser and pre-tokeniser steps of two common kinds of vocabulary. Both encode every word on its own.
+_CASED_STEPS = ({"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},)
+_UNCASED_STEPS = (
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-)
-# Steps that, besides, always cut between the two.
-_WORD_SPLITTING_STEPS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    {"type": "Lowercase"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 )
+# Added tokens of this form can neither span a cut between words nor be a plain word.
+_BRACKETED = re.compile(r"<[\w|/]+>")
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies spell the bytes that Latin-1 cannot print with the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = [chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
 
 
 class Codec:
@@ -45,7 +50,11 @@ class Codec:
     def __init__(self, definition: str):
         self._definition = definition
         config = json.loads(definition)
-        self._is_word_local = _is_word_local(config)
+        self._is_uncased = _has_steps(config, _UNCASED_STEPS)
+        self._is_word_local = (self._is_uncased or _has_steps(config, _CASED_STEPS)) and all(
+            _BRACKETED.fullmatch(token["content"]) and not (token["lstrip"] or token["rstrip"])
+            for token in config["added_tokens"]
+        )
         self.longest_added_token = max((len(token["content"]) for token in config["added_tokens"]), default=0)
 
     @classmethod
@@ -65,7 +74,18 @@ class Codec:
 
     @cached_property
     def _encode_pieces(self) -> Memo:
-        return Memo(lambda piece: self.encode_text(piece.decode()).tobytes())
+        merge = self._tokenizer.model.tokenize
+
+        def encode_piece(piece: bytes) -> bytes:
+            text = piece.decode()
+            if not (self._is_word_local and _LATIN_WORD.fullmatch(text)):
+                return self.encode_text(text).tobytes()
+            # A plain word needs no splitting, which would take three times as long as merging it.
+            word = text.lstrip().lower().encode() if self._is_uncased else piece
+            ids = [token.id for token in merge(word.decode("latin-1").translate(_BYTE_SPELLINGS))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return Memo(encode_piece)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -79,7 +99,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each UTF-8 text."""
         data, bounds = flatten(texts)
-        cuts = word_cuts(data, bounds) if self._is_word_local else np.unique(bounds)
+        cuts = word_cuts(data, bounds, also_before=b".,") if self._is_word_local else np.unique(bounds)
         return rewrite_pieces(data, bounds, cuts, self._encode_pieces)
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -97,19 +117,7 @@ def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
 
-def _is_word_local(config: dict) -> bool:
-    def steps(part: dict | None, members: str) -> list[dict]:
-        return part.get(members, [part]) if part else []
-
-    def is_among(step: dict, known: tuple[dict, ...]) -> bool:
-        return any(all(step.get(key) == value for key, value in shape.items()) for shape in known)
-
-    pipeline = steps(config["normalizer"], "normalizers") + steps(config["pre_tokenizer"], "pretokenizers")
-    return (
-        any(is_among(step, _WORD_SPLITTING_STEPS) for step in pipeline)
-        and all(is_among(step, _WORD_SPLITTING_STEPS + _WORD_LOCAL_STEPS) for step in pipeline)
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in config["added_tokens"]
-        )
-    )
+def _has_steps(config: dict, known: tuple[dict, ...]) -> bool:
+    parts = ((config["normalizer"], "normalizers"), (config["pre_tokenizer"], "pretokenizers"))
+    steps = [step for part, members in parts if part for step in part.get(members, [part])]
+    return len(steps) == len(known) and all(shape.items() <= step.items() for shape, step in zip(known, steps))

@@ -11,9 +11,10 @@ are in doubt.
 
 from __future__ import annotations
 
+import string
 import unicodedata
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,8 @@ REPEATED_FURTHER = 0.5
 
 MIN_SPACED_OUT = 3
 
-_SURROUNDING_PUNCTUATION = " .,;:?\"'*#%&)[]{}<>_-"
-_LONE_CHARACTER = r"^\s*\S[.,;:!?]*$"
+_SURROUNDINGS = string.whitespace + ".,;:?\"'*#%&)[]{}<>_-"
+_ENDS_CLAUSE = np.frombuffer(b".,;:!?", np.uint8)
 
 Choice = tuple[bytes, float]
 
@@ -82,15 +83,16 @@ class Restorer:
         data, bounds = flatten(texts)
         return rewrite_pieces(data, bounds, _cuts_around_spaced_words(data, bounds), self._restore_words)
 
-    @cached_property
-    def _restore_words(self) -> Memo:
-        decode = Memo(lambda word: self._decode(word.decode()), max_bytes=32 << 20)
-
-        def restore_word(piece: bytes) -> bytes:
-            word = " ".join(unicodedata.normalize("NFKC", piece.decode()).lower().split())
-            return decode([word.strip(_SURROUNDING_PUNCTUATION).encode()])[0]
+    def _restore_words(self, pieces: pa.Array) -> pa.Array:
+        """Most words have a lattice of one path, and need no search."""
+        words = pc.utf8_trim(pc.utf8_lower(pieces.cast(pa.string())), _SURROUNDINGS)
+        as_written = pc.binary_join_element_wise("", words, " ").cast(pa.large_binary())
+        is_in_doubt = pa.array(_has_several_readings(words))
+        return pc.replace_with_mask(as_written, is_in_doubt, self._decoded(words.filter(is_in_doubt).cast(pa.binary())))
 
-        return Memo(restore_word, max_bytes=64 << 20)
+    @cached_property
+    def _decoded(self) -> Memo:
+        return Memo(self._decode, max_bytes=64 << 20)
 
     @cached_property
     def _bits(self) -> dict[int, float]:
@@ -101,12 +103,9 @@ class Restorer:
     def _back_off_bits(self) -> dict[int, float]:
         return dict(zip(self._language.contexts.tolist(), self._language.back_off_bits().tolist()))
 
-    def _decode(self, word: str) -> bytes:
-        if not any(map(str.isalpha, word)):
-            return b""
-        choices = lattice(word)
-        has_one_path = all(len(column) == 1 for column in choices)
-        restored = word.encode() if has_one_path else self.best_path(choices)
+    def _decode(self, written: bytes) -> bytes:
+        word = unicodedata.normalize("NFKC", written.decode()).lower()
+        restored = self.best_path(lattice(word)) if any(map(str.isalpha, word)) else b""
         return b"".join(b" " + part for part in restored.split())
 
     def best_path(self, choices: Sequence[Sequence[Choice]]) -> bytes:
@@ -158,12 +157,28 @@ def lattice(word: str) -> list[list[Choice]]:
     return columns
 
 
+@cache
+def _plain_letters() -> np.ndarray:
+    """Whether each code point up to U+FFFF is a letter that stands for no other."""
+    return np.array([mark.isalpha() and unicodedata.is_normalized("NFKC", mark) for mark in map(chr, range(0x10000))])
+
+
+def _has_several_readings(words: pa.Array) -> np.ndarray:
+    """Whether each word is empty, repeats a character or holds anything but plain letters."""
+    codes = np.frombuffer(flatten(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    sizes = pc.utf8_length(words).to_numpy()
+    owners = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    is_odd = ~_plain_letters().take(codes, mode="clip")
+    is_odd[1:] |= (codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])
+    return (sizes == 0) | (np.bincount(owners[is_odd], minlength=len(words)) > 0)
+
+
 def _cuts_around_spaced_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The cuts between words, but for those inside a run of lone characters."""
     cuts = word_cuts(data, bounds)
-    pieces = unflatten(data, cuts).dictionary_encode()
-    is_lone = pc.match_substring_regex(pieces.dictionary.cast(pa.large_string()), _LONE_CHARACTER)
-    is_lone = is_lone.to_numpy(zero_copy_only=False).take(pieces.indices.to_numpy())
+    # With the space before it, a character has two bytes, or three if it is accented or ends a clause.
+    sizes, last = np.diff(cuts), data[cuts[1:] - 1]
+    is_lone = (sizes <= 2) | ((sizes == 3) & ((last >= 0x80) | np.isin(last, _ENDS_CLAUSE)))
 
     between_lone = np.zeros(len(cuts), bool)
     between_lone[1:-1] = is_lone[:-1] & is_lone[1:]

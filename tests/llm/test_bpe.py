@@ -20,7 +20,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.documents import ODD_ROWS, frame_of, prose, stored_rows
 
 # Pieces whose tokens depend on their neighbours, in runs that are longer than a first window.
-_TRICKY = ["a", "th", "ing", "'", "'s", "'re", "7", "!", "Σ", "İ", "😀", "<|endoftext|>", "<|", "ᄀ", "ᅡ"]
+_TRICKY = ["a", "th", "ing", "'", "'s", "'re", "7", ".", ",", "Σ", "İ", "😀", "<|endoftext|>", "<|", "ᄀ", "ᅡ"]
 _TRICKY += [" ", "\n", "\t", " ", " ", "　", "\u0085", "\x1c", "́", "̖", "é", "the cat "]
 _RUNS = st.tuples(st.sampled_from(_TRICKY), st.sampled_from([1, 1, 1, 2, 3, 67, 150])).map(lambda run: run[0] * run[1])
 TRICKY_TEXTS = st.lists(_RUNS, max_size=25).map("".join)
@@ -86,8 +86,15 @@ def test_an_unknown_kind_of_vocabulary_is_given_whole_texts_and_never_truncates(
 def test_a_full_memo_forgets_but_stays_right():
     computed = []
     memo = Memo(lambda piece: computed.append(piece) or piece.upper(), max_bytes=300)
-    assert [memo(pieces) for pieces in ([b"a"], [b"a", b"b", b"c"], [b"a"])] == [[b"A"], [b"A", b"B", b"C"], [b"A"]]
-    assert computed == [b"a", b"b", b"c", b"a"]
+    for _ in range(2):
+        assert memo(pa.array([b"a", b"b", b"c"])).to_pylist() == [b"A", b"B", b"C"]
+    assert computed == [b"a", b"b", b"c", b"b", b"c"]
+
+
+def test_every_latin_character_in_a_word_is_encoded_as_the_library_does(both_readings):
+    codec, library = both_readings
+    text = "".join(f" a{chr(code)}b, {chr(code)}." for code in range(0x180))
+    assert codec.encode(pa.array([text.encode()])).to_pylist() == [packed(ids_of(library, text))]
 
 
 def test_odd_rows_are_encoded_and_decoded_as_the_library_does(spark, both_readings):

@@ -11,10 +11,12 @@ are in doubt.
 
 from __future__ import annotations
 
+import re
 import string
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,7 @@ REPEATED_FURTHER = 0.5
 MIN_SPACED_OUT = 3
 
 _SURROUNDINGS = string.whitespace + ".,;:?\"'*#%&)[]{}<>_-"
+_LONG_RUN = re.compile(r"(.)\1{3,1000}")
 _ENDS_CLAUSE = np.frombuffer(b".,;:!?", np.uint8)
 
 Choice = tuple[bytes, float]
@@ -104,18 +107,18 @@ class Restorer:
         return dict(zip(self._language.contexts.tolist(), self._language.back_off_bits().tolist()))
 
     def _decode(self, written: bytes) -> bytes:
-        word = unicodedata.normalize("NFKC", written.decode()).lower()
+        word = _LONG_RUN.sub(r"\1\1\1", unicodedata.normalize("NFKC", written.decode()).lower())
         restored = self.best_path(lattice(word)) if any(map(str.isalpha, word)) else b""
         return b"".join(b" " + part for part in restored.split())
 
-    def best_path(self, choices: Sequence[Sequence[Choice]]) -> bytes:
+    def best_path(self, choices: Iterable[Sequence[Choice]]) -> bytes:
         """The cheapest reading of a lattice that lies between two spaces.
 
         A state is the model's context. Only the cheapest way to reach each is kept, as a linked list.
         """
         order, known, back_off = self._language.order, self._bits, self._back_off_bits
         paths = {suffix(int.from_bytes(bytes([PADDING] * order) + b" ", "big"), order): (0.0, ())}
-        for column in [*choices, [(b" ", 0.0)]]:
+        for column in chain(choices, [[(b" ", 0.0)]]):
             reached: dict[int, tuple[float, tuple]] = {}
             for context, (bits_so_far, path) in paths.items():
                 for meant, channel_bits in column:
@@ -128,7 +131,7 @@ class Restorer:
                             gram, length = suffix(gram, length), length - 1
                         bits += known[gram]
                     if state not in reached or bits < reached[state][0]:
-                        reached[state] = bits, (path, meant)
+                        reached[state] = bits, (path, meant) if meant else path
             paths = reached
 
         parts, (_, path) = [], min(paths.values(), key=lambda found: found[0])
@@ -138,9 +141,8 @@ class Restorer:
         return b"".join(reversed(parts))
 
 
-def lattice(word: str) -> list[list[Choice]]:
+def lattice(word: str) -> Iterator[list[Choice]]:
     """What each character of a lower-case word may stand for, and at what cost."""
-    columns = []
     for position, character in enumerate(word):
         if character.isalpha():
             choices = [(character.encode(), 0.0)]
@@ -153,8 +155,7 @@ def lattice(word: str) -> list[list[Choice]]:
         if position and word[position - 1] == character:
             in_long_run = 3 * character in word[max(position - 2, 0) : position + 2]
             choices.append((b"", REPEATED_FURTHER if in_long_run else DOUBLED))
-        columns.append(choices)
-    return columns
+        yield choices
 
 
 @cache

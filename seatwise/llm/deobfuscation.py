@@ -51,7 +51,7 @@ LEETSPEAK = {
 
 # The channel's costs, in bits.
 SUBSTITUTED = 2.0
-MEANT_LITERALLY = 9.0
+MEANT_LITERALLY = 12.0
 BREAK_INSIDE_WORD = 4.0
 DOUBLED = 12.0
 REPEATED_FURTHER = 0.5

@@ -34,9 +34,9 @@ class StoredSource:
         self.table = KeyedTable(spark, f"{output_dir}/merged_{source.name}", [source.id_column])
         self.delivery = LoadedDelivery(spark, output_dir, source)
 
-    def seed(self, rows: DataFrame) -> StoredSource:
-        """Store ``rows``, exact repeats once, unless the source is stored already."""
-        if not self.table.exists:
+    def seed(self, rows: DataFrame, *, afresh: bool = False) -> StoredSource:
+        """Store ``rows``, exact repeats once, unless the source is stored already and is not to start ``afresh``."""
+        if afresh or not self.table.exists:
             self.table.replace(self.source.conform(rows).distinct())
         return self
 

@@ -149,3 +149,13 @@ def test_a_refresh_equals_a_fresh_build_even_if_stopped_and_then_changes_nothing
 
     later = refresh.refresh_warehouse(spark, folder, frame(spark, EXTRACT_LINES, lines), date(2026, 8, 31))
     assert by_key(later.where("inserted > 0"), "relation", "inserted") == {"fct_mrr_monthly": 1}
+
+
+def test_a_refresh_starts_from_the_sources_of_the_last_build_and_not_from_older_copies(spark, tmp_path):
+    refresh.seed_sources(warehouse_of(spark, [customer(99)]), str(tmp_path / "warehouse"))
+    folder = build_from_csv(spark, tmp_path)
+    delivery = write_sources(tmp_path / "delivery", lines=delivery_of(schemas.CUSTOMERS, [customer(4)]))
+    assert cli.main(["refresh", folder, delivery, "--as-of", "2026-06-30"]) == 0
+    refreshed = StoredWarehouse(spark, folder)
+    assert by_key(refreshed["dim_customers"], "company_id", "current_mrr") == {1: 50, 2: 0, 3: 0, 4: 0}
+    assert refreshed["stg_customers"].count() == 4 and refreshed.settings.as_of == date(2026, 6, 30)

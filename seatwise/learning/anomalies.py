@@ -76,8 +76,8 @@ def weekly_expectations(
     scatter = ratio(F.col("past_squares") - own_rate * F.col("past_credits"), own_rate * (F.col("past_weeks") - 1))
     # Events that arrive at random make the variance at least the mean times the size of one event.
     dispersion = F.greatest(scatter, ratio("past_credits", "past_events"))
-    # The fewer the events so far, the less they say about how large one can be.
-    doubt = ratio("population_rate", F.col("past_events"))
+    # A few events say little about how large one can be, and a week or two little about how weeks differ.
+    doubt = ratio("population_rate", "past_events") + ratio(own_rate, F.col("past_weeks") ** 2)
     variance = (dispersion + doubt) * (1 + ratio(index, exposure))
     gap = 2 * (F.sqrt(F.greatest("credits", F.lit(0))) - F.sqrt(rate * index))
     return _with_history(seasoned, history, model).select(

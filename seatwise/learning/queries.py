@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from seatwise.functions.dates import month_end_of, month_start_of
 from seatwise.learning import accounts, anomalies, forecast, lifetime_value, segments, trials
 from seatwise.learning.propensity import PropensityModel
+from seatwise.models.staging import clean_usage, distinct_usage
 from seatwise.models.usage import usage_between
 from seatwise.plans.stored import open_warehouse
 from seatwise.plans.warehouse import Warehouse
 from seatwise.results import with_float_amounts
 from seatwise.session import checkpoint, new_run_folder
 from seatwise.settings import DEFAULTS, Settings
+from seatwise.sources.schemas import METERED_USAGE
 from seatwise.sources.tables import Table
 
 
@@ -92,6 +94,12 @@ def usage_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return anomalies.credit_anomalies(open_warehouse(spark, data_dir, settings).usage, settings)
 
 
+def metered_usage_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Weeks in which a separately metered, high-volume account surged or all but stopped."""
+    rows = clean_usage(open_warehouse(spark, data_dir, settings).raw(METERED_USAGE))
+    return anomalies.credit_anomalies(distinct_usage(rows), settings)
+
+
 def _account_examples(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """These need to know when each use was recorded, which the usage fact does not keep."""
     return accounts.account_examples(

@@ -96,6 +96,9 @@ USAGE = _source(
     created_at=MOMENT,
 )
 
+# The usage of a few high-volume accounts, from a separate meter. It feeds no mart.
+METERED_USAGE = Source("metered_usage", USAGE.schema)
+
 CUSTOMER_UPDATES = _source(
     "customer_updates",
     update_id=INTEGER,

@@ -298,3 +298,21 @@ def test_later_weeks_never_change_an_earlier_score(spark, small_dir):
     then = weekly_expectations(usage, Settings(as_of=date(2025, 6, 29))).collect()
     now = weekly_expectations(usage).where("week_start <= '2025-06-23'").collect()
     assert {row[:2]: row.score for row in then} == pytest.approx({row[:2]: row.score for row in now}, abs=1e-9)
+
+
+def test_metered_surges_are_flagged_and_ordinary_weeks_are_not(spark, large_dir):
+    against_recent_weeks = query_rows(
+        large_dir,
+        """
+        SELECT company_id, date_trunc('week', usage_datetime)::DATE AS week,
+               sum(credit_amount) / median(sum(credit_amount)::DOUBLE) OVER recent
+        FROM (SELECT DISTINCT company_id, usage_datetime, credit_amount FROM metered_usage)
+        WHERE company_id IS NOT NULL AND usage_datetime < DATE '2026-06-29'
+        GROUP BY company_id, week
+        WINDOW recent AS (PARTITION BY company_id ORDER BY week ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+        QUALIFY count(*) OVER recent = 20
+        """,
+    )
+    flagged = {row[:2] for row in queries.metered_usage_anomalies(spark, large_dir).collect()}
+    assert fmean(row[:2] in flagged for row in against_recent_weeks if row[2] > 5) > 0.9
+    assert not any(row[:2] in flagged for row in against_recent_weeks if 0.7 < row[2] < 1.5)

@@ -13,6 +13,11 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
+def hash_sum(columns: Sequence[str]) -> Column:
+    """Aggregate: the exact sum of the rows' hashes."""
+    return F.sum(row_hash(columns).cast("decimal(20)"))
+
+
 def digest_rows(rows: DataFrame) -> str:
     """A short text that depends on the rows and their repeats, but not on their order. Scans them now."""
-    return ":".join(map(str, rows.agg(F.count("*"), F.sum(row_hash(rows.columns).cast("decimal(20)"))).first()))
+    return ":".join(map(str, rows.agg(F.count("*"), hash_sum(rows.columns)).first()))

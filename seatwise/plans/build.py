@@ -64,16 +64,8 @@ def register_marts(spark: SparkSession, output_dir: str, database: str) -> None:
     """
     for name in relations_in(MARTS):
         table = mart_table(spark, output_dir, name)
-        if not table.exists:
-            continue
-        columns = table.read().dtypes
-        if table.current.folders:
-            # A mart is always written whole, so all its partitions lie under one folder.
-            source = f"parquet.`{table.qualified_path}/{table.current.folders[0].partition('/')[0]}`"
-        else:
-            source = f"(SELECT {', '.join(f'NULL AS {column}' for column, _ in columns)} WHERE false)"
-        typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns)
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {typed} FROM {source}")
+        if table.exists:
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {table.as_sql()}")
 
 
 @dataclass(frozen=True)
@@ -238,6 +230,9 @@ class Build:
         """See that the mart is stored, and return the number of the run that wrote it."""
         table = mart_table(self.spark, self.output_dir, mart.name)
         if not (resume and self._is_current(table)):
-            table.replace(self.warehouse[mart.name], note={"run": run, "fingerprint": self.fingerprint})
+            self._write(mart, table, {"run": run, "fingerprint": self.fingerprint})
         self.warehouse.use_stored(mart.name, table.read())
         return table.current.note["run"]
+
+    def _write(self, mart: Relation, table: Table, note: dict) -> None:
+        table.replace(self.warehouse[mart.name], note=note)

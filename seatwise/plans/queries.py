@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.dates import month_end_of
 from seatwise.operators.joins import union_all
 from seatwise.plans.build import Build, build_runs
-from seatwise.plans.refresh import build_on_stored_sources, refresh_warehouse, seed_sources
+from seatwise.plans.refresh import StoredSourcesBuild, refresh_warehouse, seed_sources
 from seatwise.plans.relations import INTERMEDIATE, MARTS, STAGING, relations_in
 from seatwise.plans.warehouse import Warehouse
 from seatwise.quality.quarantine import Quarantine
@@ -65,6 +65,6 @@ def warehouse_refresh(
     folder = output_dir or new_run_folder(spark, "warehouse_refresh")
     if not build_runs(spark, folder).last_number():
         seed_sources(Warehouse.from_parquet(spark, data_dir), folder)
-        build_on_stored_sources(spark, folder, settings, data_dir).run([MARTS], checks=False)
+        StoredSourcesBuild(spark, folder, settings, data_dir).run([MARTS], checks=False)
     delivery = read_parquet(spark, data_dir, EXTRACT_LINES)
     return refresh_warehouse(spark, folder, delivery, month_end_of(settings.as_of, 1))

@@ -15,7 +15,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -139,6 +139,18 @@ class Table:
         """The rows in the ``folders`` or ``added`` of a commit."""
         return self._scan(folders).drop(_WRITE)
 
+    def as_sql(self) -> str:
+        """A query over the rows now in the table's files that any session can run."""
+        columns, writes = self.read().dtypes, defaultdict(list)
+        for folder in self.current.folders:
+            value = _partition(folder)
+            is_live = f"{self.partition_by} IS NULL" if value is None else f"string({self.partition_by}) = '{value}'"
+            writes[folder.partition("/")[0]].append(is_live if self.partition_by else "true")
+        sources = [f"parquet.`{self.qualified_path}/{name}` WHERE {' OR '.join(live)}" for name, live in writes.items()]
+        no_rows = f"(SELECT {', '.join(f'NULL AS {column}' for column, _ in columns)} WHERE false)"
+        typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns)
+        return " UNION ALL ".join(f"SELECT {typed} FROM {source}" for source in sources or [no_rows])
+
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
         return set(map(_partition, self.current.folders)) if self.exists else set()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seatwise import Bands, Build, Settings, StoredWarehouse, cli, mart_table
 from seatwise.jobs import JOBS, call_job, run_job
 from seatwise.plans import refresh
+from seatwise.plans.build import register_marts
 from seatwise.plans.queries import warehouse_refresh
 from seatwise.plans.relations import MARTS, relations_in
 from seatwise.session import concurrently
@@ -30,6 +31,7 @@ EVENTS = [
     event(3, "voluntary_churn", "2026-03-01"),
 ]
 USAGE = [use(1, "2026-05-01"), use(1, "2026-05-01"), use(2, "2026-03-02"), use(3, "2026-02-27")]
+USAGE += [use(3, "2026-01-20"), use(None, None)]
 
 
 def build_from_csv(spark, folder: Path, *only: str) -> str:
@@ -131,7 +133,7 @@ def test_a_refresh_equals_a_fresh_build_even_if_stopped_and_then_changes_nothing
     assert mart_versions(spark, folder) == versions
 
     before = warehouse_of(spark, CUSTOMERS, EVENTS, USAGE)
-    usage = [*USAGE[:3], corrected_into_a_retry, new_use]
+    usage = [*USAGE[:3], corrected_into_a_retry, *USAGE[4:], new_use]
     after = warehouse_of(spark, CUSTOMERS, [*EVENTS, paid], usage, Settings(as_of=date(2026, 7, 31)))
 
     def compare(name: str) -> None:
@@ -144,7 +146,11 @@ def test_a_refresh_equals_a_fresh_build_even_if_stopped_and_then_changes_nothing
         assert counts[name] == (len(old), *kinds, len(old.keys() - changes.keys()), len(new))
 
     concurrently(spark, compare, relations_in(MARTS))
-    assert counts["fct_usage_events"] == (3, 1, 1, 1, 1, 3)
+    assert counts["fct_usage_events"] == (5, 1, 1, 1, 3, 5)
+    rewritten = mart_table(spark, folder, "fct_usage_events").current.added
+    assert [part.partition("usage_month=")[2][:7] for part in rewritten] == ["2026-03", "2026-05", "2026-07"]
+    register_marts(spark, folder, "default")
+    assert_same_rows(spark.table("default.fct_usage_events").collect(), after.fct_usage_events.collect())
     assert Table(spark, f"{folder}/quality_report").read().count() == 35
 
     later = refresh.refresh_warehouse(spark, folder, frame(spark, EXTRACT_LINES, lines), date(2026, 8, 31))

@@ -20,8 +20,8 @@ from seatwise.sources.tables import Table
 
 TRAITS = ("industry", "region", "organisation_size_band", "sales_channel")
 
-# A trait's values, however many or rare, are hashed to this many terms.
-TERMS_PER_TRAIT = 64
+# A trait's values, however many or rare, are hashed to at most this many terms.
+TERMS_PER_TRAIT = 128
 # How far one trait value is expected to move the log-odds before any data is seen.
 TRAIT_EFFECT = 0.1
 
@@ -61,10 +61,13 @@ class PropensityModel:
         """
         label = self.outcome.label
         rows, positives = examples.agg(F.count("*"), F.count_if(label)).first()
+        trait_terms = self._trait_terms(examples)
 
         # Laplace smoothing: one blank example of each class keeps the fit finite when a class is missing.
         smoothing = self.spark.range(0, 2, numPartitions=1).selectExpr(f"id = 1 AS {label}")
-        training = union_all([examples, smoothing]).select(self._features(), F.col(label).cast("double").alias("label"))
+        training = union_all([examples, smoothing]).select(
+            self._features(trait_terms), F.col(label).cast("double").alias("label")
+        )
         # The solver multiplies its penalty by the labels' total variance. Dividing by that leaves a penalty of about 1.
         penalty = (rows + 2) / ((positives + 1) * (rows - positives + 1))
         with cached(training):
@@ -72,7 +75,7 @@ class PropensityModel:
 
         name = f"model-{uuid.uuid4().hex}"
         model.save(f"{self._folder}/{name}")
-        record = {"model": name, "outcome": repr(self.outcome), "terms_per_trait": TERMS_PER_TRAIT}
+        record = {"model": name, "outcome": repr(self.outcome), "trait_terms": trait_terms}
         self._trained.add(self._trained.last_number() + 1, record)
         return self
 
@@ -80,10 +83,10 @@ class PropensityModel:
         """``rows`` with ``score``, the probability of the outcome under the stored model."""
         number = self._trained.last_number()
         record = self._trained.read(number) if number else {}
-        if (record.get("outcome"), record.get("terms_per_trait")) != (repr(self.outcome), TERMS_PER_TRAIT):
+        if record.get("outcome") != repr(self.outcome) or "trait_terms" not in record:
             raise LookupError(f"no model with these predictors has been trained under {self._folder}")
         model = GeneralizedLinearRegressionModel.load(f"{self._folder}/{record['model']}")
-        predicted = model.transform(rows.select("*", self._features()))
+        predicted = model.transform(rows.select("*", self._features(record["trait_terms"])))
         return predicted.select(*rows.columns, F.col("prediction").alias("score"))
 
     def evaluate(self, held_out: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -104,14 +107,19 @@ class PropensityModel:
         self.quality.replace(summary_rows(self.spark, [figures], columns))
         return self.scores.read().drop("baseline")
 
-    def _features(self) -> Column:
+    def _trait_terms(self, examples: DataFrame) -> list[tuple[str, int]]:
+        """The terms that any example's traits hash to. Unused ones would leave the equations singular."""
+        values = examples.unpivot([], list(self.outcome.traits), "trait", "value").dropna()
+        return sorted(map(tuple, values.select("trait", _term_of("value")).distinct().collect()))
+
+    def _features(self, trait_terms: Sequence[Sequence]) -> Column:
         """The model's terms, each scaled by its expected effect so that one penalty suits them all."""
+        terms = [
+            *(F.expr(f"coalesce(double({value}), 0) * {effect}") for value, effect in self.outcome.predictors.items()),
+            *(F.when(_term_of(trait) == term, TRAIT_EFFECT).otherwise(0.0) for trait, term in trait_terms),
+        ]
+        return array_to_vector(F.array(*terms)).alias("features")
 
-        def hashed(trait: str) -> Column:
-            term = F.pmod(F.hash(trait), F.lit(TERMS_PER_TRAIT)) + 1
-            effect = F.when(F.isnotnull(trait), TRAIT_EFFECT).otherwise(0.0)
-            return F.array_insert(F.array_repeat(F.lit(0.0), TERMS_PER_TRAIT - 1), term, effect)
 
-        predictors = self.outcome.predictors.items()
-        measured = F.array(*(F.expr(f"coalesce(double({value}), 0) * {effect}") for value, effect in predictors))
-        return array_to_vector(F.concat(measured, *map(hashed, self.outcome.traits))).alias("features")
+def _term_of(trait: str) -> Column:
+    return F.when(F.isnotnull(trait), F.pmod(F.hash(trait), F.lit(TERMS_PER_TRAIT)))

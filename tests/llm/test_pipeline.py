@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from seatwise.llm import queries
+from seatwise.llm.__main__ import main
 from seatwise.llm.recipe import WORD_VOCABULARY
 from seatwise.llm.simhash import fingerprint
 from tests.comparison import assert_same_rows
@@ -58,3 +59,8 @@ def test_quality_rules_run_in_one_stage_without_python(spark, small_dir):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         queries.quality_verdicts(spark, small_dir).explain()
     assert not re.search("Exchange|Python|Arrow", plan.getvalue())
+
+
+def test_the_command_line_saves_a_job(spark, small_dir, tmp_path):
+    main(["exact_duplicates", small_dir, "--save", str(tmp_path / "saved.parquet")])
+    assert sorted(stored_rows(tmp_path, "saved", "doc_id")) == sorted(stored_rows(small_dir, "documents", "doc_id"))

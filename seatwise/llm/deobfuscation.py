@@ -76,7 +76,7 @@ class Restorer:
         """Learn the character model from every whole text, keeping its ``max_grams`` commonest n-grams."""
         texts = docs.select(F.lit("plain").alias("label"), utf8().alias("text"))
         trees = count_context_trees(texts, order, max_grams, prepare=_letters_and_spaces)
-        return cls(trees.get("plain") or ContextTree(order, np.empty(0, np.int64), np.empty(0, np.int64)))
+        return cls(trees.get("plain") or ContextTree(order, *np.empty((3, 0), np.int64)))
 
     def __reduce__(self) -> tuple:
         return Restorer, (self._language,)

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.batches import SLICE_BYTES, Batches, flatten, map_batches, slices
@@ -31,9 +31,13 @@ _BIT_UNIT = 2.0**-24
 
 
 class ContextTree:
-    """Frozen counts of the bytes that follow each context of up to ``order`` bytes."""
+    """Frozen counts of the bytes that follow each context of up to ``order`` bytes.
 
-    def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray):
+    ``pruned`` gives, for each gram, the weight of those that were left out of its context. That weight
+    goes to the context's escape, so a tree that has lost its rare grams is no surer of the others.
+    """
+
+    def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray, pruned: np.ndarray):
         by_gram = np.argsort(grams)
         self.order, self.grams = order, grams[by_gram]
         self.contexts, parents = np.unique(self.grams >> 8, return_inverse=True)
@@ -41,6 +45,8 @@ class ContextTree:
         self._counts = np.append(counts[by_gram], 0).astype(float)
         per_context = partial(np.bincount, parents, minlength=len(self.contexts) + 1)
         self._totals, self._kinds = per_context(self._counts[:-1]), per_context()
+        self._escapes = self._kinds.astype(float)
+        self._escapes[parents] = self._kinds[parents] + pruned[by_gram]
         shorter = suffix(self.grams, np.maximum(gram_length(self.grams) - 1, 0))
         self._totals_in_shorter = per_context(self._counts[_find(self.grams, shorter)])
 
@@ -55,7 +61,7 @@ class ContextTree:
         for length in range(self.order + 1, 0, -1):
             gram = suffix(grams[waiting], length)
             count, context = self._counts[_find(self.grams, gram)], _find(self.contexts, gram >> 8)
-            escapes = self._kinds[context] - excluded_kinds
+            escapes = self._escapes[context] - excluded_kinds
             weight = self._totals[context] - excluded_total + escapes
             bits[waiting] += np.log2(np.maximum(weight, 1) / np.where(count > 0, count, np.maximum(escapes, 1)))
             waiting, context = waiting[count == 0], context[count == 0]
@@ -69,14 +75,14 @@ class ContextTree:
         for length in range(1, self.order + 2):
             gram = suffix(grams, length)
             count, context = self._counts[_find(self.grams, gram)], _find(self.contexts, gram >> 8)
-            total, kinds = self._totals[context], self._kinds[context]
-            blended = (count + kinds * probability) / np.maximum(total + kinds, 1)
-            probability = np.where((kinds > 0) & (length <= lengths), blended, probability)
+            total, escapes = self._totals[context], self._escapes[context]
+            blended = (count + escapes * probability) / np.maximum(total + escapes, 1)
+            probability = np.where((escapes > 0) & (length <= lengths), blended, probability)
         return -np.log2(probability)
 
     def back_off_bits(self) -> np.ndarray:
         """What smoothing adds, for each of ``contexts``, to the code length of a byte that it has not seen."""
-        return np.log2(1 + self._totals[:-1] / self._kinds[:-1])
+        return np.log2(1 + self._totals[:-1] / self._escapes[:-1])
 
 
 def suffix(grams: np.ndarray | int, length: np.ndarray | int) -> np.ndarray | int:
@@ -96,8 +102,8 @@ def count_context_trees(
     """A tree for each non-null ``label``, from every byte of its binary ``text`` after ``prepare``.
 
     Tasks shuffle counts, not texts, so a dominant label costs nothing extra. The trees share
-    ``max_grams`` evenly, and one that would exceed its share loses its rarest grams. That bounds what
-    is collected and broadcast.
+    ``max_grams`` evenly, which bounds what is collected and broadcast. One that would exceed its share
+    counts its rarest grams as escapes, and codes them by shorter contexts.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -113,10 +119,14 @@ def count_context_trees(
     labels = sorted(histograms)
     lowest = [_lowest_band(dict(histograms[label]), max_grams // len(labels)) for label in labels]
     lowest_by_label = F.map_from_arrays(F.lit(labels).cast("array<string>"), F.lit(lowest).cast("array<long>"))
-    kept = totals.where(F.col("band") >= lowest_by_label[F.col("label")]).drop("band").toArrow()
-
-    tables = {label: kept.filter(pc.field("label") == label) for label in labels}
-    return {label: ContextTree(order, own["gram"].to_numpy(), own["count"].to_numpy()) for label, own in tables.items()}
+    is_kept = F.col("band") >= lowest_by_label[F.col("label")]
+    # A gram weighs its count and one escape. A context has at most 256 of them.
+    pruned = F.sum(F.when(is_kept, 0).otherwise(F.col("count") + 1))
+    context = Window.partitionBy("label", F.shiftright("gram", 8))
+    kept = totals.withColumn("pruned", pruned.over(context)).where(is_kept).drop("band").toArrow()
+
+    tables = {label: kept.filter(pc.field("label") == label).select(["gram", "count", "pruned"]) for label in labels}
+    return {label: ContextTree(order, *(part.to_numpy() for part in own.columns)) for label, own in tables.items()}
 
 
 def total_bits(texts: pa.Array, order: int, coders: Sequence[Callable[[np.ndarray], np.ndarray]]) -> np.ndarray:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from statistics import fmean
@@ -70,6 +72,24 @@ def test_a_bounded_model_keeps_its_commonest_grams_and_is_still_a_code(spark, mo
     assert np.exp2(-tree.escape_bits(grams)).sum() == pytest.approx(1)
 
 
+def test_a_bounded_model_codes_what_it_keeps_as_the_whole_model_does(spark, model):
+    tree = LanguageModel.fit(frame_of(spark, ODD_ROWS), ORDER, max_grams=1000).trees["aa"]
+    kept = tree.grams[ngrams.gram_length(tree.grams) == ORDER + 1]
+    assert len(kept) > 50 and len(tree.grams) < len(model.trees["aa"].grams)
+    assert tree.escape_bits(kept) == pytest.approx(model.trees["aa"].escape_bits(kept))
+    successors = (kept[:, None] >> 8 << 8 | np.arange(256)).ravel()
+    for coder in (tree.escape_bits, tree.smoothed_bits):
+        assert np.exp2(-coder(successors)).reshape(-1, 256).sum(axis=1) == pytest.approx(1)
+
+
+def test_a_language_with_many_rare_grams_is_not_lost_to_one_whose_tree_is_whole(spark):
+    draw = random.Random(1)
+    words = ["ka" + draw.choice(["n", draw.choice(string.ascii_lowercase)]) for _ in range(60_000)]
+    docs = frame_of(spark, [(1, " ".join(words), "rich"), (2, "kan kan kat", "poor")])
+    bounded = LanguageModel.fit(docs, ORDER, max_grams=80)
+    assert bounded.predict(pa.array([" ".join(words[:200]).encode()])).field("lang").to_pylist() == ["rich"]
+
+
 def test_odd_rows_get_a_language_or_none(spark, model):
     predicted = identify_languages(frame_of(spark, ODD_ROWS), model).collect()
     expected = [(row[0], row[2] if any(map(str.isalpha, row[1] or "")) else "und") for row in ODD_ROWS]

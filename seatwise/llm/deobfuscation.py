@@ -5,8 +5,9 @@ words, a dot for a break or for nothing, a doubled letter for itself or for noth
 form a lattice. Viterbi search finds the path with the fewest bits, which are the channel's cost of
 each choice plus the cost of the restored text under a character language model.
 
-Words are decoded one by one. A run of three or more lone characters counts as one word whose spaces
-are in doubt.
+Words are decoded one by one, and a run of three or more lone characters counts as one word. The spaces
+that are left are then put to the model. Where it doubts some, the words around them form a second
+lattice, in which each space is either meant or inserted.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import string
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +56,13 @@ MEANT_LITERALLY = 12.0
 BREAK_INSIDE_WORD = 4.0
 DOUBLED = 12.0
 REPEATED_FURTHER = 0.5
+INSERTED_SPACE = 12.0
 
 MIN_SPACED_OUT = 3
+# A space is in doubt if the text would be this many bits shorter without it. Its neighbours may pay the rest.
+DOUBTFUL_SPACE = INSERTED_SPACE / 2
 
+_SPACES_AT_ONCE = 1 << 17
 _SURROUNDINGS = string.whitespace + ".,;:?\"'*#%&)[]{}<>_-"
 _LONG_RUN = re.compile(r"(.)\1{3,1000}")
 _ENDS_CLAUSE = np.frombuffer(b".,;:!?", np.uint8)
@@ -84,7 +89,9 @@ class Restorer:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The restored form of each whole UTF-8 text."""
         data, bounds = flatten(texts)
-        return rewrite_pieces(data, bounds, _cuts_around_spaced_words(data, bounds), self._restore_words)
+        words = rewrite_pieces(data, bounds, _cuts_around_spaced_words(data, bounds), self._restore_words)
+        data, bounds = flatten(words)
+        return rewrite_pieces(data, bounds, self._credible_breaks(data, bounds), self._restore_spacing)
 
     def _restore_words(self, pieces: pa.Array) -> pa.Array:
         """Most words have a lattice of one path, and need no search."""
@@ -93,6 +100,37 @@ class Restorer:
         is_in_doubt = pa.array(_has_several_readings(words))
         return pc.replace_with_mask(as_written, is_in_doubt, self._decoded(words.filter(is_in_doubt).cast(pa.binary())))
 
+    def _restore_spacing(self, pieces: pa.Array) -> pa.Array:
+        """Only pieces of several words need a search."""
+        is_in_doubt = pc.greater(pc.count_substring(pieces, " "), 1)
+        return pc.replace_with_mask(pieces, is_in_doubt, self._respaced(pieces.filter(is_in_doubt)))
+
+    def _credible_breaks(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The text ``bounds``, and the offsets of the spaces that the model does not doubt."""
+        order, is_break = self._language.order, np.append(data == 0x20, False)
+        spaces = np.flatnonzero(is_break)
+        for start in range(0, len(spaces), _SPACES_AT_ONCE):
+            some = spaces[start : start + _SPACES_AT_ONCE]
+            places, next_text = some + np.arange(-order, order + 1)[:, None], np.searchsorted(bounds, some, "right")
+            in_text = (places >= bounds[next_text - 1]) & (places < bounds[next_text])
+            around = np.where(in_text, data.take(places, mode="clip"), 0x20)
+            saved = self._window_bits(around) - self._window_bits(np.delete(around, order, axis=0))
+            is_break[some] = saved < DOUBTFUL_SPACE
+        is_break[bounds] = True
+        return np.flatnonzero(is_break)
+
+    def _window_bits(self, windows: np.ndarray) -> np.ndarray:
+        """The code length of each column of bytes, of which the first are only context."""
+        order, empty = self._language.order, np.ones(windows.shape[1], np.int64)
+        running = accumulate(windows, lambda gram, byte: suffix(gram << 8 | byte, order + 1), initial=empty)
+        grams = pa.array(np.concatenate(list(running))[(order + 1) * len(empty) :]).dictionary_encode()
+        bits = self._language.smoothed_bits(grams.dictionary.to_numpy())
+        return bits.take(grams.indices.to_numpy()).reshape(-1, len(empty)).sum(axis=0)
+
+    @cached_property
+    def _respaced(self) -> Memo:
+        return Memo(self._respace, max_bytes=8 << 20)
+
     @cached_property
     def _decoded(self) -> Memo:
         return Memo(self._decode, max_bytes=64 << 20)
@@ -111,6 +149,12 @@ class Restorer:
         restored = self.best_path(lattice(word)) if any(map(str.isalpha, word)) else b""
         return b"".join(b" " + part for part in restored.split())
 
+    def _respace(self, words: bytes) -> bytes:
+        if len(words.replace(b" ", b"").decode()) < MIN_SPACED_OUT:
+            return words
+        space = [(b" ", 0.0), (b"", INSERTED_SPACE)]
+        return b" " + self.best_path(space if byte == 0x20 else [(bytes([byte]), 0.0)] for byte in words[1:]).strip()
+
     def best_path(self, choices: Iterable[Sequence[Choice]]) -> bytes:
         """The cheapest reading of a lattice that lies between two spaces.
 

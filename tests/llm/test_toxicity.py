@@ -24,6 +24,10 @@ DISGUISES = {
     "1d10t": "idiot",
     "IDIOT!!!": "idiot",
     "i d i o t": "idiot",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "w0rth l3ss": "worthless",
+    "wo rt\nhl ess": "worthless",
     "l.o.s.e.r": "loser",
     "1o$er,": "loser",
     "stuuuupid": "stupid",

@@ -27,6 +27,31 @@ LIVES = [
     event(3, "reactivation", "2026-06-15 17:00", 30),
 ]
 
+# Trials 1 and 3 activate, 2 is used once and 4 never. Company 1 converts and upgrades, and 2 converts and leaves.
+TRIALS = {
+    "customers": [
+        customer(1, trial_start_date="2026-01-05"),
+        customer(2, "voluntary_churn", trial_start_date="2026-01-05"),
+        customer(3, "trial", trial_start_date="2026-01-05"),
+        customer(4, "trial"),
+    ],
+    "events": [
+        *(trial(company, "2026-01-05", "2026-01-12") for company in (1, 2, 3, 4)),
+        conversion(1, "2026-01-13", 100),
+        event(1, "upgrade", "2026-02-01", 150),
+        conversion(2, "2026-01-16", 50),
+        event(2, "voluntary_churn", "2026-03-01"),
+    ],
+    "usage": [
+        use(2, "2026-01-05"),
+        *(
+            use(company, f"2026-01-0{day}", category=category)
+            for company in (1, 3)
+            for day, category in enumerate(["Cognitive", "Theoretical", "Technical", "Cognitive"], 5)
+        ),
+    ],
+}
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -242,3 +267,99 @@ def test_history_skips_saves_that_change_nothing_and_breaks_at_a_delete(run):
     history = run("customer_history", customers=[customer(1, updated_at="2026-07-01")], updates=updates).collect()
     periods = [(row.valid_from.day, row.valid_to and row.valid_to.day, row.subscription_status) for row in history]
     assert sorted(periods) == [(1, 3, "active"), (3, 4, "paused"), (6, None, "paused")]
+
+
+def test_the_funnel_follows_each_month_of_trials_and_the_undated_ones(run):
+    assert_same_rows(
+        run("lifecycle_funnel", **TRIALS).collect(),
+        [(date(2026, 1, 1), 3, 3, 2, 2, 1, 1, 9.5, 150), (None, 1, 0, 0, 0, 0, 0, None, 0)],
+    )
+
+
+def test_lift_sets_a_band_against_all_trials(run):
+    cube = run("conversion_by_activation", **TRIALS).where("grouped_by IN ('all', 'trial_usage_band')")
+    bands = by_key(cube, "trial_usage_band", "trials", "conversion_rate", "lift")
+    assert bands == {None: (4, 0.5, 1), "0": (1, 0, 0), "1-3": (1, 1, 2), "4-6": (2, 0.5, 1)}
+
+
+def test_every_activation_rule_has_a_row_even_if_no_trial_meets_it(run):
+    rules = {row[:2]: row[2:] for row in run("activation_rule_sweep", **TRIALS).collect()}
+    assert len(rules) == 24 and rules[1, 1] == (3, 2, 2 / 3, 0, 1)
+    assert rules[4, 3] == (2, 1, 0.5, 0.5, 0.5) and rules[5, 1] == (0, 0, None, 0.5, 0)
+
+
+def test_the_headline_figures_add_up_the_trials(run):
+    assert run("headline_kpis", **TRIALS).collect() == [(1, 150, 150, 4, 2, 0.5, 2, 0.5, 1)]
+
+
+def test_a_customer_who_has_not_left_yet_shrinks_the_risk_set_but_not_survival(run):
+    starts = {1: "2026-04-10", 2: "2026-05-01", 3: "2026-04-01", 4: "2026-04-30"}
+    events = [conversion(company, day, plan_name="Small") for company, day in starts.items()]
+    events += [event(1, "voluntary_churn", "2026-04-20"), event(3, "delinquent_churn", "2026-06-01")]
+    assert_same_rows(
+        run("paid_survival_curve", customers=map(customer, starts), events=events).collect(),
+        [("Small", 1, 4, 1, 0, 0.75), ("Small", 2, 3, 0, 1, 0.75), ("Small", 3, 2, 1, 1, 0.375)],
+    )
+
+
+def test_a_level_keeps_the_last_corrected_rate_of_the_day_that_set_it(run):
+    quotes = [("05-01", "0.80", "05-01"), ("05-01", "0.85", "05-02"), ("05-04", None, "05-04"), ("06-01", 2, "06-01")]
+    rates = [
+        {"currency": "EUR", "rate_date": f"2026-{day}", "gbp_rate": rate, "published_at": f"2026-{published}"}
+        for day, rate, published in quotes
+    ]
+    events = [conversion(1, "2026-04-30", 100, currency="EUR"), conversion(2, "2026-05-05", "100.10", currency="EUR")]
+    rows = {"events": [*events, conversion(3, "2026-05-05", 10)], "rates": rates}
+    converted = by_key(run("dated_fx_events", **rows), "company_id", "rate_date", "gbp_rate", "mrr_gbp")
+    assert converted == {1: (None, 0.86, 86), 2: (date(2026, 5, 1), 0.85, 85.09), 3: (None, 1, 10)}
+    assert_same_rows(
+        run("dated_fx_mrr_monthly", **rows).collect(),
+        [(APRIL, 86, 86, 0, 0), (MAY, 182.09, 181.09, -1, 1), (JUNE, 182.09, 181.09, -1, 1)],
+    )
+
+
+def test_an_unknown_company_has_the_null_segment_even_after_its_churn(run):
+    segments = run("mrr_by_segment", customers=[customer(1), customer(2, industry=" library")], events=LIVES)
+    closing = segments.where("month_end = '2026-06-30' AND dimension = 'industry'")
+    expected = {"School": (160, 1, 160), "Library": (70, 1, 70), None: (0, 0, None)}
+    assert by_key(closing, "segment", "mrr", "active_customers", "arpa") == expected
+
+
+def test_subtotals_count_a_retry_once_and_a_null_company_as_none(run):
+    usage = [use(1, "2026-01-01", 2), use(1, "2026-01-01", 2), use(None, None, None, "Technical")]
+    usage += [use(2, "2026-01-01", 3, "Technical", user_count_in_event=5)]
+    totals = [(depth, None, None, None, 3, 5, 2, 5) for depth in (0, 1)]
+    totals += [(depth, None, "Cognitive", None, 1, 2, 1, 1) for depth in (2, 3)]
+    totals += [(depth, None, "Technical", None, 2, 3, 1, 5) for depth in (2, 3)]
+    assert_same_rows(run("usage_rollup", usage=usage).collect(), totals)
+
+
+def test_a_company_stays_active_for_seven_and_thirty_days_after_its_last_use(run):
+    usage = [use(1, "2026-02-28"), use(1, "2026-03-02"), use(2, "2026-03-02 23:59"), use(None, "2026-03-02")]
+    days = by_key(run("rolling_active_companies", usage=usage), "activity_date", "active_1d", "active_7d", "active_30d")
+    march = {day: days[date(2026, 3, day)] for day in (1, 2, 8, 9, 31)}
+    assert march == {1: (0, 1, 1), 2: (2, 2, 2), 8: (0, 2, 2), 9: (0, 0, 2), 31: (0, 0, 2)}
+    assert len(days) == 122 and days[date(2026, 4, 1)] == (0, 0, 0)
+
+
+def test_a_profile_tells_blank_from_padded_and_does_not_trim_tabs(run):
+    spellings = ["School", "School", " School", "\u3000", "\tx", None]
+    profile = run("profile_sources", customers=[customer(n, industry=text) for n, text in enumerate(spellings)])
+    assert profile.where("column_name = 'industry'").collect() == [("customer_data", "industry", 6, 1, 4, 1, 1, 7)]
+
+
+def test_usage_is_billed_from_the_day_of_conversion_until_the_day_of_churn(run):
+    events = [conversion(1, "2026-05-10", seat_count=3), event(1, "voluntary_churn", "2026-05-20")]
+    usage = [use(1, f"2026-05-{day:02}", user_count_in_event=n) for day, n in {9: 9, 10: 3, 11: 5, 20: 9}.items()]
+    matched = run("usage_against_billed_seats", events=events, usage=usage)
+    assert matched.collect() == [(1, date(2026, 5, 1), 1, 1, 2, 1, 2)]
+
+
+def test_a_week_before_a_churn_counts_only_companies_that_paid_for_all_of_it(run):
+    events = [conversion(n, f"2026-05-0{n}") for n in (1, 2)]
+    events += [event(n, "voluntary_churn", "2026-05-14") for n in (1, 2)]
+    usage = [use(1, "2026-05-07", 2), use(1, "2026-05-08", 3), use(1, "2026-05-15"), use(2, "2026-05-07")]
+    assert_same_rows(
+        run("usage_before_churn", events=events, usage=usage).collect(),
+        [("voluntary_churn", 0, 2, 1, 1, 3, 0.5), ("voluntary_churn", 1, 1, 1, 1, 2, 1)],
+    )

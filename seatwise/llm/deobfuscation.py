@@ -17,7 +17,7 @@ import string
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.batches import Memo, flatten, rewrite_pieces, unflatten, word_cuts
 from seatwise.llm.corpus import utf8
-from seatwise.llm.ngrams import PADDING, ContextTree, count_context_trees, suffix
+from seatwise.llm.ngrams import PADDING, CachedCoder, ContextTree, count_context_trees, suffix
 
 # The letters that a digit or symbol is written for.
 LEETSPEAK = {
@@ -59,10 +59,10 @@ REPEATED_FURTHER = 0.5
 INSERTED_SPACE = 12.0
 
 MIN_SPACED_OUT = 3
-# A space is in doubt if the text would be this many bits shorter without it. Its neighbours may pay the rest.
-DOUBTFUL_SPACE = INSERTED_SPACE / 2
+# A space is in doubt if leaving it out pays for itself, or if it and a neighbour each save this many bits.
+ODD_SPACE = INSERTED_SPACE / 2
 
-_SPACES_AT_ONCE = 1 << 17
+_SPACES_AT_ONCE = 1 << 15
 _SURROUNDINGS = string.whitespace + ".,;:?\"'*#%&)[]{}<>_-"
 _LONG_RUN = re.compile(r"(.)\1{3,1000}")
 _ENDS_CLAUSE = np.frombuffer(b".,;:!?", np.uint8)
@@ -89,9 +89,8 @@ class Restorer:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The restored form of each whole UTF-8 text."""
         data, bounds = flatten(texts)
-        words = rewrite_pieces(data, bounds, _cuts_around_spaced_words(data, bounds), self._restore_words)
-        data, bounds = flatten(words)
-        return rewrite_pieces(data, bounds, self._credible_breaks(data, bounds), self._restore_spacing)
+        cuts = _cuts_around_spaced_words(data, bounds)
+        return self._restore_spacing(rewrite_pieces(data, bounds, cuts, self._restore_words))
 
     def _restore_words(self, pieces: pa.Array) -> pa.Array:
         """Most words have a lattice of one path, and need no search."""
@@ -100,32 +99,43 @@ class Restorer:
         is_in_doubt = pa.array(_has_several_readings(words))
         return pc.replace_with_mask(as_written, is_in_doubt, self._decoded(words.filter(is_in_doubt).cast(pa.binary())))
 
-    def _restore_spacing(self, pieces: pa.Array) -> pa.Array:
-        """Only pieces of several words need a search."""
-        is_in_doubt = pc.greater(pc.count_substring(pieces, " "), 1)
-        return pc.replace_with_mask(pieces, is_in_doubt, self._respaced(pieces.filter(is_in_doubt)))
-
-    def _credible_breaks(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The text ``bounds``, and the offsets of the spaces that the model does not doubt."""
-        order, is_break = self._language.order, np.append(data == 0x20, False)
-        spaces = np.flatnonzero(is_break)
+    def _restore_spacing(self, texts: pa.Array) -> pa.Array:
+        """Only the words on both sides of a doubtful space need a search."""
+        data, bounds = flatten(texts)
+        spaces = np.flatnonzero(data == 0x20)
+        saved = np.zeros(len(spaces) + 1)
         for start in range(0, len(spaces), _SPACES_AT_ONCE):
             some = spaces[start : start + _SPACES_AT_ONCE]
-            places, next_text = some + np.arange(-order, order + 1)[:, None], np.searchsorted(bounds, some, "right")
-            in_text = (places >= bounds[next_text - 1]) & (places < bounds[next_text])
-            around = np.where(in_text, data.take(places, mode="clip"), 0x20)
-            saved = self._window_bits(around) - self._window_bits(np.delete(around, order, axis=0))
-            is_break[some] = saved < DOUBTFUL_SPACE
-        is_break[bounds] = True
-        return np.flatnonzero(is_break)
-
-    def _window_bits(self, windows: np.ndarray) -> np.ndarray:
-        """The code length of each column of bytes, of which the first are only context."""
-        order, empty = self._language.order, np.ones(windows.shape[1], np.int64)
-        running = accumulate(windows, lambda gram, byte: suffix(gram << 8 | byte, order + 1), initial=empty)
-        grams = pa.array(np.concatenate(list(running))[(order + 1) * len(empty) :]).dictionary_encode()
-        bits = self._language.smoothed_bits(grams.dictionary.to_numpy())
-        return bits.take(grams.indices.to_numpy()).reshape(-1, len(empty)).sum(axis=0)
+            saved[start : start + len(some)] = self._bits_saved(data, bounds, some)
+        saved[np.searchsorted(spaces, bounds)] = 0
+
+        is_odd = saved >= ODD_SPACE
+        is_doubtful = (saved >= INSERTED_SPACE) | (is_odd & (np.roll(is_odd, 1) | np.roll(is_odd, -1)))
+        breaks = np.append(spaces, len(data))
+        starts, ends = (breaks[~is_doubtful & np.roll(is_doubtful, step)] for step in (-1, 1))
+        cuts = np.unique(np.concatenate([bounds, starts, ends]))
+        pieces, is_in_doubt = unflatten(data, cuts), pa.array(np.isin(cuts[:-1], starts))
+        data, moved = flatten(pc.replace_with_mask(pieces, is_in_doubt, self._respaced(pieces.filter(is_in_doubt))))
+        return unflatten(data, moved[np.searchsorted(cuts, bounds)])
+
+    def _bits_saved(self, data: np.ndarray, bounds: np.ndarray, spaces: np.ndarray) -> np.ndarray:
+        """How much shorter the code of its text would be without each of the ``spaces`` alone."""
+        order, next_text = self._language.order, np.searchsorted(bounds, spaces, "right")
+        behind, ahead = spaces - bounds[next_text - 1], bounds[next_text] - spaces
+        apart = together = np.ones(len(spaces), np.int64)
+        for step in range(order, 0, -1):
+            apart = together = together << 8 | np.where(step <= behind, data.take(spaces - step, mode="clip"), 0x20)
+        apart = apart << 8 | 0x20
+        saved = self._gram_bits(apart)
+        for step in range(1, order + 1):
+            byte = np.where(step < ahead, data.take(spaces + step, mode="clip"), 0x20)
+            apart, together = (suffix(gram << 8 | byte, order + 1) for gram in (apart, together))
+            saved += self._gram_bits(apart) - self._gram_bits(together)
+        return saved
+
+    @cached_property
+    def _gram_bits(self) -> CachedCoder:
+        return CachedCoder(self._language.smoothed_bits)
 
     @cached_property
     def _respaced(self) -> Memo:

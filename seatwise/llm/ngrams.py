@@ -85,6 +85,27 @@ class ContextTree:
         return np.log2(1 + self._totals[:-1] / self._escapes[:-1])
 
 
+class CachedCoder:
+    """The code lengths of a ``coder``, remembered in a table of fixed size where each gram has one slot."""
+
+    SLOT_BITS = 19
+    # 2 ** 64 over the golden ratio, as a signed integer.
+    MULTIPLIER = -0x61C8864680B583EB
+
+    def __init__(self, coder: Callable[[np.ndarray], np.ndarray]):
+        self._coder = coder
+        self._grams, self._bits = np.zeros(1 << self.SLOT_BITS, np.int64), np.zeros(1 << self.SLOT_BITS)
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        slots = (grams * self.MULTIPLIER >> 64 - self.SLOT_BITS) & (len(self._grams) - 1)
+        bits, missing = self._bits.take(slots), np.flatnonzero(self._grams.take(slots) != grams)
+        if len(missing):
+            bits[missing] = self._coder(grams[missing])
+            filled, first = np.unique(slots[missing], return_index=True)
+            self._grams[filled], self._bits[filled] = grams[missing[first]], bits[missing[first]]
+        return bits
+
+
 def suffix(grams: np.ndarray | int, length: np.ndarray | int) -> np.ndarray | int:
     """The gram of the last ``length`` bytes."""
     marker = 1 << 8 * length

@@ -90,6 +90,14 @@ def test_a_language_with_many_rare_grams_is_not_lost_to_one_whose_tree_is_whole(
     assert bounded.predict(pa.array([" ".join(words[:200]).encode()])).field("lang").to_pylist() == ["rich"]
 
 
+def test_cached_code_lengths_are_exact_even_when_grams_share_a_slot(model, monkeypatch):
+    monkeypatch.setattr(ngrams.CachedCoder, "SLOT_BITS", 4)
+    tree = model.trees["aa"]
+    cached = ngrams.CachedCoder(tree.smoothed_bits)
+    for grams in (tree.grams, tree.grams[::-1], tree.grams[:5].repeat(3), tree.grams[:0]):
+        assert cached(grams) == pytest.approx(tree.smoothed_bits(grams))
+
+
 def test_odd_rows_get_a_language_or_none(spark, model):
     predicted = identify_languages(frame_of(spark, ODD_ROWS), model).collect()
     expected = [(row[0], row[2] if any(map(str.isalpha, row[1] or "")) else "und") for row in ODD_ROWS]

@@ -7,6 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatwise.session import checkpoint
+
+# Decisions have a fixed width. This many make a broadcast hash table of under 100 MB.
+MAX_BROADCAST_DECISIONS = 500_000
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,15 +63,23 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` named by ``wanted.row_key``, each ``wanted.copies`` times in all.
+    """Each row of ``docs`` as many times as ``wanted`` says, which has a ``row_key`` and ``copies`` for each.
 
-    Texts are shuffled once, and exact repeats of a row are dropped before that.
+    Only the decisions that change something are looked up. If they are few, they are sent to the texts.
+    Otherwise the texts are shuffled once, and stream past a hash table of their partition's decisions.
+    Texts are sorted only where rows are repeated exactly, to drop the repeats before they crowd one task.
     """
+    totals = checkpoint(wanted.groupBy("row_key").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies")))
+    is_change = F.col("copies") != 1
+    changed, repeated = totals.agg(F.count_if(is_change), F.count_if(F.col("rows") > 1)).first()
+
     keyed = docs.select(F.struct("*").alias("row"), row_key(docs).alias("row_key"))
-    position = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    distinct = keyed.withColumn("position", position).where("position = 1")
-    totals = wanted.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies"))
-    return distinct.join(totals, "row_key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    if repeated:
+        position = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+        keyed = keyed.withColumn("position", position).where("position = 1")
+    changes = totals.where(is_change).hint("broadcast" if changed <= MAX_BROADCAST_DECISIONS else "shuffle_hash")
+    copies = F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)).cast("int"))
+    return keyed.join(changes, "row_key", "left").select("row", F.explode(copies)).select("row.*")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

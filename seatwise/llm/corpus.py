@@ -67,16 +67,15 @@ def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Only the decisions that change something are looked up. If they are few, they are sent to the texts.
     Otherwise the texts are shuffled once, and stream past a hash table of their partition's decisions.
-    Texts are sorted only where rows are repeated exactly, to drop the repeats before they crowd one task.
+    Exact repeats are merged first, so that they cannot crowd one task.
     """
     totals = checkpoint(wanted.groupBy("row_key").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies")))
-    is_change = F.col("copies") != 1
-    changed, repeated = totals.agg(F.count_if(is_change), F.count_if(F.col("rows") > 1)).first()
+    is_change, is_repeated = F.col("copies") != 1, F.col("rows") > 1
+    changed, repeated = totals.agg(F.count_if(is_change), F.count_if(is_repeated)).first()
 
     keyed = docs.select(F.struct("*").alias("row"), row_key(docs).alias("row_key"))
     if repeated:
-        position = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-        keyed = keyed.withColumn("position", position).where("position = 1")
+        keyed = _without_repeats(keyed, totals.where(is_repeated).select("row_key"), repeated)
     changes = totals.where(is_change).hint("broadcast" if changed <= MAX_BROADCAST_DECISIONS else "shuffle_hash")
     copies = F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)).cast("int"))
     return keyed.join(changes, "row_key", "left").select("row", F.explode(copies)).select("row.*")
@@ -85,3 +84,16 @@ def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _without_repeats(keyed: DataFrame, repeated_keys: DataFrame, key_count: int) -> DataFrame:
+    """One row for each ``row_key``. While few keys are repeated, only their rows are sorted and shuffled."""
+
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+        return rows.withColumn("position", position).where("position = 1").drop("position")
+
+    if key_count > MAX_BROADCAST_DECISIONS:
+        return first_of_each(keyed)
+    single, repeated = (keyed.join(F.broadcast(repeated_keys), "row_key", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(first_of_each(repeated))

@@ -34,3 +34,12 @@ def test_distinct_texts_are_never_sorted_and_move_only_for_many_decisions(spark,
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         taken_by_source(frame_of(spark, rows)).explain()
     assert "Sort" not in plan.getvalue() and plan.getvalue().count("Exchange hashpartitioning") == shuffles
+
+
+def test_a_repeated_row_leaves_the_others_in_their_tasks(spark):
+    # Each of four input partitions holds 25 ids, and the last one holds row 75 over and over.
+    ids = spark.range(100, numPartitions=4).select(F.least("id", F.lit(75)).alias("doc_id"))
+    docs = ids.withColumns({"text": F.col("doc_id").cast("string"), "source": F.lit("code")})
+    taken = taken_by_source(docs).select("doc_id", F.spark_partition_id()).collect()
+    assert sorted(row for row in taken if row.doc_id < 75) == [(n, n // 25) for n in range(75)]
+    assert sum(row.doc_id == 75 for row in taken) == 25

@@ -53,6 +53,11 @@ TRIALS = {
 }
 
 
+def busy_june(*companies: int) -> list[dict]:
+    """One event on each of six days in June 2026, for each company."""
+    return [use(company, f"2026-06-{day}") for company in companies for day in range(10, 16)]
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a job on some rows, with a calendar from March to June 2026."""
@@ -363,3 +368,63 @@ def test_a_week_before_a_churn_counts_only_companies_that_paid_for_all_of_it(run
         run("usage_before_churn", events=events, usage=usage).collect(),
         [("voluntary_churn", 0, 2, 1, 1, 3, 0.5), ("voluntary_churn", 1, 1, 1, 1, 2, 1)],
     )
+
+
+def test_a_returned_customer_is_no_churner_but_its_notice_period_counts(run):
+    statuses = ["voluntary_churn", "active", "active", "delinquent_churn", "active", "trial"]
+    events = [
+        *(conversion(company, "2026-01-10") for company in (1, 2, 3, 4)),
+        *(event(company, "cancellation_scheduled", "2026-03-01") for company in (1, 2, 3, 4)),
+        event(1, "voluntary_churn", "2026-03-11", sub_end_date="2026-03-11"),
+        event(2, "voluntary_churn", "2026-03-26", sub_end_date="2026-03-26"),
+        event(2, "reactivation", "2026-04-10", 100),
+        event(4, "delinquent_churn", "2026-02-20", sub_end_date="2026-02-20"),
+        conversion(5, "2026-06-01"),
+    ]
+    customers = [customer(company, status) for company, status in enumerate(statuses, 1)]
+    assert_same_rows(
+        run("churn_by_engagement", customers=customers, events=events, usage=busy_june(5)).collect(),
+        [("<2", 4, 1, 0.25, 3, 1, 17.5), ("6+", 1, 0, 0, 0, 0, None)],
+    )
+
+
+def test_an_account_with_three_warnings_is_at_risk_once(run):
+    customers = [
+        customer(1, "past_due", customer_success_owner="Ash"),
+        customer(2, customer_success_owner="Ash", current_seat_count=95),
+        customer(3, "voluntary_churn", customer_success_owner="Ash"),
+        customer(4, customer_success_owner="ash"),
+        customer(5, "paused", customer_success_owner=" "),
+    ]
+    events = [
+        conversion(1, "2026-01-10", 100),
+        conversion(2, "2026-06-01", 300),
+        conversion(3, "2026-01-10", 900),
+        conversion(5, "2026-01-10", 100, currency="EUR"),
+    ]
+    usage = [*busy_june(2), use(5, "2026-06-20")]
+    assert_same_rows(
+        run("revenue_at_risk", customers=customers, events=events, usage=usage).collect(),
+        [
+            ("Ash", 2, 400, 100, 100, 100, 300, 1, 100, 0.25),
+            ("ash", 1, 0, 0, 0, 0, 0, 1, 0, None),
+            (None, 1, 86, 0, 0, 86, 0, 1, 86, 1),
+        ],
+    )
+
+
+def test_a_shortlist_holds_ten_ready_accounts_and_the_lower_id_wins_a_tie(run):
+    # Companies 11 and 12 tie. Of the two larger ones, 13 has upgraded before and 14 is one seat short.
+    mrr = {company: 10 * min(company, 11) for company in range(1, 13)} | {13: 500, 14: 500, 15: 5}
+    customers = [
+        *(customer(company, customer_success_owner="Ash", current_seat_count=90) for company in range(1, 14)),
+        customer(14, customer_success_owner="Ash", current_seat_count=89),
+        customer(15, current_seat_count=100),
+    ]
+    events = [conversion(company, "2026-06-01", amount) for company, amount in mrr.items()]
+    events.append(event(13, "upgrade", "2026-06-02", 600))
+    shortlist = run("expansion_shortlist", customers=customers, events=events, usage=busy_june(*mrr))
+    assert by_key(shortlist, "company_id", "customer_success_owner", "priority") == {
+        **{company: ("Ash", place) for place, company in enumerate([11, 12, 10, 9, 8, 7, 6, 5, 4, 3], 1)},
+        15: (None, 1),
+    }

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.batches import Memo, flatten, rewrite_pieces, unflatten, word_cuts
 from seatwise.llm.corpus import utf8
-from seatwise.llm.ngrams import PADDING, CachedCoder, ContextTree, count_context_trees, suffix
+from seatwise.llm.ngram_table import count_context_trees
+from seatwise.llm.ngrams import PADDING, CachedCoder, ContextTree, suffix
 
 # The letters that a digit or symbol is written for.
 LEETSPEAK = {
@@ -81,7 +82,7 @@ class Restorer:
         """Learn the character model from every whole text, keeping its ``max_grams`` commonest n-grams."""
         texts = docs.select(F.lit("plain").alias("label"), utf8().alias("text"))
         trees = count_context_trees(texts, order, max_grams, prepare=_letters_and_spaces)
-        return cls(trees.get("plain") or ContextTree(order, *np.empty((3, 0), np.int64)))
+        return cls(trees.get("plain") or ContextTree(order, *np.empty((2, 0), np.int64)))
 
     def __reduce__(self) -> tuple:
         return Restorer, (self._language,)

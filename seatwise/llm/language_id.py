@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.batches import map_texts
 from seatwise.llm.corpus import doc_id, utf8, whole_text
-from seatwise.llm.ngrams import ContextTree, count_context_trees, total_bits
+from seatwise.llm.ngram_table import Trees, count_context_trees
+from seatwise.llm.ngrams import ContextTree, total_bits
 
 UNDETERMINED = "und"
 
@@ -25,13 +25,13 @@ class LanguageModel:
     """A context tree of the same ``order`` for each language."""
 
     order: int
-    trees: dict[str, ContextTree]
+    trees: Trees
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
         """Learn from the whole ``text`` of every row with a ``lang``. Repeated rows count each time.
 
-        The model keeps at most the ``max_grams`` commonest n-grams, shared evenly among the languages.
+        Every n-gram is kept. A model of more than ``max_grams`` is joined instead of broadcast, to the same effect.
         """
         texts = docs.select(F.col("lang").cast("string").alias("label"), utf8().alias("text"))
         return cls(order, count_context_trees(texts, order, max_grams))
@@ -51,16 +51,18 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row, from its whole text alone and without a shuffle.
+    """``doc_id``, ``lang_pred`` and ``score`` for every row, from its whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     learnt no language. A tie goes to the first language by name. Repeated rows and null ids each get
     their row. Other columns are ignored, and an empty table gives no rows.
     """
-    best = map_texts(docs.sparkSession, utf8(), model.predict, "lang string, score double")
-    predicted = docs.select(doc_id(), whole_text().rlike(r"\p{L}").alias("has_letter"), best.alias("best"))
+    texts = docs.select(doc_id(), whole_text().rlike(r"\p{L}").alias("has_letter"), utf8().alias("text"))
+    order = model.order
+    steps = [lambda trees: LanguageModel(order, trees).predict]
+    predicted = model.trees.map_texts(texts, ContextTree.escape_bits, steps, "struct<lang: string, score: double>")
     return predicted.select(
         "doc_id",
-        F.when(F.col("has_letter"), F.col("best.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("has_letter"), F.col("best.score")).otherwise(0.0).alias("score"),
+        F.when(F.col("has_letter"), F.col("value.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("has_letter"), F.col("value.score")).otherwise(0.0).alias("score"),
     )

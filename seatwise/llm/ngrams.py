@@ -13,16 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.batches import SLICE_BYTES, Batches, flatten, map_batches, slices
-from seatwise.session import checkpoint
 
 # Stands before the start of every text. UTF-8 never uses it.
 PADDING = 0xFF
 MAX_ORDER = 6
-MAX_LABELS = 1000
 
 _BLOCK_BYTES = SLICE_BYTES + (SLICE_BYTES >> 2)
 _GRAMS_PER_TALLY = 1 << 20
@@ -31,13 +29,9 @@ _BIT_UNIT = 2.0**-24
 
 
 class ContextTree:
-    """Frozen counts of the bytes that follow each context of up to ``order`` bytes.
+    """Frozen counts of the bytes that follow each context of up to ``order`` bytes."""
 
-    ``pruned`` gives, for each gram, the weight of those that were left out of its context. That weight
-    goes to the context's escape, so a tree that has lost its rare grams is no surer of the others.
-    """
-
-    def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray, pruned: np.ndarray):
+    def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray):
         by_gram = np.argsort(grams)
         self.order, self.grams = order, grams[by_gram]
         self.contexts, parents = np.unique(self.grams >> 8, return_inverse=True)
@@ -45,8 +39,6 @@ class ContextTree:
         self._counts = np.append(counts[by_gram], 0).astype(float)
         per_context = partial(np.bincount, parents, minlength=len(self.contexts) + 1)
         self._totals, self._kinds = per_context(self._counts[:-1]), per_context()
-        self._escapes = self._kinds.astype(float)
-        self._escapes[parents] = self._kinds[parents] + pruned[by_gram]
         shorter = suffix(self.grams, np.maximum(gram_length(self.grams) - 1, 0))
         self._totals_in_shorter = per_context(self._counts[_find(self.grams, shorter)])
 
@@ -61,7 +53,7 @@ class ContextTree:
         for length in range(self.order + 1, 0, -1):
             gram = suffix(grams[waiting], length)
             count, context = self._counts[_find(self.grams, gram)], _find(self.contexts, gram >> 8)
-            escapes = self._escapes[context] - excluded_kinds
+            escapes = self._kinds[context] - excluded_kinds
             weight = self._totals[context] - excluded_total + escapes
             bits[waiting] += np.log2(np.maximum(weight, 1) / np.where(count > 0, count, np.maximum(escapes, 1)))
             waiting, context = waiting[count == 0], context[count == 0]
@@ -75,14 +67,34 @@ class ContextTree:
         for length in range(1, self.order + 2):
             gram = suffix(grams, length)
             count, context = self._counts[_find(self.grams, gram)], _find(self.contexts, gram >> 8)
-            total, escapes = self._totals[context], self._escapes[context]
+            total, escapes = self._totals[context], self._kinds[context]
             blended = (count + escapes * probability) / np.maximum(total + escapes, 1)
             probability = np.where((escapes > 0) & (length <= lengths), blended, probability)
         return -np.log2(probability)
 
     def back_off_bits(self) -> np.ndarray:
         """What smoothing adds, for each of ``contexts``, to the code length of a byte that it has not seen."""
-        return np.log2(1 + self._totals[:-1] / self._escapes[:-1])
+        return np.log2(1 + self._totals[:-1] / self._kinds[:-1])
+
+
+class CodeBook:
+    """Stands in for a tree that lies elsewhere. ``coder`` answers for the one coding in use."""
+
+    def __init__(self, order: int, coder: Callable[[np.ndarray], np.ndarray]):
+        self.order = order
+        self.escape_bits = self.smoothed_bits = coder
+
+    @classmethod
+    def listing(cls, order: int, grams: np.ndarray, bits: np.ndarray) -> CodeBook:
+        """The book of the sorted ``grams`` and their ``bits``. Asking it for any other is an error."""
+
+        def look_up(wanted: np.ndarray) -> np.ndarray:
+            positions = _find(grams, wanted)
+            if (positions < 0).any():
+                raise KeyError("the code length of a gram was not fetched")
+            return bits[positions]
+
+        return cls(order, look_up)
 
 
 class CachedCoder:
@@ -117,37 +129,16 @@ def gram_length(grams: np.ndarray) -> np.ndarray:
     return np.searchsorted(1 << 8 * np.arange(1, 8), grams, side="right")
 
 
-def count_context_trees(
-    texts: DataFrame, order: int, max_grams: int, prepare: Callable[[pa.Array], pa.Array] | None = None
-) -> dict[str, ContextTree]:
-    """A tree for each non-null ``label``, from every byte of its binary ``text`` after ``prepare``.
+def count_grams(texts: DataFrame, order: int, prepare: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
+    """Each ``gram`` and ``count`` of each non-null ``label``, from every byte of its binary ``text`` after ``prepare``.
 
-    Tasks shuffle counts, not texts, so a dominant label costs nothing extra. The trees share
-    ``max_grams`` evenly, which bounds what is collected and broadcast. One that would exceed its share
-    counts its rarest grams as escapes, and codes them by shorter contexts.
+    Tasks shuffle counts, not texts, so a dominant label costs nothing extra.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     labelled = texts.select("label", "text").where("label IS NOT NULL")
     tallies = map_batches(labelled, partial(_tally, order, prepare), "label string, gram long, count long")
-    totals = tallies.groupBy("label", "gram").agg(F.sum("count").alias("count"))
-    totals = checkpoint(totals.withColumn("band", F.floor(4 * F.log2("count"))))
-
-    bands = totals.groupBy("label", "band").count().groupBy("label").agg(F.collect_list(F.struct("band", "count")))
-    histograms = dict(bands.head(MAX_LABELS + 1))
-    if len(histograms) > MAX_LABELS:
-        raise ValueError(f"there are more than {MAX_LABELS} labels")
-    labels = sorted(histograms)
-    lowest = [_lowest_band(dict(histograms[label]), max_grams // len(labels)) for label in labels]
-    lowest_by_label = F.map_from_arrays(F.lit(labels).cast("array<string>"), F.lit(lowest).cast("array<long>"))
-    is_kept = F.col("band") >= lowest_by_label[F.col("label")]
-    # A gram weighs its count and one escape. A context has at most 256 of them.
-    pruned = F.sum(F.when(is_kept, 0).otherwise(F.col("count") + 1))
-    context = Window.partitionBy("label", F.shiftright("gram", 8))
-    kept = totals.withColumn("pruned", pruned.over(context)).where(is_kept).drop("band").toArrow()
-
-    tables = {label: kept.filter(pc.field("label") == label).select(["gram", "count", "pruned"]) for label in labels}
-    return {label: ContextTree(order, *(part.to_numpy() for part in own.columns)) for label, own in tables.items()}
+    return tallies.groupBy("label", "gram").agg(F.sum("count").alias("count"))
 
 
 def total_bits(texts: pa.Array, order: int, coders: Sequence[Callable[[np.ndarray], np.ndarray]]) -> np.ndarray:
@@ -210,12 +201,3 @@ def _of_all_lengths(label: pa.Scalar, counted: Sequence[pa.StructArray], order:
         grams, which = np.unique(suffix(grams, length), return_inverse=True)
         counts = np.bincount(which, counts).astype(np.int64)
         yield pa.record_batch({"label": pa.repeat(label, len(grams)), "gram": grams, "count": counts})
-
-
-def _lowest_band(grams_by_band: dict[int, int], room: int) -> int:
-    """The lowest band of counts that fits with all above it. A gram's suffixes are never in a lower band."""
-    for band in sorted(grams_by_band, reverse=True):
-        room -= grams_by_band[band]
-        if room < 0:
-            return band + 1
-    return 0

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from seatwise.llm.batches import flatten, map_texts
 from seatwise.llm.calibration import calibrate
 from seatwise.llm.corpus import fold, utf8, whole_text
-from seatwise.llm.ngrams import ContextTree, count_context_trees, total_bits
+from seatwise.llm.ngram_table import count_context_trees
+from seatwise.llm.ngrams import ContextTree, total_bits
 from seatwise.session import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -45,7 +46,7 @@ class UrlModel:
         known = examples.dropna(subset=["url", "verdict"])
         known = checkpoint(known.select(F.col("verdict").alias("label"), utf8("url").alias("text")).distinct())
         is_held_out = fold(CALIBRATION_FOLDS, "text") == 0
-        model = cls(order, count_context_trees(known.where(~is_held_out), order, max_grams))
+        model = cls(order, dict(count_context_trees(known.where(~is_held_out), order, max_grams)))
         if len(model.trees) < 2:
             return model
 

@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seatwise.llm import ngrams
+from seatwise.llm import ngram_table, ngrams
+from seatwise.llm.corpus import utf8
 from seatwise.llm.language_id import LanguageModel, identify_languages
 from seatwise.llm.queries import language_predictions
 from tests.comparison import assert_same_rows
@@ -65,9 +66,9 @@ def test_the_probabilities_after_any_context_add_up_to_one(model, context):
     assert [np.exp2(-coder(grams)).sum() for coder in (tree.escape_bits, tree.smoothed_bits)] == pytest.approx([1, 1])
 
 
-def test_a_bounded_model_keeps_its_commonest_grams_and_is_still_a_code(spark, model):
+def test_a_bounded_model_keeps_all_its_grams_and_is_still_a_code(spark, model):
     tree = LanguageModel.fit(frame_of(spark, ODD_ROWS), ORDER, max_grams=400).trees["aa"]
-    assert 50 < len(tree.grams) <= 200 < len(model.trees["aa"].grams)
+    assert len(tree.grams) > 400 and np.array_equal(tree.grams, model.trees["aa"].grams)
     grams = int.from_bytes(b"\x01ren\x00", "big") + np.arange(256)
     assert np.exp2(-tree.escape_bits(grams)).sum() == pytest.approx(1)
 
@@ -75,7 +76,7 @@ def test_a_bounded_model_keeps_its_commonest_grams_and_is_still_a_code(spark, mo
 def test_a_bounded_model_codes_what_it_keeps_as_the_whole_model_does(spark, model):
     tree = LanguageModel.fit(frame_of(spark, ODD_ROWS), ORDER, max_grams=1000).trees["aa"]
     kept = tree.grams[ngrams.gram_length(tree.grams) == ORDER + 1]
-    assert len(kept) > 50 and len(tree.grams) < len(model.trees["aa"].grams)
+    assert len(kept) > 50 and len(tree.grams) == len(model.trees["aa"].grams)
     assert tree.escape_bits(kept) == pytest.approx(model.trees["aa"].escape_bits(kept))
     successors = (kept[:, None] >> 8 << 8 | np.arange(256)).ravel()
     for coder in (tree.escape_bits, tree.smoothed_bits):
@@ -90,6 +91,27 @@ def test_a_language_with_many_rare_grams_is_not_lost_to_one_whose_tree_is_whole(
     assert bounded.predict(pa.array([" ".join(words[:200]).encode()])).field("lang").to_pylist() == ["rich"]
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_code_lengths(spark, model, monkeypatch):
+    monkeypatch.setattr(ngram_table, "_GRAMS_PER_PART", 500)
+    monkeypatch.setattr(ngram_table, "SLICE_BYTES", 300)
+    texts = ["", prose(9, 40), "k", "", "学校 kalo? Two kaka wordsel", "ka"]
+    table = LanguageModel.fit(frame_of(spark, ODD_ROWS), ORDER, max_grams=10).trees
+    steps = [lambda trees: lambda some: pa.array(LanguageModel(ORDER, trees).code_lengths(some).T.tolist())]
+    rows = frame_of(spark, enumerate(texts)).select("doc_id", utf8().alias("text"))
+    coded = sorted(table.map_texts(rows, ngrams.ContextTree.escape_bits, steps, "array<double>").collect())
+    assert [row.value for row in coded] == model.code_lengths(pa.array([text.encode() for text in texts])).T.tolist()
+
+
+def test_a_model_too_large_to_broadcast_predicts_the_same_and_is_not_collected(spark, model, monkeypatch):
+    docs = frame_of(spark, [*ODD_ROWS, (9, "ne"), (10, "two ka")])
+    expected = identify_languages(docs, model).collect()
+    monkeypatch.delattr(ngram_table.NgramTable, "_collected")
+    joined = LanguageModel.fit(docs, ORDER, max_grams=10)
+    assert Counter(identify_languages(docs, joined).collect()) == Counter(expected)
+    assert identify_languages(frame_of(spark, [(1, None)]), joined).collect() == [(1, "und", 0.0)]
+    assert identify_languages(frame_of(spark, []), joined).collect() == []
+
+
 def test_cached_code_lengths_are_exact_even_when_grams_share_a_slot(model, monkeypatch):
     monkeypatch.setattr(ngrams.CachedCoder, "SLOT_BITS", 4)
     tree = model.trees["aa"]

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatwise.llm.deobfuscation import Restorer, lattice
-from seatwise.llm.ngrams import count_context_trees, total_bits
+from seatwise.llm.ngram_table import count_context_trees
+from seatwise.llm.ngrams import total_bits
 from seatwise.llm.queries import toxicity_scores
 from seatwise.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from seatwise.results import summary_rows

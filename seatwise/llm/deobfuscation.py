@@ -5,9 +5,9 @@ words, a dot for a break or for nothing, a doubled letter for itself or for noth
 form a lattice. Viterbi search finds the path with the fewest bits, which are the channel's cost of
 each choice plus the cost of the restored text under a character language model.
 
-Words are decoded one by one, and a run of three or more lone characters counts as one word. The spaces
-that are left are then put to the model. Where it doubts some, the words around them form a second
-lattice, in which each space is either meant or inserted.
+Words are decoded one by one, and a run of three or more lone characters counts as one word. A piece of
+digits and symbols is either all leetspeak or all literal. It may be part of a word, so it shares a lattice
+with its neighbours. All spaces that are left then form a second lattice, in which each is meant or inserted.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import string
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from seatwise.llm.batches import Memo, flatten, rewrite_pieces, unflatten, word_
 from seatwise.llm.corpus import utf8
 from seatwise.llm.ngram_table import count_context_trees
 from seatwise.llm.ngrams import PADDING, CachedCoder, ContextTree, suffix
+from seatwise.llm.spacing import restore_spacing
 
 # The letters that a digit or symbol is written for.
 LEETSPEAK = {
@@ -60,15 +60,16 @@ REPEATED_FURTHER = 0.5
 INSERTED_SPACE = 12.0
 
 MIN_SPACED_OUT = 3
-# A space is in doubt if leaving it out pays for itself, or if it and a neighbour each save this many bits.
-ODD_SPACE = INSERTED_SPACE / 2
 
-_SPACES_AT_ONCE = 1 << 15
 _SURROUNDINGS = string.whitespace + ".,;:?\"'*#%&)[]{}<>_-"
 _LONG_RUN = re.compile(r"(.)\1{3,1000}")
 _ENDS_CLAUSE = np.frombuffer(b".,;:!?", np.uint8)
+_MEANT_OR_INSERTED = [(b" ", 0.0), (b"", INSERTED_SPACE)]
+# Marks the white space between words that share a lattice.
+_JOINT = "\v"
 
 Choice = tuple[bytes, float]
+Paths = dict[int, tuple[float, tuple]]
 
 
 class Restorer:
@@ -90,8 +91,9 @@ class Restorer:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The restored form of each whole UTF-8 text."""
         data, bounds = flatten(texts)
-        cuts = _cuts_around_spaced_words(data, bounds)
-        return self._restore_spacing(rewrite_pieces(data, bounds, cuts, self._restore_words))
+        data, cuts = _join_letterless_pieces(data, bounds, _cuts_around_spaced_words(data, bounds))
+        words = rewrite_pieces(data, bounds, cuts, self._restore_words)
+        return restore_spacing(words, self._language.order, self._gram_bits, INSERTED_SPACE)
 
     def _restore_words(self, pieces: pa.Array) -> pa.Array:
         """Most words have a lattice of one path, and need no search."""
@@ -100,48 +102,10 @@ class Restorer:
         is_in_doubt = pa.array(_has_several_readings(words))
         return pc.replace_with_mask(as_written, is_in_doubt, self._decoded(words.filter(is_in_doubt).cast(pa.binary())))
 
-    def _restore_spacing(self, texts: pa.Array) -> pa.Array:
-        """Only the words on both sides of a doubtful space need a search."""
-        data, bounds = flatten(texts)
-        spaces = np.flatnonzero(data == 0x20)
-        saved = np.zeros(len(spaces) + 1)
-        for start in range(0, len(spaces), _SPACES_AT_ONCE):
-            some = spaces[start : start + _SPACES_AT_ONCE]
-            saved[start : start + len(some)] = self._bits_saved(data, bounds, some)
-        saved[np.searchsorted(spaces, bounds)] = 0
-
-        is_odd = saved >= ODD_SPACE
-        is_doubtful = (saved >= INSERTED_SPACE) | (is_odd & (np.roll(is_odd, 1) | np.roll(is_odd, -1)))
-        breaks = np.append(spaces, len(data))
-        starts, ends = (breaks[~is_doubtful & np.roll(is_doubtful, step)] for step in (-1, 1))
-        cuts = np.unique(np.concatenate([bounds, starts, ends]))
-        pieces, is_in_doubt = unflatten(data, cuts), pa.array(np.isin(cuts[:-1], starts))
-        data, moved = flatten(pc.replace_with_mask(pieces, is_in_doubt, self._respaced(pieces.filter(is_in_doubt))))
-        return unflatten(data, moved[np.searchsorted(cuts, bounds)])
-
-    def _bits_saved(self, data: np.ndarray, bounds: np.ndarray, spaces: np.ndarray) -> np.ndarray:
-        """How much shorter the code of its text would be without each of the ``spaces`` alone."""
-        order, next_text = self._language.order, np.searchsorted(bounds, spaces, "right")
-        behind, ahead = spaces - bounds[next_text - 1], bounds[next_text] - spaces
-        apart = together = np.ones(len(spaces), np.int64)
-        for step in range(order, 0, -1):
-            apart = together = together << 8 | np.where(step <= behind, data.take(spaces - step, mode="clip"), 0x20)
-        apart = apart << 8 | 0x20
-        saved = self._gram_bits(apart)
-        for step in range(1, order + 1):
-            byte = np.where(step < ahead, data.take(spaces + step, mode="clip"), 0x20)
-            apart, together = (suffix(gram << 8 | byte, order + 1) for gram in (apart, together))
-            saved += self._gram_bits(apart) - self._gram_bits(together)
-        return saved
-
     @cached_property
     def _gram_bits(self) -> CachedCoder:
         return CachedCoder(self._language.smoothed_bits)
 
-    @cached_property
-    def _respaced(self) -> Memo:
-        return Memo(self._respace, max_bytes=8 << 20)
-
     @cached_property
     def _decoded(self) -> Memo:
         return Memo(self._decode, max_bytes=64 << 20)
@@ -156,25 +120,30 @@ class Restorer:
         return dict(zip(self._language.contexts.tolist(), self._language.back_off_bits().tolist()))
 
     def _decode(self, written: bytes) -> bytes:
-        word = _LONG_RUN.sub(r"\1\1\1", unicodedata.normalize("NFKC", written.decode()).lower())
-        restored = self.best_path(lattice(word)) if any(map(str.isalpha, word)) else b""
-        return b"".join(b" " + part for part in restored.split())
-
-    def _respace(self, words: bytes) -> bytes:
-        if len(words.replace(b" ", b"").decode()) < MIN_SPACED_OUT:
-            return words
-        space = [(b" ", 0.0), (b"", INSERTED_SPACE)]
-        return b" " + self.best_path(space if byte == 0x20 else [(bytes([byte]), 0.0)] for byte in words[1:]).strip()
+        words = (word.strip(_SURROUNDINGS) for word in written.decode().split(_JOINT))
+        paths = self._start()
+        for position, word in enumerate(words):
+            word = _LONG_RUN.sub(r"\1\1\1", unicodedata.normalize("NFKC", word).lower())
+            before, paths = self._extend(paths, [_MEANT_OR_INSERTED] if position else []), {}
+            for choices in _readings(word):
+                for state, found in self._extend(before, choices).items():
+                    if state not in paths or found[0] < paths[state][0]:
+                        paths[state] = found
+        return b"".join(b" " + part for part in self._finish(paths).split())
 
     def best_path(self, choices: Iterable[Sequence[Choice]]) -> bytes:
-        """The cheapest reading of a lattice that lies between two spaces.
+        """The cheapest reading of a lattice that lies between two spaces."""
+        return self._finish(self._extend(self._start(), choices))
 
-        A state is the model's context. Only the cheapest way to reach each is kept, as a linked list.
-        """
+    def _start(self) -> Paths:
+        order = self._language.order
+        return {suffix(int.from_bytes(bytes([PADDING] * order) + b" ", "big"), order): (0.0, ())}
+
+    def _extend(self, paths: Paths, choices: Iterable[Sequence[Choice]]) -> Paths:
+        """A state is the model's context. Only the cheapest way to reach each is kept, as a linked list."""
         order, known, back_off = self._language.order, self._bits, self._back_off_bits
-        paths = {suffix(int.from_bytes(bytes([PADDING] * order) + b" ", "big"), order): (0.0, ())}
-        for column in chain(choices, [[(b" ", 0.0)]]):
-            reached: dict[int, tuple[float, tuple]] = {}
+        for column in choices:
+            reached: Paths = {}
             for context, (bits_so_far, path) in paths.items():
                 for meant, channel_bits in column:
                     state, bits = context, bits_so_far + channel_bits
@@ -188,8 +157,10 @@ class Restorer:
                     if state not in reached or bits < reached[state][0]:
                         reached[state] = bits, (path, meant) if meant else path
             paths = reached
+        return paths
 
-        parts, (_, path) = [], min(paths.values(), key=lambda found: found[0])
+    def _finish(self, paths: Paths) -> bytes:
+        parts, (_, path) = [], min(self._extend(paths, [[(b" ", 0.0)]]).values(), key=lambda found: found[0])
         while path:
             path, meant = path
             parts.append(meant)
@@ -213,6 +184,15 @@ def lattice(word: str) -> Iterator[list[Choice]]:
         yield choices
 
 
+def _readings(word: str) -> list[list[list[Choice]]]:
+    """The word's lattice or, if it has no letter, the part that spells it out and the part that is literal."""
+    columns = list(lattice(word))
+    if any(map(str.isalpha, word)):
+        return [columns]
+    spelt = [[choice for choice in column if choice != (b" ", MEANT_LITERALLY)] for column in columns]
+    return [spelt, [[choice for choice in column if not choice[0].isalpha()] for column in columns]]
+
+
 @cache
 def _plain_letters() -> np.ndarray:
     """Whether each code point up to U+FFFF is a letter that stands for no other."""
@@ -243,6 +223,22 @@ def _cuts_around_spaced_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarra
     return cuts[~between_lone | (np.bincount(runs)[runs] < MIN_SPACED_OUT)]
 
 
+def _join_letterless_pieces(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The data and cuts, with a joint in place of each cut beside a piece that has leetspeak but no letter."""
+    letter, leetspeak, kinds = 1, 2, np.zeros(256, np.uint8)
+    # A character is judged by its first byte.
+    kinds[list(string.ascii_letters.encode())] = kinds[0xC3:] = letter
+    kinds[[mark.encode()[0] for mark in LEETSPEAK]] = leetspeak
+    is_letterless = np.bitwise_or.reduceat(kinds[data], cuts[:-1]) == leetspeak
+
+    is_joint = np.zeros(len(cuts), bool)
+    is_joint[1:-1] = is_letterless[:-1] | is_letterless[1:]
+    is_joint[np.searchsorted(cuts, bounds)] = False
+    data = np.where(data == ord(_JOINT), np.uint8(0x20), data)
+    data[cuts[is_joint]] = ord(_JOINT)
+    return data, cuts[~is_joint]
+
+
 def _letters_and_spaces(texts: pa.Array) -> pa.Array:
     """Lower-case texts in which each run of ASCII other than letters has become one space."""
     data, bounds = flatten(pc.utf8_lower(texts.cast(pa.large_string())))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.llm.deobfuscation import Restorer, lattice
+from seatwise.llm.deobfuscation import INSERTED_SPACE, Restorer, lattice
 from seatwise.llm.ngram_table import count_context_trees
 from seatwise.llm.ngrams import total_bits
 from seatwise.llm.queries import toxicity_scores
@@ -26,6 +26,9 @@ DISGUISES = {
     "IDIOT!!!": "idiot",
     "i d i o t": "idiot",
     "id iot": "idiot",
+    "1d 10 t": "idiot",
+    "105 3r": "loser",
+    "worthl 3$$": "worthless",
     "st up id": "stupid",
     "w0rth l3ss": "worthless",
     "wo rt\nhl ess": "worthless",
@@ -77,6 +80,33 @@ def test_viterbi_finds_the_cheapest_of_all_paths(spark):
         assert Restorer(tree).best_path(lattice(word)).split() == readings[bits.argmin()]
 
 
+def test_a_word_without_a_letter_is_decoded_and_a_number_is_not(spark):
+    restorer = Restorer.fit(frame_of(spark, [(n, f"{prose(n, 50)} ass sees") for n in range(50)]))
+    restored = restorer.restore(as_bytes("@$$", "kalo @$$ 2024 miren", "$€€$", "--- 2024"))
+    assert restored.to_pylist() == [b" ass", b" kalo ass miren", b" sees", b""]
+
+
+@pytest.mark.parametrize("order", [1, 3, 5])
+def test_the_spacing_is_the_cheapest_of_all_spacings(spark, order):
+    text = F.lit(f" {' '.join(INSULTS * 20)} {prose(1, 2000)} ".encode())
+    tree = count_context_trees(spark.range(1).select(F.lit("x").alias("label"), text.alias("text")), order, 10**6)["x"]
+    draw, texts = random.Random(order), []
+    for n in range(200):
+        letters = list(draw.choice([*INSULTS, "kalémiren"]).replace("ss", "s"))
+        for place in draw.sample(range(1, len(letters)), draw.randint(2, 3)):
+            letters[place] = f" {letters[place]}"
+        words = f"{prose(n, n % 2)} {''.join(letters)} {prose(n, n % 3)}".split()
+        if sum(len(word.encode()) == 1 or word == "é" for word in words) < 2:
+            texts.append(words)
+
+    for words, restored in zip(texts, Restorer(tree).restore(as_bytes(*map(" ".join, texts))).to_pylist()):
+        gaps = product([" "], *[[" ", ""]] * (len(words) - 1))
+        readings = ["".join(gap + word for gap, word in zip(chosen, words)) + " " for chosen in gaps]
+        (bits,) = total_bits(as_bytes(*readings), order, [tree.smoothed_bits])
+        bits -= [INSERTED_SPACE * reading.count(" ") for reading in readings]
+        assert bits[readings.index(f"{restored.decode()} ")] == pytest.approx(bits.min())
+
+
 def test_odd_rows_are_clean_and_an_insult_at_the_end_of_a_long_text_is_not(spark, model):
     docs = frame_of(spark, [*ODD_ROWS, (9, f"{LONG_TEXT} you 1d10t")])
     scored = score_toxicity(docs, model).collect()

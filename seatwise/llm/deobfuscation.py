@@ -15,8 +15,8 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, cached_property
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.batches import Memo, flatten, rewrite_pieces, unflatten, word_cuts
 from seatwise.llm.corpus import utf8
-from seatwise.llm.ngram_table import count_context_trees
-from seatwise.llm.ngrams import PADDING, CachedCoder, ContextTree, suffix
+from seatwise.llm.ngram_table import Compute, NgramTable, Trees, count_context_trees
+from seatwise.llm.ngrams import PADDING, CachedCoder, CodeBook, ContextTree, suffix
 from seatwise.llm.spacing import restore_spacing
 
 # The letters that a digit or symbol is written for.
@@ -60,8 +60,10 @@ REPEATED_FURTHER = 0.5
 INSERTED_SPACE = 12.0
 
 MIN_SPACED_OUT = 3
+MAX_BROADCAST_GRAMS = 300_000
 
 _SURROUNDINGS = string.whitespace + ".,;:?\"'*#%&)[]{}<>_-"
+_REPEAT = re.compile(r"(.)\1")
 _LONG_RUN = re.compile(r"(.)\1{3,1000}")
 _ENDS_CLAUSE = np.frombuffer(b".,;:!?", np.uint8)
 _MEANT_OR_INSERTED = [(b" ", 0.0), (b"", INSERTED_SPACE)]
@@ -75,25 +77,31 @@ Paths = dict[int, tuple[float, tuple]]
 class Restorer:
     """Turns text into the lower-case words that were most likely meant, each after one space."""
 
-    def __init__(self, language: ContextTree):
+    def __init__(self, language: ContextTree | CodeBook):
         self._language = language
 
-    @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, max_grams: int = 300_000) -> Restorer:
-        """Learn the character model from every whole text, keeping its ``max_grams`` commonest n-grams."""
+    @staticmethod
+    def fit(docs: DataFrame, order: int = 3, max_grams: int = MAX_BROADCAST_GRAMS) -> CorpusRestorer:
+        """Learn every n-gram of every whole text. A model of more than ``max_grams`` is joined instead of broadcast."""
         texts = docs.select(F.lit("plain").alias("label"), utf8().alias("text"))
-        trees = count_context_trees(texts, order, max_grams, prepare=_letters_and_spaces)
-        return cls(trees.get("plain") or ContextTree(order, *np.empty((2, 0), np.int64)))
+        return CorpusRestorer(count_context_trees(texts, order, max_grams, prepare=_letters_and_spaces))
 
     def __reduce__(self) -> tuple:
         return Restorer, (self._language,)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The restored form of each whole UTF-8 text."""
+        return self.respace(self.respell(texts))
+
+    def respell(self, texts: pa.Array) -> pa.Array:
+        """The first half of ``restore``, which decodes the words."""
         data, bounds = flatten(texts)
         data, cuts = _join_letterless_pieces(data, bounds, _cuts_around_spaced_words(data, bounds))
-        words = rewrite_pieces(data, bounds, cuts, self._restore_words)
-        return restore_spacing(words, self._language.order, self._gram_bits, INSERTED_SPACE)
+        return rewrite_pieces(data, bounds, cuts, self._restore_words).cast(pa.binary())
+
+    def respace(self, respelt: pa.Array) -> pa.Array:
+        """The second half of ``restore``, which takes out inserted spaces."""
+        return restore_spacing(respelt, self._language.order, self._gram_bits, INSERTED_SPACE)
 
     def _restore_words(self, pieces: pa.Array) -> pa.Array:
         """Most words have a lattice of one path, and need no search."""
@@ -111,13 +119,8 @@ class Restorer:
         return Memo(self._decode, max_bytes=64 << 20)
 
     @cached_property
-    def _bits(self) -> dict[int, float]:
-        grams = self._language.grams
-        return {1: 8.0, **dict(zip(grams.tolist(), self._language.smoothed_bits(grams).tolist()))}
-
-    @cached_property
-    def _back_off_bits(self) -> dict[int, float]:
-        return dict(zip(self._language.contexts.tolist(), self._language.back_off_bits().tolist()))
+    def _bits_of(self) -> Callable[[int], float]:
+        return lru_cache(1 << 16)(self._language.smoothed_bits_of)
 
     def _decode(self, written: bytes) -> bytes:
         words = (word.strip(_SURROUNDINGS) for word in written.decode().split(_JOINT))
@@ -141,19 +144,15 @@ class Restorer:
 
     def _extend(self, paths: Paths, choices: Iterable[Sequence[Choice]]) -> Paths:
         """A state is the model's context. Only the cheapest way to reach each is kept, as a linked list."""
-        order, known, back_off = self._language.order, self._bits, self._back_off_bits
+        marker, bits_of = 1 << 8 * self._language.order, self._bits_of
         for column in choices:
             reached: Paths = {}
             for context, (bits_so_far, path) in paths.items():
                 for meant, channel_bits in column:
                     state, bits = context, bits_so_far + channel_bits
                     for byte in b"" if meant == b" " and context & 0xFF == 0x20 else meant:
-                        gram, length = state << 8 | byte, order
-                        state = suffix(gram, order)
-                        while gram not in known:
-                            bits += back_off.get(gram >> 8, 0.0)
-                            gram, length = suffix(gram, length), length - 1
-                        bits += known[gram]
+                        gram = state << 8 | byte
+                        state, bits = gram % marker + marker, bits + bits_of(gram)
                     if state not in reached or bits < reached[state][0]:
                         reached[state] = bits, (path, meant) if meant else path
             paths = reached
@@ -167,6 +166,26 @@ class Restorer:
         return b"".join(reversed(parts))
 
 
+class CorpusRestorer(Restorer):
+    """A restorer whose character model lies on the cluster. Using it in this process collects the model."""
+
+    def __init__(self, table: NgramTable):
+        self._table = table
+
+    @cached_property
+    def _language(self) -> ContextTree:
+        return _plain_language(self._table.order, self._table)
+
+    def map_restored(self, rows: DataFrame, compute: Compute, result_type: str) -> DataFrame:
+        """``rows`` with their binary ``text`` replaced by the ``value`` that ``compute`` gives its restored form."""
+        language = partial(_plain_language, self._table.order)
+        steps = [
+            lambda trees: Restorer(language(trees)).respell,
+            lambda trees: partial(_after_respacing, Restorer(language(trees)), compute),
+        ]
+        return self._table.map_texts(rows, ContextTree.smoothed_bits, steps, result_type)
+
+
 def lattice(word: str) -> Iterator[list[Choice]]:
     """What each character of a lower-case word may stand for, and at what cost."""
     for position, character in enumerate(word):
@@ -184,8 +203,18 @@ def lattice(word: str) -> Iterator[list[Choice]]:
         yield choices
 
 
+def _plain_language(order: int, trees: Trees) -> ContextTree | CodeBook:
+    return trees.get("plain") or ContextTree(order, *np.empty((2, 0), np.int64))
+
+
+def _after_respacing(restorer: Restorer, compute: Compute, respelt: pa.Array) -> pa.Array:
+    return compute(restorer.respace(respelt))
+
+
 def _readings(word: str) -> list[list[list[Choice]]]:
     """The word's lattice or, if it has no letter, the part that spells it out and the part that is literal."""
+    if word.isalpha() and not _REPEAT.search(word):
+        return [[[(word.encode(), 0.0)]]]
     columns = list(lattice(word))
     if any(map(str.isalpha, word)):
         return [columns]

@@ -8,7 +8,7 @@ many texts at once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,9 +72,22 @@ class ContextTree:
             probability = np.where((escapes > 0) & (length <= lengths), blended, probability)
         return -np.log2(probability)
 
-    def back_off_bits(self) -> np.ndarray:
-        """What smoothing adds, for each of ``contexts``, to the code length of a byte that it has not seen."""
-        return np.log2(1 + self._totals[:-1] / self._kinds[:-1])
+    def smoothed_bits_of(self, gram: int) -> float:
+        """``smoothed_bits`` for one full-length gram."""
+        known, back_off, bits, length = self._known_bits, self._back_off_bits, 0.0, self.order
+        while gram not in known:
+            bits += back_off.get(gram >> 8, 0.0)
+            gram, length = suffix(gram, length), length - 1
+        return _in_whole_units(bits + known[gram])
+
+    @cached_property
+    def _known_bits(self) -> dict[int, float]:
+        return {1: 8.0, **dict(zip(self.grams.tolist(), self.smoothed_bits(self.grams).tolist()))}
+
+    @cached_property
+    def _back_off_bits(self) -> dict[int, float]:
+        """What smoothing adds, for each context, to the code length of a byte that it has not seen."""
+        return dict(zip(self.contexts.tolist(), np.log2(1 + self._totals[:-1] / self._kinds[:-1]).tolist()))
 
 
 class CodeBook:
@@ -96,6 +109,10 @@ class CodeBook:
 
         return cls(order, look_up)
 
+    def smoothed_bits_of(self, gram: int) -> float:
+        """``smoothed_bits`` for one full-length gram."""
+        return _in_whole_units(self.smoothed_bits(np.array([gram]))[0])
+
 
 class CachedCoder:
     """The code lengths of a ``coder``, remembered in a table of fixed size where each gram has one slot."""
@@ -158,6 +175,10 @@ def total_bits(texts: pa.Array, order: int, coders: Sequence[Callable[[np.ndarra
     return totals * _BIT_UNIT
 
 
+def _in_whole_units(bits: float) -> float:
+    return round(bits / _BIT_UNIT) * _BIT_UNIT
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each of ``wanted`` among the sorted ``keys``, or -1."""
     if not len(keys):

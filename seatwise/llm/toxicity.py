@@ -21,7 +21,7 @@ from seatwise.functions.numbers import total
 from seatwise.llm.batches import Batches, flatten, in_slices, map_batches, map_texts, unflatten, word_cuts
 from seatwise.llm.calibration import calibrate, logistic
 from seatwise.llm.corpus import doc_id, utf8
-from seatwise.llm.deobfuscation import Restorer
+from seatwise.llm.deobfuscation import MAX_BROADCAST_GRAMS, CorpusRestorer, Restorer
 from seatwise.session import checkpoint
 
 THRESHOLD = 0.7
@@ -70,13 +70,18 @@ class Lexicon:
 class ToxicityModel:
     """A restorer, a lexicon, and the logistic ``curve`` from the lexicon's measures to a probability."""
 
-    restorer: Restorer
+    restorer: CorpusRestorer
     lexicon: Lexicon
     curve: np.ndarray
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 50_000
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = 50_000,
+        max_terms: int = 50_000,
+        max_grams: int = MAX_BROADCAST_GRAMS,
     ) -> ToxicityModel:
         """Learn the character model from all ``docs``, and the classifier from ``labels`` (``doc_id``, ``toxic``).
 
@@ -86,14 +91,16 @@ class ToxicityModel:
         Of the ``max_terms`` that lean most clearly towards toxic texts, only those stay that some toxic
         text vouches for. That leaves out the harmless words of a much-copied one. Without examples,
         every score is one half.
+
+        A character model of more than ``max_grams`` n-grams is joined instead of broadcast, to the same effect.
         """
-        spark, restorer = docs.sparkSession, Restorer.fit(docs)
+        spark, restorer = docs.sparkSession, Restorer.fit(docs, max_grams=max_grams)
         known = labels.select(doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
         known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         texts = docs.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id")
-        restored = map_texts(spark, utf8(), partial(_restored, restorer), "binary")
-        examples = checkpoint(texts.select(restored.alias("text"), "toxic").distinct())
+        restored = restorer.map_restored(texts.select(utf8().alias("text"), "toxic"), _as_binary, "binary")
+        examples = checkpoint(restored.select(F.col("value").alias("text"), "toxic").distinct())
 
         candidates = _candidates(examples, max_terms)
         leading = map_texts(spark, F.col("text"), candidates.leading_terms, "array<int>")
@@ -105,32 +112,36 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each UTF-8 text is toxic."""
-        measures = self.lexicon.measures(self.restorer.restore(texts))
-        return pa.array(logistic((measures * self.curve[:-1]).sum(axis=1) + self.curve[-1]))
+        return _probabilities(self.lexicon, self.curve, self.restorer.restore(texts))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` up) for every row, without a shuffle.
+    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` up) for every row.
 
     Only the text counts, and all of it. A null or empty one scores like any other without a toxic term.
     Repeated rows and null ids each get their row. Other columns are ignored, and an empty table
     gives no rows.
     """
-    scored = docs.select(doc_id(), _score(docs, model).alias("score"))
+    scored = _scored(docs, doc_id(), model).withColumnRenamed("value", "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score_toxicity`` puts below ``threshold``, unchanged and with their repeats."""
-    return docs.where(_score(docs, model) < threshold)
+    return _scored(docs, F.struct("*").alias("row"), model).where(F.col("value") < threshold).select("row.*")
+
+
+def _scored(docs: DataFrame, carried: Column, model: ToxicityModel) -> DataFrame:
+    rows = docs.select(carried, utf8().alias("text"))
+    return model.restorer.map_restored(rows, partial(_probabilities, model.lexicon, model.curve), "double")
 
 
-def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    return map_texts(docs.sparkSession, utf8(), model.score, "double")
+def _probabilities(lexicon: Lexicon, curve: np.ndarray, restored: pa.Array) -> pa.Array:
+    return pa.array(logistic((lexicon.measures(restored) * curve[:-1]).sum(axis=1) + curve[-1]))
 
 
-def _restored(restorer: Restorer, texts: pa.Array) -> pa.Array:
-    return restorer.restore(texts).cast(pa.binary())
+def _as_binary(restored: pa.Array) -> pa.Array:
+    return restored.cast(pa.binary())
 
 
 def _measures(lexicon: Lexicon, restored: pa.Array) -> pa.Array:

@@ -13,13 +13,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.batches import flatten, map_texts
+from seatwise.llm.batches import flatten
 from seatwise.llm.calibration import calibrate
 from seatwise.llm.corpus import fold, utf8, whole_text
-from seatwise.llm.ngram_table import count_context_trees
+from seatwise.llm.ngram_table import Trees, count_context_trees
 from seatwise.llm.ngrams import ContextTree, total_bits
 from seatwise.session import checkpoint
 
@@ -32,7 +32,7 @@ class UrlModel:
     """A tree for each verdict, and the logistic curve that turns their ratio into a probability."""
 
     order: int
-    trees: dict[str, ContextTree]
+    trees: Trees
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -40,23 +40,26 @@ class UrlModel:
     def fit(cls, examples: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> UrlModel:
         """Learn from all distinct pairs of ``url`` and ``verdict``, skipping nulls.
 
-        Four fifths are counted into the trees, which keep at most their ``max_grams`` commonest n-grams.
-        The other fifth calibrates them. Without examples of both verdicts, every URL gets one half.
+        Four fifths are counted into the trees, and the other fifth calibrates them. Every n-gram is kept: a
+        model of more than ``max_grams`` is joined instead of broadcast, to the same effect. Without examples
+        of both verdicts, every URL gets one half.
         """
         known = examples.dropna(subset=["url", "verdict"])
         known = checkpoint(known.select(F.col("verdict").alias("label"), utf8("url").alias("text")).distinct())
         is_held_out = fold(CALIBRATION_FOLDS, "text") == 0
-        model = cls(order, dict(count_context_trees(known.where(~is_held_out), order, max_grams)))
+        model = cls(order, count_context_trees(known.where(~is_held_out), order, max_grams))
         if len(model.trees) < 2:
             return model
 
-        ratio, is_blocked = F.array(model.ratio(examples.sparkSession, F.col("text"))), F.col("label") == BLOCK
-        slope, intercept = calibrate(known.where(is_held_out), ratio, is_blocked, prior=[1.0, 0.0], spread=5.0).tolist()
+        held_out, is_blocked = model.ratios(known.where(is_held_out)), F.col("label") == BLOCK
+        slope, intercept = calibrate(held_out, F.array("value"), is_blocked, prior=[1.0, 0.0], spread=5.0).tolist()
         return replace(model, slope=slope, intercept=intercept)
 
-    def ratio(self, spark: SparkSession, urls: Column) -> Column:
-        """The bits per character that the model of blocked URLs saves on each of the binary ``urls``."""
-        return map_texts(spark, urls, self._ratios, "double")
+    def ratios(self, urls: DataFrame) -> DataFrame:
+        """Replace each binary ``text`` by a ``value``: the bits per character that the model of blocked URLs saves."""
+        order = self.order
+        steps = [lambda trees: UrlModel(order, trees)._ratios]
+        return self.trees.map_texts(urls, ContextTree.smoothed_bits, steps, "double")
 
     def _ratios(self, urls: pa.Array) -> pa.Array:
         if len(self.trees) < 2:
@@ -99,7 +102,7 @@ def judge_urls(
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` for every row.
 
     Without a fitting rule, a URL is blocked if its probability is above ``threshold``. Unless given,
-    the model is learnt from the pages that rules decide. Judging needs no shuffle.
+    the model is learnt from the pages that rules decide. Judging by a broadcast model needs no shuffle.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is left to the model, for which an
     empty URL has ratio 0. Long URLs are scored whole. Repeated rows and null ids each get their row.
@@ -107,7 +110,8 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules)
     model = model or UrlModel.fit(ruled)
-    logit = model.slope * model.ratio(pages.sparkSession, utf8("url")) + model.intercept
-    scored = ruled.withColumn("block_probability", 1 / (1 + F.exp(-logit)))
+    rated = model.ratios(ruled.withColumn("text", utf8("url")).drop("url"))
+    logit = model.slope * F.col("value") + model.intercept
+    scored = rated.withColumn("block_probability", 1 / (1 + F.exp(-logit)))
     learnt = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return scored.withColumn("verdict", F.coalesce("verdict", learnt)).drop("url")
+    return scored.withColumn("verdict", F.coalesce("verdict", learnt)).drop("value")

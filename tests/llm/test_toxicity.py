@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from seatwise.llm.corpus import utf8
 from seatwise.llm.deobfuscation import INSERTED_SPACE, Restorer, lattice
-from seatwise.llm.ngram_table import count_context_trees
+from seatwise.llm.ngram_table import NgramTable, count_context_trees
 from seatwise.llm.ngrams import total_bits
 from seatwise.llm.queries import toxicity_scores
 from seatwise.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
@@ -115,6 +116,25 @@ def test_odd_rows_are_clean_and_an_insult_at_the_end_of_a_long_text_is_not(spark
     assert_same_rows(carried_rows(drop_toxic(docs, model)), ODD_ROWS)
 
 
+def test_a_model_too_large_to_broadcast_restores_and_scores_the_same_and_is_not_collected(spark, monkeypatch):
+    rows = [(n, f"{prose(n, 30)} {'' if n % 5 else INSULTS[n % 4]}") for n in range(10, 300)]
+    labels = summary_rows(spark, [(n, int(n % 5 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    disguised = list(enumerate(DISGUISES, 1000))
+    docs = frame_of(spark, [*rows, *disguised, *ODD_ROWS])
+    whole = ToxicityModel.fit(docs, labels)
+    restored = whole.restorer.restore(as_bytes(*DISGUISES)).to_pylist()
+    scores, kept = score_toxicity(docs, whole).collect(), carried_rows(drop_toxic(docs, whole))
+
+    monkeypatch.delattr(NgramTable, "_collected")
+    joined = ToxicityModel.fit(docs, labels, max_grams=10)
+    texts = frame_of(spark, disguised).select("doc_id", utf8().alias("text"))
+    found = joined.restorer.map_restored(texts, lambda some: some.cast(pa.binary()), "binary")
+    assert [row.value for row in sorted(found.collect())] == restored
+    assert_same_rows(score_toxicity(docs, joined).collect(), scores)
+    assert_same_rows(carried_rows(drop_toxic(docs, joined)), kept)
+    assert len(kept) < len(scores)
+
+
 def test_the_harmless_words_of_a_much_copied_insult_are_not_learnt(spark):
     rows = [(n, f"{prose(n, 30)} {'' if n % 4 else 'stupid idiot loser'}") for n in range(200)]
     copies = [(1000 + n, f"{prose(999, 100)} stupid idiot loser {prose(n, 1)}") for n in range(200)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from statistics import fmean
 
 import numpy as np
@@ -10,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatwise.llm.calibration import fit_logistic
+from seatwise.llm.ngram_table import NgramTable
 from seatwise.llm.queries import url_verdicts
 from seatwise.llm.recipe import URL_RULES
-from seatwise.llm.url_filter import judge_urls
+from seatwise.llm.url_filter import UrlModel, apply_rules, judge_urls
 from seatwise.results import summary_rows
 from tests.comparison import assert_same_rows
 from tests.llm.documents import stored_rows
@@ -62,6 +64,15 @@ def test_urls_without_a_rule_are_judged_by_those_that_they_resemble(spark):
     assert [row.verdict for row in sorted(judged.where("rule IS NULL").collect())] == wanted
 
 
+def test_a_model_too_large_to_broadcast_judges_the_same_and_is_not_collected(spark, monkeypatch):
+    urls = [f"http://host{n}.com/{('de', 'fr', 'it')[n % 3]}/{n * n}" for n in range(120)]
+    pages = pages_of(spark, [*enumerate(urls), *((None, url) for url in PARSED), (0, urls[0])])
+    expected = judge_urls(pages, URL_RULES).collect()
+    monkeypatch.delattr(NgramTable, "_collected")
+    joined = UrlModel.fit(apply_rules(pages, URL_RULES), max_grams=10)
+    assert Counter(judge_urls(pages, URL_RULES, joined).collect()) == Counter(expected)
+
+
 def test_calibration_recovers_a_known_curve():
     ratios, seen = np.linspace(-3, 3, 61), np.full(61, 1e6)
     blocked = seen / (1 + np.exp(1 - 4 * ratios))

@@ -20,7 +20,7 @@ PLAIN_PATTERNS = {
 
 def base_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, least)) in enumerate(PLAIN_PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,6 +47,12 @@ def test_spans_are_those_of_plain_regular_expressions(spark, sample_dir, tmp_pat
     assert all(sum(row[kind] for row in result) > 20 for kind in ("n_assign", "n_access", "n_hex", "n_live"))
 
 
+def test_an_assignment_spans_its_name_too_and_a_live_span_only_the_value(spark, tmp_path):
+    rows = [(1, "😀 Token = 'k8Jw2pXq5v'"), (2, "secret:" + "0f" * 16), (3, "password = short")]
+    result = secret_spans(spark, write_corpus(tmp_path, rows)).select("doc_id", "spans")
+    assert_same_rows(result.collect(), [(1, "assign:2:21,live:11:21"), (2, "assign:0:39,hex:7:39"), (3, "")])
+
+
 def test_ownership_tells_examples_from_live_secrets(spark, split_small_groups):
     rows = [(n, "token=tut0rial9key7", None, f"owner {n % 40}") for n in range(200)]
     rows += [(200 + n, "see token=k8Jw2pXq5v", None, "one owner") for n in range(30)]

@@ -10,6 +10,8 @@ from seatwise.functions.dates import days_between
 from seatwise.functions.numbers import or_zero, ratio
 from seatwise.models.lifecycle import CHURN, CONVERSION, milestones
 from seatwise.models.usage import usage_within
+from seatwise.operators.sieve import possibly_within
+from seatwise.operators.skew import HotKeys
 from seatwise.settings import DEFAULTS, Settings
 
 
@@ -51,7 +53,9 @@ def weekly_usage_before_churn(
     )
 
     week = F.floor(days_between("usage_at", "churn_date") / 7)
-    run_up = usage_within(usage_rows, churners, week.between(0, last_week))
+    days = (F.date_sub("churn_date", (7 * F.col("weeks")).cast("int")), "churn_date")
+    near = possibly_within(usage_rows, churners, "company_id", "usage_at", days, step_days=28)
+    run_up = usage_within(near, churners, week.between(0, last_week), HotKeys.of(usage_rows, ["company_id"]))
     measures = {
         "active_companies": F.count_distinct("company_id"),
         "events": F.count("*"),

@@ -6,6 +6,7 @@ retries; functions that take those narrow them down first and remove retries fro
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from seatwise.functions.numbers import or_zero, total
 from seatwise.models.lifecycle import CONVERSION, TRIAL, milestones, trial_outcomes
 from seatwise.models.staging import USAGE_EVENT_KEY, USAGE_RECORDED_ORDER, distinct_usage
 from seatwise.operators.joins import lookup_join, salt_hot_keys
+from seatwise.operators.sieve import possibly_within
 from seatwise.operators.skew import HotKeys
 
 UNPAID_ACCESS_FLAG = "is_post_trial_unconverted_usage"
@@ -120,15 +122,27 @@ def trial_engagement(
 ) -> DataFrame:
     """``trials`` with their events, credits, categories and active days; zeros for an idle trial."""
     bounds = trials.select("company_id", "trial_started_at", "trial_end_date")
-    in_trial = usage_within(usage_rows, bounds, is_within_trial(include_closing_midnight=include_closing_midnight), hot)
-    measures = {
-        "trial_usage_events": F.count("*"),
-        "trial_credits": F.round(F.sum("credit_amount"), 1),
-        "trial_categories_touched": F.count_distinct("usage_category"),
-        "trial_active_days": F.count_distinct(F.to_date("usage_at")),
-    }
-    totals = in_trial.groupBy("company_id").agg(*named(measures))
-    return trials.join(totals, "company_id", "left").withColumns({name: or_zero(name) for name in measures})
+    in_trial = is_within_trial(include_closing_midnight=include_closing_midnight)
+    days = ("trial_started_at", midnight_after("trial_end_date"))
+    near = possibly_within(usage_rows, bounds, "company_id", "usage_at", days, step_days=7)
+
+    def totals_of(rows: DataFrame, spread: HotKeys, count_distinct: Callable[[Column | str], Column]) -> DataFrame:
+        measures = {
+            "trial_usage_events": F.count("*"),
+            "trial_credits": F.round(F.sum("credit_amount"), 1),
+            "trial_categories_touched": count_distinct("usage_category").cast("long"),
+            "trial_active_days": count_distinct(F.to_date("usage_at")).cast("long"),
+        }
+        return usage_within(rows, bounds, in_trial, spread).groupBy("company_id").agg(*named(measures))
+
+    # A company that is not hot fits one task, so one shuffle serves its join, its deduplication and its totals.
+    hot = hot or HotKeys.of(usage_rows, ["company_id"])
+    totals = totals_of(near.where(~hot.is_hot()), HotKeys(hot.keys), lambda value: F.size(F.collect_set(value)))
+    if hot.found:
+        of_hot = totals_of(near.where(hot.is_hot()), hot, F.count_distinct)
+        # No company is on both sides. Saying so lets Spark leave the totals out of a query that does not use them.
+        totals = totals.unionByName(of_hot).repartition("company_id").dropDuplicates(["company_id"])
+    return trials.join(totals, "company_id", "left").withColumns({name: or_zero(name) for name in totals.columns[1:]})
 
 
 def trial_usage(trials: DataFrame, usage_rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from seatwise.functions.columns import named
 from seatwise.functions.numbers import total
 from seatwise.operators import violations
 from seatwise.operators.joins import union_all
+from seatwise.operators.skew import HotKeys
 from seatwise.plans.warehouse import Warehouse
 from seatwise.results import summary_rows
 from seatwise.session import concurrently
@@ -56,6 +57,10 @@ class Check(ABC):
     def violations(self, warehouse: Warehouse) -> DataFrame:
         """One row for each failure."""
 
+    def failures(self, warehouse: Warehouse) -> DataFrame:
+        """The number of failures, as a single value."""
+        return self.violations(warehouse).agg(F.count("*"))
+
     def rows(self, warehouse: Warehouse) -> DataFrame:
         """The rows to check. No check looks at the duplicate numbers of staged usage, so none waits for them."""
         return warehouse.cleaned_usage if self.relation == "stg_usage_events" else warehouse[self.relation]
@@ -115,6 +120,12 @@ class KnownCompany(Check):
         hot = warehouse.busy_companies if self.relation == "stg_usage_events" else None
         return violations.orphan_rows(rows, warehouse["stg_customers"], self.column, hot)
 
+    def failures(self, warehouse: Warehouse) -> DataFrame:
+        """Rows are counted by company first, so only those counts are shuffled."""
+        counts = self.rows(warehouse).groupBy(self.column).count()
+        orphans = violations.orphan_rows(counts, warehouse["stg_customers"], self.column, HotKeys((self.column,)))
+        return orphans.agg(total("count"))
+
 
 class NoUnpaidAccess(RowCheck):
     """No company uses the product after a trial that it never paid for. Each such event is a failure."""
@@ -238,7 +249,7 @@ def check_relation(warehouse: Warehouse, relation: str) -> QualityReport:
     separate = [check for check in checks if check not in fused]
     counts = _count_in_one_scan(checks[0].rows(warehouse), fused)
     for number, check in enumerate(separate, len(fused)):
-        counts = counts.union(check.violations(warehouse).select(F.lit(number), F.count("*")))
+        counts = counts.union(check.failures(warehouse).select(F.lit(number), "*"))
     failures = {(fused + separate)[number]: count for number, count in counts.collect()}
     report = QualityReport([CheckResult(check, failures[check]) for check in checks])
     for result in (*report.failed, *report.warned):

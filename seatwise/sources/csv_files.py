@@ -13,6 +13,8 @@ from pyspark.sql.types import StructField, StructType
 from seatwise.sources.deliveries import WELL_QUOTED_LINE
 from seatwise.sources.schemas import TEXT, Source
 
+ROWS_PER_GZIP_FILE = 250_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -59,7 +61,12 @@ def read_csv(
     return reader.csv(path).select(*source.columns)
 
 
-def write_csv(rows: DataFrame, data_dir: str, source: Source, *, append: bool = False) -> None:
-    """Write ``rows`` as a new extract, or ``append`` them to one, in a form that ``read_csv`` reads back unchanged."""
+def write_csv(rows: DataFrame, data_dir: str, source: Source, *, append: bool = False, gzip: bool = False) -> None:
+    """Write ``rows`` as a new extract, or ``append`` them to one, in a form that ``read_csv`` reads back unchanged.
+
+    With ``gzip`` the files are compressed. Each is then read by one task, so a large extract is cut into many.
+    """
     writer = source.conform(rows).write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if gzip:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=ROWS_PER_GZIP_FILE)
     writer.csv(csv_path(data_dir, source), mode="append" if append else "errorifexists")

@@ -46,6 +46,16 @@ def test_extracts_survive_a_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), CUSTOMERS).collect(), customers.collect())
 
 
+def test_a_gzipped_extract_is_cut_into_files_and_reads_back_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("seatwise.sources.csv_files.ROWS_PER_GZIP_FILE", 2)
+    names = [None, "", ' a "b", c ', "a\r\nb", "学校"]
+    customers = frame(spark, CUSTOMERS, [customer(i, company_name=name) for i, name in enumerate(names)]).coalesce(1)
+    for _ in range(2):
+        write_csv(customers, str(tmp_path), CUSTOMERS, append=True, gzip=True)
+    assert len(list(tmp_path.glob("customer_data.csv/part-*.csv.gz"))) == 6
+    assert_same_rows(read_csv(spark, str(tmp_path), CUSTOMERS).collect(), customers.collect() * 2)
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_extract_columns_are_found_by_name(spark, tmp_path, multi_line):
     line = usage_line(usage_id="U-1", company_id="C-7", credit_amount="2.5", usage_datetime="2026-06-01 09:00:00")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.incremental.loads import LoadedTables
-from seatwise.models.staging import USAGE_EVENT_KEY, USAGE_RECORDED_ORDER, distinct_usage
+from seatwise.models.staging import USAGE_EVENT_KEY, USAGE_RECORDED_ORDER, original_usage
 from seatwise.models.usage import (
     UNPAID_ACCESS_FLAG,
     USAGE_FACT_COLUMNS,
@@ -18,6 +18,7 @@ from seatwise.models.usage import (
 )
 from seatwise.operators.joins import null_safe_join, possible_matches
 from seatwise.operators.picks import nulls_last_rank
+from seatwise.operators.sieve import Sieve, without_keys
 from seatwise.operators.skew import HotKeys
 from seatwise.results import summary_rows
 from seatwise.session import cached, checkpoint
@@ -31,7 +32,8 @@ class DistinctUsageTable(LoadedTables):
 
     All rows of an event fall in one month, so a load is compared only with the months it holds.
     New events are appended. A month is rewritten only if a load brings the true original of an
-    event that is already stored.
+    event that is already stored. Hashes show which events may be retried or stored already, so all
+    other rows are shuffled only for the write.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -54,8 +56,8 @@ class DistinctUsageTable(LoadedTables):
 
         with cached(self._already_stored(usage_rows, overlap)) as contested:
             replaced = self.table.count_by_partition(contested.where("is_earlier"))
-            winners = _without(events, contested.where(~F.col("is_earlier")))
-            survivors = _without(self.table.read(replaced), contested.where("is_earlier"))
+            winners = without_keys(events, contested.where(~F.col("is_earlier")), USAGE_EVENT_KEY)
+            survivors = without_keys(self.table.read(replaced), contested.where("is_earlier"), USAGE_EVENT_KEY)
             self._store(winners.unionByName(survivors), batch, note, rows_in, replaced)
 
     def report(self, batch: int) -> DataFrame:
@@ -88,7 +90,7 @@ class DistinctUsageTable(LoadedTables):
 
     def _events_of(self, usage_rows: DataFrame) -> DataFrame:
         """The rows to store for a load, were the table empty."""
-        return with_usage_calendar(distinct_usage(usage_rows))
+        return with_usage_calendar(original_usage(usage_rows))
 
     def _already_stored(self, usage_rows: DataFrame, months: RowsByMonth) -> DataFrame:
         """The load's events that the table has too, and whether the load's row ``is_earlier``.
@@ -97,9 +99,10 @@ class DistinctUsageTable(LoadedTables):
         """
         rank = F.struct(*nulls_last_rank(USAGE_RECORDED_ORDER))
         in_stored_months = with_usage_calendar(usage_rows).where(self.table.belongs_in(months))
-        arriving = in_stored_months.groupBy(*USAGE_EVENT_KEY).agg(F.min(rank).alias("best_rank"))
         rivals = possible_matches(self.table.read(months), in_stored_months, USAGE_EVENT_KEY, sum(months.values()))
-        matched = null_safe_join(rivals, arriving, USAGE_EVENT_KEY, "inner")
+        shared = Sieve.of_shared(rivals, in_stored_months, USAGE_EVENT_KEY)
+        arriving = shared.passing(in_stored_months).groupBy(*USAGE_EVENT_KEY).agg(F.min(rank).alias("best_rank"))
+        matched = null_safe_join(shared.passing(rivals), arriving, USAGE_EVENT_KEY, "inner")
         return matched.select(*USAGE_EVENT_KEY, "usage_month", (F.col("best_rank") < rank).alias("is_earlier"))
 
     def _store(self, rows: DataFrame, batch: int, note: dict, rows_in: RowsByMonth, replaced: RowsByMonth) -> None:
@@ -139,7 +142,3 @@ class UsageFactTable(DistinctUsageTable):
 
     def _events_of(self, usage_rows: DataFrame) -> DataFrame:
         return flag_unpaid_access(super()._events_of(usage_rows), self._rights, HotKeys.of(usage_rows, ["company_id"]))
-
-
-def _without(events: DataFrame, unwanted: DataFrame) -> DataFrame:
-    return null_safe_join(events, unwanted.select(*USAGE_EVENT_KEY), USAGE_EVENT_KEY, "left_anti")

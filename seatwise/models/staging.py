@@ -12,6 +12,7 @@ from seatwise import vocabulary
 from seatwise.functions.text import blank_to_null, lower_case, title_case, upper_case
 from seatwise.operators.cleaning import Spelling, flag_duplicates, standardize, with_gbp_amounts
 from seatwise.operators.picks import earliest_per_key
+from seatwise.operators.sieve import Sieve
 from seatwise.operators.skew import HotKeys
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.schemas import CUSTOMERS, SUBSCRIPTION_EVENTS, USAGE, Source
@@ -80,3 +81,12 @@ def distinct_usage(usage_rows: DataFrame) -> DataFrame:
     further to a hash-based DISTINCT over those five columns.
     """
     return earliest_per_key(usage_rows, USAGE_EVENT_KEY, USAGE_RECORDED_ORDER)
+
+
+def original_usage(usage_rows: DataFrame) -> DataFrame:
+    """The rows of ``distinct_usage``, for a caller that needs more of them than the event key.
+
+    The hashes of the keys are counted now. Only rows that may have been retried are then sorted and shuffled.
+    """
+    suspects, single = Sieve.of_repeated(usage_rows, USAGE_EVENT_KEY).split(usage_rows)
+    return single.unionByName(distinct_usage(suspects))

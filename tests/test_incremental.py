@@ -15,7 +15,8 @@ from seatwise.incremental.engagement import backfill_engagement
 from seatwise.incremental.mrr import MonthlyMrrTable
 from seatwise.incremental.queries import incremental_mrr_monthly, incremental_usage_fact
 from seatwise.incremental.sources import MergeResult, StoredSource
-from seatwise.incremental.usage import UsageFactTable
+from seatwise.incremental.usage import DistinctUsageTable, UsageFactTable
+from seatwise.models.staging import clean_usage, distinct_usage
 from seatwise.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, EXTRACT_LINES
 from seatwise.sources.tables import BatchChanged, Table
 from tests.comparison import assert_same_rows
@@ -32,6 +33,7 @@ from tests.rows import (
     warehouse_of,
     write_sources,
 )
+from tests.traffic import shuffles_of, usage_log
 
 
 @contextmanager
@@ -199,3 +201,13 @@ def test_rerunning_a_month_of_the_backfill_replaces_only_that_month(spark, tmp_p
     assert backfill(usage, date(2025, 12, 1), date(2026, 3, 31)) == {12: (0, 60), 1: (2, 1), 2: (1, 29), 3: (0, 60)}
     usage.append(use(1, "2026-01-31"))
     assert backfill(usage, date(2026, 2, 1), date(2026, 2, 28)) == {12: (0, 60), 1: (2, 1), 2: (2, 28), 3: (0, 60)}
+
+
+def test_a_load_too_large_to_broadcast_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("seatwise.operators.joins.MAX_BROADCAST_HASHES", 0)
+    rows, table = clean_usage(usage_log(spark)), DistinctUsageTable(spark, str(tmp_path))
+    retries = rows.where("usage_id % 5000 = 0").withColumn("usage_id", rows.usage_id + 100_001)
+    log = rows.union(retries)
+    table.apply(log.where("usage_id % 2 = 1"), 1)
+    assert shuffles_of(log, lambda: table.apply(log.where("usage_id % 2 = 0"), 2)) < 1.5
+    assert_same_rows(table.read().collect(), distinct_usage(log).collect())

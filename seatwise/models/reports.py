@@ -56,13 +56,25 @@ def trial_activation(
     )
 
 
-def post_conversion_usage(accounts: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Events and active days within the paid period, both ends included, of companies with any."""
+def post_conversion_usage(
+    accounts: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys | None = None
+) -> DataFrame:
+    """Events and active days within the paid period, both ends included, of companies with any.
+
+    If the ``hot`` companies are known, the days of all others are counted and joined in one shuffle.
+    """
     periods = accounts.select("company_id", "first_paid_date", "churn_date")
-    paid_days = daily_usage(usage).join(periods, "company_id").where(_is_paid_day(settings))
-    return paid_days.groupBy("company_id").agg(
-        F.sum("events").alias("events_post_conversion"), F.count("*").alias("active_days_post_conversion")
-    )
+
+    def totals_of(events: DataFrame) -> DataFrame:
+        paid_days = daily_usage(events).join(periods, "company_id").where(_is_paid_day(settings))
+        return paid_days.groupBy("company_id").agg(
+            F.sum("events").alias("events_post_conversion"), F.count("*").alias("active_days_post_conversion")
+        )
+
+    if hot is None:
+        return totals_of(usage)
+    totals = totals_of(usage.where(~hot.is_hot()).repartition("company_id"))
+    return totals.unionByName(totals_of(usage.where(hot.is_hot()))) if hot.found else totals
 
 
 def with_notice(accounts: DataFrame, events: DataFrame) -> DataFrame:
@@ -81,10 +93,12 @@ def with_notice(accounts: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def churn_signals(accounts: DataFrame, events: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def churn_signals(
+    accounts: DataFrame, events: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys | None = None
+) -> DataFrame:
     """Per company that ever paid: its engagement while subscribed, its churn and its notice period."""
     payers = accounts.where("ever_converted")
-    joined = with_notice(payers, events).join(post_conversion_usage(payers, usage, settings), "company_id", "left")
+    joined = with_notice(payers, events).join(post_conversion_usage(payers, usage, settings, hot), "company_id", "left")
     return joined.select(
         "company_id",
         "first_paid_date",

@@ -26,7 +26,8 @@ PARQUET, CSV, MERGED = "parquet", "csv", "merged"
 
 def mart_table(spark: SparkSession, output_dir: str, name: str) -> Table:
     """The stored mart of this name. Reading it fails unless a build has finished it."""
-    return Table(spark, f"{output_dir}/{name}", RELATIONS[name].partition_by)
+    # The usage fact comes evenly spread from its shuffle by company, and each task writes its share of every month.
+    return Table(spark, f"{output_dir}/{name}", RELATIONS[name].partition_by, regroup=False)
 
 
 def build_runs(spark: SparkSession, output_dir: str) -> Journal:

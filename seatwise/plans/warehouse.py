@@ -203,7 +203,8 @@ class Warehouse:
 
     @_defined_once
     def rpt_churn_signals(self) -> DataFrame:
-        return reports.churn_signals(self.accounts, self.events, self.usage, self.settings)
+        hot = self.busy_companies if self.is_stored("fct_usage_events") else None
+        return reports.churn_signals(self.accounts, self.events, self.usage, self.settings, hot)
 
     @_defined_once
     def rpt_expansion_candidates(self) -> DataFrame:

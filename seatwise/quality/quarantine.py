@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise.models.staging import SPELLINGS
 from seatwise.operators.joins import lookup_join, union_all
+from seatwise.operators.sieve import count_copies
 from seatwise.operators.skew import HotKeys
 from seatwise.plans.relations import STAGED_AS
 from seatwise.plans.warehouse import Warehouse
@@ -31,7 +32,7 @@ def assess_log(rows: DataFrame, source: Source, kept_customers: DataFrame) -> Da
     """
     hot = HotKeys.of(rows, ["company_id"])
     known = kept_customers.select("company_id", F.lit(True).alias("is_known"))
-    counted = rows.groupBy(*source.columns).count()
+    counted = count_copies(rows.select(*source.columns), source.id_column)
     joined = lookup_join(counted, known, "company_id", "left", spread_by=source.id_column, hot=hot)
     faults = {
         AcceptedValues.name: _has_unlisted_value(source),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from seatwise import Build, Warehouse
+from seatwise.quality.quarantine import Quarantine
 from seatwise.sources.schemas import CUSTOMERS, SUBSCRIPTION_EVENTS, USAGE
 from tests.rows import customer, frame, trial
 from tests.traffic import COMPANIES, shuffles_of, usage_log
@@ -26,3 +27,9 @@ def warehouse(spark) -> Warehouse:
 def test_storing_the_usage_fact_shuffles_it_once(warehouse, tmp_path):
     build = Build(warehouse, str(tmp_path))
     assert shuffles_of(warehouse.raw(USAGE), lambda: build.run(["fct_usage_events"], checks=False)) < 1.4
+
+
+def test_screening_usage_shuffles_it_once(warehouse, tmp_path):
+    quarantine = Quarantine(warehouse.spark, str(tmp_path))
+    assert shuffles_of(warehouse.raw(USAGE), lambda: quarantine.screen(warehouse)) < 1.4
+    assert quarantine.kept()[USAGE.name].count() == warehouse.raw(USAGE).count()

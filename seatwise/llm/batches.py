@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,24 +77,29 @@ def to_list(texts: pa.Array) -> list[bytes]:
     return texts.to_numpy(zero_copy_only=False).tolist()
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about ``SLICE_BYTES`` each. There is always at least one."""
-    portion = flatten(texts)[1][:-1] // SLICE_BYTES
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of about ``slice_bytes`` each. There is always at least one."""
+    portion = flatten(texts)[1][:-1] // slice_bytes
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]):
         yield slice(start, stop)
 
 
-def in_slices(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about ``SLICE_BYTES`` of ``column``."""
+def in_slices(batches: Batches, column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about ``slice_bytes`` of ``column``."""
     for batch in batches:
-        for rows in slices(batch[column]):
+        for rows in slices(batch[column], slice_bytes):
             yield batch[rows]
 
 
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII letters."""
+    return (data | 0x20) - ord("a") < 26
+
+
 def word_cuts(data: np.ndarray, bounds: np.ndarray, also_before: bytes = b"") -> np.ndarray:
     """The text ``bounds``, and the offsets at which ASCII white space follows something that is surely not space.
 
-    The marks in ``also_before`` are cut off too, where they follow an ASCII lower-case letter.
+    The ASCII marks in ``also_before`` are cut off too, where they follow a Latin-1 letter.
     """
     is_solid = data > 0x20
     # In UTF-8, every other white-space character has one of these as its last byte but one.
@@ -101,8 +107,12 @@ def word_cuts(data: np.ndarray, bounds: np.ndarray, also_before: bytes = b"") ->
         is_solid[1:] &= (data[:-1] != byte) | (data[1:] < 0x80)
     before, after, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_solid[:-1] & ((after == 0x20) | ((after >= 0x09) & (after <= 0x0D)))
-    for mark in also_before:
-        is_cut[1:-1] |= (after == mark) & (before >= ord("a")) & (before <= ord("z"))
+    if also_before:
+        ends_letter = is_letter(data)
+        # All characters that start with this byte are letters, but for the signs of multiplication and division.
+        ends_letter[1:] |= (before == 0xC3) & (after != 0x97) & (after != 0xB7)
+        places = np.flatnonzero(ends_letter[:-1] & ~ends_letter[1:] & (after > 0x20)) + 1
+        is_cut[places[np.isin(data[places], list(also_before))]] = True
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -129,11 +139,28 @@ class Memo(dict):
         self._bytes += self.ENTRY_BYTES + len(piece) + len(result)
         return result
 
+    def _results(self, pieces: pa.Array) -> pa.Array:
+        return pa.array(list(map(self.__getitem__, to_list(pieces))), pa.large_binary())
+
     def __call__(self, pieces: pa.Array) -> pa.Array:
-        results = pa.array(list(map(self.__getitem__, to_list(pieces))), pa.large_binary())
+        results = self._results(pieces)
         if self._bytes > self._max_bytes:
             # Common pieces turn up early, so the latest are the ones to forget.
             while self._bytes > 0.8 * self._max_bytes:
                 piece, result = self.popitem()
                 self._bytes -= self.ENTRY_BYTES + len(piece) + len(result)
         return results
+
+
+class BulkMemo(Memo):
+    """A memo for distinct pieces, whose ``compute`` turns an array of all the new ones into an array of results."""
+
+    def _results(self, pieces: pa.Array) -> pa.Array:
+        known = pa.array(list(map(self.get, to_list(pieces))), pa.large_binary())
+        if not known.null_count:
+            return known
+        new = pieces.filter(known.is_null())
+        computed = self._compute(new)
+        self.update(zip(to_list(new), to_list(computed)))
+        self._bytes += self.ENTRY_BYTES * len(new) + len(flatten(new)[0]) + len(flatten(computed)[0])
+        return pc.replace_with_mask(known, known.is_null(), computed)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
-import struct
+import string
 from functools import cached_property
 from pathlib import Path
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from seatwise.llm.batches import Memo, flatten, rewrite_pieces, word_cuts
+from seatwise.llm.batches import BulkMemo, flatten, is_letter, rewrite_pieces, to_list, unflatten, word_cuts
 
 ID_TYPE = np.dtype("<u4")
 
@@ -34,10 +35,13 @@ _UNCASED_STEPS = (
 )
 # Added tokens of this form can neither span a cut between words nor be a plain word.
 _BRACKETED = re.compile(r"<[\w|/]+>")
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS = string.punctuation.encode().translate(None, b"<>|/_")
+_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 # Byte-level vocabularies spell the bytes that Latin-1 cannot print with the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLINGS = [chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 class Codec:
@@ -73,19 +77,28 @@ class Codec:
         return tokenizer
 
     @cached_property
-    def _encode_pieces(self) -> Memo:
-        merge = self._tokenizer.model.tokenize
-
-        def encode_piece(piece: bytes) -> bytes:
-            text = piece.decode()
-            if not (self._is_word_local and _LATIN_WORD.fullmatch(text)):
-                return self.encode_text(text).tobytes()
-            # A plain word needs no splitting, which would take three times as long as merging it.
-            word = text.lstrip().lower().encode() if self._is_uncased else piece
-            ids = [token.id for token in merge(word.decode("latin-1").translate(_BYTE_SPELLINGS))]
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        return Memo(encode_piece)
+    def _encode_pieces(self) -> BulkMemo:
+        return BulkMemo(self._encode_new_pieces)
+
+    def _encode_new_pieces(self, pieces: pa.Array) -> pa.Array:
+        texts = pieces.cast(pa.large_string())
+        is_word = pc.and_(pc.match_substring_regex(texts, _LATIN_WORD), self._is_word_local)
+        is_other = pc.invert(is_word)
+        others = [self.encode_text(text).tobytes() for text in to_list(texts.filter(is_other))]
+        ids = pc.replace_with_mask(pieces, is_other, pa.array(others, pa.large_binary()))
+        return pc.replace_with_mask(ids, is_word, self._merge(pieces.filter(is_word))) if is_word.true_count else ids
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """The packed ids of plain words. They need no splitting, which would take three times as long as merging."""
+        joined = b"\0".join(to_list(words))
+        if self._is_uncased:
+            joined = joined.decode().replace(" ", "").lower().encode()
+        spelt = codecs.charmap_decode(joined, "strict", _BYTE_SPELLINGS)[0].split(_BYTE_SPELLINGS[0])
+        ids, bounds = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelt):
+            ids += [token.id for token in tokens]
+            bounds.append(len(ids))
+        return unflatten(np.array(ids, ID_TYPE), np.array(bounds))
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -99,7 +112,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each UTF-8 text."""
         data, bounds = flatten(texts)
-        cuts = word_cuts(data, bounds, also_before=b".,") if self._is_word_local else np.unique(bounds)
+        cuts = _piece_cuts(data, bounds) if self._is_word_local else np.unique(bounds)
         return rewrite_pieces(data, bounds, cuts, self._encode_pieces)
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -117,6 +130,15 @@ def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
 
+def _piece_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Cuts that leave most words bare: without the marks after them, or a lone line break before them."""
+    cuts = word_cuts(data, bounds, also_before=_MARKS)
+    breaks = np.flatnonzero((data[:-1] == 0x0A) & is_letter(data[1:]))
+    places = np.searchsorted(cuts, breaks, side="right")
+    is_lone = (cuts[places - 1] == breaks) & (cuts[places] > breaks + 1)
+    return np.insert(cuts, places[is_lone], breaks[is_lone] + 1)
+
+
 def _has_steps(config: dict, known: tuple[dict, ...]) -> bool:
     parts = ((config["normalizer"], "normalizers"), (config["pre_tokenizer"], "pretokenizers"))
     steps = [step for part, members in parts if part for step in part.get(members, [part])]

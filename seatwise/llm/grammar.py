@@ -89,7 +89,13 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
 
 def _most_frequent(pairs: np.ndarray, room: int) -> tuple[np.ndarray, int]:
     """The pairs for this pass, commonest first, and the count that they had to reach."""
-    values, counts = np.unique(pairs, return_counts=True)
+    # Most pairs are rare. Leaving out the first few uses of each leaves only those that could pay.
+    ordered, skipped = np.sort(pairs), MIN_USES - 1
+    further = ordered[skipped:][ordered[skipped:] == ordered[:-skipped]]
+    if not len(further):
+        return further, MIN_USES
+    starts = np.flatnonzero(np.concatenate([[True], further[1:] != further[:-1]]))
+    values, counts = further[starts], np.diff(starts, append=len(further)) + skipped
     least_count = max(int(counts.max()) // FREQUENCY_SPREAD, MIN_USES)
     eligible = np.flatnonzero(counts >= least_count)
     return values[eligible[np.argsort(-counts[eligible], kind="stable")[:room]]], least_count

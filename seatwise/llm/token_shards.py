@@ -37,6 +37,8 @@ from seatwise.sources.files import Folder
 
 MAGIC = b"RPG1"
 SYMBOLS_PER_MARK = 256
+# A word is looked up once in this many bytes of text, however often it occurs there.
+ENCODED_AT_ONCE = 6 << 20
 
 _HEADER = struct.Struct("<4sI4Q")
 
@@ -150,7 +152,7 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
 
 
 def _encoded(codec: Codec, end_id: int, batches: Batches) -> Batches:
-    for batch in in_slices(batches, "text"):
+    for batch in in_slices(batches, "text", ENCODED_AT_ONCE):
         ids, bounds = unpack(codec.encode(batch["text"]))
         ended = unflatten(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})

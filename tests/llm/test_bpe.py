@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import string
 from hashlib import sha256
 
 import numpy as np
@@ -97,6 +98,22 @@ def test_every_latin_character_in_a_word_is_encoded_as_the_library_does(both_rea
     assert codec.encode(pa.array([text.encode()])).to_pylist() == [packed(ids_of(library, text))]
 
 
+def test_marks_and_line_breaks_around_a_word_are_encoded_as_the_library_does(both_readings):
+    codec, library = both_readings
+    words = [f" a{chr(code)}{mark}s{mark}{mark}" for code in range(0x40, 0x100) for mark in string.punctuation]
+    texts = ["".join(words), "a\nb\n\nc \nd\r\ne.\nF\n", "g", "\nh", "\n", "i<|endoftext|>\nj"]
+    encoded = codec.encode(pa.array([text.encode() for text in texts]))
+    assert encoded.to_pylist() == [packed(ids_of(library, text)) for text in texts]
+
+
+def test_a_word_between_marks_is_not_split_by_the_library(monkeypatch):
+    codec, seen = Codec.load(BYTE_VOCABULARY), []
+    encode = codec.encode_text
+    monkeypatch.setattr(codec, "encode_text", lambda text: seen.append(text) or encode(text))
+    codec.encode(pa.array(["ONE! two! café!\nFour".encode()]))
+    assert sorted(seen) == ["\n", "!"]
+
+
 def test_odd_rows_are_encoded_and_decoded_as_the_library_does(spark, both_readings):
     codec, library = both_readings
     rows = [*ODD_ROWS, (9, "a" * 5001), (10, "<|endoftext|>" * 200)]

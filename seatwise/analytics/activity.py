@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.dates import midnight, month_start, month_start_of
@@ -16,25 +16,45 @@ from seatwise.settings import DEFAULTS, Settings
 from seatwise.vocabulary import CHURN_TYPES
 
 ROLLUP_LEVELS = ("academic_period", "usage_category", "usage_subcategory")
+ROLLUP_EVENTS_PER_TASK = 500_000
 TRAILING_DAYS = (1, 7, 30)
 
 
-def usage_subtotals(usage: DataFrame) -> DataFrame:
+def usage_subtotals(usage: DataFrame, hot: HotKeys | None = None, events: int | None = None) -> DataFrame:
     """Events, credits, companies and peak users by period, category and subcategory, with subtotals.
 
-    ``depth`` is the number of levels that a row is grouped by, so 0 is the grand total.
+    ``depth`` is the number of levels that a row is grouped by, so 0 is the grand total. Tasks grow in number
+    with the events, not in size. Pass the ``hot`` companies and the rough number of ``events`` if they can be
+    counted more cheaply than by computing ``usage``.
     """
-    # Reducing to one row per company first keeps the four-fold copying of a rollup off the events.
-    per_company = usage.groupBy(*ROLLUP_LEVELS, "company_id").agg(
+    hot = hot or HotKeys.of(usage, ["company_id"])
+    events = usage.count() if events is None else events
+    tasks = max(events // ROLLUP_EVENTS_PER_TASK + 1, usage.sparkSession.sparkContext.defaultParallelism)
+    spread = usage.withColumn("piece", F.pmod(F.hash("usage_at", "usage_id"), hot.tasks()))
+    pieces = spread.repartition(tasks, "company_id", "piece").groupBy(*ROLLUP_LEVELS, "company_id", "piece")
+    per_company = pieces.agg(
         F.count("*").alias("events"),
         F.sum("credit_amount").alias("credits"),
         F.max("user_count_in_event").alias("peak_users"),
     )
-    totals = per_company.rollup(*ROLLUP_LEVELS).agg(
-        (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).cast("long").alias("depth"),
+
+    # A company is counted through its first row in each group alone, so distinct counts become plain sums.
+    def is_first(depth: int) -> Column:
+        group = F.struct("company_id", *ROLLUP_LEVELS[:depth])
+        previous = F.lag(group).over(Window.partitionBy("company_id").orderBy(*ROLLUP_LEVELS))
+        return (F.isnotnull("company_id") & ~group.eqNullSafe(previous)).cast("long")
+
+    firsts = {f"companies_{depth}": is_first(depth) for depth in range(len(ROLLUP_LEVELS) + 1)}
+    marked = per_company.repartition(tasks, "company_id").withColumns(firsts)
+    # Reducing to the finest groups first keeps the four-fold copying of a rollup off the companies.
+    sums = [F.sum(name).alias(name) for name in ("events", "credits", *firsts)]
+    finest = marked.groupBy(*ROLLUP_LEVELS).agg(*sums, F.max("peak_users").alias("peak_users"))
+    depth = len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())
+    totals = finest.rollup(*ROLLUP_LEVELS).agg(
+        depth.cast("long").alias("depth"),
         F.sum("events").alias("events"),
         total("credits").alias("credits"),
-        F.count_distinct("company_id").alias("companies"),
+        F.get(F.array(*map(F.sum, firsts)), depth).alias("companies"),
         F.max("peak_users").alias("peak_users"),
     )
     return totals.select("depth", *ROLLUP_LEVELS, "events", "credits", "companies", "peak_users")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwise.analytics import activity, churn, exchange, owners, payments, retention, revenue, sketches, trials
 from seatwise.analytics.recognition import revenue_schedule
 from seatwise.models.mrr import mrr_spans
+from seatwise.models.staging import original_usage
+from seatwise.operators.skew import HotKeys
 from seatwise.plans.stored import open_warehouse
 from seatwise.results import with_float_amounts
 from seatwise.session import new_run_folder
@@ -131,7 +133,10 @@ def renewals_due(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage by academic period, category and subcategory, with subtotals."""
-    return with_float_amounts(activity.usage_subtotals(open_warehouse(spark, data_dir).usage))
+    warehouse = open_warehouse(spark, data_dir)
+    rows = warehouse.usage_rows
+    usage = rows if warehouse.is_stored("fct_usage_events") else original_usage(rows)
+    return with_float_amounts(activity.usage_subtotals(usage, HotKeys.of(rows, ["company_id"]), rows.count()))
 
 
 def rolling_active_companies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
